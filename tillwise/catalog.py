@@ -1,0 +1,37 @@
+"""The named queries: the public functions of every package's ``queries`` module.
+
+Each takes a session and a folder of tables and returns a DataFrame.
+"""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+PACKAGES = (
+    "cleaning",
+    "sources",
+    "sales",
+    "customers",
+    "segments",
+    "cohorts",
+    "churn",
+    "baskets",
+    "synthesis",
+    "feeds",
+    "streaming",
+    "models",
+    "plans",
+)
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    modules = [import_module(f"tillwise.{package}.queries") for package in PACKAGES]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
