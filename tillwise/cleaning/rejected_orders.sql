@@ -1,10 +1,9 @@
-WITH judged AS (
-    SELECT f.*, CASE
-        WHEN concat(*COLUMNS(*)) = '' THEN 'blank'
-        WHEN row_number() OVER (PARTITION BY f) > 1 THEN 'duplicate'
-        WHEN customer_id IS NULL THEN 'no_customer'
-        WHEN product_id IS NULL THEN 'no_product'
-    END AS reason
-    FROM $order_fields f
-)
-SELECT * FROM judged WHERE reason IS NOT NULL
+WITH fields AS (SELECT *, concat(*COLUMNS(*)) = '' AS is_blank FROM $order_fields)
+SELECT * EXCLUDE is_blank, CASE
+    WHEN is_blank THEN 'blank'
+    WHEN row_number() OVER (PARTITION BY fields) > 1 THEN 'duplicate'
+    WHEN customer_id IS NULL THEN 'no_customer'
+    WHEN product_id IS NULL THEN 'no_product'
+END AS reason
+FROM fields
+QUALIFY reason IS NOT NULL

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.draws import Draws
+from tillwise.functions.draws import DEFAULT_SEED, Draws
 from tillwise.operators.ordering import number_rows
+from tillwise.schemas import PRICE
 
 FIRST_CUSTOMER_NUMBER = 1001
 
@@ -17,6 +18,9 @@ CHANNELS = ("Online", "In-Store", "Both")
 TIER_WEIGHTS = {"Bronze": 40, "Silver": 30, "Gold": 20, "Platinum": 10}
 SIGNUP_PERIOD = (date(2022, 1, 1), date(2023, 12, 31))
 
+# The shelves of the starter catalog.
+CATEGORIES = ["Electronics", "Fashion", "Home & Living", "Beauty", "Sports"]
+
 _GIVEN_NAMES = """
     Alon Amihan Bayani Carmela Dalisay Diego Elena Felix Hiraya Imelda Jun Liwayway
     Marisol Nestor Paolo Rosario Sinag Tala Vicente Yumi
@@ -57,6 +61,19 @@ def synth_customers(spark: SparkSession, rows: int, seed: int) -> DataFrame:
     )
 
 
+def starter_catalog(spark: SparkSession, goods_per_category: int = 5) -> DataFrame:
+    """A small made-up catalog, for generating exports when no real one is at hand."""
+
+    def entry(number: Column) -> Column:
+        price = 299 + 100 * Draws(DEFAULT_SEED, "category", number).below("price", 50)
+        name = F.concat_ws(" ", "category", F.lit("item"), number)
+        return F.struct(name.alias("product_name"), price.cast(PRICE).alias("base_price"))
+
+    shelves = spark.range(1).select(F.posexplode(F.lit(CATEGORIES)).alias("shelf_no", "category"))
+    numbers = F.sequence(F.lit(1), F.lit(goods_per_category))
+    return shelves.withColumn("entries", F.transform(numbers, entry))
+
+
 def flatten_catalog(groups: DataFrame) -> DataFrame:
     """One product per entry, numbered from ``PROD-001`` by shelf, category and place in list."""
     entries = groups.select("shelf_no", "category", F.posexplode("entries").alias("index", "entry"))
