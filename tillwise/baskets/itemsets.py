@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import percent
+from tillwise.operators.joins import splittable_join
 from tillwise.operators.reshape import union_all
 from tillwise.orders import completed, summed
+from tillwise.session import shuffle_width
 from tillwise.sources.workspace import materialize
 
 
 def _merged(projections: DataFrame) -> DataFrame:
     extendable = projections.where(F.size("tail") >= 2)
-    return materialize(extendable.groupBy("prefix", "tail").agg(*summed("customers")))
+    merged = extendable.groupBy("prefix", "tail").agg(*summed("customers"))
+    return materialize(merged.repartition(shuffle_width(merged.sparkSession), "tail"))
 
 
 def _branches(projections: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def frequent_product_sets(
         branches = _branches(_merged(projections))
         found.append(_frequent_extensions(branches, needed))
         allowed = found[-1].groupBy("prefix").agg(F.collect_list("product_id").alias("allowed"))
-        projections = branches.join(allowed, "prefix").withColumn(
+        projections = splittable_join(branches, allowed, ["prefix"]).withColumn(
             "tail", F.array_intersect("tail", "allowed")
         )
     return union_all(found).select(

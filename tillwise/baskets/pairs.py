@@ -80,13 +80,13 @@ def bought_together(orders: DataFrame, products_per_tile: int = PRODUCTS_PER_TIL
     (busiest,) = tiles.agg(F.max_by("customer_id", "tiles")).first()
     is_busiest = F.col("customer_id").eqNullSafe(busiest)
 
-    busiest_days = F.collect_list(F.when(is_busiest, F.struct("period", "days")))
-    products = materialize(
-        masks.groupBy("product_id").agg(
-            F.count_distinct("customer_id").alias("buyers"),
-            F.map_from_entries(busiest_days).alias("days"),
-        )
+    buyers = masks.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers"))
+    busiest_days = (
+        masks.where(is_busiest)
+        .groupBy("product_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("period", "days"))).alias("days"))
     )
+    products = materialize(buyers.join(busiest_days, "product_id", "left"))
     busiest_pairs_them = F.exists(
         F.map_entries("days_a"),
         lambda a: _overlap(a["value"], F.try_element_at("days_b", a["key"])),
@@ -96,7 +96,7 @@ def bought_together(orders: DataFrame, products_per_tile: int = PRODUCTS_PER_TIL
         _customers_per_pair(masks.where(~is_busiest), crowded)
         .join(products.toDF("product_a", "buyers_a", "days_a"), "product_a")
         .join(products.toDF("product_b", "buyers_b", "days_b"), "product_b")
-        .withColumn("pair_customers", F.when(busiest_pairs_them, customers + 1).otherwise(customers))
+        .withColumn("pair_customers", customers + F.when(busiest_pairs_them, 1).otherwise(0))
         .where(customers >= 2)
         .select("product_a", "product_b", customers, "buyers_a", "buyers_b")
         .withColumn("attach_pct", percent(customers, F.least("buyers_a", "buyers_b")))

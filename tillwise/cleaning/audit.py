@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.cleaning import exports
 from tillwise.functions.labels import classify
-from tillwise.operators.cleaning import fill_from_medians, is_blank, normalize_nulls
-from tillwise.operators.medians import column_medians, group_medians
+from tillwise.operators.cleaning import is_blank, normalize_nulls
+from tillwise.operators.medians import medians_of_counts, value_counts
 from tillwise.operators.reshape import as_metrics, repeat_rows
 from tillwise.sources.workspace import materialize
 
@@ -72,16 +72,17 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
 def price_repairs(raw: DataFrame) -> DataFrame:
     """Per product, how many prices cleaning has to fill and the ``fill_price`` that it uses."""
     orders = exports.orders_to_repair(exports.parse_orders(raw))
-    prices = materialize(orders.select("product_id", "unit_price"))
-    medians = materialize(group_medians(prices, "unit_price", by="product_id"))
-    filled = fill_from_medians(prices, "unit_price", medians, by="product_id")
-    overall = column_medians(filled, ["unit_price"])["unit_price"]
-    return (
+    prices = value_counts(orders, "unit_price", by="product_id")
+    is_usable, rows = F.col("value").isNotNull(), F.col("rows")
+    products = materialize(
         prices.groupBy("product_id")
         .agg(
-            F.count("unit_price").alias("usable_prices"),
-            F.count_if(F.col("unit_price").isNull()).alias("missing_prices"),
+            F.sum(F.when(is_usable, rows).otherwise(0)).alias("usable_prices"),
+            F.sum(F.when(is_usable, 0).otherwise(rows)).alias("missing_prices"),
         )
-        .join(medians.withColumnRenamed("median", "median_price"), "product_id", "left")
-        .withColumn("fill_price", F.coalesce("median_price", F.lit(overall)))
+        .join(medians_of_counts(prices, "product_id"), "product_id", "left")
+        .withColumnRenamed("median", "median_price")
     )
+    filled = prices.select("value", rows).union(products.select("median_price", "missing_prices"))
+    overall = medians_of_counts(filled.withColumn("scope", F.lit("all")), "scope").select("median")
+    return products.withColumn("fill_price", F.coalesce("median_price", overall.scalar()))

@@ -15,8 +15,8 @@ from tillwise.orders import completed, dated_sales, sales_by
 HIGH_VALUE_SPEND = 10_000
 
 
-def customer_activity(orders: DataFrame, as_of: date, *aggregates: Column) -> DataFrame:
-    """One row per buyer with orders, spend and order dates: the base of segments and churn.
+def purchase_totals(orders: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per buyer with their orders, spend, and first and last order date.
 
     Undated orders count towards orders and spend. The dates are null if a buyer has no others.
     Further ``aggregates`` are computed in the same pass.
@@ -31,13 +31,19 @@ def customer_activity(orders: DataFrame, as_of: date, *aggregates: Column) -> Da
             F.max("order_date").alias("last_order_date"),
             *aggregates,
         )
-        .withColumn("days_since_order", days_since("last_order_date", as_of))
     )
 
 
+def customer_activity(orders: DataFrame, as_of: date, *aggregates: Column) -> DataFrame:
+    """``purchase_totals`` with the days since the last order: the base of segments and churn."""
+    totals = purchase_totals(orders, *aggregates)
+    return totals.withColumn("days_since_order", days_since("last_order_date", as_of))
+
+
 def high_value_milestones(orders: DataFrame, mark: int = HIGH_VALUE_SPEND) -> DataFrame:
     """The first day at whose end each customer's running spend was above ``mark``."""
-    so_far = Window.partitionBy("customer_id").orderBy("order_date")
+    by_day = Window.partitionBy("customer_id").orderBy("order_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sales_by(dated_sales(orders), "customer_id", "order_date")
         .select(

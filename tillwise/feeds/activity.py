@@ -1,15 +1,24 @@
 """The per-customer purchase summary, kept up to date batch by batch."""
 
+import logging
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.feeds.changes import ORDER_CHANGES, ChangeLog, SalesTally, as_additions, usable_orders
+from tillwise.customers.activity import purchase_totals
+from tillwise.feeds.changes import ORDER_CHANGES, ChangeLog, usable_orders
+from tillwise.feeds.tally import SalesTally
 from tillwise.functions.dates import add_months, utc_day
+from tillwise.operators.joins import splittable_join
+from tillwise.operators.reshape import union_all
+from tillwise.orders import completed, summed
 from tillwise.schemas import ORDERS
 from tillwise.sources import files
 from tillwise.sources.batches import RestatedTable
+from tillwise.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 _SUMMARY = """customer_id string, total_orders bigint, total_spent decimal(28,2),
               first_order_date date, last_order_date date"""
@@ -21,11 +30,26 @@ def _midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def _as_summaries(days: DataFrame) -> DataFrame:
+    """Each row of the tally as the summary of its one day."""
+    return days.select(
+        "customer_id",
+        "total_orders",
+        F.col("total_revenue").alias("total_spent"),
+        F.col("order_date").alias("first_order_date"),
+        F.col("order_date").alias("last_order_date"),
+    )
+
+
+def _of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    return splittable_join(rows, customers, ["customer_id"], "semi")
+
+
 class ActivitySummary:
     """Orders, spend and first and last order date per buyer, over stored orders plus a feed.
 
-    A return can move a date back, so the summary rests on a tally per customer and day. A batch
-    adds its difference to the tally and restates only the customers that it touches.
+    A batch restates only the customers that it touches. Most just gain orders, which are added to
+    their row. Losing one can move a date back, so those few customers are counted afresh.
     """
 
     def __init__(self, location: str, orders: DataFrame):
@@ -43,16 +67,22 @@ class ActivitySummary:
     def open(self) -> None:
         """Summarize the stored orders, unless an earlier run has."""
         if not self.applied():
-            self._finish(0, _OPENING, as_additions(self._orders))
+            summary = purchase_totals(self._orders)
+            self._summary.restate(0, summary, touched=summary)
+            self._record(0, _OPENING)
 
     def apply(self, label: str, events: DataFrame) -> None:
         """Apply a batch of the feed, unless one with this label has been."""
+        if "/" in label:
+            raise ValueError(f"a label becomes a file name, so it cannot be {label!r}")
         self.open()
         done = self.applied()
         if label not in done:
             batch = len(done)
             self._changes.apply(batch, usable_orders(events))
-            self._finish(batch, label, self._changes.signed_rows(batch, self._orders))
+            self._tally.add(batch, self._changes.signed_rows(batch, self._orders))
+            self._restate(batch)
+            self._record(batch, label)
 
     def apply_by_month(self, feed: DataFrame) -> None:
         """Apply a feed in one batch per UTC month of receipt.
@@ -68,16 +98,36 @@ class ActivitySummary:
 
     def read(self) -> DataFrame:
         """The summary after the last finished batch."""
-        return self._summary.read(before=len(self.applied()))
-
-    def _finish(self, batch: int, label: str, signed_orders: DataFrame) -> None:
-        self._tally.add(batch, signed_orders)
-        days = self._tally.net(self._tally.log.touched_by(batch, "customer_id"))
-        summary = days.groupBy("customer_id").agg(
-            F.sum("total_orders").alias("total_orders"),
-            F.sum("total_revenue").alias("total_spent"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
+        return self._summary.after(len(self.applied()) - 1)
+
+    def _restate(self, batch: int) -> None:
+        differences = self._tally.at(batch)
+        lost_an_order = (F.min("total_orders") < 0).alias("lost")
+        touched = materialize(differences.groupBy("customer_id").agg(lost_an_order))
+        losing, gaining = touched.where("lost"), touched.where("not lost")
+        opening = completed(self._orders).select(
+            "customer_id",
+            "order_date",
+            F.lit(1).alias("total_orders"),
+            F.col("revenue").alias("total_revenue"),
+        )
+        everything = opening.unionByName(self._tally.through(batch).drop("batch"))
+        parts = [
+            _of_customers(self._summary.after(batch - 1), gaining),
+            _of_customers(_as_summaries(differences), gaining),
+            _as_summaries(self._tally.net(_of_customers(everything, losing))),
+        ]
+        summary = (
+            union_all(parts)
+            .groupBy("customer_id")
+            .agg(
+                *summed("total_orders", "total_spent"),
+                F.min("first_order_date").alias("first_order_date"),
+                F.max("last_order_date").alias("last_order_date"),
+            )
         )
-        self._summary.restate(batch, summary, touched=self._tally.log.read([batch]))
+        self._summary.restate(batch, summary, touched=losing)
+
+    def _record(self, batch: int, label: str) -> None:
         files.write_text(self._spark, f"{self._applied}/{batch:08d}_{label}", "")
+        log.info("applied batch %d (%s) to the purchase summary", batch, label)

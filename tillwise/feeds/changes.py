@@ -1,18 +1,15 @@
 """The log of applied versions, from which merged tables and running totals are derived."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillwise.functions.labels import classify
-from tillwise.operators.joins import with_keys, without_keys
-from tillwise.operators.reshape import union_all
-from tillwise.orders import completed, summed
-from tillwise.schemas import CUSTOMER_FEED, ORDER_FEED, ORDERS
-from tillwise.sources.batches import BatchLog
+from tillwise.operators.joins import splittable_join, with_keys, within_range_of, without_keys
+from tillwise.schemas import CUSTOMER_FEED, ORDER_FEED, picked
+from tillwise.sources.batches import CondensedLog
 
 ACCEPTED = "accepted"
 
@@ -47,6 +44,11 @@ def is_deletion() -> Column:
     return F.col("op").eqNullSafe("delete")
 
 
+def signed(rows: DataFrame, sign: int) -> DataFrame:
+    """Rows as added to a table, with ``sign`` 1, or as removed from it, with -1."""
+    return rows.withColumn("sign", F.lit(sign))
+
+
 class ChangeLog:
     """Per batch and key: the version that became ``current`` and the one that it ``replaced``."""
 
@@ -55,75 +57,46 @@ class ChangeLog:
         left_out = (feed.key, "received_at", *feed.version)
         # With the version columns first, whole versions compare by their age.
         self._fields = [*feed.version, *(n for n in feed.schema.names if n not in left_out)]
-        version = StructType([feed.schema[name] for name in self._fields])
-        columns = [StructField(name, version) for name in ("current", "replaced")]
-        self.log = BatchLog(spark, folder, StructType([feed.schema[feed.key], *columns]))
+        version = picked(feed.schema, self._fields)
+        schema = picked(feed.schema, [feed.key]).add("current", version).add("replaced", version)
+        self._log = CondensedLog(spark, folder, schema, condense=self._latest)
+
+    def next_batch(self) -> int:
+        """The number after the last complete batch."""
+        return self._log.last_batch() + 1
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Record the events that are newer than everything applied before this batch."""
         key, current, replaced = self._key, F.col("current"), F.col("replaced")
-        earlier = self.log.read(self.log.batches(before=batch))
+        earlier = self._log.through(batch - 1).select(key, current.alias("replaced"))
         winners = (
             events.select(key, F.struct(*self._fields).alias("current"))
-            .unionByName(
-                with_keys(earlier.select(key, current.alias("replaced")), events, key),
-                allowMissingColumns=True,
-            )
+            .unionByName(with_keys(earlier, events, key), allowMissingColumns=True)
             .groupBy(key)
             .agg(F.max(current).alias("current"), F.max(replaced).alias("replaced"))
             .where(replaced.isNull() | (current > replaced))
         )
-        self.log.write(batch, winners)
+        self._log.write(batch, winners)
 
     def merged_into(self, opening: DataFrame) -> DataFrame:
         """Each changed key's current version, and the ``opening`` rows of all other keys."""
-        changes = self.log.read()
-        latest = changes.groupBy(self._key).agg(F.max("current").alias("current"))
-        versions = latest.select(self._key, "current.*")
+        changes = self._log.read()
+        versions = self._latest(changes).select(self._key, "current.*")
         untouched = without_keys(opening, changes, self._key)
         return untouched.unionByName(versions, allowMissingColumns=True)
 
-    def signed_rows(self, batch: int, opening: DataFrame) -> DataFrame:
-        """What a batch did to the merged table: rows it added with ``sign`` 1, removed with -1."""
-        changes = self.log.read([batch])
+    def signed_rows(self, batch: int, opening: DataFrame | None = None) -> DataFrame:
+        """What a batch did to the merged table, as ``signed`` rows."""
+        key, changes = self._key, self._log.at(batch)
         is_first = F.col("replaced").isNull()
-        parts = [
-            (1, changes.select(self._key, "current.*")),
-            (-1, changes.where(~is_first).select(self._key, "replaced.*")),
-            (-1, with_keys(opening, changes.where(is_first), self._key)),
-        ]
-        return union_all(
-            rows.select(*opening.columns, F.lit(sign).alias("sign")) for sign, rows in parts
-        )
-
-
-class SalesTally:
-    """Completed orders and revenue by some order columns, stored as each batch's difference."""
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
-        self._keys = list(keys)
-        totals = StructType.fromDDL("total_orders bigint, total_revenue decimal(28,2)")
-        self.log = BatchLog(spark, folder, StructType([*(ORDERS[key] for key in keys), *totals]))
-
-    def add(self, batch: int, signed_orders: DataFrame) -> None:
-        """Store the net effect of orders that each count with their ``sign``."""
-        sign = F.col("sign")
-        differences = (
-            completed(signed_orders)
-            .groupBy(*self._keys)
-            .agg(
-                F.sum(sign).alias("total_orders"),
-                F.sum(sign * F.col("revenue")).alias("total_revenue"),
-            )
-        )
-        self.log.write(batch, differences)
-
-    def net(self, differences: DataFrame) -> DataFrame:
-        """Add up rows of the log, leaving out keys that have no orders left."""
-        totals = differences.groupBy(*self._keys).agg(*summed("total_orders", "total_revenue"))
-        return totals.where(F.col("total_orders") > 0)
-
-
-def as_additions(orders: DataFrame) -> DataFrame:
-    """Orders in the signed form that a tally takes."""
-    return orders.withColumn("sign", F.lit(1))
+        removed = changes.where(~is_first).select(key, "replaced.*")
+        if opening is not None:
+            new_keys = changes.where(is_first).select(key)
+            nearby = within_range_of(opening, new_keys, key)
+            superseded = splittable_join(nearby, new_keys, [key], "semi")
+            removed = removed.unionByName(superseded, allowMissingColumns=True)
+        return signed(changes.select(key, "current.*"), 1).unionByName(signed(removed, -1))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        latest = changes.groupBy(self._key).agg(F.max("current").alias("current"))
+        return latest.withColumn("replaced", F.lit(None))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.feeds.changes import ORDER_CHANGES, is_deletion
 from tillwise.functions.labels import classify
 from tillwise.operators.joins import as_of_join
-from tillwise.operators.ordering import following, in_slices, over_slices, previous, running_sum
+from tillwise.operators.ordering import following, over_slices, previous, running_sum, slices_by_key
 from tillwise.operators.reshape import first_per_key
 
 TRACKED = ("tier", "region", "channel")
@@ -17,13 +17,14 @@ TRACKED = ("tier", "region", "channel")
 def _states(customers: DataFrame, feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Each customer's ``state`` from every ``changed_at`` on; null stands for the stored row."""
     is_open = ~is_deletion()
-    fed = F.struct(is_open.alias("is_open"), *(F.when(is_open, feed[a]).alias(a) for a in attributes))
-    stored = F.struct(F.lit(True).alias("is_open"), *attributes)
-    return (
-        feed.groupBy("customer_id", "changed_at")
-        .agg(F.max_by(fed, "change_id").alias("state"))
-        .unionByName(customers.select("customer_id", stored.alias("state")), allowMissingColumns=True)
+    while_open = [F.when(is_open, F.col(name)).alias(name) for name in attributes]
+    fed = feed.groupBy("customer_id", "changed_at").agg(
+        F.max_by(F.struct(is_open.alias("is_open"), *while_open), "change_id").alias("state")
+    )
+    stored = customers.select(
+        "customer_id", F.struct(F.lit(True).alias("is_open"), *attributes).alias("state")
     )
+    return fed.unionByName(stored, allowMissingColumns=True)
 
 
 def customer_history(
@@ -37,7 +38,7 @@ def customer_history(
     state = F.col("state")
     opens = state["is_open"]
     return (
-        in_slices(_states(customers, feed, tracked), ["customer_id", "changed_at"])
+        slices_by_key(_states(customers, feed, tracked), "customer_id", ["changed_at"])
         .transform(over_slices, "customer_id", earlier=previous(state))
         .where(~state.eqNullSafe(F.col("earlier")))
         .transform(

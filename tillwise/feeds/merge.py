@@ -7,10 +7,10 @@ whole or not at all.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillwise.feeds import changes
-from tillwise.schemas import CUSTOMERS, ORDER_FEED, ORDERS
+from tillwise.schemas import CUSTOMERS, ORDER_FEED, ORDERS, extended
 from tillwise.sources.batches import BatchLog
 from tillwise.sources.tables import conform, is_complete, write_parquet
 
@@ -31,7 +31,7 @@ class MergedTable:
 
     def merge(self, feed: DataFrame) -> None:
         """Apply any part of the feed. Parts may overlap and come in any order."""
-        self._changes.apply(self._changes.log.next_batch(), feed)
+        self._changes.apply(self._changes.next_batch(), feed)
 
     def _rows(self) -> DataFrame:
         if not is_complete(self._spark, self._opening):
@@ -45,14 +45,14 @@ class MergedOrders(MergedTable):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, ORDERS, changes.ORDER_CHANGES)
-        judged = StructType([*ORDER_FEED, StructField("verdict", StringType())])
+        judged = extended(ORDER_FEED, "verdict string")
         self._quarantine = BatchLog(spark, f"{location}/quarantine", judged)
 
     def merge(self, feed: DataFrame) -> None:
         """Quarantine the events that cannot be used, then apply the others."""
         judged = feed.withColumn("verdict", changes.order_verdict())
         unusable = judged.where(F.col("verdict") != changes.ACCEPTED)
-        self._quarantine.write(self._changes.log.next_batch(), unusable)
+        self._quarantine.write(self._changes.next_batch(), unusable)
         super().merge(changes.usable_orders(feed))
 
     def read(self) -> DataFrame:
@@ -61,7 +61,7 @@ class MergedOrders(MergedTable):
 
     def quarantined(self) -> DataFrame:
         """Every unusable event once, with its ``verdict``."""
-        return self._quarantine.read().drop("batch").distinct()
+        return self._quarantine.read().distinct()
 
 
 class MergedCustomers(MergedTable):

@@ -15,8 +15,8 @@ _DECIMAL_TEXT = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 
 def parse_number(text: Column) -> Column:
     """A finite decimal as a double, else null. A plain cast would accept ``88d`` and ``inf``."""
-    number = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def truncate_int(number: Column) -> Column:
@@ -38,6 +38,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """The quotient without its fraction, exact also where a double would not be."""
+    return F.call_function("div", numerator, denominator)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """The unrounded percentage; null when the whole is zero."""
     return ratio(part * 100, whole)
@@ -50,7 +55,7 @@ def rounded_ratio(total: Column, count: Column, places: int) -> Column:
     quotient just below a half over it.
     """
     scale = 10**places
-    steps = F.call_function("div", F.abs(total) * (2 * scale) + count, count * 2)
+    steps = whole_quotient(F.abs(total) * (2 * scale) + count, count * 2)
     return F.when(count > 0, F.when(total < 0, -steps).otherwise(steps) / scale)
 
 

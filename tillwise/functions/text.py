@@ -44,12 +44,8 @@ def strip(text: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Capitalize each run of letters: ``in-STORE`` gives ``In-Store``, unlike ``initcap``."""
-
-    def capitalized(run: Column) -> Column:
-        word = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
-        return F.when(run.rlike(r"\A\p{L}"), word).otherwise(run)
-
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    recased = F.array_join(F.transform(runs, capitalized), "")
-    # Most labels are right already, and one match is far cheaper than taking them apart.
+    # initcap starts a word only after a space, so each run of letters is lent one.
+    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    recased = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    # Most labels are right already, and one match is far cheaper than rewriting them.
     return F.when(text.rlike(_PLAIN_TITLE), text).otherwise(recased)

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_since
-from tillwise.models.likelihood import log_gamma, maximize
-from tillwise.orders import dated_sales, sales_by
+from tillwise.models.likelihood import Term, log_gamma, maximize
+from tillwise.orders import dated_sales, sales_by, summed
+from tillwise.session import shuffle_width
 from tillwise.sources.workspace import materialize
 
 # How many purchases of the shop's usual value a customer's own value is blended with.
@@ -39,17 +40,20 @@ def _log_odds_of_having_left(r: Column, alpha: Column, a: Column, b: Column) ->
     return F.ln(a / (b + repeats)) + (r + repeats) * silence
 
 
-def _log_likelihood(r: Column, alpha: Column, a: Column, b: Column) -> Column:
-    repeats = F.col("repeats")
+def _count_term(r: Column, alpha: Column, a: Column, b: Column) -> Column:
+    """The part of a customer's log-likelihood that depends only on how often they bought."""
 
     def log_rising(base: Column) -> Column:
-        return log_gamma(base + repeats) - log_gamma(base)
+        return log_gamma(base + F.col("repeats")) - log_gamma(base)
+
+    return log_rising(r) + r * F.ln(alpha) + log_rising(b) - log_rising(a + b)
 
-    buying = log_rising(r) + r * F.ln(alpha) - (r + repeats) * F.ln(alpha + F.col("age"))
-    staying = log_rising(b) - log_rising(a + b)
+
+def _timing_term(r: Column, alpha: Column, a: Column, b: Column) -> Column:
+    """The rest of it, which allows for both their having left and their having stayed."""
     left = _log_odds_of_having_left(r, alpha, a, b)
     either_way = F.greatest(left, F.lit(0.0)) + F.log1p(F.exp(-F.abs(left)))
-    return F.col("customers") * (buying + staying + either_way)
+    return either_way - (r + F.col("repeats")) * F.ln(alpha + F.col("age"))
 
 
 def purchase_histories(orders: DataFrame, as_of: date) -> DataFrame:
@@ -69,8 +73,14 @@ def purchase_histories(orders: DataFrame, as_of: date) -> DataFrame:
 
 def fit_habits(histories: DataFrame) -> Habits:
     """Fit the model. Equal histories are counted first, which leaves few rows to pass over."""
-    counted = histories.groupBy("repeats", "age_at_last", "age").agg(F.count("*").alias("customers"))
-    return Habits(*maximize(materialize(counted), _log_likelihood, _FIRST_GUESS))
+    by_timing = materialize(
+        histories.groupBy("repeats", "age_at_last", "age")
+        .agg(F.count("*").alias("weight"))
+        .repartition(shuffle_width(histories.sparkSession), "age")
+    )
+    by_count = materialize(by_timing.groupBy("repeats").agg(*summed("weight")))
+    terms = [Term(by_count, _count_term), Term(by_timing, _timing_term)]
+    return Habits(*maximize(terms, _FIRST_GUESS))
 
 
 def lifetime_values(

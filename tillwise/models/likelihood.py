@@ -3,13 +3,25 @@
 import math
 from collections.abc import Callable, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.reshape import union_all
+
+# Distances between the logarithms of parameters.
 _PROBE = 1e-3
 _LONGEST_STEP = 1.0
+_PRIOR_VARIANCE = 10.0
+
+
+class Term(NamedTuple):
+    """Rows with a ``weight``, and what each adds to the log-likelihood given the parameters."""
+
+    rows: DataFrame
+    log_likelihood: Callable[..., Column]
 
 
 def log_gamma(x: Column) -> Column:
@@ -19,47 +31,55 @@ def log_gamma(x: Column) -> Column:
     return series + math.log(2 * math.pi) / 2 - F.ln(x * (x + 1) * (x + 2) * (x + 3))
 
 
+def _probes(size: int) -> np.ndarray:
+    """Offsets that show slope and curvature: none, each axis up, each down, each two up."""
+    axes = np.eye(size)
+    return _PROBE * np.array([np.zeros(size), *axes, *-axes, *map(sum, combinations(axes, 2))])
+
+
+def _newton_step(heights: np.ndarray, size: int) -> np.ndarray:
+    """The way uphill, from the heights at ``_probes``."""
+    (centre,), up, down, corners = np.split(heights, [1, 1 + size, 1 + 2 * size])
+    slope = (up - down) / (2 * _PROBE)
+    curvature = np.diag(up - 2 * centre + down)
+    for (i, j), corner in zip(combinations(range(size), 2), corners):
+        curvature[i, j] = curvature[j, i] = corner - up[i] - up[j] + centre
+    # Taking the curvatures as magnitudes makes the step go uphill near a saddle too.
+    bends, axes = np.linalg.eigh(curvature / _PROBE**2)
+    step = axes @ (axes.T @ slope / np.maximum(np.abs(bends), 1e-9))
+    return step / max(1.0, np.abs(step).max() / _LONGEST_STEP)
+
+
 def maximize(
-    rows: DataFrame,
-    log_likelihood: Callable[..., Column],
-    start: Sequence[float],
-    tolerance: float = 0.01,
-    max_passes: int = 30,
+    terms: Sequence[Term], start: Sequence[float], tolerance: float = 0.01, max_passes: int = 30
 ) -> list[float]:
-    """The positive parameters under which the rows are most likely, by Newton's method.
+    """The positive parameters under which the terms' rows are most likely, by Newton's method.
 
-    ``log_likelihood`` takes one column per parameter. Each pass is one aggregate over the rows, at
-    a few nearby points that give slope and curvature. A weak pull towards ``start`` keeps the answer
-    finite when the rows say little.
+    Each pass is one aggregate over the rows, at a few nearby points. A weak pull towards ``start``
+    keeps the answer finite when the rows say little.
     """
-    size = len(start)
-    unit = np.eye(size)
-    pairs = list(combinations(range(size), 2))
-    probes = _PROBE * np.array([np.zeros(size), *unit, *-unit, *(unit[i] + unit[j] for i, j in pairs)])
-    total = F.sum(log_likelihood(*(F.get("parameters", n) for n in range(size))))
-    origin = np.log(start)
-
-    def heights(centre: np.ndarray) -> np.ndarray:
-        points = centre + probes
+    size, origin = len(start), np.log(start)
+    parameters = [F.get("parameters", number) for number in range(size)]
+    weighted = [(F.col("weight") * t.log_likelihood(*parameters)).alias("height") for t in terms]
+
+    def heights_around(centre: np.ndarray) -> np.ndarray:
+        points = centre + _probes(size)
         at_points = F.posexplode(F.lit(np.exp(points).tolist())).alias("point", "parameters")
-        sums = dict(rows.select("*", at_points).groupBy("point").agg(total).collect())
-        pull = ((points - origin) ** 2).sum(axis=1) / 20
-        return np.array([sums.get(n, 0.0) for n in range(len(points))]) - pull
+        evaluated = union_all(
+            term.rows.select("*", at_points).select("point", height)
+            for term, height in zip(terms, weighted)
+        )
+        sums = dict(evaluated.groupBy("point").agg(F.sum("height")).collect())
+        pull = ((points - origin) ** 2).sum(axis=1) / (2 * _PRIOR_VARIANCE)
+        return np.array([sums.get(number, 0.0) for number in range(len(points))]) - pull
 
     best, best_height, step = origin, -np.inf, np.zeros(size)
     for _ in range(max_passes):
-        (height,), up, down, both = np.split(heights(best + step), [1, 1 + size, 1 + 2 * size])
-        if not height >= best_height:
+        heights = heights_around(best + step)
+        if heights[0] >= best_height:
+            best, best_height, step = best + step, heights[0], _newton_step(heights, size)
+            if np.abs(step).max() < tolerance:
+                return np.exp(best + step).tolist()
+        else:
             step /= 4
-            continue
-        best, best_height = best + step, height
-        curvature = np.diag(up - 2 * height + down)
-        for (i, j), corner in zip(pairs, both):
-            curvature[i, j] = curvature[j, i] = corner - up[i] - up[j] + height
-        # Taking the curvatures as magnitudes makes the step go uphill near a saddle too.
-        sizes, axes = np.linalg.eigh(curvature / _PROBE**2)
-        step = axes @ (axes.T @ ((up - down) / (2 * _PROBE)) / np.maximum(np.abs(sizes), 1e-9))
-        step /= max(1.0, np.abs(step).max() / _LONGEST_STEP)
-        if np.abs(step).max() < tolerance:
-            return np.exp(best + step).tolist()
     return np.exp(best).tolist()

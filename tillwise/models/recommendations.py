@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.ordering import in_slices, over_slices, running_sum
+from tillwise.operators.ordering import over_slices, running_sum, slices_by_key
 from tillwise.orders import dated_sales, with_products
 from tillwise.session import shuffle_width
 from tillwise.sources.workspace import materialize
@@ -28,33 +28,55 @@ def _on_lists(rows: DataFrame) -> DataFrame:
     return rows.withColumn("list", F.explode(F.array(own, overall))).drop("category")
 
 
-def recommend(orders: DataFrame, products: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
-    """The ``k`` best products that each buyer has not bought yet, with their ``place``."""
-    history = dated_sales(orders).where(F.col("order_date") < cutoff)
-    pairs = history.select("customer_id", "product_id").distinct()
-    owned = materialize(with_products(pairs, products, "category"))
-
-    buyers = _on_lists(owned.groupBy("category", "product_id").agg(F.count("*").alias("buyers")))
-    ordered = in_slices(buyers, ["list", F.desc("buyers"), "product_id"])
-    totals = ordered.groupBy("list").agg(F.sum("buyers").alias("list_buyers"))
-    bestsellers = materialize(
+def _bestsellers(owned: DataFrame) -> DataFrame:
+    """Every product's ``rank`` and ``buyers`` on its two lists, and each list's buyers in all."""
+    buyers = materialize(
+        _on_lists(owned.groupBy("category", "product_id").agg(F.count("*").alias("buyers")))
+    )
+    ordered = slices_by_key(buyers, "list", [F.desc("buyers"), "product_id"])
+    return materialize(
         over_slices(ordered, "list", rank=running_sum(F.lit(1)))
-        .join(totals, "list")
+        .join(buyers.groupBy("list").agg(F.sum("buyers").alias("list_buyers")), "list")
         .select("list", "rank", "product_id", "buyers", "list_buyers")
     )
 
+
+def _candidates(owned: DataFrame, k: int) -> DataFrame:
+    """Scored products that include each customer's ``k`` best unbought ones.
+
+    A list's first ``bought + k`` places hold at least ``k`` unbought products. The score at that
+    depth is thus one that the customer's best ``k`` all reach, on whichever list they stand.
+    """
+    bestsellers = _bestsellers(owned)
     taste = F.col("bought") * float(owned.count()) / F.col("list_buyers")
     lift = _PRIOR_PRODUCTS + F.when(F.col("list.overall"), 0.0).otherwise(taste)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    score = F.col("buyers") * lift
+    to_beat = F.max(F.coalesce(score, F.lit(0.0))).over(Window.partitionBy("customer_id"))
     return (
         _on_lists(owned)
         .groupBy("customer_id", "list")
         .agg(F.count("*").alias("bought"))
-        .repartition(shuffle_width(orders.sparkSession), "customer_id")
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("bought") + k)))
+        .withColumn("rank", F.col("bought") + k)
+        .join(bestsellers, ["list", "rank"], "left")
+        .repartition(shuffle_width(owned.sparkSession), "customer_id")
+        .select("customer_id", "list", "bought", "rank", to_beat.alias("to_beat"))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), "rank")))
         .join(bestsellers, ["list", "rank"])
+        .where(score >= F.col("to_beat"))
+        .select("customer_id", "product_id", score.alias("score"))
+    )
+
+
+def recommend(orders: DataFrame, products: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
+    """The ``k`` best products that each buyer has not bought yet, with their ``place``."""
+    history = dated_sales(orders).where(F.col("order_date") < cutoff)
+    pairs = history.select("customer_id", "product_id").distinct()
+    owned = materialize(with_products(pairs, products, "category"))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        _candidates(owned, k)
         .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("buyers") * lift).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(owned, ["customer_id", "product_id"], "anti")
         .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id")
         .where(F.col("place") <= k)

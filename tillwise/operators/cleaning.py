@@ -62,15 +62,11 @@ def null_sentinels(df: DataFrame, column: str, sentinels: Sequence[Any]) -> Data
     return _rewrite(df, [column], lambda value: F.when(~value.isin(*sentinels), value))
 
 
-def fill_from_medians(df: DataFrame, column: str, medians: DataFrame, by: str) -> DataFrame:
-    """Fill nulls from the result of ``group_medians``."""
-    joined = df.join(medians.withColumnRenamed("median", "_median"), by, "left")
-    return joined.withColumn(column, F.coalesce(column, "_median")).select(df.columns)
-
-
 def impute_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
     """Fill nulls with the exact median of their group. A null ``by`` is in no group."""
-    return fill_from_medians(df, column, materialize(group_medians(df, column, by)), by)
+    medians = materialize(group_medians(df, column, by).toDF(by, "_median"))
+    filled = df.join(medians, by, "left").withColumn(column, F.coalesce(column, "_median"))
+    return filled.select(df.columns)
 
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:

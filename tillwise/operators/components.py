@@ -8,6 +8,7 @@ graph, so even a long chain takes only logarithmically many passes over ever sma
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import splittable_join
 from tillwise.sources.workspace import materialize
 
 
@@ -32,7 +33,7 @@ def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
         F.least(rank("neighbour"), F.min(rank("node"))).alias("first")
     )
     leader = F.min("first")["id"].alias("component")
-    return materialize(edges.join(nearby, "neighbour").groupBy("node").agg(leader))
+    return materialize(splittable_join(edges, nearby, ["neighbour"]).groupBy("node").agg(leader))
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -47,6 +48,6 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
-        merged = leaders.join(components.toDF("component", "merged_into"), "component", "left")
-        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        merged = leaders.join(components.toDF("component", "later"), "component", "left")
+        components = merged.select("node", F.coalesce("later", "component").alias("component"))
     return components

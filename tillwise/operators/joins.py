@@ -1,14 +1,46 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.ordering import in_slices, over_slices, previous
+from tillwise.operators.ordering import over_slices, previous, slices_by_key
 from tillwise.session import shuffle_width
 
 
-def _salt(df: DataFrame, *spread_by: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_width(df.sparkSession)))
+def splittable_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a table with few rows per key, such that Spark can divide a hot key among tasks.
+
+    Adaptive execution splits an oversized partition only if no aggregate before or after the join
+    shares its shuffle. Matching on the keys as one struct gives the join a shuffle of its own. It
+    also makes null keys match each other.
+    """
+    packed = F.struct(*keys).alias("_key")
+    joined = rows.select("*", packed).join(lookup.select("*", packed).drop(*keys), "_key", how)
+    return joined.drop("_key")
+
+
+def with_keys(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys are not null and occur in ``other``."""
+    wanted = other.select(*keys).distinct()
+    return splittable_join(rows.dropna(subset=keys), wanted, keys, "semi")
+
+
+def without_keys(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return splittable_join(rows, other.select(*keys).dropna().distinct(), keys, "anti")
+
+
+def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows from the least to the greatest value that a column has in ``other``.
+
+    The bounds reach the Parquet reader, so the join that follows skips the files outside them.
+    """
+    least, greatest = other.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -17,24 +49,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     A lookup row is copied only to the parts that its key really has, so a key with one row costs
     one copy.
     """
-    salted = rows.withColumn("_salt", _salt(rows, spread_by))
+    parts = 4 * shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parts)))
     copies = lookup.join(salted.select(key, "_salt").distinct(), key)
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
-def with_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return rows.join(other.select(key).distinct(), key, "semi").select(rows.columns)
-
-
-def without_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or does not occur in ``other``."""
-    # Null keys match nothing, so they are scattered instead of meeting in one task.
-    scatter = F.when(F.col(key).isNull(), _salt(rows, *rows.columns)).otherwise(0)
-    keys = other.select(key).distinct().withColumn("_salt", F.col(key).isNull().cast("bigint"))
-    return rows.withColumn("_salt", scatter).join(keys, [key, "_salt"], "anti").select(rows.columns)
-
-
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, out: str
 ) -> DataFrame:
@@ -49,6 +69,6 @@ def as_of_join(
         key, F.col(since).alias("_time"), F.struct(*payload).alias("_version")
     ).unionByName(rows.withColumn("_time", F.col(at)), allowMissingColumns=True)
     is_row = F.col("_version").isNull()
-    sliced = in_slices(timeline, [key, "_time", is_row])
+    sliced = slices_by_key(timeline, key, ["_time", is_row])
     filled = over_slices(sliced, key, **{out: previous(F.col("_version"))})
     return filled.where(is_row).select(*rows.columns, out)

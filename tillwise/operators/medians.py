@@ -1,7 +1,7 @@
 """Exact medians that never hold a group's values in one place.
 
-Spark's ``median`` keeps every distinct value of a group in one task's memory. Here values are
-counted first, then totalled in narrow bands; only the band that holds the middle is sorted.
+Spark's ``median`` keeps every distinct value of a group in one task's memory. Here equal values are
+counted first, and only the distinct values in the band that holds the middle are sorted.
 """
 
 from collections.abc import Sequence
@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.bands import band_of, band_totals
 from tillwise.sources.workspace import materialize
 
-# A band spans about 0.4% of its values, and all finite doubles fall into fewer than 400,000.
-_BANDS_PER_LOG_UNIT = 256
 
-
-def _band(value: Column) -> Column:
-    return (F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT).cast("int")
+def value_counts(df: DataFrame, column: str, by: str) -> DataFrame:
+    """A stored table of how many ``rows`` have each ``value`` of a column, per ``by``."""
+    value = F.col(column).cast("double").alias("value")
+    return materialize(df.groupBy(by, value).agg(F.count("*").alias("rows")))
 
 
 def _holds_middle() -> Column:
@@ -25,36 +25,30 @@ def _holds_middle() -> Column:
     return (before * 2 <= total) & ((before + F.col("rows")) * 2 >= total)
 
 
-def group_medians(df: DataFrame, column: str, by: str) -> DataFrame:
-    """The ``median`` of a column's finite values per non-null ``by``.
+def medians_of_counts(counts: DataFrame, by: str) -> DataFrame:
+    """The ``median`` per non-null ``by``, from a table shaped like ``value_counts``.
 
     An even count gives the mean of the middle two. A group without values has no row.
     """
-    counts = materialize(
-        df.dropna(subset=[by, column])
-        .groupBy(F.col(by).alias("group"), F.col(column).cast("double").alias("value"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("band", _band(F.col("value")))
-    )
-    group = Window.partitionBy("group")
-    middle_bands = (
-        counts.groupBy("group", "band")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("before", F.sum("rows").over(group.orderBy("band")) - F.col("rows"))
-        .withColumn("total", F.sum("rows").over(group))
-        .where(_holds_middle())
-        .drop("rows")
-    )
-    in_band = F.sum("rows").over(Window.partitionBy("group", "band").orderBy("value"))
+    banded = counts.dropna(subset=[by, "value"]).withColumn("band", band_of(F.col("value")))
+    holds_middle = _holds_middle()
+    middle_bands = band_totals(banded, by, F.sum("rows")).where(holds_middle).drop("rows")
+    in_order = Window.partitionBy(by, "band").orderBy("value")
+    so_far = F.sum("rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        counts.join(middle_bands, ["group", "band"])
-        .withColumn("before", F.col("before") + in_band - F.col("rows"))
-        .where(_holds_middle())
-        .groupBy(F.col("group").alias(by))
+        banded.join(middle_bands, [by, "band"])
+        .withColumn("before", F.col("before") + so_far - F.col("rows"))
+        .where(holds_middle)
+        .groupBy(by)
         .agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))
     )
 
 
+def group_medians(df: DataFrame, column: str, by: str) -> DataFrame:
+    """The ``median`` of a column's finite values per non-null ``by``."""
+    return medians_of_counts(value_counts(df, column, by), by)
+
+
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each column over the whole table, from one scan."""
     values = df.unpivot([], list(columns), "column", "value")

@@ -20,6 +20,7 @@ from tillwise.sources.workspace import materialize
 
 _SLICE = "_slice"
 _PLACE = "_place"
+_MAY_SPAN = "_may_span"
 
 # monotonically_increasing_id numbers the rows of a partition in its low 33 bits.
 _PLACE_MASK = 2**33 - 1
@@ -41,13 +42,17 @@ def in_slices(df: DataFrame, order: Order) -> DataFrame:
     return materialize(ranged.drop("_origin").sortWithinPartitions(*order).withColumns(marks))
 
 
-def _earlier_slices(sliced: DataFrame, total: Column) -> tuple[Column, int | Decimal]:
-    """An additive aggregate over all slices before a row's own, and over the whole table."""
+def _earlier_slices(sliced: DataFrame, *totals: Column) -> list[tuple[Column, int | Decimal]]:
+    """Per additive aggregate, its value over the slices before a row's own, and over all."""
     # One row per shuffle partition, whatever the size of the table.
-    totals = dict(sliced.groupBy(_SLICE).agg(total).collect())
-    in_order = (totals.get(number) or 0 for number in range(max(totals, default=0) + 1))
-    *before, overall = accumulate(in_order, initial=0)
-    return F.get(F.lit(before), _SLICE), overall
+    by_slice = {number: own for number, *own in sliced.groupBy(_SLICE).agg(*totals).collect()}
+    nothing = [0] * len(totals)
+    in_order = [by_slice.get(number, nothing) for number in range(max(by_slice, default=0) + 1)]
+    results = []
+    for subtotals in zip(*in_order):
+        *before, overall = accumulate((subtotal or 0 for subtotal in subtotals), initial=0)
+        results.append((F.get(F.lit(before), _SLICE), overall))
+    return results
 
 
 class Numbered(NamedTuple):
@@ -60,7 +65,7 @@ class Numbered(NamedTuple):
 def number_rows(df: DataFrame, order: Order) -> Numbered:
     """``row_number`` over the whole table. Rows that tie are numbered in any order."""
     sliced = in_slices(df, order)
-    before, size = _earlier_slices(sliced, F.count("*"))
+    [(before, size)] = _earlier_slices(sliced, F.count("*"))
     return Numbered(sliced.select(*df.columns, (before + F.col(_PLACE)).alias("position")), size)
 
 
@@ -75,8 +80,8 @@ class Accumulated(NamedTuple):
 def accumulate_rows(df: DataFrame, order: Order, amount: str) -> Accumulated:
     """``row_number`` and a running sum over the whole table."""
     sliced = in_slices(df, order)
-    rows_before, size = _earlier_slices(sliced, F.count("*"))
-    amount_before, total = _earlier_slices(sliced, F.sum(amount))
+    counted, added = _earlier_slices(sliced, F.count("*"), F.sum(amount))
+    (rows_before, size), (amount_before, total) = counted, added
     so_far = _through(Window.partitionBy(_SLICE).orderBy(_PLACE), 0)
     rows = sliced.select(
         *df.columns,
@@ -130,17 +135,26 @@ def running_sum(value: Column) -> SliceFunction:
     )
 
 
+def slices_by_key(df: DataFrame, key: str, order: Order) -> DataFrame:
+    """Prepare a table for ``over_slices``: sorted by a non-null ``key``, then by ``order``."""
+    sliced = in_slices(df, [key, *order])
+    # A key that spans several slices is the first of one of them, so this is a row per slice.
+    first_keys = sliced.where(F.col(_PLACE) == 1).select(key, F.lit(True).alias(_MAY_SPAN))
+    return sliced.join(F.broadcast(first_keys.distinct()), key, "left")
+
+
 def over_slices(sliced: DataFrame, key: str, **outputs: SliceFunction) -> DataFrame:
-    """Add window functions per non-null ``key``, however many rows one key holds.
+    """Add window functions per ``key``, however many rows one key holds.
 
-    ``sliced`` comes from ``in_slices`` with an order that starts with ``key``. It may have been
-    filtered since, and the result can be passed in again.
+    ``sliced`` comes from ``slices_by_key``. It may have been filtered since, and the result can be
+    passed in again.
     """
-    inside = Window.partitionBy(key, _SLICE).orderBy(_PLACE)
+    inside = Window.partitionBy(key, _SLICE, _MAY_SPAN).orderBy(_PLACE)
     across = Window.partitionBy(key).orderBy(_SLICE)
     carry = {name: f"_carried_{name}" for name in outputs}
     crossings = (
-        sliced.groupBy(key, _SLICE)
+        sliced.where(_MAY_SPAN)
+        .groupBy(key, _SLICE)
         .agg(*(f.summary.alias(carry[name]) for name, f in outputs.items()))
         .withColumns({carry[n]: f.carried(F.col(carry[n]), across) for n, f in outputs.items()})
         .where(reduce(or_, (F.col(column).isNotNull() for column in carry.values())))

@@ -1,17 +1,20 @@
 """Equal-count buckets over a whole table: the result of ``ntile``, without its single task."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import whole_quotient
+from tillwise.operators.bands import band_of, band_totals
 from tillwise.operators.ordering import Order, number_rows
 
 
-def bucket_ends(size: int, buckets: int) -> list[int]:
+def _bucket_ends(size: Column, buckets: int) -> list[Column]:
     """The last position of every bucket but the last. The first buckets take the odd rows."""
-    rows, odd = divmod(size, buckets)
-    return [bucket * rows + min(bucket, odd) for bucket in range(1, buckets)]
+    rows, odd = whole_quotient(size, F.lit(buckets)), size % buckets
+    return [bucket * rows + F.least(F.lit(bucket), odd) for bucket in range(1, buckets)]
 
 
 def _bucket(passed_cuts: Iterable[Column]) -> Column:
@@ -21,35 +24,58 @@ def _bucket(passed_cuts: Iterable[Column]) -> Column:
 def with_bucket(df: DataFrame, order: Order, buckets: int = 5) -> DataFrame:
     """Add each row's ``bucket``, from 1. Rows that tie may fall into different buckets."""
     rows, size = number_rows(df, order)
-    bucket = _bucket(F.col("position") > end for end in bucket_ends(size, buckets))
+    bucket = _bucket(F.col("position") > end for end in _bucket_ends(F.lit(size), buckets))
     return rows.select(*df.columns, bucket.alias("bucket"))
 
 
+def _cuts(
+    df: DataFrame, measures: Sequence[Column], tie_break: str, buckets: int
+) -> list[list[Row]]:
+    """Per measure, the ``value`` and ``tie_break`` of the rows at which its buckets end."""
+    stacked = df.select(
+        F.posexplode(F.array(*measures)).alias("measure", "value"),
+        F.col(tie_break).alias("tie_break"),
+    ).withColumn("band", band_of(F.col("value").cast("double")))
+    # One row per measure and bucket: the band in which it ends, and at which place there.
+    ends = (
+        band_totals(stacked, "measure", F.count("*"))
+        .withColumn("end", F.explode(F.array(*_bucket_ends(F.col("total"), buckets))))
+        .withColumn("place", F.col("end") - F.col("before"))
+        .where(F.col("place").between(1, F.col("rows")))
+        .collect()
+    )
+    if not ends:
+        return [[] for _ in measures]
+
+    sizes = dict(sorted(((end.measure, end.band), end.rows) for end in ends))
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    positions = [starts[end.measure, end.band] + end.place for end in ends]
+    bands = F.lit([[band for m, band in sizes if m == number] for number in range(len(measures))])
+    nearby = stacked.where(F.array_contains(F.get(bands, "measure"), F.col("band")))
+    numbered = number_rows(nearby, ["measure", F.asc_nulls_last("value"), "tie_break"]).rows
+    found = {r.position: r for r in numbered.where(F.col("position").isin(positions)).collect()}
+    cuts = [found[position] for position in positions]
+    return [[cut for cut in cuts if cut.measure == number] for number in range(len(measures))]
+
+
 def quantile_scores(
     df: DataFrame, measures: Mapping[str, Column], tie_break: str, buckets: int = 5
 ) -> dict[str, Column]:
     """For each numeric measure, an expression for a row's bucket: ascending, nulls last.
 
-    ``tie_break`` must be unique and never null. One narrow sort of all measures finds the rows at
-    which the buckets end. Comparing with those gives the exact bucket, so the table itself is
-    neither sorted nor joined. It is read twice, so pass a stored one.
+    ``tie_break`` must be unique and never null. Only the rows in the bands where a bucket ends are
+    sorted, to find its last row. Comparing with those rows gives the exact bucket, so the table
+    itself is neither shuffled nor joined. It is read several times, so pass a stored one.
     """
-    values = F.posexplode(F.array(*measures.values())).alias("measure", "value")
-    stacked = df.select(values, F.col(tie_break).alias("tie_break"))
-    rows, stacked_size = number_rows(stacked, ["measure", F.asc_nulls_last("value"), "tie_break"])
-    size = stacked_size // len(measures)
-    ends = bucket_ends(size, buckets) if size else []
-    positions = {name: [n * size + end for end in ends] for n, name in enumerate(measures)}
-    wanted = [position for group in positions.values() for position in group]
-    cuts = {cut.position: cut for cut in rows.where(F.col("position").isin(wanted)).collect()}
 
     def comes_after(value: Column, cut: Row) -> Column:
         loses_tie = value.eqNullSafe(cut.value) & (F.col(tie_break) > cut.tie_break)
         return loses_tie if cut.value is None else loses_tie | value.isNull() | (value > cut.value)
 
+    cuts = _cuts(df, list(measures.values()), tie_break, buckets)
     return {
-        name: _bucket(comes_after(value, cuts[position]) for position in positions[name])
-        for name, value in measures.items()
+        name: _bucket(comes_after(value, cut) for cut in own_cuts)
+        for (name, value), own_cuts in zip(measures.items(), cuts)
     }
 
 

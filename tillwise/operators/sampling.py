@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.draws import Draws
+from tillwise.functions.numbers import whole_quotient
 from tillwise.operators.ordering import number_rows
 from tillwise.sources.workspace import materialize
 
@@ -29,7 +30,7 @@ def stratified_sample(
         F.min("position").alias("_first"), F.count("*").alias("stratum_size")
     )
     scaled = F.col("stratum_size") * share.numerator + (share.denominator - 1)
-    draws = F.call_function("div", scaled, F.lit(share.denominator))
+    draws = whole_quotient(scaled, F.lit(share.denominator))
     return (
         rows.join(materialize(sizes), "_stratum")
         .withColumn("draw_no", F.col("position") - F.col("_first") + 1)

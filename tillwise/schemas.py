@@ -1,5 +1,6 @@
 """Columns and fixed vocabulary of the shop's exports, stored tables and change feeds."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import types as T
@@ -79,3 +80,14 @@ CUSTOMER_FEED = T.StructType(
         *CUSTOMERS,
     ]
 )
+
+
+def picked(schema: T.StructType, columns: Iterable[str]) -> T.StructType:
+    """Some of a schema's columns."""
+    return T.StructType([schema[name] for name in columns])
+
+
+def extended(*parts: T.StructType | str) -> T.StructType:
+    """The columns of several schemas in one. Text, as in ``"batch bigint"``, needs a session."""
+    schemas = (T.StructType.fromDDL(part) if isinstance(part, str) else part for part in parts)
+    return T.StructType([field for schema in schemas for field in schema])

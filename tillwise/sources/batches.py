@@ -5,64 +5,118 @@ builds batch N from its input and the batches before N can therefore be stopped
 the batch again writes the same folder again.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillwise.operators.joins import with_keys
+from tillwise.schemas import extended
 from tillwise.sources import files
 from tillwise.sources.tables import conform, empty_table, is_complete, write_parquet
 
-_PREFIX = "batch="
+NO_BATCH = -1
 
-
-def _fields(schema: StructType | str) -> list[StructField]:
-    return list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+# Part of the stored layout: a log cannot be read with another value than it was written with.
+BATCHES_PER_GENERATION = 32
 
 
 class BatchLog:
-    """Rows by the ``batch`` that wrote them."""
+    """Rows by the ``batch`` that wrote them. Batches are numbered consecutively."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self._spark = spark
         self._folder = folder
-        self._schema = StructType(_fields(schema))
+        self._schema = extended(schema)
+        self._numbered_schema = extended(schema, "batch bigint")
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch in place of any earlier attempt at it."""
+        write_parquet(conform(rows, self._schema), f"{self._home(batch)}/batch={batch}")
+
+    def last_batch(self) -> int:
+        """The last complete batch, or ``NO_BATCH``."""
+        return self._last_complete_in(self._folder)
+
+    def batches_through(self, batch: int) -> list[int]:
+        """The batches whose folders ``through`` reads."""
+        return [number for number in self._numbers(self._home(batch), "batch") if number <= batch]
+
+    def at(self, batch: int) -> DataFrame:
+        """The rows of one batch; none unless it is complete."""
+        home = self._home(batch)
+        is_there = is_complete(self._spark, f"{home}/batch={batch}")
+        return self._read(home, [batch] if is_there else [])
+
+    def through(self, batch: int) -> DataFrame:
+        """The rows of a complete batch and of all before it."""
+        return self._read(self._home(batch), self.batches_through(batch))
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches, without their numbers."""
+        return self.through(self.last_batch()).drop("batch")
+
+    def touched_by(self, batch: int, *keys: str) -> DataFrame:
+        """A batch's rows, and the earlier rows that share their keys with one of them."""
+        rows = self.at(batch)
+        return rows.unionByName(with_keys(self.through(batch - 1), rows, *keys))
+
+    def _home(self, batch: int) -> str:
+        return self._folder
 
-    def _path(self, batch: int) -> str:
-        return f"{self._folder}/{_PREFIX}{batch}"
+    def _numbers(self, folder: str, label: str) -> list[int]:
+        parts = (name.partition("=") for name in files.list_names(self._spark, folder))
+        return sorted(int(number) for own_label, _, number in parts if own_label == label)
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The complete batches, ascending."""
-        names = files.list_names(self._spark, self._folder)
-        numbers = sorted(int(n.removeprefix(_PREFIX)) for n in names if n.startswith(_PREFIX))
-        numbers = [n for n in numbers if before is None or n < before]
-        # Batches are written in order, so only the last one can have been cut short.
-        if numbers and not is_complete(self._spark, self._path(numbers[-1])):
-            numbers.pop()
-        return numbers
+    def _last_complete_in(self, home: str) -> int:
+        for number in reversed(self._numbers(home, "batch")):
+            if is_complete(self._spark, f"{home}/batch={number}"):
+                return number
+        return NO_BATCH
 
-    def next_batch(self) -> int:
-        """The number after the last complete batch."""
-        return max(self.batches(), default=-1) + 1
+    def _read(self, home: str, batches: Sequence[int]) -> DataFrame:
+        if not batches:
+            return empty_table(self._spark, self._numbered_schema)
+        reader = self._spark.read.schema(self._numbered_schema).option("basePath", home)
+        return reader.parquet(*(f"{home}/batch={batch}" for batch in batches))
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    return rows.drop("batch").distinct()
+
+
+class CondensedLog(BatchLog):
+    """A log that its job reads back in every batch, and that therefore must not just grow.
+
+    Batches are grouped into generations. Each opens with what ``condense`` makes of all earlier
+    rows, filed under the last batch that it covers. So a read touches a bounded number of folders,
+    and only the two newest generations need to be kept.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        condense: Callable[[DataFrame], DataFrame] = _without_repeats,
+    ):
+        super().__init__(spark, folder, schema)
+        self._condense = condense
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch in place of any earlier attempt at it."""
-        write_parquet(conform(rows, self._schema), self._path(batch))
+        carried = f"{self._home(batch)}/batch={batch - 1}"
+        opens_generation = batch > 0 and batch % BATCHES_PER_GENERATION == 0
+        if opens_generation and not is_complete(self._spark, carried):
+            write_parquet(conform(self._condense(self.through(batch - 1)), self._schema), carried)
+        super().write(batch, rows)
 
-    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all complete ones."""
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
-        schema = StructType([*self._schema, StructField("batch", LongType())])
-        if not paths:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths)
+    def last_batch(self) -> int:
+        first = max(self._numbers(self._folder, "generation"), default=0) * BATCHES_PER_GENERATION
+        return max(first - 1, self._last_complete_in(self._home(first)))
 
-    def touched_by(self, batch: int, key: str) -> DataFrame:
-        """A batch's rows, and the earlier rows that share a ``key`` with them."""
-        rows = self.read([batch])
-        return rows.unionByName(with_keys(self.read(self.batches(before=batch)), rows, key))
+    def _home(self, batch: int) -> str:
+        return f"{self._folder}/generation={batch // BATCHES_PER_GENERATION}"
 
 
 class RestatedTable:
@@ -74,23 +128,34 @@ class RestatedTable:
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType | str, scope: Sequence[str]
     ):
-        marked = StructType([*_fields(schema), StructField("withdrawn", BooleanType())])
-        self.log = BatchLog(spark, folder, marked)
         self._scope = list(scope)
+        marked = extended(schema, "withdrawn boolean")
+        self._log = CondensedLog(spark, folder, marked, condense=self._current)
 
     def restate(self, batch: int, rows: DataFrame, touched: DataFrame) -> None:
         """Replace the scopes of ``rows``, and empty the other scopes that ``touched`` names."""
         stored = rows.withColumn("withdrawn", F.lit(False))
-        if self.log.batches(before=batch):
+        if self._log.batches_through(batch - 1):
             withdrawals = touched.select(*self._scope, F.lit(True).alias("withdrawn")).distinct()
             stored = stored.unionByName(withdrawals, allowMissingColumns=True)
-        self.log.write(batch, stored)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        batches = self.log.batches(before)
-        rows = self.log.read(batches)
-        if len(batches) > 1:
-            latest = F.max("batch").over(Window.partitionBy(*self._scope))
-            rows = rows.withColumn("latest", latest).where(F.col("batch") == F.col("latest"))
-        return rows.where(~F.col("withdrawn")).drop("withdrawn", "batch", "latest")
+        self._log.write(batch, stored)
+
+    def last_batch(self) -> int:
+        """The last complete batch, or ``NO_BATCH``."""
+        return self._log.last_batch()
+
+    def after(self, batch: int) -> DataFrame:
+        """The table as a complete batch left it."""
+        rows = self._log.through(batch)
+        if len(self._log.batches_through(batch)) > 1:
+            rows = self._current(rows)
+        return rows.drop("withdrawn", "batch")
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self.after(self.last_batch())
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        latest = F.max("batch").over(Window.partitionBy(*self._scope))
+        stands = (F.col("batch") == latest) & ~F.col("withdrawn")
+        return rows.withColumn("_stands", stands).where("_stands").drop("_stands")

@@ -10,7 +10,7 @@ from tillwise.sources.workspace import materialize
 
 READABLE_VERDICTS = ("ok", "short")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A quoted field, a plain one or an empty one. Nothing backtracks, so any line length is safe.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
@@ -40,35 +40,43 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", line_no, "line")
 
 
+def _verdict(record: Column, width: int) -> Column:
+    def has_further_fields(how_many: str) -> Column:
+        return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){how_many}+\z")
+
+    verdicts = {
+        "ok": has_further_fields(f"{{{width - 1}}}"),
+        "short": has_further_fields(f"{{0,{width - 1}}}"),
+        "wide": has_further_fields("*"),
+    }
+    return classify(verdicts, default="bad_quote")
+
+
+def _split(record: Column) -> Column:
+    """The fields of a well-quoted record, still in their quotes."""
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a ``verdict`` and one text column per field to each ``line``.
 
     Empty lines and headers are skipped. The verdict is ``bad_quote``, ``wide``, ``short`` or
     ``ok``; only the last two have fields, of which the empty and absent ones are null.
     """
-    line, record, fields = F.col("line"), F.col("_record"), F.col("_fields")
+    line, record = F.col("line"), F.col("_record")
     unmarked = F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
-    well_quoted = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    verdict = classify(
-        {
-            "bad_quote": fields.isNull(),
-            "wide": F.size(fields) > len(columns),
-            "short": F.size(fields) < len(columns),
-        },
-        default="ok",
-    )
-
-    def field(index: int) -> Column:
-        text = F.get(fields, index)
-        inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        value = F.when(text.startswith('"'), inner).otherwise(text)
-        return F.when(F.col("verdict").isin(*READABLE_VERDICTS) & ~text.isin("", '""'), value)
-
     return (
         lines.withColumn("_record", unmarked)
         .where(~record.isin("", ",".join(columns)))
-        .withColumn("_fields", F.when(well_quoted, pieces))
-        .withColumn("verdict", verdict)
-        .select(*lines.columns, "verdict", *(field(i).alias(c) for i, c in enumerate(columns)))
+        .withColumn("verdict", _verdict(record, len(columns)))
+        .withColumn("_fields", F.when(F.col("verdict").isin(*READABLE_VERDICTS), _split(record)))
+        .withColumns({name: F.get("_fields", index) for index, name in enumerate(columns)})
+        .withColumns({name: _unquoted(F.col(name)) for name in columns})
+        .drop("_record", "_fields")
     )

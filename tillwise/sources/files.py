@@ -1,5 +1,7 @@
 """Small control files, such as reports and progress marks, on any file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new folder in ``parent`` that is removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a UTF-8 file."""
     file_system, location = _locate(spark, path)

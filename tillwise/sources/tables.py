@@ -5,7 +5,6 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,16 +51,17 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
     )
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at a path and return it as read back."""
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Replace the table at a path."""
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(path, mode="overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace one table of a folder and return it as read back."""
-    return write_parquet(df, table_path(folder, name))
+    path = table_path(folder, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -71,13 +71,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Just the schema's columns, in its order and with its types."""
-    return df.select([F.col(field.name).cast(field.dataType) for field in schema])
+    return df.select(schema.names).to(schema)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(columns).limit(0)
+    return spark.range(1).limit(0).select().to(schema)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:

@@ -1,38 +1,46 @@
-"""Shared storage for intermediate results.
+"""Shared storage for intermediate results, and for outputs that were given no place of their own.
 
 Everything goes below the folder that the cluster names in ``spark.checkpoint.dir``, so it outlives
-any executor. Returned DataFrames read from there lazily, which is why nothing is deleted here:
-expire that folder by age.
+any executor.
 """
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources import files
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
     return context.getCheckpointDir()
 
 
+@cache
+def _steps_folder(spark: SparkSession, root: str) -> str:
+    return files.temporary_folder(spark, root, "steps")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared workspace."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared workspace. What is written there stays."""
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a result once and go on from the written copy.
+    """Compute a result once and go on from a written copy, which lasts as long as the application.
 
     The copy is Parquet, so each later step reads only its own columns, and Spark decides on
     broadcasting it from its real size instead of an estimate.
     """
-    path = new_folder(df.sparkSession, "step")
+    spark = df.sparkSession
+    path = f"{_steps_folder(spark, _shared_root(spark))}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.customers.rhythm import SILENT_AFTER_DAYS
 from tillwise.operators.timelines import timelines, walk
 from tillwise.orders import completed
-from tillwise.sources.batches import BatchLog, RestatedTable
+from tillwise.sources.batches import NO_BATCH, CondensedLog, RestatedTable
 from tillwise.streaming.job import OPENING_BATCH, StreamJob
 
 
@@ -33,12 +33,12 @@ class SilenceAlerts(StreamJob):
         self._orders = orders
         self._first, self._last = first, last
         self._delay = silent_after + 1
-        self._days = BatchLog(spark, f"{location}/days", "customer_id string, order_date date")
+        self._days = CondensedLog(spark, f"{location}/days", "customer_id string, order_date date")
         columns = "customer_id string, alert_date date, last_order_date date, won_back_on date"
         self._alerts = RestatedTable(spark, f"{location}/alerts", columns, ["customer_id"])
 
     def open(self) -> None:
-        if not self._alerts.log.batches():
+        if self._alerts.last_batch() == NO_BATCH:
             self.update(self.prepare(self._orders), OPENING_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ class SilenceAlerts(StreamJob):
             .where(alert_date.between(self._first, self._last))
             .where(won_back_on.isNull() | (won_back_on > alert_date))
         )
-        self._alerts.restate(batch, alerts, touched=self._days.read([batch]))
+        self._alerts.restate(batch, alerts, touched=self._days.at(batch))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

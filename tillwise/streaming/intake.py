@@ -2,72 +2,66 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise.cleaning.exports import standardize_customers
 from tillwise.feeds.changes import ACCEPTED, order_verdict
 from tillwise.functions.dates import HOUR, micros_between
 from tillwise.operators.cleaning import drop_blank_rows, normalize_nulls
-from tillwise.schemas import CUSTOMERS, EXPORTS, ORDER_FEED
+from tillwise.schemas import CUSTOMERS, EXPORTS, ORDER_FEED, extended
 from tillwise.sources.batches import BatchLog
 from tillwise.streaming.job import StreamJob, cached
 
 LATE_AFTER = 24 * HOUR
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key, in the batch that first brings it, however late a copy follows.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle: a row is new if all its copies so far carry the same batch time. Spark records that
-    time, so a repeated batch gives the same rows.
+    Copies are first thinned to one per input partition, so that a row that makes up much of the
+    stream does not reach a single task in full. The state holds only keys.
     """
-    arrived = F.col("_arrived")
-    return (
-        stream.withColumn("_arrived", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min(arrived) == F.max(arrived)).alias("_is_new"))
-        .where("_is_new")
-        .select(stream.columns)
-    )
+    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([key, "_origin"])
+    return thinned.drop("_origin").dropDuplicates([key])
 
 
 class CustomerCleaning(StreamJob):
     """Cleans customer export files as they arrive, removing repeats across files."""
 
     schema = EXPORTS["customers"]
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._customers = BatchLog(spark, f"{location}/customers", CUSTOMERS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(drop_blank_rows(normalize_nulls(stream)))
+        # Rows may hold long notes, so they are remembered by their SHA-256 digest.
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*stream.columns)), 256))
+        rows = drop_blank_rows(normalize_nulls(stream)).withColumn("_digest", digest)
+        return first_deliveries(rows, "_digest")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self._customers.write(batch, standardize_customers(rows))
 
     def result(self) -> DataFrame:
-        return self._customers.read().drop("batch")
+        return self._customers.read()
 
 
 class OrderIntake(StreamJob):
     """Stores each order event once, as ``accepted`` or in ``quarantine``."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, location: str, products: DataFrame):
         super().__init__(spark, location)
         self._categories = products.select("product_id", "category")
-        findings = StructType.fromDDL("verdict string, category string, is_late boolean")
-        judged = StructType([*ORDER_FEED, *findings])
+        judged = extended(ORDER_FEED, "verdict string, category string, is_late boolean")
         self.accepted = BatchLog(spark, f"{location}/accepted", judged)
         self.quarantine = BatchLog(spark, f"{location}/quarantine", judged)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_late = micros_between("changed_at", "received_at") > LATE_AFTER
-        return first_deliveries(stream).withColumns({"verdict": order_verdict(), "is_late": is_late})
+        findings = {
+            "verdict": order_verdict(),
+            "is_late": micros_between("changed_at", "received_at") > LATE_AFTER,
+        }
+        return first_deliveries(stream, "event_id").withColumns(findings)
 
     def update(self, rows: DataFrame, batch: int) -> None:
         is_accepted = F.col("verdict") == ACCEPTED
@@ -76,6 +70,6 @@ class OrderIntake(StreamJob):
             self.accepted.write(batch, events.where(is_accepted))
 
     def result(self) -> DataFrame:
-        finished = self.accepted.batches()
-        events = self.accepted.read(finished).unionByName(self.quarantine.read(finished))
+        finished = self.accepted.last_batch()
+        events = self.accepted.through(finished).unionByName(self.quarantine.through(finished))
         return events.select("event_id", "order_id", "verdict", "category", "is_late")

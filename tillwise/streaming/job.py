@@ -1,5 +1,6 @@
 """What all streaming jobs share: the file source, the checkpoint and the batch numbers."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,28 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwise.schemas import ORDER_FEED
+from tillwise.session import default_settings
 from tillwise.sources import files
 
+log = logging.getLogger(__name__)
+
 # The batch that holds a job's starting point. The stream's own batches count on from it.
 OPENING_BATCH = 0
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with their state in RocksDB, off the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+# State lives in RocksDB, off the heap, and a batch saves only its changes to it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
@@ -50,7 +47,6 @@ class StreamJob(ABC):
     """
 
     schema: StructType = ORDER_FEED
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -90,15 +86,19 @@ class StreamJob(ABC):
         )
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.location}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda rows, number: self.update(rows, OPENING_BATCH + 1 + number))
+            .foreachBatch(self._take)
         )
-        with _state_on_disk(self.spark):
+        with default_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Take the files that have arrived since the last run, and return the result."""
         self.start(source, files_per_batch).awaitTermination()
         return self.result()
+
+    def _take(self, rows: DataFrame, number: int) -> None:
+        batch = OPENING_BATCH + 1 + number
+        self.update(rows, batch)
+        log.info("%s stored batch %d in %s", type(self).__name__, batch, self.location)

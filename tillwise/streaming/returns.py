@@ -2,21 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise.feeds.changes import ORDER_CHANGES
 from tillwise.functions.dates import HOUR, micros_between
 from tillwise.operators.joins import salted_join
 from tillwise.operators.reshape import first_per_key
 from tillwise.orders import completed, with_status
-from tillwise.schemas import COMPLETED, ORDER_FEED, RETURNED
-from tillwise.sources.batches import BatchLog, RestatedTable
+from tillwise.schemas import COMPLETED, ORDER_FEED, RETURNED, extended, picked
+from tillwise.sources.batches import CondensedLog, RestatedTable
 from tillwise.streaming.job import StreamJob
 
 RETURN_PERIOD = 720 * HOUR
 
 _SALE = ("order_id", "customer_id", "product_id", "revenue")
-_EVENT = StructType([ORDER_FEED[name] for name in (*_SALE, "status", *ORDER_CHANGES.version)])
+_EVENT = picked(ORDER_FEED, [*_SALE, "status", *ORDER_CHANGES.version])
 
 
 class ReturnMatching(StreamJob):
@@ -28,9 +27,8 @@ class ReturnMatching(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        times = StructType.fromDDL("sold_at timestamp, returned_at timestamp")
-        match = StructType([*(ORDER_FEED[name] for name in _SALE), *times])
-        self._events = BatchLog(spark, f"{location}/events", _EVENT)
+        match = extended(picked(ORDER_FEED, _SALE), "sold_at timestamp, returned_at timestamp")
+        self._events = CondensedLog(spark, f"{location}/events", _EVENT)
         self._matches = RestatedTable(spark, f"{location}/matches", match, ["order_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

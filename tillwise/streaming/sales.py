@@ -1,7 +1,7 @@
 """Live sales figures that follow corrections, returns and cancellations.
 
 Each batch is turned into signed rows: the versions that it makes current, and those that they
-replace. Their sum is added to a tally, and only the figures that they touch are worked out again.
+replace. Their sum is added to a tally, and the figures move by what the batch changed there.
 """
 
 from abc import abstractmethod
@@ -10,15 +10,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.feeds.changes import ORDER_CHANGES, ChangeLog, SalesTally, as_additions, usable_orders
+from tillwise.feeds.changes import ORDER_CHANGES, ChangeLog, signed, usable_orders
+from tillwise.feeds.tally import SalesTally, movements
 from tillwise.operators.joins import with_keys
 from tillwise.orders import average_order_value, summed, with_products
 from tillwise.sales.products import best_earning_first
 from tillwise.schemas import ORDERS
-from tillwise.sources.batches import BatchLog, RestatedTable
-from tillwise.sources.tables import empty_table
+from tillwise.sources.batches import NO_BATCH, BatchLog, RestatedTable
 from tillwise.streaming.job import OPENING_BATCH, StreamJob
 
+_FIGURES = "total_orders bigint, buyers bigint, total_revenue decimal(28,2)"
+
+
+def _moved_figures(figures: BatchLog, tallied: DataFrame, batch: int, *groups: str) -> DataFrame:
+    """The figures that the batch before published, plus this batch's ``movements``."""
+    return (
+        movements(tallied, batch, *groups)
+        .unionByName(figures.at(batch - 1), allowMissingColumns=True)
+        .groupBy(*groups)
+        .agg(*summed("total_orders", "buyers", "total_revenue"))
+    )
+
 
 class _TalliedSales(StreamJob):
     """Keeps a ``tally`` of the current orders by ``tally_keys``, starting from ``opening``."""
@@ -27,7 +39,7 @@ class _TalliedSales(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, opening: DataFrame | None = None):
         super().__init__(spark, location)
-        self.opening = empty_table(spark, ORDERS) if opening is None else opening
+        self.opening = opening
         self.tally = SalesTally(spark, f"{location}/tally", self.tally_keys)
         self._changes = ChangeLog(spark, f"{location}/changes", ORDER_CHANGES)
 
@@ -45,76 +57,59 @@ class _TalliedSales(StreamJob):
 
 
 class LiveKpis(_TalliedSales):
-    """The headline figures over the stored orders and the feed."""
+    """The headline figures over the stored orders and the feed, with a row for every batch."""
 
     tally_keys = ("customer_id",)
 
     def __init__(self, spark: SparkSession, location: str, orders: DataFrame):
         super().__init__(spark, location, orders.select(ORDERS.names))
-        columns = """total_revenue decimal(28,2), active_customers bigint, total_orders bigint,
-                     avg_order_value double"""
-        self.figures = BatchLog(spark, f"{location}/figures", columns)
+        self.figures = BatchLog(spark, f"{location}/figures", f"{_FIGURES}, avg_order_value double")
 
     def open(self) -> None:
-        if not self.figures.batches():
-            self.tally.add(OPENING_BATCH, as_additions(self.opening))
+        if self.figures.last_batch() == NO_BATCH:
+            self.tally.add(OPENING_BATCH, signed(self.opening, 1))
             self.publish(OPENING_BATCH)
 
     def publish(self, batch: int) -> None:
-        orders, revenue = F.col("total_orders"), F.col("total_revenue")
-        is_new = F.col("batch") == batch
-        added = F.sum(F.when(is_new, orders))
-        is_active, was_active = F.sum(orders) > 0, F.sum(orders) - added > 0
-        differences = (
-            self.tally.log.touched_by(batch, "customer_id")
-            .groupBy("customer_id")
-            .agg(
-                F.sum(F.when(is_new, revenue)).alias("total_revenue"),
-                (is_active.cast("int") - was_active.cast("int")).alias("active_customers"),
-                added.alias("total_orders"),
-            )
-        )
         figures = (
-            differences.unionByName(self._latest(before=batch), allowMissingColumns=True)
-            .agg(*summed("total_revenue", "active_customers", "total_orders"))
-            .fillna(0, ["active_customers", "total_orders"])
-            .withColumn("total_revenue", F.when(orders > 0, revenue))
+            _moved_figures(self.figures, self.tally.touched_by(batch, "customer_id"), batch)
+            .fillna(0, ["total_orders", "buyers"])
+            .withColumn("total_revenue", F.when(F.col("total_orders") > 0, F.col("total_revenue")))
         )
         self.figures.write(batch, figures.select("*", average_order_value()))
 
-    def _latest(self, before: int | None = None) -> DataFrame:
-        return self.figures.read(self.figures.batches(before)[-1:]).drop("batch")
-
     def result(self) -> DataFrame:
-        return self._latest()
+        latest = self.figures.at(self.figures.last_batch())
+        buyers = F.col("buyers").alias("active_customers")
+        return latest.select("total_revenue", buyers, "total_orders", "avg_order_value")
 
 
 class DailyCategorySales(_TalliedSales):
-    """Orders, buyers and revenue of the fed orders, per day and category."""
+    """Orders, buyers and revenue of the fed orders, per day and category.
+
+    The figures build on each other, so start in a new location if products change category.
+    """
 
     tally_keys = ("order_date", "product_id", "customer_id")
 
     def __init__(self, spark: SparkSession, location: str, products: DataFrame):
         super().__init__(spark, location)
         self._products = products
-        columns = """order_date date, category string, total_orders bigint,
-                     unique_customers bigint, total_revenue decimal(28,2)"""
-        self._days = RestatedTable(spark, f"{location}/days", columns, ["order_date"])
+        columns = f"order_date date, category string, {_FIGURES}"
+        self._days = BatchLog(spark, f"{location}/days", columns)
 
     def publish(self, batch: int) -> None:
-        differences = self.tally.log.touched_by(batch, "order_date").dropna(subset=["order_date"])
-        days = (
-            with_products(self.tally.net(differences), self._products, "category")
-            .groupBy("order_date", "category")
-            .agg(
-                F.count_distinct("customer_id").alias("unique_customers"),
-                *summed("total_orders", "total_revenue"),
-            )
+        tallied = (
+            self.tally.touched_by(batch, "order_date", "customer_id")
+            .dropna(subset=["order_date"])
+            .transform(with_products, self._products, "category")
         )
-        self._days.restate(batch, days, touched=self.tally.log.read([batch]))
+        days = _moved_figures(self._days, tallied, batch, "order_date", "category")
+        self._days.write(batch, days.where(F.col("total_orders") > 0))
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        latest = self._days.at(self._days.last_batch())
+        return latest.drop("batch").withColumnRenamed("buyers", "unique_customers")
 
 
 class SlidingTopProducts(_TalliedSales):
@@ -149,9 +144,8 @@ class SlidingTopProducts(_TalliedSales):
         return daily.withColumn("window_end", ends).where(F.col("window_end").between(*self._ends))
 
     def publish(self, batch: int) -> None:
-        log = self.tally.log
-        touched = self._in_windows(log.read([batch]).select("order_date").distinct())
-        daily = self.tally.net(log.read(log.batches(before=batch + 1)))
+        touched = self._in_windows(self.tally.at(batch).select("order_date"))
+        daily = self.tally.net(self.tally.through(batch))
         place = F.row_number().over(Window.partitionBy("window_end").orderBy(*best_earning_first()))
         ranking = (
             with_keys(self._in_windows(daily), touched, "window_end")

@@ -4,88 +4,94 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MINUTE, micros_between
-from tillwise.operators.joins import with_keys
+from tillwise.operators.joins import splittable_join
 from tillwise.orders import completed
-from tillwise.sources.batches import BatchLog, RestatedTable
+from tillwise.sources.batches import CondensedLog, RestatedTable
 from tillwise.streaming.job import StreamJob, cached
 
 LONGEST_PAUSE = 30 * MINUTE
 
-_SLOT = ["customer_id", "slot"]
-_VISIT = ["customer_id", "visit_start"]
+_EVENT = """customer_id string, slot bigint, changed_at timestamp,
+            event_id bigint, order_id string, product_id string"""
+_VISIT = """customer_id string, visit_start timestamp, visit_end timestamp, first_slot bigint,
+            event_count bigint, order_count bigint, product_count bigint"""
+
+_SLOT_KEY = ["customer_id", "slot"]
+_VISIT_KEY = ["customer_id", "visit_start"]
+
+
+def slotted_events(feed: DataFrame) -> DataFrame:
+    """The events that make up visits, each with its ``slot``: a stretch as long as a pause."""
+    moment = F.unix_micros("changed_at")
+    slot = (moment - F.pmod(moment, F.lit(LONGEST_PAUSE))).alias("slot")
+    events = completed(feed).dropna(subset=["customer_id"])
+    return events.select("customer_id", slot, "changed_at", "event_id", "order_id", "product_id")
+
+
+def group_into_visits(events: DataFrame) -> DataFrame:
+    """The visits in ``slotted_events``. Repeated events count once.
+
+    A customer's events in one slot always share a visit. Visits are therefore found from the
+    slots, of which a customer has 48 a day at most, and events are never gathered by customer,
+    as a session window would do.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("slot")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pause = micros_between(F.lag("last").over(in_order), "first")
+    slots = (
+        events.groupBy(*_SLOT_KEY)
+        .agg(F.min("changed_at").alias("first"), F.max("changed_at").alias("last"))
+        .withColumn("opens", F.when(pause.isNull() | (pause > LONGEST_PAUSE), F.col("first")))
+        .select(*_SLOT_KEY, F.max("opens").over(so_far).alias("visit_start"))
+    )
+    return (
+        splittable_join(events, slots, _SLOT_KEY)
+        .groupBy(*_VISIT_KEY)
+        .agg(
+            F.max("changed_at").alias("visit_end"),
+            F.min("slot").alias("first_slot"),
+            F.count_distinct("event_id").alias("event_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.count_distinct("product_id").alias("product_count"),
+        )
+    )
 
 
 class ShoppingVisits(StreamJob):
     """Groups completed order events into visits, of any length.
 
-    Time is cut into slots as long as the longest pause, so a customer's events in one slot always
-    share a visit. Visits are then found from the slots, of which a customer has 48 a day at most,
-    and the events themselves are never sorted by customer.
+    A batch regroups each of its customers' events from the first visit that it can reach.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        slot = "customer_id string, slot bigint"
-        event = "changed_at timestamp, event_id bigint, order_id string, product_id string"
-        visit = """customer_id string, visit_start timestamp, visit_end timestamp,
-                   event_count bigint, order_count bigint, product_count bigint"""
-        self._events = BatchLog(spark, f"{location}/events", f"{slot}, {event}")
-        self._slots = BatchLog(spark, f"{location}/slots", f"{slot}, first timestamp, last timestamp")
-        self._visits = RestatedTable(spark, f"{location}/visits", visit, _VISIT)
+        self._events = CondensedLog(spark, f"{location}/events", _EVENT)
+        self._visits = RestatedTable(spark, f"{location}/visits", _VISIT, _VISIT_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        moment = F.unix_micros("changed_at")
-        slot = (moment - F.pmod(moment, F.lit(LONGEST_PAUSE))).alias("slot")
-        events = completed(stream).dropna(subset=["customer_id"])
-        return events.select("customer_id", slot, "changed_at", "event_id", "order_id", "product_id")
+        return slotted_events(stream)
 
     def update(self, rows: DataFrame, batch: int) -> None:
         self._events.write(batch, rows)
-        span = (F.min("changed_at").alias("first"), F.max("changed_at").alias("last"))
-        self._slots.write(batch, self._events.read([batch]).groupBy(*_SLOT).agg(*span))
-
-        arrivals = _earliest(self._slots.read([batch]))
+        arrivals = (
+            self._events.at(batch)
+            .groupBy("customer_id")
+            .agg(F.min("changed_at").alias("earliest"), F.min("slot").alias("slot"))
+        )
+        # The semi join narrows the stored visits before their current versions are picked.
         reopened = (
-            with_keys(self._visits.read(before=batch), arrivals, "customer_id")
+            self._visits.after(batch - 1)
+            .join(arrivals, "customer_id", "semi")
             .join(arrivals, "customer_id")
-            .where(micros_between("visit_end", "since") <= LONGEST_PAUSE)
-        )
-        starts = arrivals.union(reopened.select(*_VISIT)).toDF("customer_id", "first")
-        slots = self._slots.read(self._slots.batches(before=batch + 1))
-        affected = slots.join(_earliest(starts), "customer_id").where("first >= since")
-        with cached(_with_visit_start(affected)) as placed:
-            self._visits.restate(batch, self._count(placed, batch), touched=reopened)
-
-    def _count(self, placed: DataFrame, batch: int) -> DataFrame:
-        """The figures of the visits that these slots belong to. Repeated events count once."""
-        (first_slot,) = placed.agg(F.min("slot")).first()
-        return (
-            self._events.read(self._events.batches(before=batch + 1))
-            .where(F.col("slot") >= F.lit(first_slot))
-            .join(placed, _SLOT)
-            .groupBy(*_VISIT)
-            .agg(
-                F.max("changed_at").alias("visit_end"),
-                F.count_distinct("event_id").alias("event_count"),
-                F.count_distinct("order_id").alias("order_count"),
-                F.count_distinct("product_id").alias("product_count"),
-            )
+            .where(micros_between("visit_end", "earliest") <= LONGEST_PAUSE)
         )
+        reached = arrivals.select(*_SLOT_KEY).union(reopened.select("customer_id", "first_slot"))
+        with cached(reached.groupBy("customer_id").agg(F.min("slot").alias("since"))) as starts:
+            # The overall bound lets the Parquet reader skip older events.
+            (since,) = starts.agg(F.min("since")).first()
+            recent = self._events.through(batch).where(F.col("slot") >= F.lit(since))
+            affected = splittable_join(recent, starts, ["customer_id"]).where("slot >= since")
+            self._visits.restate(batch, group_into_visits(affected), touched=reopened)
 
     def result(self) -> DataFrame:
-        return self._visits.read()
-
-
-def _earliest(slots: DataFrame) -> DataFrame:
-    return slots.groupBy("customer_id").agg(F.min("first").alias("since"))
-
-
-def _with_visit_start(slots: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("customer_id").orderBy("slot")
-    pause = micros_between(F.lag("last").over(in_order), "first")
-    return (
-        slots.groupBy(*_SLOT)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("opens", F.when(pause.isNull() | (pause > LONGEST_PAUSE), F.col("first")))
-        .select(*_SLOT, F.max("opens").over(in_order).alias("visit_start"))
-    )
+        return self._visits.read().drop("first_slot")
