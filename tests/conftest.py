@@ -7,6 +7,8 @@ from tests import awkward
 from tests.support import settings_changed
 from tillwise.session import build_session
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,11 +20,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import assert_matches_sql, rows
-from tillwise.catalog import named_queries
 from tillwise.definitions import defined_names, definition
+from tillwise.registry import named_queries
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]

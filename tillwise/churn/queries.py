@@ -5,11 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.churn import history, outreach, status
+from tillwise.churn import history, outreach, reactivation, status
+from tillwise.feeds.changes import current_orders
 from tillwise.functions.draws import DEFAULT_SEED
 from tillwise.operators.reshape import decimals_as_doubles
 from tillwise.schemas import REPORT_DATE, REPORT_START
-from tillwise.sources.tables import read_customers, read_orders, read_shop
+from tillwise.sources.tables import read_customers, read_orders, read_shop, read_table
 
 URGENT_STATUSES = (status.HIGH_VALUE_CHURNED, status.AT_RISK)
 
@@ -75,3 +76,10 @@ def churn_status_projection(
 ) -> DataFrame:
     """How today's customers will spread over the statuses in the next twelve months."""
     return history.status_projection(*_orders_and_customers(spark, folder), as_of)
+
+
+def churn_reactivation(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """How many customers of each status bought again within 90 days, going by the order feed."""
+    later = current_orders(read_table(spark, folder, "order_feed"))
+    tables = _orders_and_customers(spark, folder)
+    return decimals_as_doubles(reactivation.reactivation(*tables, later, as_of))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.cleaning import count_copies
 from tillwise.operators.reshape import repeat_rows, union_all
 from tillwise.orders import summed
-from tillwise.schemas import COMPLETED, STATUSES
+from tillwise.schemas import COMPLETED, ORDERS, STATUSES
 from tillwise.sources.tables import Shop
 from tillwise.sources.workspace import materialize
 
@@ -67,6 +67,17 @@ def order_integrity(shop: Shop) -> DataFrame:
     return union_all([of_rows, of_customers, of_ids])
 
 
+def resubmitted_orders(orders: DataFrame) -> DataFrame:
+    """The orders that a table holds more than once, and the revenue that the copies add.
+
+    Cleaning compares rows as text, so it keeps an order that comes again with its date or price
+    written differently. Rows without an order id may be equal by chance and are left out.
+    """
+    copies = F.col("copies")
+    repeated = count_copies(orders.select(ORDERS.names).dropna(subset=["order_id"]))
+    return repeated.where(copies > 1).withColumn("surplus_revenue", (copies - 1) * F.col("revenue"))
+
+
 def split_by_unique_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Divide a table into one row per non-null key, and all other rows.
 

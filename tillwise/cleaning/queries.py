@@ -1,4 +1,7 @@
-"""Cleaning results for a folder of tables."""
+"""Cleaning results for a folder of tables.
+
+Quarantine tables are written to ``location``, or to the workspace if none is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +39,10 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The quarantine table of order rows that cleaning removes."""
     raw = read_table(spark, folder, "raw_orders")
-    return quarantine.quarantine_orders(raw, new_folder(spark, "quarantine"))
+    return quarantine.quarantine_orders(raw, location or new_folder(spark, "quarantine"))
 
 
 def price_repair_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +57,19 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_customer_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_customer_files(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """Every record of the branch customer files, with its verdict."""
     lines = read_table(spark, folder, "customer_lines")
-    return quarantine.ingest_customer_lines(lines, new_folder(spark, "branch-files"))
+    return quarantine.ingest_customer_lines(lines, location or new_folder(spark, "branch-files"))
 
 
 def order_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored orders that break a key or that analyses lose, and the revenue involved."""
     return decimals_as_doubles(integrity.order_integrity(read_shop(spark, folder)))
+
+
+def resubmitted_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that were exported twice in different spellings, and so count twice after cleaning."""
+    return decimals_as_doubles(integrity.resubmitted_orders(clean_orders(spark, folder)))

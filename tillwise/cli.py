@@ -3,25 +3,28 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.catalog import named_queries
 from tillwise.cleaning.quarantine import ingest_customer_lines
 from tillwise.functions.draws import DEFAULT_SEED
 from tillwise.plans import analysis, charts, end_to_end, generate, load
+from tillwise.registry import named_queries
 from tillwise.sales.adhoc import run_sql
 from tillwise.session import build_session
 from tillwise.sources.csv_files import write_csv
 from tillwise.sources.csv_lines import read_lines
 from tillwise.sources.database import Database
 from tillwise.sources.tables import read_shop, write_parquet
+from tillwise.sources.warehouse import save_shop
 from tillwise.synthesis.dimensions import starter_catalog
 
 _SHOWN_ROWS = 40
+_QUERY_OPTIONS = ("as_of", "cutoff", "seed", "location")
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,6 +69,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Database(spark, args.url, properties).load_shop(read_shop(spark, args.tables))
 
 
+def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save the stored tables in a database of Spark's catalog."""
+    return save_shop(read_shop(spark, args.tables), args.database)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the tables orders, customers and products."""
     return run_sql(read_shop(spark, args.tables), args.statement, dict(args.set))
@@ -74,12 +82,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the named queries."""
     query = named_queries()[args.name]
-    if args.as_of is None:
-        return query(spark, args.tables)
-    for name in ("as_of", "cutoff"):
-        if name in inspect.signature(query).parameters:
-            return query(spark, args.tables, **{name: args.as_of})
-    raise SystemExit(f"{args.name} does not depend on a date")
+    given = {name: vars(args)[name] for name in _QUERY_OPTIONS if vars(args)[name] is not None}
+    if unused := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{args.name} takes no {' and no '.join(unused)}")
+    return query(spark, args.tables, **given)
 
 
 def _summary_line(function: Callable) -> str:
@@ -105,19 +111,24 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
     sub.add_argument("--catalog", help="Parquet table of category, shelf_no and entries")
     command(_load, "exports", "tables")
-    for sub in command(_analyze, "tables", "results"), command(_run, "exports", "tables", "results"):
-        sub.add_argument("--as-of", default=date.today(), help="default: today", **day)
+    today = {"default": date.today(), "help": "default: today", **day}
+    command(_analyze, "tables", "results").add_argument("--as-of", **today)
+    command(_run, "exports", "tables", "results").add_argument("--as-of", **today)
     command(_charts, "results", "series")
     command(_ingest, "files", "tables")
     sub = command(_publish, "tables", "url")
     sub.add_argument("--properties", type=Path, help="JSON file with user, password and the like")
+    command(_register, "tables", "database")
     sub = command(_sql, "tables", "statement")
     sub.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     queries = named_queries()
     sub = command(_query, "tables")
     sub.add_argument("name", choices=queries, metavar="name")
-    sub.add_argument("--as-of", help="the report date or cut-off, if not the query's own", **day)
+    sub.add_argument("--as-of", help="the day that a report describes", **day)
+    sub.add_argument("--cutoff", help="the first day that a model may not learn from", **day)
+    sub.add_argument("--seed", type=int, help="what random draws start from")
+    sub.add_argument("--location", help="where a job keeps its tables, and resumes from")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
     sub.epilog = "\n".join(f"{name:28} {_summary_line(query)}" for name, query in queries.items())
     return parser
@@ -126,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or save its result."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillwise").setLevel(logging.INFO)
     result = args.action(build_session(args.master), args)
     if args.save is None:
         result.show(_SHOWN_ROWS, truncate=False)

@@ -1,10 +1,13 @@
 """Cohort reports for a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.cohorts import retention
+from tillwise.cohorts import acquisition, retention
 from tillwise.operators.reshape import decimals_as_doubles
-from tillwise.sources.tables import read_customers, read_orders
+from tillwise.schemas import REPORT_DATE
+from tillwise.sources.tables import read_customers, read_orders, read_products
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +39,16 @@ def cohort_retention_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_revenue_curves(spark: SparkSession, folder: str) -> DataFrame:
     """What an average customer of each cohort has spent, month by month."""
     return decimals_as_doubles(retention.cohort_revenue_curves(read_orders(spark, folder)))
+
+
+def retention_by_first_category(
+    spark: SparkSession, folder: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Which categories bring in customers who come back, for choosing what to advertise."""
+    orders, products = read_orders(spark, folder), read_products(spark, folder)
+    return acquisition.retention_by_first_category(orders, products, as_of)
+
+
+def signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new accounts go on to buy, and how soon."""
+    return acquisition.signup_conversion(read_orders(spark, folder), read_customers(spark, folder))

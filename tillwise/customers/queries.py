@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.customers import activity, households, rhythm
+from tillwise.customers import activity, households, loyalty, rhythm
 from tillwise.operators.reshape import decimals_as_doubles
 from tillwise.schemas import REPORT_DATE, REPORT_START
 from tillwise.sources.tables import read_customers, read_orders
@@ -20,6 +20,11 @@ def high_value_milestones(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(activity.high_value_milestones(read_orders(spark, folder)))
 
 
+def loyalty_points(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The points that each buyer would hold under a simple loyalty scheme, to cost one."""
+    return loyalty.point_balances(read_orders(spark, folder), as_of)
+
+
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """All buyers by spend with running shares, to show how few carry the business."""
     return decimals_as_doubles(activity.revenue_concentration(read_orders(spark, folder)))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.labels import classify
 from tillwise.operators.joins import splittable_join, with_keys, within_range_of, without_keys
+from tillwise.operators.reshape import last_per_key
 from tillwise.schemas import CUSTOMER_FEED, ORDER_FEED, picked
 from tillwise.sources.batches import CondensedLog
 
@@ -39,6 +40,11 @@ def usable_orders(events: DataFrame) -> DataFrame:
     return events.dropna(subset=list(_REQUIRED))
 
 
+def current_orders(events: DataFrame) -> DataFrame:
+    """The latest accepted event of every order."""
+    return last_per_key(usable_orders(events), [ORDER_CHANGES.key], ORDER_CHANGES.version)
+
+
 def is_deletion() -> Column:
     """Whether a customer change closes the account."""
     return F.col("op").eqNullSafe("delete")

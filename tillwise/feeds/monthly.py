@@ -1,32 +1,64 @@
 """Orders stored by month, of which a feed rewrites only the months that it touches."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillwise.feeds.changes import ORDER_CHANGES, usable_orders
+from tillwise.feeds.changes import ORDER_CHANGES, current_orders, signed, usable_orders
 from tillwise.functions.dates import month_label
-from tillwise.operators.joins import with_keys, without_keys
-from tillwise.operators.reshape import last_per_key, union_all
-from tillwise.orders import completed, sales_by, summed
-from tillwise.schemas import ORDER_FEED, ORDERS
+from tillwise.operators.joins import with_keys, within_range_of, without_keys
+from tillwise.orders import summed
+from tillwise.schemas import COMPLETED, ORDER_FEED, ORDERS, extended, picked
 from tillwise.sources.tables import conform, empty_table, write_parquet
 from tillwise.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _VERSION = ORDER_CHANGES.version
 
 # Rows from the feed keep their version, so that an older one cannot replace them later.
-_ROW = StructType([*ORDERS, *(ORDER_FEED[name] for name in _VERSION)])
-_TABLE = StructType([*_ROW, StructField("sales_month", StringType())])
+_ROW = extended(ORDERS, picked(ORDER_FEED, _VERSION))
 
 # The folder name that Spark gives to a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+_FIGURES = ("orders_before", "revenue_before", "orders_after", "revenue_after")
+
 
 def _by_month(rows: DataFrame) -> DataFrame:
     return conform(rows, _ROW).withColumn("sales_month", month_label("order_date"))
 
 
+def _is_among(months: Collection[str | None]) -> Column:
+    month = F.col("sales_month")
+    return F.when(month.isNull(), None in months).otherwise(month.isin(*filter(None, months)))
+
+
+def _month_totals(orders: DataFrame, when: str) -> DataFrame:
+    is_sale = F.col("status") == COMPLETED
+    return orders.groupBy("sales_month").agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_sale).alias(f"orders_{when}"),
+        F.sum(F.when(is_sale, F.col("revenue"))).alias(f"revenue_{when}"),
+    )
+
+
+def _winning_versions(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each order in the feed, its latest version there or in the table."""
+    events = _by_month(usable_orders(feed))
+    applied = with_keys(stored.dropna(subset=_VERSION), events, "order_id")
+    return current_orders(events.unionByName(applied))
+
+
+def _growth_by_month(stored: DataFrame, versions: DataFrame) -> dict[str | None, int]:
+    """The months that the versions touch, each with the rows that it gains or loses."""
+    replaced = with_keys(within_range_of(stored, versions, "order_id"), versions, "order_id")
+    moves = signed(versions, 1).unionByName(signed(replaced, -1))
+    return dict(moves.groupBy("sales_month").agg(F.sum("sign")).collect())
+
+
 class MonthlyOrders:
     """A Parquet table with one folder per ``sales_month``."""
 
@@ -41,50 +73,34 @@ class MonthlyOrders:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._spark.read.schema(_TABLE).parquet(self._path)
+        return self._spark.read.schema(extended(_ROW, "sales_month string")).parquet(self._path)
 
     def restate(self, feed: DataFrame) -> DataFrame:
-        """Apply a feed, and report each month's sales before and after."""
+        """Apply a feed, and report each month's sales before and after.
+
+        Applying it again changes no row, and completes a run that stopped between two months.
+        """
         stored = self.read()
-        versions = materialize(_by_month(self._news(feed, stored)))
-        parts = [(stored, 1, False), (with_keys(stored, versions, "order_id"), -1, True)]
-        months = materialize(
-            union_all(
-                rows.select("sales_month", F.lit(count).alias("rows"), F.lit(flag).alias("touched"))
-                for rows, count, flag in [*parts, (versions, 1, True)]
-            )
-            .groupBy("sales_month")
-            .agg(*summed("rows"), F.bool_or("touched").alias("rewritten"))
-        )
-        before = materialize(self._sales("before"))
+        versions = materialize(_winning_versions(feed, stored))
+        growth = _growth_by_month(stored, versions)
+        before = materialize(_month_totals(stored, "before"))
+        rows_before = dict(before.select("sales_month", "rows").collect())
+        emptied = [month for month in growth if rows_before.get(month, 0) + growth[month] == 0]
 
-        rows_after = dict(months.where("rewritten").select("sales_month", "rows").collect())
-        month = F.col("sales_month")
-        is_touched = month.isin(list(rows_after)) | (month.isNull() & F.lit(None in rows_after))
-        kept = without_keys(stored.where(is_touched), versions, "order_id")
+        kept = without_keys(stored.where(_is_among(growth)), versions, "order_id")
         self._write(kept.unionByName(versions), replacing="dynamic")
-        # That write replaces the months that it has rows for, which leaves those that lost all.
-        for emptied in (name for name, rows in rows_after.items() if rows == 0):
-            folder = f"{self._path}/sales_month={emptied or _UNDATED}"
+        # That write replaces only the months that it has rows for.
+        for month in emptied:
+            folder = f"{self._path}/sales_month={month or _UNDATED}"
             write_parquet(empty_table(self._spark, _ROW), folder)
+        log.info("rewrote %d months in %s", len(growth), self._path)
 
-        report = months.select("sales_month", "rewritten")
-        for sales in (before, self._sales("after")):
-            report = report.join(sales, month.eqNullSafe(F.col("month")), "left").drop("month")
-        return report.fillna(0)
-
-    @staticmethod
-    def _news(feed: DataFrame, stored: DataFrame) -> DataFrame:
-        """Each order's latest version in the feed, unless the table has it or a later one."""
-        version = F.struct(*_VERSION)
-        applied = stored.dropna(subset=_VERSION).select("order_id", version.alias("applied"))
-        latest = last_per_key(usable_orders(feed), ["order_id"], _VERSION)
-        compared = latest.join(applied, "order_id", "left")
-        return compared.where(F.col("applied").isNull() | (version > F.col("applied")))
-
-    def _sales(self, when: str) -> DataFrame:
-        totals = sales_by(completed(self.read()), "sales_month")
-        return totals.toDF("month", f"orders_{when}", f"revenue_{when}")
+        return (
+            before.unionByName(_month_totals(self.read(), "after"), allowMissingColumns=True)
+            .groupBy("sales_month", _is_among(growth).alias("rewritten"))
+            .agg(*summed(*_FIGURES))
+            .fillna(0, _FIGURES)
+        )
 
     def _write(self, rows: DataFrame, replacing: str) -> None:
         # Rebalancing gives each month few, well-sized files and splits a month that is large.

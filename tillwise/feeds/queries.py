@@ -1,4 +1,8 @@
-"""The feeds of a folder of tables, applied in the workspace. The folder itself is never changed."""
+"""The feeds of a folder of tables, applied to copies. The folder itself is never changed.
+
+Each job keeps its tables in ``location`` and can be run there again, after a stop or once the feed
+has grown. Without one, it starts afresh in the workspace.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +15,17 @@ from tillwise.sources.tables import read_customers, read_orders, read_table, rep
 from tillwise.sources.workspace import new_folder
 
 
-def merge_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+def merge_order_feed(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The stored orders with new, corrected, returned and cancelled ones merged in."""
-    orders = MergedOrders(spark, new_folder(spark, "merged-orders"))
+    orders = MergedOrders(spark, location or new_folder(spark, "merged-orders"))
     orders.start_from(read_orders(spark, folder))
     orders.merge(read_table(spark, folder, "order_feed"))
     return orders.read()
 
 
-def merge_customer_feed(spark: SparkSession, folder: str) -> DataFrame:
+def merge_customer_feed(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The stored customers with updates, sign-ups and deletions applied."""
-    customers = MergedCustomers(spark, new_folder(spark, "merged-customers"))
+    customers = MergedCustomers(spark, location or new_folder(spark, "merged-customers"))
     customers.start_from(read_customers(spark, folder))
     customers.merge(read_table(spark, folder, "customer_feed"))
     return customers.read()
@@ -43,15 +47,19 @@ def tier_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def refresh_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_customer_activity(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """The purchase summary after the order feed has been applied month by month."""
-    summary = ActivitySummary(new_folder(spark, "activity"), read_orders(spark, folder))
+    summary = ActivitySummary(location or new_folder(spark, "activity"), read_orders(spark, folder))
     summary.apply_by_month(read_table(spark, folder, "order_feed"))
     return decimals_as_doubles(summary.read())
 
 
-def restate_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+def restate_monthly_sales(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """Which order months the feed rewrites, and how their sales change."""
-    orders = MonthlyOrders(spark, new_folder(spark, "monthly-orders"))
+    orders = MonthlyOrders(spark, location or new_folder(spark, "monthly-orders"))
     orders.store(read_orders(spark, folder))
     return decimals_as_doubles(orders.restate(read_table(spark, folder, "order_feed")))

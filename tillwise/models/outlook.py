@@ -12,6 +12,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import ratio
+from tillwise.operators.quantiles import quantile_scores
 from tillwise.orders import dated_sales
 from tillwise.sources.workspace import materialize
 
@@ -58,7 +60,7 @@ def _features() -> list[Column]:
 def _linear_score(training: DataFrame, label: Column, family: str) -> Column:
     """Fit a generalized linear model, and return its linear part as an expression."""
     features = _features()
-    rows = training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
+    rows = training.select(array_to_vector(F.array(*features)), label).toDF("features", "label")
     model = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-4).fit(rows)
     return _weighted_sum([F.lit(1.0), *features], [model.intercept, *model.coefficients])
 
@@ -82,6 +84,26 @@ def churn_prediction(orders: DataFrame, cutoff: date, horizon: int = HORIZON_DAY
     )
 
 
+def churn_lift(predictions: DataFrame) -> DataFrame:
+    """Predicted against actual churn for each ``decile`` of customers, the riskiest first.
+
+    ``lift`` is the decile's churn rate over everyone's.
+    """
+    stored = materialize(predictions)
+    risk = {"decile": -F.col("churn_probability")}
+    churn_rate = F.avg(F.col("churned").cast("int"))
+    return (
+        stored.withColumns(quantile_scores(stored, risk, tie_break="customer_id", buckets=10))
+        .groupBy("decile")
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.avg("churn_probability").alias("predicted_rate"),
+            churn_rate.alias("actual_rate"),
+        )
+        .withColumn("lift", ratio(F.col("actual_rate"), stored.agg(churn_rate).scalar()))
+    )
+
+
 def spend_forecast(orders: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each buyer's expected spend in the ``horizon`` days from the cut-off on.
 
@@ -94,7 +116,8 @@ def spend_forecast(orders: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
     if revenue and followed:
         prior_spend = _PRIOR_ORDERS * float(revenue) / count
         order_value = (spent + prior_spend) / (F.col("past_orders") + _PRIOR_ORDERS)
-        predicted = order_value * F.exp(_linear_score(training, next_spent / order_value, "poisson"))
+        log_orders = _linear_score(training, next_spent / order_value, "poisson")
+        predicted = order_value * F.exp(log_orders)
     else:
         predicted = F.lit(0.0)
     return present.select(

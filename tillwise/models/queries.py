@@ -23,6 +23,11 @@ def churn_prediction(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_C
     return outlook.churn_prediction(read_orders(spark, folder), cutoff)
 
 
+def churn_model_lift(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
+    """How well the churn model did in each tenth of the customers, to tell whether to trust it."""
+    return outlook.churn_lift(churn_prediction(spark, folder, cutoff))
+
+
 def customer_spend_forecast(
     spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF
 ) -> DataFrame:

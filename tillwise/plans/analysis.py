@@ -1,5 +1,6 @@
 """All standard analyses, computed once, and their export."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
@@ -22,6 +23,8 @@ from tillwise.sources.csv_files import read_csv, write_csv
 from tillwise.sources.tables import Shop, read_shop
 from tillwise.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 REPORT_NAME = "analysis_report.txt"
 
 # Per export, the column whose sum shows that nothing was lost on the way.
@@ -128,6 +131,7 @@ def analyze_and_export(
         "Overall": analyses.customers.overall_summary(),
     }
     write_report(spark, f"{output}/{REPORT_NAME}", f"Analysis report as of {as_of}", sections)
+    log.info("exported the results as of %s to %s", as_of, output)
     return exported
 
 

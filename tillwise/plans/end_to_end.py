@@ -1,5 +1,6 @@
 """The whole chain in one call: from raw exports through stored tables to exported analyses."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from tillwise.churn.status import HIGH_VALUE_CHURNED
 from tillwise.plans import load
 from tillwise.plans.analysis import analyze_and_export
 
+log = logging.getLogger(__name__)
+
 
 def raw_to_reports(
     spark: SparkSession, source: str, location: str, output: str, as_of: date
@@ -18,7 +21,9 @@ def raw_to_reports(
     A stage that fails raises. Calling again resumes: a verified load of the same export files is
     not repeated. Returns each segment's totals and silent customers, from the exported files.
     """
-    if not load.is_loaded(spark, source, location):
+    if load.is_loaded(spark, source, location):
+        log.info("%s already holds a verified load of %s", location, source)
+    else:
         load.clean_and_load(spark, source, location)
     load.key_dimensions(spark, location)
     exported = analyze_and_export(spark, location, output, as_of)

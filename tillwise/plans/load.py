@@ -5,6 +5,7 @@ file or a folder of files. A status file beside the tables says whether they are
 exports they came from.
 """
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from tillwise.sources.tables import read_table, replace_table, small_table
 from tillwise.sources.verification import LoadError, verify_counts
 from tillwise.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Clean orders are ready for analysis. The other two still have to pass ``key_dimensions``.
 STORED_AS = {"customers": "clean_customers", "products": "clean_products", "orders": "shop_orders"}
 
@@ -119,6 +122,7 @@ def clean_and_load(spark: SparkSession, source: str, location: str) -> DataFrame
     sections = {"Removed and repaired": figures, "Loaded and verified": summary}
     write_report(spark, f"{location}/{REPORT_NAME}", "Cleaning report", sections)
     files.write_text(spark, f"{location}/{_STATUS_NAME}", verified)
+    log.info("loaded %s into %s and verified it", source, location)
     return summary
 
 

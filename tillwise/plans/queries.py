@@ -1,4 +1,7 @@
-"""The multi-step jobs for a folder of tables, with their files in the workspace."""
+"""The multi-step jobs for a folder of tables.
+
+Files are written to ``location``, or to the workspace if none is given.
+"""
 
 from datetime import date
 
@@ -19,9 +22,11 @@ def overall_summary(spark: SparkSession, folder: str, as_of: date = REPORT_DATE)
     return decimals_as_doubles(analysis.analyze_customers(orders, ids, as_of).overall_summary())
 
 
-def analyze_and_export(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
+def analyze_and_export(
+    spark: SparkSession, folder: str, as_of: date = REPORT_DATE, location: str | None = None
+) -> DataFrame:
     """Export the eight standard results and the report; return each export's control figures."""
-    output = new_folder(spark, "results")
+    output = location or new_folder(spark, "results")
     return analysis.control_totals(analysis.analyze_and_export(spark, folder, output, as_of))
 
 
@@ -30,8 +35,10 @@ def dashboard_snapshot(spark: SparkSession, folder: str, as_of: date = REPORT_DA
     return Dashboard(read_shop(spark, folder), as_of).snapshot()
 
 
-def generate_raw_exports(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_raw_exports(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, location: str | None = None
+) -> DataFrame:
     """Write dirty exports with as many customers as the shop has; return the faults in them."""
-    output, size = new_folder(spark, "exports"), read_customers(spark, folder).count()
+    output, size = location or new_folder(spark, "exports"), read_customers(spark, folder).count()
     generate.generate_exports(read_table(spark, folder, "catalog_groups"), size, seed, output)
     return generate.count_faults(spark, output)

@@ -6,11 +6,16 @@ Orders are totalled per product id before the join, so it is only as large as th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.labels import classify
 from tillwise.functions.numbers import percent
+from tillwise.operators.ordering import accumulate_rows
 from tillwise.operators.reshape import top_k
 from tillwise.orders import average_order_value, completed, sales_by, summed, with_products
 from tillwise.schemas import CANCELLED, COMPLETED, RETURNED, STATUSES
 
+# The percentage of revenue that the products of a class, and of those before it, make up.
+ABC_LIMITS = {"A": 80, "B": 95}
+
 
 def best_earning_first() -> list[Column]:
     """The order of every product ranking."""
@@ -49,6 +54,29 @@ def top_products_per_category(orders: DataFrame, products: DataFrame, k: int = 1
     )
 
 
+def abc_classes(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product by revenue, with its ``abc_class``.
+
+    The product that crosses a class's limit still belongs to it. One that earns nothing is in C.
+    """
+    revenue, running = F.col("total_revenue"), F.col("running_total")
+    earned = products.join(sales_by(completed(orders), "product_id"), "product_id", "left").select(
+        "product_id", "category", F.coalesce(revenue, F.lit(0)).alias("total_revenue")
+    )
+    ranked = accumulate_rows(earned, [F.desc("total_revenue"), "product_id"], "total_revenue")
+    total = F.lit(ranked.total)
+    classes = {
+        name: (revenue > 0) & ((running - revenue) * 100 < total * limit)
+        for name, limit in ABC_LIMITS.items()
+    }
+    return ranked.rows.select(
+        *earned.columns,
+        F.col("position").alias("revenue_rank"),
+        percent(running, total).alias("cumulative_pct"),
+        classify(classes, default="C").alias("abc_class"),
+    )
+
+
 def return_rates(orders: DataFrame, products: DataFrame) -> DataFrame:
     """For every product, sold or not: its orders by outcome and the revenue that was lost."""
     status = F.col("status")

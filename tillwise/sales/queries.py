@@ -35,6 +35,11 @@ def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(revenue.monthly_trend(read_orders(spark, folder)))
 
 
+def monthly_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why revenue moved each month: new, won-back, growing, shrinking and lapsed customers."""
+    return decimals_as_doubles(revenue.revenue_bridge(read_orders(spark, folder)))
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by region, channel, tier and category, with all subtotals."""
     return decimals_as_doubles(revenue.sales_cube(read_shop(spark, folder)))
@@ -56,6 +61,11 @@ def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(ranking)
 
 
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The few products that bring most revenue, the middle, and the long tail."""
+    return decimals_as_doubles(products.abc_classes(*_orders_and_products(spark, folder)))
+
+
 def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each product is returned or cancelled, and what that costs."""
     return decimals_as_doubles(products.return_rates(*_orders_and_products(spark, folder)))
@@ -66,9 +76,11 @@ def discount_response(spark: SparkSession, folder: str) -> DataFrame:
     return products.discount_response(*_orders_and_products(spark, folder))
 
 
-def approx_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_unique_customers(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """Estimated buyers per category and month and their roll-ups, from stored sketches."""
-    location = new_folder(spark, "sketches")
+    location = location or new_folder(spark, "sketches")
     sketches = estimates.store_buyer_sketches(*_orders_and_products(spark, folder), location)
     return estimates.buyers_by_grain(sketches)
 

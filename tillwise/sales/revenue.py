@@ -97,6 +97,35 @@ def monthly_trend(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(orders: DataFrame) -> DataFrame:
+    """For every month, the five amounts that lead from the previous month's revenue to its own."""
+    revenue, away = F.col("total_revenue"), F.col("months_away")
+    own_months = Window.partitionBy("customer_id").orderBy("month")
+    change = F.when(away == 1, revenue - F.col("spent_before"))
+    causes = {
+        "from_new": F.when(away.isNull(), revenue),
+        "from_won_back": F.when(away > 1, revenue),
+        "from_spending_more": F.when(change > 0, change),
+        "from_spending_less": F.when(change < 0, change),
+    }
+    previous = F.coalesce(F.lag(revenue).over(Window.orderBy("month")), F.lit(0))
+    return (
+        sales_by(dated_sales(orders), "customer_id", month_index("order_date").alias("month"))
+        .withColumn("months_away", F.col("month") - F.lag("month").over(own_months))
+        .withColumn("spent_before", F.lag(revenue).over(own_months))
+        .groupBy("month")
+        .agg(*summed("total_revenue"), *(F.sum(c.otherwise(0)).alias(n) for n, c in causes.items()))
+        .transform(fill_gaps, "month")
+        .select(
+            month_label(month_start(F.col("month"))).alias("sales_month"),
+            previous.alias("previous_revenue"),
+            *causes,
+            (revenue - previous - sum(map(F.col, causes))).alias("from_lapsed"),
+            revenue,
+        )
+    )
+
+
 def sales_cube(shop: Shop) -> DataFrame:
     """Orders, buyers and revenue for every subset of region, channel, tier and category.
 

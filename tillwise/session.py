@@ -16,6 +16,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per product, or per category and month, are then built without sorting the orders.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Jobs run many short steps, and streams the same ones in every batch. These three let them
+    # keep their compiled code and spare each column expression a look at the Python stack.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

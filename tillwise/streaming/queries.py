@@ -1,4 +1,8 @@
-"""The streaming jobs, run over the files of a folder of tables until they have caught up."""
+"""The streaming jobs, run over the files of a folder of tables until they have caught up.
+
+Each keeps its tables and checkpoint in ``location``. Called again with the same one, it takes only
+the files that are new. Without one, it starts afresh in the workspace.
+"""
 
 from datetime import date, timedelta
 
@@ -18,51 +22,64 @@ from tillwise.streaming.visits import ShoppingVisits
 LIVE_UNTIL = date(2024, 12, 31)
 
 
-def stream_clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_customers(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """The clean customers, from export files taken as they arrive."""
-    job = CustomerCleaning(spark, new_folder(spark, "customer-cleaning"))
+    job = CustomerCleaning(spark, location or new_folder(spark, "customer-cleaning"))
     return job.catch_up(table_path(folder, "raw_customers"))
 
 
-def stream_order_intake(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_intake(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Every order event once, with its verdict, category and whether it came late."""
-    job = OrderIntake(spark, new_folder(spark, "order-intake"), read_products(spark, folder))
+    location = location or new_folder(spark, "order-intake")
+    job = OrderIntake(spark, location, read_products(spark, folder))
     return job.catch_up(table_path(folder, "order_feed"))
 
 
-def stream_sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sales_kpis(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The headline figures, kept live as orders arrive, change and are returned."""
-    job = LiveKpis(spark, new_folder(spark, "live-kpis"), read_orders(spark, folder))
+    job = LiveKpis(spark, location or new_folder(spark, "live-kpis"), read_orders(spark, folder))
     return decimals_as_doubles(job.catch_up(table_path(folder, "order_feed")))
 
 
-def stream_daily_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_category_sales(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """Daily sales per category, restated when a day's orders change."""
-    job = DailyCategorySales(spark, new_folder(spark, "daily-sales"), read_products(spark, folder))
+    location = location or new_folder(spark, "daily-sales")
+    job = DailyCategorySales(spark, location, read_products(spark, folder))
     return decimals_as_doubles(job.catch_up(table_path(folder, "order_feed")))
 
 
-def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_products(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The ten best-earning products of every sliding seven-day window."""
-    location, first_end = new_folder(spark, "top-products"), REPORT_DATE + timedelta(days=6)
+    location = location or new_folder(spark, "top-products")
+    first_end = REPORT_DATE + timedelta(days=6)
     job = SlidingTopProducts(spark, location, read_products(spark, folder), first_end, LIVE_UNTIL)
     return decimals_as_doubles(job.catch_up(table_path(folder, "order_feed")))
 
 
-def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silence_alerts(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """The days on which customers pass 90 days of silence, and when they are won back."""
-    location = new_folder(spark, "silence-alerts")
+    location = location or new_folder(spark, "silence-alerts")
     job = SilenceAlerts(spark, location, read_orders(spark, folder), REPORT_DATE, LIVE_UNTIL)
     return job.catch_up(table_path(folder, "order_feed"))
 
 
-def stream_shopping_visits(spark: SparkSession, folder: str) -> DataFrame:
+def stream_shopping_visits(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """Each customer's single-product orders, grouped into shopping visits."""
-    job = ShoppingVisits(spark, new_folder(spark, "visits"))
+    job = ShoppingVisits(spark, location or new_folder(spark, "visits"))
     return job.catch_up(table_path(folder, "order_feed"))
 
 
-def stream_return_matching(spark: SparkSession, folder: str) -> DataFrame:
+def stream_return_matching(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
     """The sales that were returned within 30 days."""
-    job = ReturnMatching(spark, new_folder(spark, "returns"))
+    job = ReturnMatching(spark, location or new_folder(spark, "returns"))
     return job.catch_up(table_path(folder, "order_feed"))
