@@ -6,6 +6,7 @@ import pytest
 from tests import awkward
 from tests.support import settings_changed
 from tillwise.session import build_session
+from tillwise.sources import batches
 
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
@@ -44,6 +45,12 @@ def scattered(spark):
         yield spark
 
 
+@pytest.fixture
+def short_generations(monkeypatch):
+    """Make logs condense themselves within the few batches of a test."""
+    monkeypatch.setattr(batches, "BATCHES_PER_GENERATION", 2)
+
+
 @pytest.fixture(scope="session")
 def small_shop():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -62,3 +69,8 @@ def awkward_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(params=["medium_shop", "awkward_shop"])
+def any_shop(request):
+    return request.getfixturevalue(request.param)

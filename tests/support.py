@@ -67,6 +67,22 @@ def orders(spark, *records):
     return table(spark, [_ORDER | record for record in records], ORDERS)
 
 
+def purchases_of(spark, **days_by_customer):
+    """One completed order for each day given for a customer."""
+    records = [
+        {"customer_id": customer, "order_date": day}
+        for customer, days in days_by_customer.items()
+        for day in days
+    ]
+    return orders(spark, *records)
+
+
+def products(spark, **category_by_id):
+    """Products that all have the same name."""
+    records = [(id_, "Kite", category) for id_, category in category_by_id.items()]
+    return small_table(spark, records, "product_id string, product_name string, category string")
+
+
 def customers(spark, *ids, **attributes):
     return table(spark, [{"customer_id": id_, **attributes} for id_ in ids], CUSTOMERS)
 
