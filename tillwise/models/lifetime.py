@@ -42,11 +42,15 @@ def _log_odds_of_having_left(r: Column, alpha: Column, a: Column, b: Column) ->
 
 def _count_term(r: Column, alpha: Column, a: Column, b: Column) -> Column:
     """The part of a customer's log-likelihood that depends only on how often they bought."""
+    repeats = F.col("repeats")
 
-    def log_rising(base: Column) -> Column:
-        return log_gamma(base + F.col("repeats")) - log_gamma(base)
+    def log_rising(base: Column, factors: Column) -> Column:
+        return log_gamma(base + factors) - log_gamma(base)
 
-    return log_rising(r) + r * F.ln(alpha) + log_rising(b) - log_rising(a + b)
+    buying = log_rising(r, repeats) + r * F.ln(alpha)
+    # The first purchase was a chance to leave too.
+    staying = log_rising(b, repeats + 1) - log_rising(a + b, repeats + 1)
+    return buying + staying
 
 
 def _timing_term(r: Column, alpha: Column, a: Column, b: Column) -> Column:
