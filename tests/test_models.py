@@ -14,7 +14,7 @@ from tillwise.models.clusters import FEATURES, customer_clusters
 from tillwise.models.likelihood import log_gamma
 from tillwise.models.queries import CATEGORY_CUTOFF, CUSTOMER_CUTOFF
 from tillwise.schemas import REPORT_DATE
-from tillwise.sources.tables import read_orders, read_products
+from tillwise.sources.tables import read_orders, read_products, small_table
 
 SALES = "(SELECT * FROM shop_orders WHERE status = 'Completed' AND order_date IS NOT NULL)"
 
@@ -202,8 +202,8 @@ def test_lifetime_model_recovers_the_habits_that_made_the_purchases(spark):
         return len(days), round(max(days, default=0)), age
 
     made_up = [history(int(age)) for age in random.choice([200, 500, 800], 20_000)]
-    histories = spark.createDataFrame(made_up, "repeats bigint, age_at_last int, age int")
-    assert lifetime.fit_habits(histories) == pytest.approx(true, rel=0.2)
+    histories = small_table(spark, made_up, "repeats bigint, age_at_last int, age int")
+    assert list(lifetime.fit_habits(histories)) == pytest.approx(list(true), rel=0.1)
 
 
 def test_lifetime_model_predicts_held_out_purchases(spark, medium_shop):
