@@ -17,7 +17,9 @@ from tillwise import schemas
 
 CUSTOMER_IDS = [f"C{n}" for n in range(60)] + ["c1", "C1 ", "Ç", "😀", "～"]
 PRODUCT_IDS = [f"P{n}" for n in range(24)]
-NAMES = ["Ana", 'Bo "B", Jr.', "two\nlines", "back\\", " padded ", "#1", "李", "N/A", "x" * 9000, None]
+NOTE = "x" * 9000
+NAMES = ["Ana", 'Bo "B", Jr.', "two\nlines", "back\\", " padded ", "#1", "李", "N/A", NOTE, None]
+EMAILS = [" m{}@X.test\t", "M{}@x.test", "No-Email@x.test", " ", "{}"]
 CATEGORIES = ["Toys", "toys", "Toys ", "007", 'A, "B"', None]
 STATUSES = ["Completed"] * 9 + ["Returned"] * 3 + ["Cancelled", "completed", "Completed ", None]
 REVENUES = ["0", "0.01", "0.50", "2.50", "10", "10", "-10", "-1200.50", "5000", "5000", "10000.01"]
@@ -31,7 +33,7 @@ LABELS = ["Gold", "\tgOLD ", "in-STORE", "won't say", "b2b", "ÉPICERIE", "  ",
 CSV_PIECES = ["a", "", " b ", '"c,d"', '"e""f"', '""', '""""', 'g"h', "i\\", "N/A", "é"] * 4
 BROKEN_CSV_PIECES = ['"open', '"j"k', '"""', '"']
 
-PRODUCTS = T.StructType([*schemas.EXPORTS["products"][:3], T.StructField("base_price", schemas.PRICE)])
+PRODUCTS = schemas.EXPORTS["products"][:3].add("base_price", schemas.PRICE)
 CATALOG = (
     T.StructType()
     .add("category", "string")
@@ -49,9 +51,7 @@ class _Maker(Random):
         return {
             "customer_id": id_,
             "full_name": self.choice(NAMES),
-            "email": self.choice([" m{}@X.test\t", "M{}@x.test", "No-Email@x.test", " ", "{}"]).format(
-                self.randrange(25)
-            ),
+            "email": self.choice(EMAILS).format(self.randrange(25)),
             "phone": self.choice(["+6-3 {}", "63{}", "N/A", "{}"]).format(self.randrange(25)),
             "gender": self.choice(["Female", None]),
             "region": self.skewed(["North", "north", "South ", "Unknown"]),
@@ -101,7 +101,8 @@ class _Maker(Random):
         values = self.customer(self.skewed([*CUSTOMER_IDS[:20], "stranger"]))
         op = self.choice(["upsert"] * 5 + ["delete", "delete", "DELETE"])
         same = {"region": "North", "channel": None, "tier": self.choice(["Gold", None])}
-        return values | self.choice([same, same, {}]) | self.feed_times() | {"change_id": id_, "op": op}
+        values |= self.choice([same, same, {}])
+        return values | self.feed_times() | {"change_id": id_, "op": op}
 
     def raw(self, **options):
         return {name: self.skewed(values) for name, values in options.items()}
@@ -113,7 +114,7 @@ class _Maker(Random):
     def line(self):
         fields = self.choices(CSV_PIECES + BROKEN_CSV_PIECES, k=self.choice([1, 8, 9, 9, 9, 10]))
         text = self.choice([",".join(fields)] * 8 + ["", ",".join(schemas.CUSTOMER_COLUMNS)])
-        return self.choice(["", "", "﻿"]) + text
+        return self.choice(["", "", "\ufeff"]) + text
 
 
 def _tables(make):
@@ -124,10 +125,12 @@ def _tables(make):
         | make.raw(phone=["1", None], gender=LABELS, region=LABELS, channel=LABELS, tier=LABELS)
         for _ in range(120)
     ]
-    raw_products = [make.raw(product_id=goods, category=LABELS, base_price=numbers) for _ in range(90)]
+    raw_products = [
+        make.raw(product_id=goods, category=LABELS, base_price=numbers) for _ in range(90)
+    ]
     raw_orders = [
-        make.raw(order_id=["O1", "O2", None], order_date=dates, customer_id=buyers, product_id=goods)
-        | make.raw(quantity=numbers, unit_price=numbers, status=STATUSES)
+        make.raw(order_id=["O1", "O2", None], order_date=dates, customer_id=buyers)
+        | make.raw(product_id=goods, quantity=numbers, unit_price=numbers, status=STATUSES)
         | make.raw(discount=["0", "0.15", ".5", "10%", None])
         for _ in range(400)
     ] + [{"customer_id": "C1", "product_id": "never priced", "unit_price": "-999"}]
@@ -148,11 +151,17 @@ def _tables(make):
         ),
         "customer_lines": (
             LINES,
-            [{"file_name": f"f{n % 2}", "line_no": n // 2 + 1, "line": make.line()} for n in range(300)],
+            [
+                {"file_name": f"f{n % 2}", "line_no": n // 2 + 1, "line": make.line()}
+                for n in range(300)
+            ],
         ),
         "catalog_groups": (
             CATALOG,
-            [{"category": c, "shelf_no": n % 3, "entries": lists[n % 4]} for n, c in enumerate("baZcdefg")],
+            [
+                {"category": category, "shelf_no": n % 3, "entries": lists[n % 4]}
+                for n, category in enumerate("baZcdefg")
+            ],
         ),
     }
 

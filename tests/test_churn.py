@@ -78,7 +78,8 @@ def test_a_tenth_of_every_status_and_region_is_asked(spark, any_shop):
     statement = f"SELECT customer_id, (churn_status, region) FROM ({definition('churn_risk')})"
     strata = dict(duck(any_shop).sql(statement).fetchall())
     sizes, drawn = Counter(strata.values()), Counter()
-    for *stratum, number, customer, size, weight in rows(queries.churn_survey_sample(spark, any_shop)):
+    sample = queries.churn_survey_sample(spark, any_shop)
+    for *stratum, number, customer, size, weight in rows(sample):
         own = strata.pop(customer)
         drawn[own] += 1
         assert (tuple(stratum), number, size) == (own, drawn[own], sizes[own])

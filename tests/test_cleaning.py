@@ -31,8 +31,8 @@ def test_a_customer_gets_standard_labels_and_defaults(spark):
 
 
 def test_customers_are_compared_after_markers_and_before_labels(spark):
-    tiers = [None, "N/A", "UNKNOWN", "bronze"]
-    raw = export(spark, "customers", {}, {"email": ""}, *({"gender": "F", "tier": t} for t in tiers))
+    alike = [{"gender": "F", "tier": tier} for tier in (None, "N/A", "UNKNOWN", "bronze")]
+    raw = export(spark, "customers", {}, {"email": ""}, *alike)
     assert rows(exports.clean_customers(raw), "tier") == [("Bronze",)] * 3
 
 
@@ -89,7 +89,7 @@ def test_the_quarantine_explains_each_row_and_replaces_the_last_run(spark, tmp_p
 
 def test_lines_that_do_not_fit_are_quarantined_as_they_came(spark, tmp_path):
     texts = [
-        "﻿" + ",".join(CUSTOMER_COLUMNS),
+        "\ufeff" + ",".join(CUSTOMER_COLUMNS),
         'A,"open,,,,,,,',
         'B,"Bo ""B"", Jr.",a"b,N/A,,,,,',
         "",

@@ -18,7 +18,8 @@ def test_the_commands_lead_from_nothing_to_chart_series(tmp_path, capsys):
     main(["charts", results, f"{tmp_path}/series"])
     main(["publish", tables, "jdbc:derby:memory:published;create=true"])
     shown = capsys.readouterr().out
-    assert all(word in shown for word in ("unknown_tier", "removed_rows", "churn_risk", "Champions"))
+    for word in ("unknown_tier", "removed_rows", "control_total", "avg_frequency"):
+        assert word in shown
 
 
 def test_a_query_takes_its_date_and_saves_its_result(spark, small_shop, tmp_path):

@@ -93,7 +93,7 @@ def test_returns_move_dates_back_once_even_after_a_stop(spark, tmp_path):
         {"order_id": "late", "order_date": MARCH},
         {"order_id": "only", "customer_id": "D"},
     )
-    returns = [event(n, id_, at(days=1), status="Returned") for n, id_ in enumerate(["late", "only"])]
+    returns = [event(n, i, at(days=1), status="Returned") for n, i in enumerate(["late", "only"])]
     summary = ActivitySummary(str(tmp_path), stored)
     summary.open()
     with stopping_at(files, "write_text"):

@@ -25,7 +25,7 @@ def test_only_exact_markers_count_as_missing(spark):
 
 def test_strip_removes_any_surrounding_white_space(spark):
     inner_run = "a" + " " * 200_000 + "b"
-    cases = {"\t a b\n": "a b", " a ": "a", " \t": "", None: None, inner_run: inner_run}
+    cases = {"\t a b\n": "a b", "\u00a0a\u2003": "a", " \t": "", None: None, inner_run: inner_run}
     assert_maps(spark, text.strip, cases)
 
 

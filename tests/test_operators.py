@@ -104,7 +104,7 @@ def test_the_range_of_no_rows_is_empty(spark):
 
 def test_a_salted_join_equals_a_plain_one(scattered):
     df = scattered.range(100).withColumn("key", F.least(F.col("id"), F.lit(5)))
-    lookup = small_table(scattered, [(5, "hot"), (1, "cold"), (9, "unused")], "key long, tag string")
+    lookup = small_table(scattered, [(5, "hot"), (1, "cold"), (9, "idle")], "key long, tag string")
     salted = joins.salted_join(df, lookup, "key", spread_by="id")
     assert rows(salted) == rows(df.join(lookup, "key"))
 

@@ -105,9 +105,11 @@ def test_a_resumed_chain_counts_each_order_once(chain):
 
 
 def test_rows_without_an_id_of_their_own_are_set_aside(spark, chain):
-    tables = f"{chain[0]}/tables"
-    assert rows(read_table(spark, tables, "set_aside_customers"), "customer_id") == [(None,), ("A",)]
-    assert rows(read_table(spark, tables, "set_aside_products"), "product_id") == [("P",)]
+    def ids_in(name):
+        return [row[0] for row in rows(read_table(spark, f"{chain[0]}/tables", name))]
+
+    assert ids_in("set_aside_customers") == [None, "A"]
+    assert ids_in("set_aside_products") == ["P"]
 
 
 def test_both_reports_hold_their_figures(chain):

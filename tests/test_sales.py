@@ -42,8 +42,8 @@ def test_the_product_that_crosses_a_limit_is_still_in_its_class(spark):
 
 def test_the_bridge_explains_each_month_from_the_one_before(spark):
     spend = [("A", 1, 10), ("B", 1, 20), ("C", 1, 5), ("A", 2, 13), ("B", 2, 12), ("C", 4, 7)]
-    records = [{"customer_id": c, "order_date": date(2024, m, 9), "revenue": r} for c, m, r in spend]
-    assert rows(revenue.revenue_bridge(orders(spark, *records))) == [
+    sales = [{"customer_id": c, "order_date": date(2024, m, 9), "revenue": r} for c, m, r in spend]
+    assert rows(revenue.revenue_bridge(orders(spark, *sales))) == [
         ("2024-01", 0, 35, 0, 0, 0, 0, 35),
         ("2024-02", 35, 0, 0, 3, -8, -5, 25),
         ("2024-03", 25, 0, 0, 0, 0, -25, 0),

@@ -127,8 +127,8 @@ def test_a_batch_that_was_cut_short_does_not_count(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     assert log.last_batch() == NO_BATCH
     log.write(0, spark.range(1))
-    unmarked = spark.range(5, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{tmp_path}/batch=1")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(5, 9).write.options(**unmarked).parquet(f"{tmp_path}/batch=1")
     assert (log.last_batch(), rows(log.read()), rows(log.at(1))) == (0, [(0,)], [])
     log.write(1, spark.range(7, 8))
     assert rows(log.through(1)) == [(0, 0), (7, 1)]

@@ -3,7 +3,8 @@ statuses AS (SELECT unnest(['Active', 'Slipping Away', 'At Risk', 'High Value Ch
 observed AS (
     SELECT a.churn_status AS origin, b.churn_status AS target,
            count(*) / sum(count(*)) OVER (PARTITION BY a.churn_status) AS rate
-    FROM held a JOIN held b ON a.customer_id = b.customer_id AND b.as_of = a.as_of + INTERVAL 1 MONTH
+    FROM held a
+    JOIN held b ON a.customer_id = b.customer_id AND b.as_of = a.as_of + INTERVAL 1 MONTH
     GROUP BY a.churn_status, b.churn_status
 ),
 rates AS (

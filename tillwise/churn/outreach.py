@@ -76,7 +76,7 @@ def winback_offers(
 def first_order_followups(
     orders: DataFrame, customers: DataFrame, days: Sequence[int] = FOLLOWUP_DAYS
 ) -> DataFrame:
-    """When to write to each customer after their first order, and whether they were back by then."""
+    """When to write to each customer after their first order, and if they were back by then."""
     due = F.date_add("first_order_date", "followup_day")
     return (
         purchase_days(orders)
@@ -97,5 +97,6 @@ def first_order_followups(
 def interview_sample(risk: DataFrame, seed: int, share: Fraction = Fraction(1, 10)) -> DataFrame:
     """Silent customers to ask why they left: the same share of every status and region."""
     strata = ["churn_status", "region"]
-    drawn = stratified_sample(risk.select(*strata, "customer_id"), strata, "customer_id", share, seed)
+    members = risk.select(*strata, "customer_id")
+    drawn = stratified_sample(members, strata, "customer_id", share, seed)
     return drawn.select(*strata, "draw_no", "customer_id", "stratum_size", "weight")

@@ -33,14 +33,20 @@ def profile_columns(raw: DataFrame, table_name: str) -> DataFrame:
         .agg(F.count("*").alias("fields"))
     )
     # These rows keep every column in the profile of an export that is empty.
-    zeros = small_table(raw.sparkSession, [(c, None, 0) for c in raw.columns], counts.schema.toDDL())
+    no_fields = [(column, None, 0) for column in raw.columns]
+    zeros = small_table(raw.sparkSession, no_fields, counts.schema.toDDL())
     typed = [column for column in raw.columns if column in PARSERS]
     failures = [F.when(name == column, PARSERS[column](value).isNull()) for column in typed]
-    unreadable = value.isNotNull() & F.coalesce(*failures, F.lit(False))
-    return counts.unionByName(zeros).groupBy(F.lit(table_name).alias("table_name"), name).agg(
-        F.sum(fields).alias("row_count"),
-        F.sum(F.when(value.isNull(), fields)).alias("missing_values"),
-        F.count(value).alias("distinct_values"),
-        F.max(F.length(value)).alias("max_length"),
-        F.when(name.isin(typed), F.sum(unreadable.cast("int") * fields)).alias("unreadable_values"),
+    is_unreadable = value.isNotNull() & F.coalesce(*failures, F.lit(False))
+    unreadable = F.sum(F.when(is_unreadable, fields).otherwise(0))
+    return (
+        counts.unionByName(zeros)
+        .groupBy(F.lit(table_name).alias("table_name"), name)
+        .agg(
+            F.sum(fields).alias("row_count"),
+            F.sum(F.when(value.isNull(), fields)).alias("missing_values"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.length(value)).alias("max_length"),
+            F.when(name.isin(typed), unreadable).alias("unreadable_values"),
+        )
     )

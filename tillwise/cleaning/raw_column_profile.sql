@@ -16,7 +16,8 @@ SELECT table_name, column_name,
        count(text) - CASE
            WHEN column_name = 'signup_date' THEN count(day) FILTER (is_iso)
            WHEN column_name = 'order_date' THEN count(day)
-           WHEN column_name IN ('base_price', 'quantity', 'unit_price', 'discount') THEN count(number)
+           WHEN column_name IN ('base_price', 'quantity', 'unit_price', 'discount')
+               THEN count(number)
        END AS unreadable_values
 FROM fields LEFT JOIN $readable_dates USING (text) LEFT JOIN $readable_numbers USING (text)
 GROUP BY table_name, column_name

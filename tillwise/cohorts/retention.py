@@ -36,7 +36,8 @@ def _retention(months: DataFrame, by: Sequence[str], since: date, max_months: in
     # Everyone is active in month 0, so a cohort's largest cell is its size.
     size = F.max("active").over(Window.partitionBy(*by, "first_month"))
     return (
-        months.select(*by, F.get("steps", 0).alias("first_month"), F.explode("steps").alias("month"))
+        months.withColumn("first_month", F.get("steps", 0))
+        .withColumn("month", F.explode("steps"))
         .withColumn("month_number", F.col("month") - F.col("first_month"))
         .where(_starts_from(F.col("first_month"), since) & (F.col("month_number") <= max_months))
         .groupBy(*by, "first_month", "month_number")

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT *,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM $purchase_days
 )
 SELECT customer_id, count(*) AS purchase_days, avg(gap) AS mean_gap, median(gap) AS median_gap,

@@ -92,8 +92,8 @@ def lifetime_values(
 ) -> DataFrame:
     """Each buyer's ``alive_probability``, and their purchases and value within the horizon.
 
-    ``lifetime_value`` is future revenue discounted to ``as_of``. ``value_if_active`` is the same for
-    a customer known not to have left; the difference is the most that winning them back can gain.
+    ``lifetime_value`` is future revenue discounted to ``as_of``. ``value_if_active`` is the same
+    for a customer known not to have left; the difference is the most that a win-back can gain.
     Both use the customer's most plausible rate and chance of leaving, given their history.
     """
     histories = materialize(purchase_histories(orders, as_of))

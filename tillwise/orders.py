@@ -59,7 +59,8 @@ def average_order_value() -> Column:
 def exact_discount(orders: DataFrame) -> Column:
     """The discount as a decimal, also for freshly cleaned orders, which hold it as a double."""
     stored = orders.schema["discount"].dataType
-    return F.col("discount").try_cast(stored if isinstance(stored, DecimalType) else "decimal(14,6)")
+    exact = stored if isinstance(stored, DecimalType) else DecimalType(14, 6)
+    return F.col("discount").try_cast(exact)
 
 
 def purchase_days(orders: DataFrame) -> DataFrame:

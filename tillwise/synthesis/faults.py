@@ -18,7 +18,11 @@ class Fault(NamedTuple):
 
 # The faults of the real exports, by column, and the shares of whole rows that go wrong.
 CUSTOMER_FAULTS = {"region": Fault(0.04), "tier": Fault(0.03, "UNKNOWN"), "phone": Fault(0.05)}
-ORDER_FAULTS = {"unit_price": Fault(0.05, -999), "quantity": Fault(0.04), "customer_id": Fault(0.03)}
+ORDER_FAULTS = {
+    "unit_price": Fault(0.05, -999),
+    "quantity": Fault(0.04),
+    "customer_id": Fault(0.03),
+}
 BLANK_CUSTOMER_RATE = 0.0075
 BLANK_ORDER_RATE = 1 / 240
 REPEAT_RATE = 0.0025
