@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import settings_changed
+from tests.support import SCATTERED, settings_changed
 from tillwise.session import build_session
 from tillwise.sources import batches
 
@@ -32,16 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def scattered(spark):
-    """Run small tables as large ones run: in many tasks, without automatic broadcasts.
-
-    The time zone has summer time and lies behind UTC, which no result may depend on.
-    """
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with settings_changed(spark, settings):
+    with settings_changed(spark, SCATTERED):
         yield spark
 
 

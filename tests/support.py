@@ -24,6 +24,14 @@ few_examples = settings(
     suppress_health_check=list(HealthCheck),
 )
 
+# Runs small tables as large ones run: in many tasks, without automatic broadcasts. The time zone
+# has summer time and lies behind UTC, which no result may depend on.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 FEED_START = datetime(2024, 10, 1, tzinfo=UTC)
 
 _ORDER = {
@@ -126,14 +134,13 @@ def _sort_key(row):
     return [(v is not None, float(f"{v:.8g}") if isinstance(v, float) else v) for v in row]
 
 
-def ordered_rows(df, *columns):
-    result = (df.select(*columns) if columns else df).toArrow()
+def _tuples(result):
     return [tuple(map(_plain, row)) for row in zip(*(c.to_pylist() for c in result.columns))]
 
 
 def rows(df, *columns):
     """A result as sorted tuples, nulls first."""
-    return in_order(ordered_rows(df, *columns))
+    return in_order(_tuples((df.select(*columns) if columns else df).toArrow()))
 
 
 def in_order(tuples):
@@ -149,13 +156,17 @@ def duck(folder):
     return connection
 
 
-def assert_matches_sql(df, statement, folder, ordered=False):
+def assert_matches_sql(df, statement, folder):
+    assert_arrow_matches_sql(df.toArrow(), statement, folder, ordered=False)
+
+
+def assert_arrow_matches_sql(result, statement, folder, ordered):
     relation = duck(folder).sql(statement)
     expected = [tuple(map(_plain, row)) for row in relation.fetchall()]
-    actual = ordered_rows(df)
+    actual = _tuples(result)
     if not ordered:
         actual, expected = in_order(actual), in_order(expected)
-    assert df.columns == relation.columns
+    assert result.column_names == relation.columns
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         close = [pytest.approx(v, rel=1e-11, abs=1e-9) if type(v) is float else v for v in wanted]

@@ -1,14 +1,19 @@
 """Every query with a fixed result agrees with its plain SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
-from tests.support import assert_matches_sql, rows
+from tests.support import SCATTERED, assert_arrow_matches_sql, settings_changed
 from tillwise.definitions import defined_names, definition
 from tillwise.registry import named_queries
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
 
+QUERIES_AT_ONCE = 5
+
 IN_REPORT_ORDER = {
     "category_revenue",
     "churn_risk",
@@ -41,21 +46,61 @@ FIXED_ROW_COUNTS = {
 }
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, definition(name), folder, ordered=name in IN_REPORT_ORDER)
+@contextmanager
+def running(request, spark, folder):
+    """The results of the queries that a fixture's tests need, computed several at a time.
+
+    On small tables one query leaves most cores idle.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+
+    def result_of(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    try:
+        names = (test.callspec.params["name"] for test in tests)
+        yield {name: pool.submit(result_of, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def ordinary_results(request, spark, medium_shop):
+    with running(request, spark, medium_shop) as results:
+        yield results
+
+
+@pytest.fixture(scope="class")
+def awkward_results(request, spark, awkward_shop):
+    with settings_changed(spark, SCATTERED), running(request, spark, awkward_shop) as results:
+        yield results
+
+
+@pytest.fixture(scope="class")
+def empty_results(request, spark, empty_shop):
+    with running(request, spark, empty_shop) as results:
+        yield results
+
+
+def assert_as_defined(name, results, folder):
+    ordered = name in IN_REPORT_ORDER
+    assert_arrow_matches_sql(results[name].result(), definition(name), folder, ordered)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_ordinary_tables(spark, medium_shop, name):
-    check(spark, name, medium_shop)
+class TestOrdinaryTables:
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_result_is_as_defined(self, ordinary_results, medium_shop, name):
+        assert_as_defined(name, ordinary_results, medium_shop)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables(scattered, awkward_shop, name):
-    check(scattered, name, awkward_shop)
+class TestAwkwardTables:
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_result_is_as_defined(self, awkward_results, awkward_shop, name):
+        assert_as_defined(name, awkward_results, awkward_shop)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_shop, name):
-    assert len(rows(QUERIES[name](spark, empty_shop))) == FIXED_ROW_COUNTS.get(name, 0)
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_only_fixed_rows_remain(self, empty_results, name):
+        assert len(empty_results[name].result()) == FIXED_ROW_COUNTS.get(name, 0)

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_count_near, rows, stopping_at
-from tillwise.plans import analysis, charts, generate, load
+from tillwise.plans import analysis, charts, generate, load, progress
 from tillwise.plans.dashboard import Dashboard
 from tillwise.plans.end_to_end import raw_to_reports
 from tillwise.schemas import REPORT_DATE
@@ -88,6 +88,8 @@ def test_a_stopped_load_is_refused_until_it_has_run_again(spark, source, tmp_pat
         analysis.analyze_and_export(spark, tables, f"{tables}/out", REPORT_DATE)
     assert rows(load.clean_and_load(spark, source, tables)) == LOADED
     assert load.is_loaded(spark, source, tables)
+    with pytest.raises(LoadError, match="did not finish"):
+        progress.refuse_unfinished_load(spark, tables)
 
 
 def test_an_export_with_another_header_leaves_the_last_load_alone(spark, source, chain):
@@ -96,7 +98,10 @@ def test_an_export_with_another_header_leaves_the_last_load_alone(spark, source,
     assert not load.is_loaded(spark, source, tables)
     with pytest.raises(Py4JJavaError, match="CSV header"):
         load.clean_and_load(spark, source, tables)
-    load.refuse_unfinished_load(spark, tables)
+    Path(source, "orders.csv").write_text("")
+    with pytest.raises(LoadError, match="not even a header in the export of orders"):
+        load.clean_and_load(spark, source, tables)
+    progress.refuse_unfinished_load(spark, tables)
     assert read_orders(spark, tables).count() == 5
 
 

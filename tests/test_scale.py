@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows, settings_changed
 from tillwise.operators.joins import splittable_join, within_range_of
-from tillwise.operators.ordering import in_slices
+from tillwise.operators.ordering import SLICE, in_slices
 from tillwise.registry import named_queries
 from tillwise.sources.tables import read_orders
 
@@ -65,7 +65,7 @@ def test_rankings_need_no_single_task_no_product_and_no_python(spark, small_shop
 
 
 def test_equal_rows_are_spread_over_several_slices(skewed):
-    sizes = rows(in_slices(skewed.select("key"), ["key"]).groupBy("_slice").count(), "count")
+    sizes = rows(in_slices(skewed.select("key"), ["key"]).groupBy(SLICE).count(), "count")
     assert max(sizes) < (20_000,)
 
 

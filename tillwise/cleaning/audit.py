@@ -72,7 +72,7 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
 def price_repairs(raw: DataFrame) -> DataFrame:
     """Per product, how many prices cleaning has to fill and the ``fill_price`` that it uses."""
     orders = exports.orders_to_repair(exports.parse_orders(raw))
-    prices = value_counts(orders, "unit_price", by="product_id")
+    prices = materialize(value_counts(orders, "unit_price", by="product_id"))
     is_usable, rows = F.col("value").isNotNull(), F.col("rows")
     products = materialize(
         prices.groupBy("product_id")

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.cleaning.quarantine import ingest_customer_lines
 from tillwise.functions.draws import DEFAULT_SEED
 from tillwise.plans import analysis, charts, end_to_end, generate, load
+from tillwise.plans.progress import refuse_unfinished_load
 from tillwise.registry import named_queries
 from tillwise.sales.adhoc import run_sql
 from tillwise.session import build_session
 from tillwise.sources.csv_files import write_csv
 from tillwise.sources.csv_lines import read_lines
 from tillwise.sources.database import Database
-from tillwise.sources.tables import read_shop, write_parquet
+from tillwise.sources.tables import Shop, read_shop, write_parquet
 from tillwise.sources.warehouse import save_shop
 from tillwise.synthesis.dimensions import starter_catalog
 
@@ -27,6 +28,11 @@ _SHOWN_ROWS = 40
 _QUERY_OPTIONS = ("as_of", "cutoff", "seed", "location")
 
 
+def _loaded_shop(spark: SparkSession, folder: str) -> Shop:
+    refuse_unfinished_load(spark, folder)
+    return read_shop(spark, folder)
+
+
 def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write three deliberately dirty CSV exports."""
     catalog = spark.read.parquet(args.catalog) if args.catalog else starter_catalog(spark)
@@ -66,17 +72,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the stored tables into a relational database."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return Database(spark, args.url, properties).load_shop(read_shop(spark, args.tables))
+    return Database(spark, args.url, properties).load_shop(_loaded_shop(spark, args.tables))
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the stored tables in a database of Spark's catalog."""
-    return save_shop(read_shop(spark, args.tables), args.database)
+    return save_shop(_loaded_shop(spark, args.tables), args.database)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the tables orders, customers and products."""
-    return run_sql(read_shop(spark, args.tables), args.statement, dict(args.set))
+    return run_sql(_loaded_shop(spark, args.tables), args.statement, dict(args.set))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -85,6 +91,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     given = {name: vars(args)[name] for name in _QUERY_OPTIONS if vars(args)[name] is not None}
     if unused := sorted(given.keys() - inspect.signature(query).parameters.keys()):
         raise SystemExit(f"{args.name} takes no {' and no '.join(unused)}")
+    refuse_unfinished_load(spark, args.tables)
     return query(spark, args.tables, **given)
 
 

@@ -7,16 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.customers.activity import purchase_totals
-from tillwise.feeds.changes import ORDER_CHANGES, ChangeLog, usable_orders
+from tillwise.feeds.changes import ORDER_CHANGES, ChangeLog, signed, usable_orders
 from tillwise.feeds.tally import SalesTally
 from tillwise.functions.dates import add_months, utc_day
-from tillwise.operators.joins import splittable_join
-from tillwise.operators.reshape import union_all
-from tillwise.orders import completed, summed
 from tillwise.schemas import ORDERS
 from tillwise.sources import files
 from tillwise.sources.batches import RestatedTable
-from tillwise.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,26 +26,11 @@ def _midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
-def _as_summaries(days: DataFrame) -> DataFrame:
-    """Each row of the tally as the summary of its one day."""
-    return days.select(
-        "customer_id",
-        "total_orders",
-        F.col("total_revenue").alias("total_spent"),
-        F.col("order_date").alias("first_order_date"),
-        F.col("order_date").alias("last_order_date"),
-    )
-
-
-def _of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    return splittable_join(rows, customers, ["customer_id"], "semi")
-
-
 class ActivitySummary:
     """Orders, spend and first and last order date per buyer, over stored orders plus a feed.
 
-    A batch restates only the customers that it touches. Most just gain orders, which are added to
-    their row. Losing one can move a date back, so those few customers are counted afresh.
+    A return can move a date back, so the summary rests on a tally per customer and day. A batch
+    adds its difference to the tally and restates only the customers that it touches.
     """
 
     def __init__(self, location: str, orders: DataFrame):
@@ -67,6 +48,7 @@ class ActivitySummary:
     def open(self) -> None:
         """Summarize the stored orders, unless an earlier run has."""
         if not self.applied():
+            self._tally.add(0, signed(self._orders, 1))
             summary = purchase_totals(self._orders)
             self._summary.restate(0, summary, touched=summary)
             self._record(0, _OPENING)
@@ -101,32 +83,20 @@ class ActivitySummary:
         return self._summary.after(len(self.applied()) - 1)
 
     def _restate(self, batch: int) -> None:
-        differences = self._tally.at(batch)
-        lost_an_order = (F.min("total_orders") < 0).alias("lost")
-        touched = materialize(differences.groupBy("customer_id").agg(lost_an_order))
-        losing, gaining = touched.where("lost"), touched.where("not lost")
-        opening = completed(self._orders).select(
-            "customer_id",
-            "order_date",
-            F.lit(1).alias("total_orders"),
-            F.col("revenue").alias("total_revenue"),
-        )
-        everything = opening.unionByName(self._tally.through(batch).drop("batch"))
-        parts = [
-            _of_customers(self._summary.after(batch - 1), gaining),
-            _of_customers(_as_summaries(differences), gaining),
-            _as_summaries(self._tally.net(_of_customers(everything, losing))),
-        ]
+        # The tally has few rows per customer and day, so one shuffle can serve both aggregates.
+        touched = self._tally.touched_by(batch, "customer_id").repartition("customer_id")
         summary = (
-            union_all(parts)
+            self._tally.net(touched)
             .groupBy("customer_id")
             .agg(
-                *summed("total_orders", "total_spent"),
-                F.min("first_order_date").alias("first_order_date"),
-                F.max("last_order_date").alias("last_order_date"),
+                F.sum("total_orders").alias("total_orders"),
+                F.sum("total_revenue").alias("total_spent"),
+                F.min("order_date").alias("first_order_date"),
+                F.max("order_date").alias("last_order_date"),
             )
         )
-        self._summary.restate(batch, summary, touched=losing)
+        losses = self._tally.at(batch).where(F.col("total_orders") < 0)
+        self._summary.restate(batch, summary, touched=losses)
 
     def _record(self, batch: int, label: str) -> None:
         files.write_text(self._spark, f"{self._applied}/{batch:08d}_{label}", "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.labels import classify
-from tillwise.operators.joins import splittable_join, with_keys, within_range_of, without_keys
+from tillwise.operators.joins import splittable_join, within_range_of, without_keys
 from tillwise.operators.reshape import last_per_key
 from tillwise.schemas import CUSTOMER_FEED, ORDER_FEED, picked
 from tillwise.sources.batches import CondensedLog
@@ -74,10 +74,10 @@ class ChangeLog:
     def apply(self, batch: int, events: DataFrame) -> None:
         """Record the events that are newer than everything applied before this batch."""
         key, current, replaced = self._key, F.col("current"), F.col("replaced")
-        earlier = self._log.through(batch - 1).select(key, current.alias("replaced"))
+        earlier = self._log.earlier_matches(batch, events, key)
         winners = (
             events.select(key, F.struct(*self._fields).alias("current"))
-            .unionByName(with_keys(earlier, events, key), allowMissingColumns=True)
+            .unionByName(earlier.select(key, current.alias("replaced")), allowMissingColumns=True)
             .groupBy(key)
             .agg(F.max(current).alias("current"), F.max(replaced).alias("replaced"))
             .where(replaced.isNull() | (current > replaced))

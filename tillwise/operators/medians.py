@@ -1,7 +1,8 @@
 """Exact medians that never hold a group's values in one place.
 
 Spark's ``median`` keeps every distinct value of a group in one task's memory. Here equal values are
-counted first, and only the distinct values in the band that holds the middle are sorted.
+counted first, and the distinct ones are cut into slices of similar size. The slices' totals tell
+which one holds a group's middle.
 """
 
 from collections.abc import Sequence
@@ -9,14 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.bands import band_of, band_totals
-from tillwise.sources.workspace import materialize
+from tillwise.operators.bands import band_totals
+from tillwise.operators.ordering import SLICE, in_slices
 
 
 def value_counts(df: DataFrame, column: str, by: str) -> DataFrame:
-    """A stored table of how many ``rows`` have each ``value`` of a column, per ``by``."""
+    """How many ``rows`` have each ``value`` of a column, per ``by``."""
     value = F.col(column).cast("double").alias("value")
-    return materialize(df.groupBy(by, value).agg(F.count("*").alias("rows")))
+    return df.groupBy(by, value).agg(F.count("*").alias("rows"))
 
 
 def _holds_middle() -> Column:
@@ -30,7 +31,8 @@ def medians_of_counts(counts: DataFrame, by: str) -> DataFrame:
 
     An even count gives the mean of the middle two. A group without values has no row.
     """
-    banded = counts.dropna(subset=[by, "value"]).withColumn("band", band_of(F.col("value")))
+    order = [by, "value"]
+    banded = in_slices(counts.dropna(subset=order), order).withColumnRenamed(SLICE, "band")
     holds_middle = _holds_middle()
     middle_bands = band_totals(banded, by, F.sum("rows")).where(holds_middle).drop("rows")
     in_order = Window.partitionBy(by, "band").orderBy("value")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.workspace import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _PLACE = "_place"
 _MAY_SPAN = "_may_span"
 
@@ -36,7 +36,7 @@ def in_slices(df: DataFrame, order: Order) -> DataFrame:
     # Rows that tie are divided by the partition they came from, so no tie can fill one slice.
     ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     marks = {
-        _SLICE: F.spark_partition_id(),
+        SLICE: F.spark_partition_id(),
         _PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + 1,
     }
     return materialize(ranged.drop("_origin").sortWithinPartitions(*order).withColumns(marks))
@@ -45,13 +45,13 @@ def in_slices(df: DataFrame, order: Order) -> DataFrame:
 def _earlier_slices(sliced: DataFrame, *totals: Column) -> list[tuple[Column, int | Decimal]]:
     """Per additive aggregate, its value over the slices before a row's own, and over all."""
     # One row per shuffle partition, whatever the size of the table.
-    by_slice = {number: own for number, *own in sliced.groupBy(_SLICE).agg(*totals).collect()}
+    by_slice = {number: own for number, *own in sliced.groupBy(SLICE).agg(*totals).collect()}
     nothing = [0] * len(totals)
     in_order = [by_slice.get(number, nothing) for number in range(max(by_slice, default=0) + 1)]
     results = []
     for subtotals in zip(*in_order):
         *before, overall = accumulate((subtotal or 0 for subtotal in subtotals), initial=0)
-        results.append((F.get(F.lit(before), _SLICE), overall))
+        results.append((F.get(F.lit(before), SLICE), overall))
     return results
 
 
@@ -82,7 +82,7 @@ def accumulate_rows(df: DataFrame, order: Order, amount: str) -> Accumulated:
     sliced = in_slices(df, order)
     counted, added = _earlier_slices(sliced, F.count("*"), F.sum(amount))
     (rows_before, size), (amount_before, total) = counted, added
-    so_far = _through(Window.partitionBy(_SLICE).orderBy(_PLACE), 0)
+    so_far = _through(Window.partitionBy(SLICE).orderBy(_PLACE), 0)
     rows = sliced.select(
         *df.columns,
         (rows_before + F.col(_PLACE)).alias("position"),
@@ -149,17 +149,17 @@ def over_slices(sliced: DataFrame, key: str, **outputs: SliceFunction) -> DataFr
     ``sliced`` comes from ``slices_by_key``. It may have been filtered since, and the result can be
     passed in again.
     """
-    inside = Window.partitionBy(key, _SLICE, _MAY_SPAN).orderBy(_PLACE)
-    across = Window.partitionBy(key).orderBy(_SLICE)
+    inside = Window.partitionBy(key, SLICE, _MAY_SPAN).orderBy(_PLACE)
+    across = Window.partitionBy(key).orderBy(SLICE)
     carry = {name: f"_carried_{name}" for name in outputs}
     crossings = (
         sliced.where(_MAY_SPAN)
-        .groupBy(key, _SLICE)
+        .groupBy(key, SLICE)
         .agg(*(f.summary.alias(carry[name]) for name, f in outputs.items()))
         .withColumns({carry[n]: f.carried(F.col(carry[n]), across) for n, f in outputs.items()})
         .where(reduce(or_, (F.col(column).isNotNull() for column in carry.values())))
     )
     results = {n: f.combined(f.inside(inside), F.col(carry[n])) for n, f in outputs.items()}
     # Only a slice's first and last key can go on in another, so this is two rows per slice.
-    joined = sliced.join(F.broadcast(crossings), [key, _SLICE], "left")
+    joined = sliced.join(F.broadcast(crossings), [key, SLICE], "left")
     return joined.withColumns(results).drop(*carry.values())

@@ -13,7 +13,7 @@ from tillwise.churn import status
 from tillwise.cohorts.retention import cohort_checkpoints, cohort_matrix, cohort_retention
 from tillwise.customers.activity import customer_activity
 from tillwise.operators.reshape import union_all
-from tillwise.plans.load import refuse_unfinished_load
+from tillwise.plans.progress import refuse_unfinished_load
 from tillwise.plans.reports import write_report
 from tillwise.sales.products import best_earning_first, top_products
 from tillwise.sales.revenue import category_revenue, headline_figures

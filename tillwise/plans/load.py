@@ -1,11 +1,11 @@
 """From three CSV exports to verified, clean tables.
 
 The exports are ``customers.csv``, ``products.csv`` and ``orders.csv`` in one folder; each may be a
-file or a folder of files. A status file beside the tables says whether they are whole, and which
-exports they came from.
+file or a folder of files.
 """
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tillwise.cleaning import audit, exports
 from tillwise.cleaning.integrity import split_by_unique_key
+from tillwise.operators.reshape import union_all
+from tillwise.plans.progress import Stage, read_progress, write_progress
 from tillwise.plans.reports import write_report
 from tillwise.schemas import EXPORTS
 from tillwise.session import side_by_side
-from tillwise.sources import files
 from tillwise.sources.csv_files import read_csv
 from tillwise.sources.tables import read_table, replace_table, small_table
 from tillwise.sources.verification import LoadError, verify_counts
@@ -29,8 +30,6 @@ log = logging.getLogger(__name__)
 STORED_AS = {"customers": "clean_customers", "products": "clean_products", "orders": "shop_orders"}
 
 REPORT_NAME = "cleaning_report.txt"
-_STATUS_NAME = "load_status.txt"
-_VERIFIED = "verified"
 
 
 class _Cleaned(NamedTuple):
@@ -48,25 +47,18 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_csv(spark, export_path(folder, name), EXPORTS[name])
 
 
-def _status_when_verified(spark: SparkSession, source: str) -> str:
-    """The status line for a load of the export files as they are now."""
-    paths = [export_path(source, name) for name in EXPORTS]
-    listing = spark.read.load(paths, format="binaryFile")
-    (digest,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{_VERIFIED} {digest}"
+def _fingerprint(spark: SparkSession, source: str) -> str:
+    """A digest of the export files' names, sizes and times. Raises if an export has no content."""
 
+    def listing(name: str) -> DataFrame:
+        found = spark.read.load(export_path(source, name), format="binaryFile")
+        return found.where(F.col("length") > 0).withColumn("export", F.lit(name))
 
-def is_loaded(spark: SparkSession, source: str, location: str) -> bool:
-    """Whether the location holds a verified load of exactly these export files."""
-    status = files.read_text(spark, f"{location}/{_STATUS_NAME}")
-    return status is not None and status == _status_when_verified(spark, source)
-
-
-def refuse_unfinished_load(spark: SparkSession, location: str) -> None:
-    """Raise if a load into this location was begun and not verified."""
-    status = files.read_text(spark, f"{location}/{_STATUS_NAME}")
-    if status is not None and not status.startswith(_VERIFIED):
-        raise LoadError(f"the last load into {location} did not finish")
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    digests = dict(union_all(map(listing, EXPORTS)).groupBy("export").agg(digest).collect())
+    if empty := [name for name in EXPORTS if name not in digests]:
+        raise LoadError(f"not even a header in the export of {' and '.join(empty)}")
+    return " ".join(str(digests[name]) for name in EXPORTS)
 
 
 def _clean(spark: SparkSession, source: str, name: str) -> _Cleaned:
@@ -90,16 +82,33 @@ def _store(rows: DataFrame, location: str, name: str) -> Row:
     return stored.agg(F.count("*").alias("rows"), revenue.cast("double").alias("revenue")).first()
 
 
+def _summary(
+    spark: SparkSession, cleaned: Mapping[str, _Cleaned], stored: Mapping[str, Row]
+) -> DataFrame:
+    balance = ("raw_rows", "clean_rows", "removed_rows")
+    return small_table(
+        spark,
+        [(name, *map(table.audit.get, balance), *stored[name]) for name, table in cleaned.items()],
+        """table_name string, raw_rows bigint, clean_rows bigint, removed_rows bigint,
+           loaded_rows bigint, loaded_revenue double""",
+    )
+
+
+def _audit_figures(spark: SparkSession, cleaned: Mapping[str, _Cleaned]) -> DataFrame:
+    figures = [(name, *figure) for name, table in cleaned.items() for figure in table.audit.items()]
+    return small_table(spark, figures, "table_name string, metric string, value bigint")
+
+
 def clean_and_load(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Clean the exports, replace the stored tables, verify them and write the cleaning report.
 
     Every export is read in full before a table is touched, so a wrong header leaves the previous
     load in place. Returns each table's row counts.
     """
-    verified = _status_when_verified(spark, source)
+    fingerprint = _fingerprint(spark, source)
     cleaned = side_by_side(spark, {name: partial(_clean, spark, source, name) for name in EXPORTS})
 
-    files.write_text(spark, f"{location}/{_STATUS_NAME}", "loading")
+    write_progress(spark, location, Stage.LOADING, fingerprint)
     stores = {name: partial(_store, table.rows, location, name) for name, table in cleaned.items()}
     stored = side_by_side(spark, stores)
     verify_counts(
@@ -107,37 +116,38 @@ def clean_and_load(spark: SparkSession, source: str, location: str) -> DataFrame
         found={name: table.rows for name, table in stored.items()},
     )
 
-    balance = ("raw_rows", "clean_rows", "removed_rows")
-    summary = small_table(
-        spark,
-        [(name, *map(t.audit.get, balance), *stored[name]) for name, t in cleaned.items()],
-        """table_name string, raw_rows bigint, clean_rows bigint, removed_rows bigint,
-           loaded_rows bigint, loaded_revenue double""",
-    )
-    figures = small_table(
-        spark,
-        [(name, *figure) for name, table in cleaned.items() for figure in table.audit.items()],
-        "table_name string, metric string, value bigint",
-    )
-    sections = {"Removed and repaired": figures, "Loaded and verified": summary}
+    summary = _summary(spark, cleaned, stored)
+    sections = {"Removed and repaired": _audit_figures(spark, cleaned), "Loaded": summary}
     write_report(spark, f"{location}/{REPORT_NAME}", "Cleaning report", sections)
-    files.write_text(spark, f"{location}/{_STATUS_NAME}", verified)
+    write_progress(spark, location, Stage.VERIFIED, fingerprint)
     log.info("loaded %s into %s and verified it", source, location)
     return summary
 
 
 def key_dimensions(spark: SparkSession, location: str) -> None:
-    """Derive ``shop_customers`` and ``shop_products`` from a load, with one row per id.
+    """Derive ``shop_customers`` and ``shop_products`` from a verified load, with one row per id.
 
     A repeated id would multiply its orders in every join. The rows left out are kept in
-    ``set_aside_customers`` and ``set_aside_products``.
+    ``set_aside_customers`` and ``set_aside_products``. Does nothing if the load has them already.
     """
-    refuse_unfinished_load(spark, location)
+    progress = read_progress(spark, location)
+    if progress is None or progress.stage < Stage.VERIFIED:
+        raise LoadError(f"{location} holds no verified load")
 
     def split(name: str, key: str) -> None:
         unique, others = split_by_unique_key(read_table(spark, location, STORED_AS[name]), key)
         replace_table(others, location, f"set_aside_{name}")
         replace_table(unique, location, f"shop_{name}")
 
-    keys = {"customers": "customer_id", "products": "product_id"}
-    side_by_side(spark, {name: partial(split, name, key) for name, key in keys.items()})
+    if progress.stage < Stage.KEYED:
+        keys = {"customers": "customer_id", "products": "product_id"}
+        side_by_side(spark, {name: partial(split, name, key) for name, key in keys.items()})
+        write_progress(spark, location, Stage.KEYED, progress.fingerprint)
+
+
+def is_loaded(spark: SparkSession, source: str, location: str) -> bool:
+    """Whether the location holds a verified load of exactly these export files."""
+    progress = read_progress(spark, location)
+    if progress is None or progress.stage < Stage.VERIFIED:
+        return False
+    return progress.fingerprint == _fingerprint(spark, source)

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import side_by_side
 from tillwise.sources import files
 
 # A report is for reading. The exported tables hold every row.
@@ -25,5 +27,5 @@ def write_report(
 ) -> None:
     """Write summary tables under their headings to a text file."""
     head = f"{title}\nWritten {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC"
-    body = [_section(heading, table) for heading, table in sections.items()]
-    files.write_text(spark, path, "\n\n".join([head, *body]) + "\n")
+    body = side_by_side(spark, {h: partial(_section, h, table) for h, table in sections.items()})
+    files.write_text(spark, path, "\n\n".join([head, *body.values()]) + "\n")

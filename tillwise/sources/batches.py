@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.joins import with_keys
+from tillwise.operators.joins import with_keys, within_range_of
 from tillwise.schemas import extended
 from tillwise.sources import files
 from tillwise.sources.tables import conform, empty_table, is_complete, write_parquet
@@ -57,10 +57,20 @@ class BatchLog:
         """The rows of all complete batches, without their numbers."""
         return self.through(self.last_batch()).drop("batch")
 
+    def earlier_matches(self, batch: int, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows from before a batch that share their keys with one of these.
+
+        If the first key grows with time, as ids and days do, older files are not even read.
+        """
+        earlier = self.through(batch - 1)
+        if not self.batches_through(batch - 1):
+            return earlier
+        return with_keys(within_range_of(earlier, rows, keys[0]), rows, *keys)
+
     def touched_by(self, batch: int, *keys: str) -> DataFrame:
-        """A batch's rows, and the earlier rows that share their keys with one of them."""
+        """A batch's rows and their ``earlier_matches``."""
         rows = self.at(batch)
-        return rows.unionByName(with_keys(self.through(batch - 1), rows, *keys))
+        return rows.unionByName(self.earlier_matches(batch, rows, *keys))
 
     def _home(self, batch: int) -> str:
         return self._folder
@@ -90,8 +100,8 @@ class CondensedLog(BatchLog):
     """A log that its job reads back in every batch, and that therefore must not just grow.
 
     Batches are grouped into generations. Each opens with what ``condense`` makes of all earlier
-    rows, filed under the last batch that it covers. So a read touches a bounded number of folders,
-    and only the two newest generations need to be kept.
+    rows, sorted by the first column and filed under the last batch that it covers. So a read
+    touches a bounded number of folders, and only the two newest generations need to be kept.
     """
 
     def __init__(
@@ -108,7 +118,8 @@ class CondensedLog(BatchLog):
         carried = f"{self._home(batch)}/batch={batch - 1}"
         opens_generation = batch > 0 and batch % BATCHES_PER_GENERATION == 0
         if opens_generation and not is_complete(self._spark, carried):
-            write_parquet(conform(self._condense(self.through(batch - 1)), self._schema), carried)
+            condensed = conform(self._condense(self.through(batch - 1)), self._schema)
+            write_parquet(condensed.sortWithinPartitions(self._schema.names[0]), carried)
         super().write(batch, rows)
 
     def last_batch(self) -> int:

@@ -65,7 +65,9 @@ class OrderIntake(StreamJob):
 
     def update(self, rows: DataFrame, batch: int) -> None:
         is_accepted = F.col("verdict") == ACCEPTED
-        with cached(rows.join(self._categories, "product_id", "left")) as events:
+        # Starting from the products plans the join in their session. That of a stateful batch has
+        # no adaptive execution, and so could not split a hot product.
+        with cached(self._categories.join(rows, "product_id", "right")) as events:
             self.quarantine.write(batch, events.where(~is_accepted))
             self.accepted.write(batch, events.where(is_accepted))
 
