@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tests.support import customers, days_ago, orders, products, purchases_of, rows
+from tests.support import customers, days_ago, products, purchases_of, rows
 from tillwise.cohorts import acquisition, retention
 from tillwise.schemas import REPORT_DATE
 

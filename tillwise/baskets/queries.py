@@ -7,10 +7,18 @@ from tillwise.sources.tables import read_orders
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of products bought on the same day, for bundles and cross-selling."""
+    """Pairs of products bought on the same day, for bundles and cross-selling.
+
+    One row per pair that at least two customers have each bought on a single day, with the buyers
+    of either product and the share of the rarer one's buyers who took both.
+    """
     return pairs.bought_together(read_orders(spark, folder))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Sets of products that at least one buyer in 200, and at least five, have each bought."""
+    """Sets of products that at least one buyer in 200, and at least five, have each bought.
+
+    One row per set of two or more products. A customer's basket is everything that they have ever
+    bought.
+    """
     return itemsets.frequent_product_sets(read_orders(spark, folder))

@@ -24,12 +24,19 @@ def _risk(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
 
 
 def churn_risk(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Customers silent for more than 90 days, with their history and status."""
+    """Customers silent for more than 90 days, with their history and status.
+
+    One row per known customer, the biggest spenders first. ``ChurnRules`` holds the thresholds
+    between Slipping Away, At Risk and High Value Churned.
+    """
     return decimals_as_doubles(status.by_spend(_risk(spark, folder, as_of)))
 
 
 def churn_summary(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The customers and the spend at stake in each status."""
+    """The customers and the spend at stake in each status.
+
+    One row per status that occurs in ``churn_risk``, with unrounded averages, by total spend.
+    """
     return decimals_as_doubles(status.churn_summary(_risk(spark, folder, as_of)))
 
 
@@ -44,29 +51,49 @@ def churn_worklist(
     as_of: date = REPORT_DATE,
     statuses: Collection[str] = URGENT_STATUSES,
 ) -> DataFrame:
-    """The outreach list for the chosen statuses."""
+    """The outreach list for the chosen statuses.
+
+    One row per customer, the most valuable first, with a marker for the status and with spend and
+    date as display text.
+    """
     return outreach.worklist(_risk(spark, folder, as_of), statuses)
 
 
 def winback_offers(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The category to offer each high-value churned customer."""
+    """The category to offer each high-value churned customer.
+
+    One row per such customer, with their contact details. The offer is the category of their last
+    purchase that has one, and null if none has.
+    """
     return decimals_as_doubles(outreach.winback_offers(read_shop(spark, folder), as_of))
 
 
 def first_order_followups(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow-up messages due 7, 14 and 30 days after each first order."""
+    """Follow-up messages due 7, 14 and 30 days after each first order.
+
+    Three rows per known buyer. ``came_back`` tells whether they had bought on a later day by the
+    time that the message was due, so that it can be dropped or reworded.
+    """
     return outreach.first_order_followups(*_orders_and_customers(spark, folder))
 
 
 def churn_survey_sample(
     spark: SparkSession, folder: str, as_of: date = REPORT_DATE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A repeatable tenth of the silent customers of every status and region, with weights."""
+    """A repeatable tenth of the silent customers of every status and region, with weights.
+
+    These are the people to ask why they left. One row per drawn customer; the weights add up to the
+    number of silent customers, so answers can be scaled to all of them.
+    """
     return outreach.interview_sample(_risk(spark, folder, as_of), seed)
 
 
 def churn_status_history(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The statuses at the start of every month, to show whether churn is growing."""
+    """The statuses at the start of every month, to show whether churn is growing.
+
+    One row per month and status, Active included. Each month is judged only by the orders dated
+    before it, so later sales never rewrite the past.
+    """
     tables = _orders_and_customers(spark, folder)
     return decimals_as_doubles(history.status_history(*tables, REPORT_START, as_of))
 
@@ -74,7 +101,11 @@ def churn_status_history(spark: SparkSession, folder: str, as_of: date = REPORT_
 def churn_status_projection(
     spark: SparkSession, folder: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """How today's customers will spread over the statuses in the next twelve months."""
+    """How today's customers will spread over the statuses in the next twelve months.
+
+    One row per month ahead and status, assuming that customers keep moving between statuses at the
+    rates of the past year.
+    """
     return history.status_projection(*_orders_and_customers(spark, folder), as_of)
 
 

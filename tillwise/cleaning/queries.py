@@ -13,22 +13,37 @@ from tillwise.sources.workspace import new_folder
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer export without blank and repeated rows, typed and with standard labels."""
+    """The customer export without blank and repeated rows, typed and with standard labels.
+
+    Missing regions, phones and emails get placeholders, and an unknown tier becomes Bronze. Ids are
+    not checked, so one may still be null or come twice.
+    """
     return exports.clean_customers(read_table(spark, folder, "raw_customers"))
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product export without blank rows and with numeric list prices."""
+    """The product export without blank rows and with numeric list prices.
+
+    A price that is no plain number becomes null. Repeated rows stay.
+    """
     return exports.clean_products(read_table(spark, folder, "raw_products"))
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The order export with dates parsed, gaps filled from medians and revenue derived."""
+    """The order export with dates parsed, gaps filled from medians and revenue derived.
+
+    One row per distinct export row that names a customer and a product. An unknown price becomes
+    its product's median, and an unreadable date becomes null without costing the row.
+    """
     return exports.clean_orders(read_table(spark, folder, "raw_orders"))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """What cleaning removes and repairs in each export; the row counts balance."""
+    """What cleaning removes and repairs in each export; the row counts balance.
+
+    One row per table and metric. The removed rows are the blank, the repeated and, among orders,
+    those without a customer or a product.
+    """
     raw = {name: read_table(spark, folder, f"raw_{name}") for name in EXPORTS}
     return union_all(
         [
@@ -40,18 +55,29 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """The quarantine table of order rows that cleaning removes."""
+    """The quarantine table of order rows that cleaning removes.
+
+    One row per removed row, still as text, with the ``reason``. These and the clean orders add up
+    to the whole export.
+    """
     raw = read_table(spark, folder, "raw_orders")
     return quarantine.quarantine_orders(raw, location or new_folder(spark, "quarantine"))
 
 
 def price_repair_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product, the prices that cleaning fills and the median that it fills them with."""
+    """Per product, the prices that cleaning fills and the median that it fills them with.
+
+    A product that never has a usable price falls back on the median over all products, as do the
+    rows without a product, which are reported under a null id.
+    """
     return audit.price_repairs(read_table(spark, folder, "raw_orders"))
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing, distinct, longest and unreadable values for every column of the exports."""
+    """Missing, distinct, longest and unreadable values for every column of the exports.
+
+    One row per table and column, taken before any cleaning, to notice when an export changes.
+    """
     return union_all(
         profile.profile_columns(read_table(spark, folder, f"raw_{name}"), name) for name in EXPORTS
     )
@@ -60,16 +86,26 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_customer_files(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Every record of the branch customer files, with its verdict."""
+    """Every record of the branch customer files, with its verdict.
+
+    One row per line that is neither empty nor a header. Lines with a broken quote or too many
+    fields go to quarantine and show no values; short ones are padded with nulls.
+    """
     lines = read_table(spark, folder, "customer_lines")
     return quarantine.ingest_customer_lines(lines, location or new_folder(spark, "branch-files"))
 
 
 def order_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored orders that break a key or that analyses lose, and the revenue involved."""
+    """The stored orders that break a key or that analyses lose, and the revenue involved.
+
+    One row per check. An order is counted under every check that it fails.
+    """
     return decimals_as_doubles(integrity.order_integrity(read_shop(spark, folder)))
 
 
 def resubmitted_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders that were exported twice in different spellings, and so count twice after cleaning."""
+    """Orders that were exported twice in different spellings, and so count twice after cleaning.
+
+    One row per such order, with its number of copies and the revenue that the extra ones add.
+    """
     return decimals_as_doubles(integrity.resubmitted_orders(clean_orders(spark, folder)))

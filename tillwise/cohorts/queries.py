@@ -11,12 +11,19 @@ from tillwise.sources.tables import read_customers, read_orders, read_products
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each cohort come back in each of the next twelve months."""
+    """How many of each cohort come back in each of the next twelve months.
+
+    A cohort is the customers who first bought in one month, from January 2023 on. One row per
+    cohort and month since then in which any of them bought.
+    """
     return retention.cohort_retention(read_orders(spark, folder))
 
 
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention with one row per cohort and one column per month."""
+    """Retention with one row per cohort and one column per month.
+
+    The columns ``m0`` to ``m12`` are percentages of the cohort, and null where nobody bought.
+    """
     return retention.cohort_matrix(cohort_retention(spark, folder))
 
 
@@ -31,24 +38,39 @@ def cohort_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention compared between online, in-store and mixed customers."""
+    """Retention compared between online, in-store and mixed customers.
+
+    One row per channel, cohort and month, for known customers. Those without a channel are a group
+    of their own.
+    """
     orders, customers = read_orders(spark, folder), read_customers(spark, folder)
     return retention.cohort_retention_by(orders, customers, "channel")
 
 
 def cohort_revenue_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """What an average customer of each cohort has spent, month by month."""
+    """What an average customer of each cohort has spent, month by month.
+
+    One row per cohort and month that it has reached, up to twelve, quiet months included. The curve
+    shows when a new customer has earned back what it cost to win them.
+    """
     return decimals_as_doubles(retention.cohort_revenue_curves(read_orders(spark, folder)))
 
 
 def retention_by_first_category(
     spark: SparkSession, folder: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Which categories bring in customers who come back, for choosing what to advertise."""
+    """Which categories bring in customers who come back, for choosing what to advertise.
+
+    One row per category: the customers who started with it, how many bought again within 90 days,
+    and what they spent in that time.
+    """
     orders, products = read_orders(spark, folder), read_products(spark, folder)
     return acquisition.retention_by_first_category(orders, products, as_of)
 
 
 def signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each month's new accounts go on to buy, and how soon."""
+    """How many of each month's new accounts go on to buy, and how soon.
+
+    One row per signup month. An account converts if it has bought by 30 days after signing up.
+    """
     return acquisition.signup_conversion(read_orders(spark, folder), read_customers(spark, folder))

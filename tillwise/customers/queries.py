@@ -11,34 +11,57 @@ from tillwise.sources.tables import read_customers, read_orders
 
 
 def customer_activity(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The purchase summary of every buyer."""
+    """The purchase summary of every buyer.
+
+    One row per customer id with a sale, known or not: orders, spend, first and last order date, and
+    the days since the last.
+    """
     return decimals_as_doubles(activity.customer_activity(read_orders(spark, folder), as_of))
 
 
 def high_value_milestones(spark: SparkSession, folder: str) -> DataFrame:
-    """When each customer's spend first passed the high-value mark."""
+    """When each customer's spend first passed the high-value mark.
+
+    One row per customer whose running spend ever ended a day above 10,000, with their orders and
+    the days that it took.
+    """
     return decimals_as_doubles(activity.high_value_milestones(read_orders(spark, folder)))
 
 
 def loyalty_points(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The points that each buyer would hold under a simple loyalty scheme, to cost one."""
+    """The points that each buyer would hold under a simple loyalty scheme, to cost one.
+
+    One row per buyer. Every 100 spent on a day earns a point, and a year without a purchase lets
+    all points lapse.
+    """
     return loyalty.point_balances(read_orders(spark, folder), as_of)
 
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """All buyers by spend with running shares, to show how few carry the business."""
+    """All buyers by spend with running shares, to show how few carry the business.
+
+    One row per buyer, with their rank and the shares of buyers and of revenue down to that rank.
+    """
     return decimals_as_doubles(activity.revenue_concentration(read_orders(spark, folder)))
 
 
 def purchase_gaps(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Each repeat customer's buying rhythm, and whether they are overdue."""
+    """Each repeat customer's buying rhythm, and whether they are overdue.
+
+    One row per customer who bought on two days or more: their mean, median and longest gap. They
+    are overdue once their present silence is longer than any gap before.
+    """
     return rhythm.purchase_gaps(read_orders(spark, folder), as_of)
 
 
 def time_to_second_purchase(
     spark: SparkSession, folder: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """How long first-time buyers of each tier take to come back."""
+    """How long first-time buyers of each tier take to come back.
+
+    One row per tier and waiting time at which someone came back, with the Kaplan-Meier share of
+    those who are still away.
+    """
     orders, customers = read_orders(spark, folder), read_customers(spark, folder)
     return rhythm.time_to_second_purchase(orders, customers, as_of)
 
@@ -46,16 +69,28 @@ def time_to_second_purchase(
 def rolling_active_customers(
     spark: SparkSession, folder: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Buying, active and silent customers for every day."""
+    """Buying, active and silent customers for every day.
+
+    One row per day from January 2023 to ``as_of``. A customer stays active for 90 days after a
+    purchase. All counts are exact.
+    """
     return rhythm.rolling_active_customers(read_orders(spark, folder), REPORT_START, as_of)
 
 
 def monthly_customer_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """New, retained, won-back and lapsed customers for every month."""
+    """New, retained, won-back and lapsed customers for every month.
+
+    One row per month from the first sale to the last. The lapsed bought in the month before and not
+    in this one.
+    """
     return rhythm.monthly_flows(read_orders(spark, folder))
 
 
 def link_household_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts by household, so that someone who signed up again is not taken for churned."""
+    """Accounts by household, so that someone who signed up again is not taken for churned.
+
+    One row per account, with its household's size, spend and last order. Accounts are linked by a
+    shared email or phone, through any number of other accounts.
+    """
     customers, orders = read_customers(spark, folder), read_orders(spark, folder)
     return decimals_as_doubles(households.households(customers, orders))

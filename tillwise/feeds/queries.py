@@ -16,7 +16,11 @@ from tillwise.sources.workspace import new_folder
 
 
 def merge_order_feed(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """The stored orders with new, corrected, returned and cancelled ones merged in."""
+    """The stored orders with new, corrected, returned and cancelled ones merged in.
+
+    An order's latest version replaces every stored row with its id. Events without a customer,
+    product or revenue are quarantined instead.
+    """
     orders = MergedOrders(spark, location or new_folder(spark, "merged-orders"))
     orders.start_from(read_orders(spark, folder))
     orders.merge(read_table(spark, folder, "order_feed"))
@@ -24,7 +28,10 @@ def merge_order_feed(spark: SparkSession, folder: str, location: str | None = No
 
 
 def merge_customer_feed(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """The stored customers with updates, sign-ups and deletions applied."""
+    """The stored customers with updates, sign-ups and deletions applied.
+
+    One row per remaining account. Its latest change decides, whenever that arrived.
+    """
     customers = MergedCustomers(spark, location or new_folder(spark, "merged-customers"))
     customers.start_from(read_customers(spark, folder))
     customers.merge(read_table(spark, folder, "customer_feed"))
@@ -32,14 +39,22 @@ def merge_customer_feed(spark: SparkSession, folder: str, location: str | None =
 
 
 def customer_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Replace the table of every version of each customer's tier, region and channel."""
+    """Replace the table of every version of each customer's tier, region and channel.
+
+    One row per version, with the times from and until which it held. A deletion ends a version
+    without starting another.
+    """
     feed = read_table(spark, folder, "customer_feed")
     versions = history.customer_history(read_customers(spark, folder), feed)
     return replace_table(versions, location or new_folder(spark, "history"), "customer_history")
 
 
 def tier_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fed order with the tier and region that its customer had at that moment."""
+    """Each fed order with the tier and region that its customer had at that moment.
+
+    One row per order, as of its first event, so that sales are credited to the tier in which they
+    were made and not to today's.
+    """
     return history.attributes_at_purchase(
         read_table(spark, folder, "order_feed"),
         read_customers(spark, folder),
@@ -50,7 +65,11 @@ def tier_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_customer_activity(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """The purchase summary after the order feed has been applied month by month."""
+    """The purchase summary after the order feed has been applied month by month.
+
+    One row per buyer, equal to what a full recomputation would give. A buyer whose only order is
+    returned drops out.
+    """
     summary = ActivitySummary(location or new_folder(spark, "activity"), read_orders(spark, folder))
     summary.apply_by_month(read_table(spark, folder, "order_feed"))
     return decimals_as_doubles(summary.read())
@@ -59,7 +78,11 @@ def refresh_customer_activity(
 def restate_monthly_sales(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Which order months the feed rewrites, and how their sales change."""
+    """Which order months the feed rewrites, and how their sales change.
+
+    Stores the orders with one folder per month and applies the feed to them. One row per month,
+    with undated orders under null, and its sales before and after.
+    """
     orders = MonthlyOrders(spark, location or new_folder(spark, "monthly-orders"))
     orders.store(read_orders(spark, folder))
     return decimals_as_doubles(orders.restate(read_table(spark, folder, "order_feed")))

@@ -19,33 +19,51 @@ CATEGORY_CUTOFF = REPORT_DATE - timedelta(weeks=4)
 
 
 def churn_prediction(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
-    """Each customer's chance of staying silent for the next 90 days."""
+    """Each customer's chance of staying silent for the next 90 days.
+
+    One row per customer who bought before the cut-off, from a logistic regression on how recently
+    and how often they did. ``churned`` is what then happened.
+    """
     return outlook.churn_prediction(read_orders(spark, folder), cutoff)
 
 
 def churn_model_lift(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
-    """How well the churn model did in each tenth of the customers, to tell whether to trust it."""
+    """How well the churn model did in each tenth of the customers, to tell whether to trust it.
+
+    One row per decile of predicted risk, with the predicted and the actual churn rate.
+    """
     return outlook.churn_lift(churn_prediction(spark, folder, cutoff))
 
 
 def customer_spend_forecast(
     spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF
 ) -> DataFrame:
-    """Each customer's expected spend in the next 90 days, to decide whom it pays to keep."""
+    """Each customer's expected spend in the next 90 days, to decide whom it pays to keep.
+
+    One row per customer who bought before the cut-off, with their past, predicted and actual spend.
+    """
     return decimals_as_doubles(outlook.spend_forecast(read_orders(spark, folder), cutoff))
 
 
 def customer_clusters(
     spark: SparkSession, folder: str, as_of: date = REPORT_DATE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Seven learned customer groups, as an alternative to the rule-based segments."""
+    """Seven learned customer groups, as an alternative to the rule-based segments.
+
+    One row per buyer, with their standardized recency, frequency and spend and their k-means
+    cluster.
+    """
     return clusters.customer_clusters(read_orders(spark, folder), as_of, seed)
 
 
 def product_recommendations(
     spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF
 ) -> DataFrame:
-    """Ten products that each customer has not bought yet, for personal offers."""
+    """Ten products that each customer has not bought yet, for personal offers.
+
+    One row per customer and place, the best first. Popular products of the customer's favourite
+    categories lead.
+    """
     orders, products = read_orders(spark, folder), read_products(spark, folder)
     return recommendations.recommend(orders, products, cutoff)
 
@@ -53,7 +71,11 @@ def product_recommendations(
 def category_sales_forecast(
     spark: SparkSession, folder: str, cutoff: date = CATEGORY_CUTOFF
 ) -> DataFrame:
-    """Each category's daily revenue for four weeks, to plan campaigns and budget."""
+    """Each category's daily revenue for four weeks, to plan campaigns and budget.
+
+    One row per category and day from the cut-off on, with forecast and actual revenue. The forecast
+    follows the recent level, the weekday and last year's season.
+    """
     orders, products = read_orders(spark, folder), read_products(spark, folder)
     return decimals_as_doubles(demand.category_forecast(orders, products, cutoff))
 
@@ -61,5 +83,8 @@ def category_sales_forecast(
 def customer_lifetime_value(
     spark: SparkSession, folder: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Each customer's chance of still being one and their remaining value, to size win-backs."""
+    """Each customer's chance of still being one and their remaining value, to size win-backs.
+
+    One row per buyer, with the purchases and the discounted revenue to expect over three years.
+    """
     return decimals_as_doubles(lifetime.lifetime_values(read_orders(spark, folder), as_of))

@@ -17,7 +17,11 @@ from tillwise.sources.workspace import new_folder
 
 
 def overall_summary(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The closing figures of the analysis report."""
+    """The closing figures of the analysis report.
+
+    One row: the figures of ``sales_kpis``, how many segments occur, and how many customers are
+    silent.
+    """
     orders, ids = read_orders(spark, folder), read_customers(spark, folder).select("customer_id")
     return decimals_as_doubles(analysis.analyze_customers(orders, ids, as_of).overall_summary())
 
@@ -25,20 +29,30 @@ def overall_summary(spark: SparkSession, folder: str, as_of: date = REPORT_DATE)
 def analyze_and_export(
     spark: SparkSession, folder: str, as_of: date = REPORT_DATE, location: str | None = None
 ) -> DataFrame:
-    """Export the eight standard results and the report; return each export's control figures."""
+    """Export the eight standard results and the report; return each export's control figures.
+
+    One row per export, with its row count and the total of one column as read back from the files.
+    """
     output = location or new_folder(spark, "results")
     return analysis.control_totals(analysis.analyze_and_export(spark, folder, output, as_of))
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The dashboard's headline cards, churn alert and filter choices."""
+    """The dashboard's headline cards, churn alert and filter choices.
+
+    One row, formatted for display. Use ``Dashboard`` itself for the panels and selections.
+    """
     return Dashboard(read_shop(spark, folder), as_of).snapshot()
 
 
 def generate_raw_exports(
     spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, location: str | None = None
 ) -> DataFrame:
-    """Write dirty exports with as many customers as the shop has; return the faults in them."""
+    """Write dirty exports with as many customers as the shop has; return the faults in them.
+
+    One row per table and kind of fault, counted in the written files, to compare with what cleaning
+    then finds.
+    """
     output, size = location or new_folder(spark, "exports"), read_customers(spark, folder).count()
     generate.generate_exports(read_table(spark, folder, "catalog_groups"), size, seed, output)
     return generate.count_faults(spark, output)

@@ -16,88 +16,143 @@ def _orders_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, D
 
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline figures: revenue, buyers, orders and average order value."""
+    """The headline figures: revenue, buyers, orders and average order value.
+
+    One row over all sales, also those that are undated or name an unknown customer or product.
+    """
     return decimals_as_doubles(revenue.sales_kpis(read_orders(spark, folder)))
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Which categories earn most."""
+    """Which categories earn most.
+
+    One row per category, the best first, with its distinct buyers, orders, revenue, and average
+    order value and discount. Sales of unknown products are left out.
+    """
     return decimals_as_doubles(revenue.category_revenue(*_orders_and_products(spark, folder)))
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's share of revenue."""
+    """Each category's share of revenue.
+
+    One row per category. The shares are of the sales of known products, and add up to 100.
+    """
     return decimals_as_doubles(revenue.category_share(*_orders_and_products(spark, folder)))
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline figures month by month."""
+    """The headline figures month by month.
+
+    One row per month from the first sale to the last, with the change in revenue against the month
+    and the year before.
+    """
     return decimals_as_doubles(revenue.monthly_trend(read_orders(spark, folder)))
 
 
 def monthly_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Why revenue moved each month: new, won-back, growing, shrinking and lapsed customers."""
+    """Why revenue moved each month: new, won-back, growing, shrinking and lapsed customers.
+
+    One row per month. The five amounts add up to the change from the month before.
+    """
     return decimals_as_doubles(revenue.revenue_bridge(read_orders(spark, folder)))
 
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales by region, channel, tier and category, with all subtotals."""
+    """Sales by region, channel, tier and category, with all subtotals.
+
+    One row per group of known customers and products. ``rolled_up`` tells a column that is summed
+    over from one whose value is null.
+    """
     return decimals_as_doubles(revenue.sales_cube(read_shop(spark, folder)))
 
 
 def order_value_quintiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sale in one of five equal-count value buckets."""
+    """Every sale in one of five equal-count value buckets.
+
+    One row per sale; bucket 1 holds the largest. Equal amounts are divided by order id.
+    """
     return revenue.order_value_buckets(read_orders(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products that earn most."""
+    """The ten products that earn most.
+
+    Products that share a category and a name count as one. The leading three are marked.
+    """
     return decimals_as_doubles(products.top_products(*_orders_and_products(spark, folder)))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products that earn most in each category."""
+    """The ten products that earn most in each category.
+
+    One row per category and place, with the product's share of the whole category's revenue.
+    """
     ranking = products.top_products_per_category(*_orders_and_products(spark, folder))
     return decimals_as_doubles(ranking)
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """The few products that bring most revenue, the middle, and the long tail."""
+    """The few products that bring most revenue, the middle, and the long tail.
+
+    One row per product. Class A makes up the first 80% of revenue and class B the next 15%.
+    """
     return decimals_as_doubles(products.abc_classes(*_orders_and_products(spark, folder)))
 
 
 def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each product is returned or cancelled, and what that costs."""
+    """How often each product is returned or cancelled, and what that costs.
+
+    One row per product, sold or not. The return rate leaves cancelled orders out, as they never
+    reached the customer.
+    """
     return decimals_as_doubles(products.return_rates(*_orders_and_products(spark, folder)))
 
 
 def discount_response(spark: SparkSession, folder: str) -> DataFrame:
-    """How the units in an order rise with the discount, per category."""
+    """How the units in an order rise with the discount, per category.
+
+    One row per category, with the least-squares line of quantity against discount and how well it
+    fits.
+    """
     return products.discount_response(*_orders_and_products(spark, folder))
 
 
 def approx_unique_customers(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Estimated buyers per category and month and their roll-ups, from stored sketches."""
+    """Estimated buyers per category and month and their roll-ups, from stored sketches.
+
+    One row per group at each ``grain``. Order counts are exact, and buyers are usually within 1%.
+    """
     location = location or new_folder(spark, "sketches")
     sketches = estimates.store_buyer_sketches(*_orders_and_products(spark, folder), location)
     return estimates.buyers_by_grain(sketches)
 
 
 def approx_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated low, median and high selling prices per product and overall."""
+    """Estimated low, median and high selling prices per product and overall.
+
+    One row per product, and one with a null id for all orders, of any status. The estimates are the
+    5th, 50th and 95th percentiles.
+    """
     return estimates.price_percentiles(read_orders(spark, folder))
 
 
 def approx_dominant_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers and products with an outsized share of sales, such as a shared counter account."""
+    """Customers and products with an outsized share of sales, such as a shared counter account.
+
+    One row per id that holds at least 0.2% of all sales.
+    """
     return estimates.dominant_ids(read_orders(spark, folder))
 
 
 def adhoc_sql_report(
     spark: SparkSession, folder: str, status: str = RETURNED, since: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Returns by region and category, answered from SQL text with named parameters."""
+    """Returns by region and category, answered from SQL text with named parameters.
+
+    One row per region and category, with its share of the region's revenue. Use ``adhoc.run_sql``
+    for a statement of your own.
+    """
     statement, parameters = adhoc.ORDERS_BY_REGION_AND_CATEGORY, {"status": status, "since": since}
     return decimals_as_doubles(adhoc.run_sql(read_shop(spark, folder), statement, parameters))

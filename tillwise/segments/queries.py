@@ -19,24 +19,39 @@ def _orders_and_customers(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
 
 def rfm_scores(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Every customer's quintile scores and segment, 1 being the best score."""
+    """Every customer's quintile scores and segment, 1 being the best score.
+
+    One row per known buyer, the biggest spenders first. The segment rules take high scores as good,
+    so these labels read inverted; see ``rfm_scores_best_high``.
+    """
     scores = rfm.rfm_scores(*_orders_and_customers(spark, folder), as_of, rfm.ATTRIBUTES)
     return decimals_as_doubles(rfm.by_spend(scores))
 
 
 def rfm_scores_best_high(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Scores and segments with 5 as the best score, so that Champions are the best customers."""
+    """Scores and segments with 5 as the best score, so that Champions are the best customers.
+
+    One row per known buyer. The quintiles are those of ``rfm_scores``, counted from the other end.
+    """
     scores = rfm.rfm_scores(*_orders_and_customers(spark, folder), as_of, best_score="high")
     return decimals_as_doubles(scores.drop("rfm_code", "rfm_avg"))
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Scores from approximate quintile cut points."""
+    """Scores from approximate quintile cut points.
+
+    One row per known buyer, 1 being the best score. Cheaper than ``rfm_scores``, and customers with
+    equal values always score the same, so the quintiles need not be equally large.
+    """
     return decimals_as_doubles(rfm.approx_rfm_scores(*_orders_and_customers(spark, folder), as_of))
 
 
 def rfm_summary(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Each segment's size, average behaviour and revenue."""
+    """Each segment's size, average behaviour and revenue.
+
+    One row per segment of ``rfm_scores``, the best-earning first, with averages rounded for the
+    report.
+    """
     scores = rfm.rfm_scores(*_orders_and_customers(spark, folder), as_of)
     return decimals_as_doubles(rfm.rfm_summary(scores))
 
@@ -53,13 +68,21 @@ def segment_profile(
 
 
 def segment_migration(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """How customers moved between segments in the half year up to ``as_of``."""
+    """How customers moved between segments in the half year up to ``as_of``.
+
+    One row per pair of earlier and later segment, with what those customers spent in between.
+    Customers who had not bought yet come from ``New``.
+    """
     tables = _orders_and_customers(spark, folder)
     return decimals_as_doubles(comparison.segment_migration(*tables, add_months(as_of, -6), as_of))
 
 
 def segment_category_mix(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Which categories each segment spends on, for aiming campaigns."""
+    """Which categories each segment spends on, for aiming campaigns.
+
+    One row per segment and category. An ``affinity`` above 1 means that the segment favours the
+    category more than customers at large do.
+    """
     orders, customers, products = read_shop(spark, folder)
     scores = rfm.rfm_scores(orders, customers, as_of)
     return decimals_as_doubles(comparison.segment_category_mix(scores, orders, products))

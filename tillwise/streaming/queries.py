@@ -25,20 +25,30 @@ LIVE_UNTIL = date(2024, 12, 31)
 def stream_clean_customers(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """The clean customers, from export files taken as they arrive."""
+    """The clean customers, from export files taken as they arrive.
+
+    The same rows as ``clean_customers`` gives for all the files together.
+    """
     job = CustomerCleaning(spark, location or new_folder(spark, "customer-cleaning"))
     return job.catch_up(table_path(folder, "raw_customers"))
 
 
 def stream_order_intake(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Every order event once, with its verdict, category and whether it came late."""
+    """Every order event once, with its verdict, category and whether it came late.
+
+    Events that lack a customer, product or revenue are quarantined. One is late if it took more
+    than a day to arrive.
+    """
     location = location or new_folder(spark, "order-intake")
     job = OrderIntake(spark, location, read_products(spark, folder))
     return job.catch_up(table_path(folder, "order_feed"))
 
 
 def stream_sales_kpis(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """The headline figures, kept live as orders arrive, change and are returned."""
+    """The headline figures, kept live as orders arrive, change and are returned.
+
+    One row, as ``sales_kpis`` would give for the stored orders with the feed merged in.
+    """
     job = LiveKpis(spark, location or new_folder(spark, "live-kpis"), read_orders(spark, folder))
     return decimals_as_doubles(job.catch_up(table_path(folder, "order_feed")))
 
@@ -46,14 +56,20 @@ def stream_sales_kpis(spark: SparkSession, folder: str, location: str | None = N
 def stream_daily_category_sales(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Daily sales per category, restated when a day's orders change."""
+    """Daily sales per category, restated when a day's orders change.
+
+    One row per day and category that has fed orders which are still completed.
+    """
     location = location or new_folder(spark, "daily-sales")
     job = DailyCategorySales(spark, location, read_products(spark, folder))
     return decimals_as_doubles(job.catch_up(table_path(folder, "order_feed")))
 
 
 def stream_top_products(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """The ten best-earning products of every sliding seven-day window."""
+    """The ten best-earning products of every sliding seven-day window.
+
+    One row per last day of a window and place, over the current versions of the fed orders.
+    """
     location = location or new_folder(spark, "top-products")
     first_end = REPORT_DATE + timedelta(days=6)
     job = SlidingTopProducts(spark, location, read_products(spark, folder), first_end, LIVE_UNTIL)
@@ -63,7 +79,11 @@ def stream_top_products(spark: SparkSession, folder: str, location: str | None =
 def stream_silence_alerts(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """The days on which customers pass 90 days of silence, and when they are won back."""
+    """The days on which customers pass 90 days of silence, and when they are won back.
+
+    One row per alert, also for customers who never appear in the feed. A purchase that arrives late
+    withdraws an alert that it proves wrong.
+    """
     location = location or new_folder(spark, "silence-alerts")
     job = SilenceAlerts(spark, location, read_orders(spark, folder), REPORT_DATE, LIVE_UNTIL)
     return job.catch_up(table_path(folder, "order_feed"))
@@ -72,7 +92,11 @@ def stream_silence_alerts(
 def stream_shopping_visits(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Each customer's single-product orders, grouped into shopping visits."""
+    """Each customer's single-product orders, grouped into shopping visits.
+
+    One row per visit, which ends after a pause of more than 30 minutes, with its distinct events,
+    orders and products.
+    """
     job = ShoppingVisits(spark, location or new_folder(spark, "visits"))
     return job.catch_up(table_path(folder, "order_feed"))
 
@@ -80,6 +104,9 @@ def stream_shopping_visits(
 def stream_return_matching(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """The sales that were returned within 30 days."""
+    """The sales that were returned within 30 days.
+
+    One row per such order, with the times of its first sale and its first return after that.
+    """
     job = ReturnMatching(spark, location or new_folder(spark, "returns"))
     return job.catch_up(table_path(folder, "order_feed"))

@@ -9,40 +9,63 @@ from tillwise.synthesis import dimensions, faults, orders
 
 
 def synth_customers(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """As many made-up customers as the shop has real ones."""
+    """As many made-up customers as the shop has real ones.
+
+    Only the shop's size is used. Every value is drawn from the seed, and none is missing.
+    """
     return dimensions.synth_customers(spark, read_customers(spark, folder).count(), seed)
 
 
 def flatten_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The nested catalog as product rows with consecutive ids."""
+    """The nested catalog as product rows with consecutive ids.
+
+    One row per entry, numbered from ``PROD-001`` in shelf order.
+    """
     return dimensions.flatten_catalog(read_table(spark, folder, "catalog_groups"))
 
 
 def sample_buyer_pools(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The customers to plant in test orders as frequent and as lapsing buyers."""
+    """The customers to plant in test orders as frequent and as lapsing buyers.
+
+    One row per drawn customer: 15% of the lower half of the ids as frequent buyers, and 25% of the
+    upper half as lapsing ones.
+    """
     return orders.buyer_pools(read_customers(spark, folder), seed)
 
 
 def synth_orders(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Three made-up orders per customer, with the buyer pools planted."""
+    """Three made-up orders per customer, with the buyer pools planted.
+
+    The frequent pool places a quarter of them. The lapsing pool places 15%, all in the first half
+    of 2023, so that the churn reports have someone to find.
+    """
     return orders.synth_orders(read_customers(spark, folder), read_products(spark, folder), seed)
 
 
 def inject_bad_values(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The customers with some regions, tiers and phones spoiled."""
+    """The customers with some regions, tiers and phones spoiled.
+
+    One row per customer. Whether a value is struck depends only on the seed and the customer's id.
+    """
     customers, draws = read_customers(spark, folder), Draws(seed, "customer_id")
     return faults.inject_bad_values(customers, draws, faults.CUSTOMER_FAULTS)
 
 
 def scramble_date_formats(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Every order's date beside its text in one of three formats."""
+    """Every order's date beside its text in one of three formats.
+
+    One row per order, so that a date parser can be checked against the true date.
+    """
     key = ("order_id", "order_date")
     text = faults.scrambled_date(F.col("order_date"), Draws(seed, *key))
     return read_orders(spark, folder).select(*key, text.alias("date_text"))
 
 
 def inject_row_faults(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The customers with some rows blanked and some doubled."""
+    """The customers with some rows blanked and some doubled.
+
+    About three rows in 400 lose all their values, and one in 400 comes twice.
+    """
     customers, draws = read_customers(spark, folder), Draws(seed, "customer_id")
     rates = {"blank_rate": faults.BLANK_CUSTOMER_RATE, "repeat_rate": faults.REPEAT_RATE}
     return faults.inject_row_faults(customers, draws, **rates)
