@@ -36,6 +36,12 @@ def scattered(spark):
         yield spark
 
 
+@pytest.fixture(params=["spark", "scattered"])
+def any_session(request):
+    """For operators that take one way for small groups and another for large ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def short_generations(monkeypatch):
     """Make logs condense themselves within the few batches of a test."""

@@ -30,6 +30,7 @@ SCATTERED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.tillwise.rowsPerGroup": "1",
 }
 
 FEED_START = datetime(2024, 10, 1, tzinfo=UTC)
@@ -180,14 +181,17 @@ def assert_count_near(count, expected):
 
 @contextmanager
 def settings_changed(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Stopped(Exception):

@@ -27,9 +27,9 @@ skewed_keys = st.sampled_from(["hot", "hot", "hot", "a", "b", "z"])
 @given(st.lists(st.tuples(values, values), min_size=10, max_size=60))
 @example([(1.0, None)] * 7)
 @example([(3.0, 1.0), (2.0, 1.0), (None, 1.0)])
-def test_quantile_scores_equal_ntile(scattered, pairs):
+def test_quantile_scores_equal_ntile(any_session, pairs):
     records = [(str(number), *pair) for number, pair in enumerate(pairs)]
-    df = small_table(scattered, records, "id string, a double, b double")
+    df = small_table(any_session, records, "id string, a double, b double")
     measures = {"by_a": F.col("a"), "by_b": -F.col("b")}
     built_in = {
         name: F.ntile(5).over(Window.orderBy(value.asc_nulls_last(), "id"))
@@ -77,8 +77,8 @@ def test_functions_over_slices_equal_window_functions(scattered, events):
 
 @few_examples
 @given(st.lists(st.tuples(skewed_keys | st.none(), values), min_size=10, max_size=60))
-def test_group_medians_are_exact(scattered, records):
-    df = small_table(scattered, records, "key string, price double")
+def test_group_medians_are_exact(any_session, records):
+    df = small_table(any_session, records, "key string, price double")
     usable = [record for record in records if None not in record]
     expected = {key: statistics.median(v for k, v in usable if k == key) for key, _ in usable}
     assert dict(rows(medians.group_medians(df, "price", by="key"))) == expected

@@ -1,51 +1,55 @@
-"""Exact medians that never hold a group's values in one place.
+"""Exact medians of groups of any size.
 
-Spark's ``median`` keeps every distinct value of a group in one task's memory. Here equal values are
-counted first, and the distinct ones are cut into slices of similar size. The slices' totals tell
-which one holds a group's middle.
+Equal values are counted first, which usually leaves little. Spark's exact percentile keeps a
+group's distinct values in one task's memory, so it is used only if they are few enough. Otherwise
+they are cut into slices, whose totals tell which one holds the middle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.bands import band_totals
 from tillwise.operators.ordering import SLICE, in_slices
+from tillwise.session import rows_per_group
+from tillwise.sources.workspace import materialize
 
 
 def value_counts(df: DataFrame, column: str, by: str) -> DataFrame:
-    """How many ``rows`` have each ``value`` of a column, per ``by``."""
+    """A stored table of how many ``rows`` have each ``value`` of a column, per ``by``."""
     value = F.col(column).cast("double").alias("value")
-    return df.groupBy(by, value).agg(F.count("*").alias("rows"))
+    return materialize(df.groupBy(by, value).agg(F.count("*").alias("rows")))
 
 
-def _holds_middle() -> Column:
-    """Whether the ``rows`` after the first ``before`` include a middle one of ``total``."""
-    before, total = F.col("before"), F.col("total")
-    return (before * 2 <= total) & ((before + F.col("rows")) * 2 >= total)
-
-
-def medians_of_counts(counts: DataFrame, by: str) -> DataFrame:
-    """The ``median`` per non-null ``by``, from a table shaped like ``value_counts``.
-
-    An even count gives the mean of the middle two. A group without values has no row.
-    """
-    order = [by, "value"]
-    banded = in_slices(counts.dropna(subset=order), order).withColumnRenamed(SLICE, "band")
-    holds_middle = _holds_middle()
-    middle_bands = band_totals(banded, by, F.sum("rows")).where(holds_middle).drop("rows")
+def _medians_by_slices(counts: DataFrame, by: str) -> DataFrame:
+    before, rows, total = F.col("before"), F.col("rows"), F.col("total")
+    holds_middle = (before * 2 <= total) & ((before + rows) * 2 >= total)
+    banded = in_slices(counts, [by, "value"]).withColumnRenamed(SLICE, "band")
+    middle_bands = band_totals(banded, by, F.sum(rows)).where(holds_middle).drop("rows")
     in_order = Window.partitionBy(by, "band").orderBy("value")
-    so_far = F.sum("rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    so_far = F.sum(rows).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         banded.join(middle_bands, [by, "band"])
-        .withColumn("before", F.col("before") + so_far - F.col("rows"))
+        .withColumn("before", before + so_far - rows)
         .where(holds_middle)
         .groupBy(by)
         .agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))
     )
 
 
+def medians_of_counts(counts: DataFrame, by: str) -> DataFrame:
+    """The ``median`` per non-null ``by``, from a table shaped like ``value_counts``.
+
+    An even count gives the mean of the middle two. A group without values has no row.
+    """
+    usable = counts.dropna(subset=[by, "value"]).where(F.col("rows") > 0)
+    too_large = F.col("count") > rows_per_group(counts.sparkSession)
+    if usable.groupBy(by).count().where(too_large).isEmpty():
+        return usable.groupBy(by).agg(F.percentile("value", 0.5, F.col("rows")).alias("median"))
+    return _medians_by_slices(usable, by)
+
+
 def group_medians(df: DataFrame, column: str, by: str) -> DataFrame:
     """The ``median`` of a column's finite values per non-null ``by``."""
     return medians_of_counts(value_counts(df, column, by), by)

@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.labels import classify
 from tillwise.functions.numbers import whole_quotient
 from tillwise.operators.bands import band_of, band_totals
 from tillwise.operators.ordering import Order, number_rows
+from tillwise.session import rows_per_group
 
 
 def _bucket_ends(size: Column, buckets: int) -> list[Column]:
@@ -28,34 +30,33 @@ def with_bucket(df: DataFrame, order: Order, buckets: int = 5) -> DataFrame:
     return rows.select(*df.columns, bucket.alias("bucket"))
 
 
-def _cuts(
-    df: DataFrame, measures: Sequence[Column], tie_break: str, buckets: int
-) -> list[list[Row]]:
-    """Per measure, the ``value`` and ``tie_break`` of the rows at which its buckets end."""
-    stacked = df.select(
-        F.posexplode(F.array(*measures)).alias("measure", "value"),
-        F.col(tie_break).alias("tie_break"),
-    ).withColumn("band", band_of(F.col("value").cast("double")))
-    # One row per measure and bucket: the band in which it ends, and at which place there.
-    ends = (
+def _ending_bands(stacked: DataFrame, buckets: int) -> list[Row]:
+    """One row per measure and bucket: the ``band`` in which it ends, and at which ``place``."""
+    return (
         band_totals(stacked, "measure", F.count("*"))
         .withColumn("end", F.explode(F.array(*_bucket_ends(F.col("total"), buckets))))
         .withColumn("place", F.col("end") - F.col("before"))
         .where(F.col("place").between(1, F.col("rows")))
         .collect()
     )
-    if not ends:
-        return [[] for _ in measures]
 
-    sizes = dict(sorted(((end.measure, end.band), end.rows) for end in ends))
+
+def _rows_at(stacked: DataFrame, ends: Sequence[Row]) -> list[Row]:
+    """The row at each of these ends. Only their bands are sorted, one after the other."""
+    sizes = {(end.measure, end.band): end.rows for end in ends}
     starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-    positions = [starts[end.measure, end.band] + end.place for end in ends]
-    bands = F.lit([[band for m, band in sizes if m == number] for number in range(len(measures))])
-    nearby = stacked.where(F.array_contains(F.get(bands, "measure"), F.col("band")))
-    numbered = number_rows(nearby, ["measure", F.asc_nulls_last("value"), "tie_break"]).rows
-    found = {r.position: r for r in numbered.where(F.col("position").isin(positions)).collect()}
-    cuts = [found[position] for position in positions]
-    return [[cut for cut in cuts if cut.measure == number] for number in range(len(measures))]
+    measure, band = F.col("measure"), F.col("band")
+    start = classify({first: (measure == m) & (band == b) for (m, b), first in starts.items()})
+    nearby = stacked.withColumn("start", start).dropna(subset=["start"])
+    order = [F.asc_nulls_last("value"), "tie_break"]
+    if max(sizes.values()) > rows_per_group(stacked.sparkSession):
+        numbered = number_rows(nearby, ["start", *order]).rows
+    else:
+        place = F.row_number().over(Window.partitionBy("start").orderBy(*order))
+        numbered = nearby.withColumn("position", F.col("start") + place)
+    wanted = [starts[end.measure, end.band] + end.place for end in ends]
+    found = {row.position: row for row in numbered.where(F.col("position").isin(wanted)).collect()}
+    return [found[position] for position in wanted]
 
 
 def quantile_scores(
@@ -72,10 +73,15 @@ def quantile_scores(
         loses_tie = value.eqNullSafe(cut.value) & (F.col(tie_break) > cut.tie_break)
         return loses_tie if cut.value is None else loses_tie | value.isNull() | (value > cut.value)
 
-    cuts = _cuts(df, list(measures.values()), tie_break, buckets)
+    stacked = df.select(
+        F.posexplode(F.array(*measures.values())).alias("measure", "value"),
+        F.col(tie_break).alias("tie_break"),
+    ).withColumn("band", band_of(F.col("value").cast("double")))
+    ends = _ending_bands(stacked, buckets)
+    cuts = _rows_at(stacked, ends) if ends else []
     return {
-        name: _bucket(comes_after(value, cut) for cut in own_cuts)
-        for (name, value), own_cuts in zip(measures.items(), cuts)
+        name: _bucket(comes_after(value, cut) for cut in cuts if cut.measure == number)
+        for number, (name, value) in enumerate(measures.items())
     }
 
 

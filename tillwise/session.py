@@ -55,6 +55,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_group(spark: SparkSession) -> int:
+    """The largest group that a rank or a median leaves to one task. A larger one is sliced."""
+    return int(spark.conf.get("spark.tillwise.rowsPerGroup", "250000"))
+
+
 def side_by_side(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
