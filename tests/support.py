@@ -131,6 +131,10 @@ def _plain(value):
     return value
 
 
+def _roughly(value):
+    return pytest.approx(value, rel=1e-11, abs=1e-9) if type(value) is float else value
+
+
 def _sort_key(row):
     return [(v is not None, float(f"{v:.8g}") if isinstance(v, float) else v) for v in row]
 
@@ -170,8 +174,7 @@ def assert_arrow_matches_sql(result, statement, folder, ordered):
     assert result.column_names == relation.columns
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        close = [pytest.approx(v, rel=1e-11, abs=1e-9) if type(v) is float else v for v in wanted]
-        assert list(got) == close
+        assert got == wanted or got == tuple(map(_roughly, wanted))
 
 
 def assert_count_near(count, expected):

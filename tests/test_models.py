@@ -1,6 +1,7 @@
 """The models are judged on orders that they have not seen."""
 
 import math
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -159,6 +160,20 @@ def test_someone_who_owns_nearly_everything_gets_what_is_left(scattered, awkward
     assert min(map(len, offers.values())) < 10
 
 
+def test_offers_are_the_best_of_scoring_the_whole_catalog(spark, small_shop):
+    owned, _ = purchases(small_shop)
+    category = dict(rows(read_products(spark, small_shop), "product_id", "category"))
+    buyers = Counter(product for basket in owned.values() for product in basket)
+    usual = Counter(category[product] for product in buyers.elements())
+    offers = checked_offers(queries.product_recommendations(spark, small_shop), owned)
+    for customer, basket in owned.items():
+        own = Counter(category[product] for product in basket)
+        lift = {name: 2 + own[name] * buyers.total() / count for name, count in usual.items()}
+        scores = {p: count * lift[category[p]] for p, count in buyers.items() if p not in basket}
+        best = sorted(scores.values(), reverse=True)[:10]
+        assert [scores[product] for product in offers[customer]] == pytest.approx(best)
+
+
 def test_category_forecast_beats_repeating_the_last_week(spark, medium_shop):
     daily = f"""SELECT (category, order_date), sum(revenue)::DOUBLE
                 FROM {SALES} JOIN shop_products USING (product_id) GROUP BY ALL"""

@@ -37,12 +37,14 @@ def test_quantile_scores_equal_ntile(any_session, pairs):
     }
     scores = quantiles.quantile_scores(df, measures, tie_break="id")
     assert rows(df.withColumns(scores)) == rows(df.withColumns(built_in))
+    by_a = quantiles.with_bucket(df, F.col("a"), ties=["id"])
+    assert rows(by_a) == rows(df.withColumn("bucket", built_in["by_a"]))
 
 
 @pytest.mark.parametrize(("size", "expected"), [(3, [1, 1, 1]), (7, [2, 2, 1, 1, 1])])
-def test_identical_rows_are_divided_among_buckets(scattered, size, expected):
-    copies = scattered.range(size).select(F.lit("same").alias("value"))
-    buckets = quantiles.with_bucket(copies, ["value"]).groupBy("bucket").count()
+def test_identical_rows_are_divided_among_buckets(any_session, size, expected):
+    copies = any_session.range(size).select(F.lit(9).alias("value"))
+    buckets = quantiles.with_bucket(copies, F.col("value"), ties=[]).groupBy("bucket").count()
     assert rows(buckets) == list(enumerate(expected, start=1))
 
 

@@ -22,6 +22,7 @@ from tillwise.sources.workspace import materialize
 PRODUCTS_PER_TILE = 128
 
 _PERIOD = ["customer_id", "period"]
+_TILE = [*_PERIOD, "low_block", "high_block"]
 
 
 def _day_masks(orders: DataFrame) -> DataFrame:
@@ -39,28 +40,30 @@ def _overlap(days_a: Column, days_b: Column) -> Column:
     return days_a.bitwiseAND(days_b) != 0
 
 
-def _customers_per_pair(masks: DataFrame, crowded: DataFrame) -> DataFrame:
+def _in_tiles(masks: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Deal a period's products into blocks, and copy each to the tiles that pair its ``block``.
+
+    A period that is not crowded has a single block and a single tile.
+    """
     blocks = F.coalesce("blocks", F.lit(1))
-    own_block = F.pmod(F.xxhash64("product_id"), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    tile = [*_PERIOD, "block_a", "block_b"]
-    sized = masks.join(crowded, _PERIOD, "left")
-
-    def side(own: str, other: str) -> DataFrame:
-        return sized.select(
-            *_PERIOD,
-            own_block.alias(f"block_{own}"),
-            every_block.alias(f"block_{other}"),
-            F.col("product_id").alias(f"product_{own}"),
-            F.col("days").alias(f"days_{own}"),
-        ).repartition(shuffle_width(masks.sparkSession), *tile)
+    return (
+        masks.join(crowded, _PERIOD, "left")
+        .withColumn("block", F.pmod(F.xxhash64("product_id"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("low_block", F.least("block", "partner"))
+        .withColumn("high_block", F.greatest("block", "partner"))
+        .repartition(shuffle_width(masks.sparkSession), *_TILE)
+    )
+
 
+def _customers_per_pair(tiled: DataFrame) -> DataFrame:
+    product_a, product_b = F.col("a.product_id"), F.col("b.product_id")
     return (
-        side("a", "b")
-        .join(side("b", "a"), tile)
-        .where(_overlap(F.col("days_a"), F.col("days_b")))
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        tiled.alias("a")
+        .join(tiled.alias("b"), _TILE)
+        .where("a.block <> b.block OR low_block = high_block")
+        .where(_overlap(F.col("a.days"), F.col("b.days")) & (product_a < product_b))
+        .groupBy(product_a.alias("product_a"), product_b.alias("product_b"))
         .agg(F.count_distinct("customer_id").alias("pair_customers"))
     )
 
@@ -93,7 +96,7 @@ def bought_together(orders: DataFrame, products_per_tile: int = PRODUCTS_PER_TIL
     )
     customers = F.col("pair_customers")
     return (
-        _customers_per_pair(masks.where(~is_busiest), crowded)
+        _customers_per_pair(_in_tiles(masks.where(~is_busiest), crowded))
         .join(products.toDF("product_a", "buyers_a", "days_a"), "product_a")
         .join(products.toDF("product_b", "buyers_b", "days_b"), "product_b")
         .withColumn("pair_customers", customers + F.when(busiest_pairs_them, 1).otherwise(0))

@@ -12,6 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import days_since
 from tillwise.functions.numbers import ratio
 from tillwise.operators.quantiles import quantile_scores
 from tillwise.orders import dated_sales
@@ -25,26 +26,30 @@ _LOOKBACK_DAYS = (30, 90, 180, 365)
 _PRIOR_ORDERS = 5
 
 
+def _snapshot(cutoff: date, horizon: int) -> Column:
+    """Aggregates over a customer's orders before a day, and in the ``horizon`` days from it on."""
+    age, revenue = days_since("order_date", cutoff), F.col("revenue")
+    is_past, is_next = age > 0, age.between(1 - horizon, 0)
+    return F.struct(
+        F.lit(cutoff).alias("cutoff"),
+        F.min(F.when(is_past, age)).alias("recency_days"),
+        F.max(age).alias("tenure_days"),
+        F.count_if(is_past).alias("past_orders"),
+        F.sum(F.when(is_past, revenue)).alias("past_spend"),
+        *(F.count_if(age.between(1, days)).alias(f"orders_{days}") for days in _LOOKBACK_DAYS),
+        (~F.bool_or(is_next)).alias("churned"),
+        F.coalesce(F.sum(F.when(is_next, revenue)), F.lit(0)).alias("actual_spend"),
+    )
+
+
 def _snapshots(orders: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame, DataFrame]:
-    """Each customer's past and next ``horizon`` days: for training, and at the cut-off."""
+    """The buyers as they were one horizon before the cut-off, for training, and at the cut-off."""
     earlier = cutoff - timedelta(days=horizon)
-    age, revenue = F.col("age"), F.col("revenue")
-    is_past = age > 0
     both = materialize(
         dated_sales(orders)
-        .withColumn("cutoff", F.explode(F.lit([earlier, cutoff])))
-        .withColumn("age", F.datediff("cutoff", "order_date"))
-        .where(age > -horizon)
-        .groupBy("cutoff", "customer_id")
-        .agg(
-            F.min(F.when(is_past, age)).alias("recency_days"),
-            F.max(age).alias("tenure_days"),
-            F.count_if(is_past).alias("past_orders"),
-            F.sum(F.when(is_past, revenue)).alias("past_spend"),
-            *(F.count_if(age.between(1, days)).alias(f"orders_{days}") for days in _LOOKBACK_DAYS),
-            F.bool_and(is_past).alias("churned"),
-            F.sum(F.when(is_past, 0).otherwise(revenue)).alias("actual_spend"),
-        )
+        .groupBy("customer_id")
+        .agg(F.array(_snapshot(earlier, horizon), _snapshot(cutoff, horizon)).alias("snapshots"))
+        .select("customer_id", F.inline("snapshots"))
         .where(F.col("past_orders") > 0)
     )
     return both.where(F.col("cutoff") == earlier), both.where(F.col("cutoff") == cutoff)

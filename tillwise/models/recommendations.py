@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.ordering import over_slices, running_sum, slices_by_key
+from tillwise.operators.ordering import number_rows
 from tillwise.orders import dated_sales, with_products
 from tillwise.session import shuffle_width
 from tillwise.sources.workspace import materialize
@@ -29,15 +29,25 @@ def _on_lists(rows: DataFrame) -> DataFrame:
 
 
 def _bestsellers(owned: DataFrame) -> DataFrame:
-    """Every product's ``rank`` and ``buyers`` on its two lists, and each list's buyers in all."""
-    buyers = materialize(
-        _on_lists(owned.groupBy("category", "product_id").agg(F.count("*").alias("buyers")))
+    """All lists end to end: the product and its ``buyers`` at each ``position``."""
+    buyers = owned.groupBy("category", "product_id").agg(F.count("*").alias("buyers"))
+    return number_rows(_on_lists(buyers), ["list", F.desc("buyers"), "product_id"]).rows
+
+
+def _interests(owned: DataFrame, bestsellers: DataFrame) -> DataFrame:
+    """Per customer and list: how many of it they ``bought``, their ``lift`` and where it lies."""
+    lists = bestsellers.groupBy("list").agg(
+        F.min("position").alias("top"),
+        F.max("position").alias("bottom"),
+        (F.sum("buyers") / owned.count()).alias("share"),
     )
-    ordered = slices_by_key(buyers, "list", [F.desc("buyers"), "product_id"])
-    return materialize(
-        over_slices(ordered, "list", rank=running_sum(F.lit(1)))
-        .join(buyers.groupBy("list").agg(F.sum("buyers").alias("list_buyers")), "list")
-        .select("list", "rank", "product_id", "buyers", "list_buyers")
+    taste = F.when(F.col("list.overall"), 0.0).otherwise(F.col("bought") / F.col("share"))
+    return (
+        _on_lists(owned)
+        .groupBy("customer_id", "list")
+        .agg(F.count("*").alias("bought"))
+        .join(lists, "list")
+        .withColumn("lift", _PRIOR_PRODUCTS + taste)
     )
 
 
@@ -48,20 +58,18 @@ def _candidates(owned: DataFrame, k: int) -> DataFrame:
     depth is thus one that the customer's best ``k`` all reach, on whichever list they stand.
     """
     bestsellers = _bestsellers(owned)
-    taste = F.col("bought") * float(owned.count()) / F.col("list_buyers")
-    lift = _PRIOR_PRODUCTS + F.when(F.col("list.overall"), 0.0).otherwise(taste)
-    score = F.col("buyers") * lift
-    to_beat = F.max(F.coalesce(score, F.lit(0.0))).over(Window.partitionBy("customer_id"))
+    places = bestsellers.drop("list")
+    depth, score = F.col("top") + F.col("bought") + k - 1, F.col("buyers") * F.col("lift")
+    assured = F.when(depth <= F.col("bottom"), score).otherwise(0.0)
     return (
-        _on_lists(owned)
-        .groupBy("customer_id", "list")
-        .agg(F.count("*").alias("bought"))
-        .withColumn("rank", F.col("bought") + k)
-        .join(bestsellers, ["list", "rank"], "left")
+        _interests(owned, bestsellers)
+        .withColumn("position", F.least(depth, "bottom"))
+        .join(places, "position")
         .repartition(shuffle_width(owned.sparkSession), "customer_id")
-        .select("customer_id", "list", "bought", "rank", to_beat.alias("to_beat"))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), "rank")))
-        .join(bestsellers, ["list", "rank"])
+        .withColumn("to_beat", F.max(assured).over(Window.partitionBy("customer_id")))
+        .withColumn("position", F.explode(F.sequence("top", "position")))
+        .drop("product_id", "buyers")
+        .join(places, "position")
         .where(score >= F.col("to_beat"))
         .select("customer_id", "product_id", score.alias("score"))
     )

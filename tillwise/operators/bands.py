@@ -18,15 +18,15 @@ def band_of(value: Column) -> Column:
     return F.coalesce(scaled.cast("int"), F.lit(_NULL_BAND))
 
 
-def band_totals(df: DataFrame, group: str, rows: Column) -> DataFrame:
+def band_totals(df: DataFrame, group: str, weight: str | None = None) -> DataFrame:
     """Per ``group`` and ``band``: its ``rows``, the rows ``before`` it and the group's ``total``.
 
-    ``rows`` is the aggregate that counts them.
+    With a ``weight`` column, each row counts that many times.
     """
     whole_group = Window.partitionBy(group)
     return (
         df.groupBy(group, "band")
-        .agg(rows.alias("rows"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
         .withColumn("before", F.sum("rows").over(whole_group.orderBy("band")) - F.col("rows"))
         .withColumn("total", F.sum("rows").over(whole_group))
     )

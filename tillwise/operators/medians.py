@@ -26,7 +26,7 @@ def _medians_by_slices(counts: DataFrame, by: str) -> DataFrame:
     before, rows, total = F.col("before"), F.col("rows"), F.col("total")
     holds_middle = (before * 2 <= total) & ((before + rows) * 2 >= total)
     banded = in_slices(counts, [by, "value"]).withColumnRenamed(SLICE, "band")
-    middle_bands = band_totals(banded, by, F.sum(rows)).where(holds_middle).drop("rows")
+    middle_bands = band_totals(banded, by, weight="rows").where(holds_middle).drop("rows")
     in_order = Window.partitionBy(by, "band").orderBy("value")
     so_far = F.sum(rows).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (

@@ -1,7 +1,12 @@
-"""Equal-count buckets over a whole table: the result of ``ntile``, without its single task."""
+"""Equal-count buckets over a whole table: the result of ``ntile``, without its single task.
+
+A histogram shows in which bands of values the buckets end. Only the rows in those bands are sorted.
+All others get their bucket from comparisons, so most of the table is never shuffled.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -13,50 +18,79 @@ from tillwise.operators.ordering import Order, number_rows
 from tillwise.session import rows_per_group
 
 
-def _bucket_ends(size: Column, buckets: int) -> list[Column]:
-    """The last position of every bucket but the last. The first buckets take the odd rows."""
-    rows, odd = whole_quotient(size, F.lit(buckets)), size % buckets
-    return [bucket * rows + F.least(F.lit(bucket), odd) for bucket in range(1, buckets)]
+class _End(NamedTuple):
+    """Where a bucket of a measure ends: at a ``place`` among the ``rows`` of a ``band``."""
 
+    measure: int
+    band: int
+    rows: int
+    place: int
 
-def _bucket(passed_cuts: Iterable[Column]) -> Column:
-    return sum((passed.cast("int") for passed in passed_cuts), F.lit(1))
 
-
-def with_bucket(df: DataFrame, order: Order, buckets: int = 5) -> DataFrame:
-    """Add each row's ``bucket``, from 1. Rows that tie may fall into different buckets."""
-    rows, size = number_rows(df, order)
-    bucket = _bucket(F.col("position") > end for end in _bucket_ends(F.lit(size), buckets))
-    return rows.select(*df.columns, bucket.alias("bucket"))
+def _stack(df: DataFrame, measures: Iterable[Column], *kept: str) -> DataFrame:
+    """Each row once per ``_measure``, with that measure's ``_value`` and its ``_band``."""
+    values = F.posexplode(F.array(*measures)).alias("_measure", "_value")
+    return df.select(*kept, values).withColumn("_band", band_of(F.col("_value").cast("double")))
 
 
-def _ending_bands(stacked: DataFrame, buckets: int) -> list[Row]:
-    """One row per measure and bucket: the ``band`` in which it ends, and at which ``place``."""
-    return (
-        band_totals(stacked, "measure", F.count("*"))
-        .withColumn("end", F.explode(F.array(*_bucket_ends(F.col("total"), buckets))))
-        .withColumn("place", F.col("end") - F.col("before"))
+def _bucket_ends(stacked: DataFrame, buckets: int) -> list[_End]:
+    """The end of every bucket but the last, per measure. The first buckets take the odd rows."""
+    if buckets < 2:
+        raise ValueError(f"there must be at least two buckets, not {buckets}")
+    bucket, total = F.col("bucket"), F.col("total")
+    end = bucket * whole_quotient(total, F.lit(buckets)) + F.least(bucket, total % buckets)
+    ends = (
+        band_totals(stacked.select("_measure", "_band").toDF("measure", "band"), "measure")
+        .withColumn("bucket", F.explode(F.lit(list(range(1, buckets)))))
+        .withColumn("place", end - F.col("before"))
         .where(F.col("place").between(1, F.col("rows")))
-        .collect()
     )
+    return [_End(*row) for row in ends.select(*_End._fields).collect()]
 
 
-def _rows_at(stacked: DataFrame, ends: Sequence[Row]) -> list[Row]:
-    """The row at each of these ends. Only their bands are sorted, one after the other."""
+def _near_ends(stacked: DataFrame, ends: Sequence[_End], ties: Order) -> DataFrame:
+    """The rows of the bands in which a bucket ends, each with its ``_place`` there."""
     sizes = {(end.measure, end.band): end.rows for end in ends}
-    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-    measure, band = F.col("measure"), F.col("band")
-    start = classify({first: (measure == m) & (band == b) for (m, b), first in starts.items()})
-    nearby = stacked.withColumn("start", start).dropna(subset=["start"])
-    order = [F.asc_nulls_last("value"), "tie_break"]
-    if max(sizes.values()) > rows_per_group(stacked.sparkSession):
-        numbered = number_rows(nearby, ["start", *order]).rows
+    starts = zip(accumulate(sizes.values(), initial=0), sizes)
+    start = classify({n: (F.col("_measure") == m) & (F.col("_band") == b) for n, (m, b) in starts})
+    nearby = stacked.withColumn("_start", start).dropna(subset=["_start"])
+    order = [F.asc_nulls_last("_value"), *ties]
+    if max(sizes.values()) <= rows_per_group(stacked.sparkSession):
+        place = F.row_number().over(Window.partitionBy("_start").orderBy(*order))
     else:
-        place = F.row_number().over(Window.partitionBy("start").orderBy(*order))
-        numbered = nearby.withColumn("position", F.col("start") + place)
-    wanted = [starts[end.measure, end.band] + end.place for end in ends]
-    found = {row.position: row for row in numbered.where(F.col("position").isin(wanted)).collect()}
-    return [found[position] for position in wanted]
+        nearby = number_rows(nearby, ["_start", *order]).rows
+        place = F.col("position") - F.col("_start")
+    return nearby.select(*stacked.columns, place.alias("_place"))
+
+
+def _bucket(passed_cuts: Iterable[Column]) -> Column:
+    return sum((passed.cast("int") for passed in passed_cuts), F.lit(1))
+
+
+def with_bucket(df: DataFrame, measure: Column, ties: Order, buckets: int = 5) -> DataFrame:
+    """Add each row's ``bucket``, from 1: by a numeric measure with nulls last, then by ``ties``.
+
+    Rows that are equal in both may fall into different buckets. The table is read three times.
+    """
+    stacked = _stack(df, [measure], *df.columns)
+    ends = _bucket_ends(stacked, buckets)
+    band, place = F.col("_band"), F.col("_place")
+    rows = stacked.where(~band.isin([end.band for end in ends]))
+    if ends:
+        rows = rows.unionByName(_near_ends(stacked, ends, ties), allowMissingColumns=True)
+    bucket = _bucket((band > end.band) | ((band == end.band) & (place > end.place)) for end in ends)
+    return rows.select(*df.columns, bucket.alias("bucket"))
+
+
+def _last_rows(stacked: DataFrame, tie_break: str, buckets: int) -> list[Row]:
+    """The row at each of the ``_bucket_ends``."""
+    ends = _bucket_ends(stacked, buckets)
+    if not ends:
+        return []
+    nearby = _near_ends(stacked, ends, [tie_break])
+    candidates = nearby.where(F.col("_place").isin([end.place for end in ends])).collect()
+    found = {(row["_measure"], row["_band"], row["_place"]): row for row in candidates}
+    return [found[end.measure, end.band, end.place] for end in ends]
 
 
 def quantile_scores(
@@ -64,23 +98,18 @@ def quantile_scores(
 ) -> dict[str, Column]:
     """For each numeric measure, an expression for a row's bucket: ascending, nulls last.
 
-    ``tie_break`` must be unique and never null. Only the rows in the bands where a bucket ends are
-    sorted, to find its last row. Comparing with those rows gives the exact bucket, so the table
-    itself is neither shuffled nor joined. It is read several times, so pass a stored one.
+    ``tie_break`` must be unique and never null. A row is compared with the last row of each bucket,
+    so several scores need no join. The table is read several times, so pass a stored one.
     """
 
     def comes_after(value: Column, cut: Row) -> Column:
-        loses_tie = value.eqNullSafe(cut.value) & (F.col(tie_break) > cut.tie_break)
-        return loses_tie if cut.value is None else loses_tie | value.isNull() | (value > cut.value)
-
-    stacked = df.select(
-        F.posexplode(F.array(*measures.values())).alias("measure", "value"),
-        F.col(tie_break).alias("tie_break"),
-    ).withColumn("band", band_of(F.col("value").cast("double")))
-    ends = _ending_bands(stacked, buckets)
-    cuts = _rows_at(stacked, ends) if ends else []
+        limit = cut["_value"]
+        loses_tie = value.eqNullSafe(limit) & (F.col(tie_break) > cut[tie_break])
+        return loses_tie if limit is None else loses_tie | value.isNull() | (value > limit)
+
+    cuts = _last_rows(_stack(df, measures.values(), tie_break), tie_break, buckets)
     return {
-        name: _bucket(comes_after(value, cut) for cut in cuts if cut.measure == number)
+        name: _bucket(comes_after(value, cut) for cut in cuts if cut["_measure"] == number)
         for number, (name, value) in enumerate(measures.items())
     }
 

@@ -130,34 +130,29 @@ def sales_cube(shop: Shop) -> DataFrame:
     """Orders, buyers and revenue for every subset of region, channel, tier and category.
 
     ``rolled_up`` has one bit for each of these that is summed over, region being the highest.
-    A customer has one region, channel and tier, so buyers add up along those three. Only the
-    category has to be rolled up per customer, which doubles the rows where a plain cube with a
-    distinct count would multiply them by sixteen.
+    A customer has one region, channel and tier, so buyers add up along those three, and across
+    categories each is counted in just their first. The cube thus runs over totals, where a plain
+    one with a distinct count would shuffle every order sixteen times.
     """
     sold = with_products(completed(shop.orders), shop.products, "category")
+    dimensions = (*CUSTOMER_DIMENSIONS, "category")
+    is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("category")) == 1
+    buyers = F.when(F.grouping("category") == 1, F.sum("first_buyers")).otherwise(F.sum("buyers"))
     totals = summed("total_orders", "total_revenue")
     return (
         sales_by(sold, "customer_id", "category")
-        .groupingSets([["customer_id", "category"], ["customer_id"]], "customer_id", "category")
-        .agg(F.grouping("category").alias("all_categories"), *totals)
+        .withColumn("is_first", is_first)
         .transform(with_customers, shop.customers, *CUSTOMER_DIMENSIONS)
-        .groupBy(*CUSTOMER_DIMENSIONS, F.struct("all_categories", "category").alias("goods"))
-        .agg(F.count("*").alias("unique_customers"), *totals)
-        .cube(*CUSTOMER_DIMENSIONS, "goods")
-        .agg(F.grouping_id().alias("summed_over"), *summed("unique_customers"), *totals)
-        .where(F.col("goods").isNotNull())
-        .select(
-            (F.col("summed_over") + F.col("goods.all_categories")).cast("int").alias("rolled_up"),
-            *CUSTOMER_DIMENSIONS,
-            "goods.category",
-            "total_orders",
-            "unique_customers",
-            "total_revenue",
-        )
+        .groupBy(*dimensions)
+        .agg(F.count("*").alias("buyers"), F.count_if("is_first").alias("first_buyers"), *totals)
+        .cube(*dimensions)
+        .agg(F.grouping_id().alias("rolled_up"), buyers.alias("unique_customers"), *totals)
+        .withColumn("rolled_up", F.col("rolled_up").cast("int"))
+        .select("rolled_up", *dimensions, "total_orders", "unique_customers", "total_revenue")
     )
 
 
 def order_value_buckets(orders: DataFrame, buckets: int = 5) -> DataFrame:
     """Every sale with its equal-count value ``bucket``; bucket 1 holds the largest."""
     values = completed(orders).select("order_id", "revenue")
-    return with_bucket(values, [F.desc("revenue"), F.asc_nulls_last("order_id")], buckets)
+    return with_bucket(values, -F.col("revenue"), [F.asc_nulls_last("order_id")], buckets)
