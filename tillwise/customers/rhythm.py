@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_since, month_index, month_label, month_start
-from tillwise.operators.timelines import fill_gaps, timelines, walk
+from tillwise.operators.timelines import along_calendar, fill_gaps, timelines, walk
 from tillwise.orders import dated_sales, purchase_days, with_customers
 
 # A customer is silent once their last order lies more than this many days back.
@@ -83,7 +83,7 @@ def rolling_active_customers(
     )
 
     def so_far(moment: str, delay: int = 0) -> Column:
-        days = Window.orderBy(F.unix_date("as_of")).rangeBetween(Window.unboundedPreceding, -delay)
+        days = along_calendar(F.unix_date("as_of")).rangeBetween(Window.unboundedPreceding, -delay)
         return F.coalesce(F.sum(moment).over(days), F.lit(0))
 
     silent = so_far("will_lapse", silent_on) - so_far("returns")
@@ -107,7 +107,7 @@ def rolling_active_customers(
 def monthly_flows(orders: DataFrame) -> DataFrame:
     """Each month's buyers as new, retained or won back, and last month's who stayed away."""
     months_away = F.col("step") - F.col("previous_step")
-    last_month = F.lag("active", default=0).over(Window.orderBy("step"))
+    last_month = F.lag("active", default=0).over(along_calendar("step"))
     return (
         walk(timelines(dated_sales(orders), "customer_id", month_index("order_date")))
         .groupBy("step")

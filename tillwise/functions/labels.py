@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 def classify(rules: Mapping[Any, Column], default: Any = None) -> Column:
     """The label of the first rule that holds. A null condition does not hold."""
+    if not rules:
+        return F.lit(default)
     (label, condition), *others = rules.items()
     cases = reduce(lambda c, rule: c.when(rule[1], rule[0]), others, F.when(condition, label))
     return cases.otherwise(default)

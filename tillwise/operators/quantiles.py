@@ -45,7 +45,7 @@ def _bucket_ends(stacked: DataFrame, buckets: int) -> list[_End]:
         .withColumn("place", end - F.col("before"))
         .where(F.col("place").between(1, F.col("rows")))
     )
-    return [_End(*row) for row in ends.select(*_End._fields).collect()]
+    return sorted(_End(*row) for row in ends.select(*_End._fields).collect())
 
 
 def _near_ends(stacked: DataFrame, ends: Sequence[_End], ties: Order) -> DataFrame:
@@ -63,8 +63,10 @@ def _near_ends(stacked: DataFrame, ends: Sequence[_End], ties: Order) -> DataFra
     return nearby.select(*stacked.columns, place.alias("_place"))
 
 
-def _bucket(passed_cuts: Iterable[Column]) -> Column:
-    return sum((passed.cast("int") for passed in passed_cuts), F.lit(1))
+def _bucket(within_ends: Iterable[Column]) -> Column:
+    """The first bucket within whose end a row lies, or else the last."""
+    rules = dict(enumerate(within_ends, start=1))
+    return classify(rules, default=len(rules) + 1)
 
 
 def with_bucket(df: DataFrame, measure: Column, ties: Order, buckets: int = 5) -> DataFrame:
@@ -78,7 +80,7 @@ def with_bucket(df: DataFrame, measure: Column, ties: Order, buckets: int = 5) -
     rows = stacked.where(~band.isin([end.band for end in ends]))
     if ends:
         rows = rows.unionByName(_near_ends(stacked, ends, ties), allowMissingColumns=True)
-    bucket = _bucket((band > end.band) | ((band == end.band) & (place > end.place)) for end in ends)
+    bucket = _bucket((band < e.band) | ((band == e.band) & (place <= e.place)) for e in ends)
     return rows.select(*df.columns, bucket.alias("bucket"))
 
 
@@ -102,14 +104,15 @@ def quantile_scores(
     so several scores need no join. The table is read several times, so pass a stored one.
     """
 
-    def comes_after(value: Column, cut: Row) -> Column:
-        limit = cut["_value"]
-        loses_tie = value.eqNullSafe(limit) & (F.col(tie_break) > cut[tie_break])
-        return loses_tie if limit is None else loses_tie | value.isNull() | (value > limit)
+    def is_within(value: Column, cut: Row) -> Column:
+        limit, wins_tie = cut["_value"], F.col(tie_break) <= cut[tie_break]
+        if limit is None:
+            return value.isNotNull() | wins_tie
+        return (value < limit) | ((value == limit) & wins_tie)
 
     cuts = _last_rows(_stack(df, measures.values(), tie_break), tie_break, buckets)
     return {
-        name: _bucket(comes_after(value, cut) for cut in cuts if cut["_measure"] == number)
+        name: _bucket(is_within(value, cut) for cut in cuts if cut["_measure"] == number)
         for number, (name, value) in enumerate(measures.items())
     }
 
@@ -125,6 +128,6 @@ def approx_quantile_scores(
     shares = [bucket / buckets for bucket in range(1, buckets)]
     cuts = df.agg(*(F.percentile_approx(key, shares, accuracy) for key in keys.values())).first()
     return {
-        name: _bucket(key > cut for cut in own_cuts or ())
+        name: _bucket(key <= cut for cut in own_cuts or ())
         for (name, key), own_cuts in zip(keys.items(), cuts)
     }

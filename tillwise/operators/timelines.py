@@ -3,7 +3,7 @@
 The calendar bounds everything here. A key has at most one step per day, however many rows it has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -23,9 +23,14 @@ def walk(df: DataFrame) -> DataFrame:
     )
 
 
+def along_calendar(step: Column | str) -> WindowSpec:
+    """A window over totals that have one row per day or month, and so fit in one task."""
+    return Window.orderBy(step)
+
+
 def fill_gaps(totals: DataFrame, step: str) -> DataFrame:
     """Complete a table that has one row of totals per integer step with rows of zeros."""
-    until = F.coalesce(F.lead(step).over(Window.orderBy(step)) - 1, step)
+    until = F.coalesce(F.lead(step).over(along_calendar(step)) - 1, step)
     filled = totals.withColumn("_until", until).withColumn(
         "_step", F.explode(F.sequence(step, "_until"))
     )

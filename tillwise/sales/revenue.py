@@ -11,7 +11,7 @@ from tillwise.functions.dates import month_index, month_label, month_start
 from tillwise.functions.numbers import percent, rounded_percent
 from tillwise.operators.quantiles import with_bucket
 from tillwise.operators.reshape import share_of_total
-from tillwise.operators.timelines import fill_gaps
+from tillwise.operators.timelines import along_calendar, fill_gaps
 from tillwise.orders import (
     average_order_value,
     completed,
@@ -77,7 +77,7 @@ def monthly_trend(orders: DataFrame) -> DataFrame:
     """The headline figures for every month, with the change against a month and a year before."""
 
     def change_since(months: int) -> Column:
-        earlier = F.lag("total_revenue", months).over(Window.orderBy("month"))
+        earlier = F.lag("total_revenue", months).over(along_calendar("month"))
         return percent(F.col("total_revenue") - earlier, earlier)
 
     return (
@@ -108,7 +108,7 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
         "from_spending_more": F.when(change > 0, change),
         "from_spending_less": F.when(change < 0, change),
     }
-    previous = F.coalesce(F.lag(revenue).over(Window.orderBy("month")), F.lit(0))
+    previous = F.coalesce(F.lag(revenue).over(along_calendar("month")), F.lit(0))
     return (
         sales_by(dated_sales(orders), "customer_id", month_index("order_date").alias("month"))
         .withColumn("months_away", F.col("month") - F.lag("month").over(own_months))

@@ -14,6 +14,26 @@ from tillwise.segments import rfm
 from tillwise.session import side_by_side
 from tillwise.sources.workspace import materialize
 
+_MEASURES = ("recency", "frequency", "monetary")
+
+
+def _measures_before(as_of: date, moment: str) -> list[Column]:
+    """Aggregates for a customer's three measures on a day, each named after the ``moment``."""
+    seen = F.col("order_date") < as_of
+    values = (
+        days_since(F.max(F.when(seen, F.col("order_date"))), as_of),
+        F.count_if(seen),
+        F.sum(F.when(seen, F.col("revenue")).otherwise(0)),
+    )
+    return [value.alias(f"{name}_{moment}") for name, value in zip(_MEASURES, values)]
+
+
+def _segment_at(measures: DataFrame, moment: str) -> Column:
+    recency, frequency, monetary = (F.col(f"{name}_{moment}") for name in _MEASURES)
+    orderings = rfm.best_first(recency, frequency, monetary)
+    scores = quantile_scores(measures.where(frequency > 0), orderings, tie_break="customer_id")
+    return F.when(frequency > 0, rfm.segment(*scores.values())).otherwise("New")
+
 
 def segment_migration(
     orders: DataFrame, customers: DataFrame, earlier: date, later: date
@@ -25,42 +45,24 @@ def segment_migration(
     """
     if earlier > later:
         raise ValueError(f"{earlier} lies after {later}")
-
-    def measures(as_of: date) -> Column:
-        seen = F.col("order_date") < as_of
-        return F.struct(
-            days_since(F.max(F.when(seen, F.col("order_date"))), as_of).alias("recency"),
-            F.count_if(seen).alias("frequency"),
-            F.sum(F.when(seen, F.col("revenue")).otherwise(0)).alias("monetary"),
-        )
-
     both = materialize(
         completed(orders)
         .where(F.col("order_date") < later)
         .groupBy("customer_id")
-        .agg(measures(earlier).alias("then"), measures(later).alias("now"))
+        .agg(*_measures_before(earlier, "then"), *_measures_before(later, "now"))
         .transform(with_customers, customers)
     )
-
-    def scores_from(values: Column) -> Column:
-        has_bought = values["frequency"] > 0
-        orderings = rfm.best_first(values["recency"], values["frequency"], values["monetary"])
-        scores = quantile_scores(both.where(has_bought), orderings, tie_break="customer_id")
-        return F.when(has_bought, F.struct(*(score.alias(n) for n, score in scores.items())))
-
-    def label(scores: Column) -> Column:
-        named = rfm.segment(*(scores[name] for name in rfm.SCORES))
-        return F.when(scores.isNull(), "New").otherwise(named)
-
-    then, now = F.col("then"), F.col("now")
-    scorings = {"old": partial(scores_from, then), "new": partial(scores_from, now)}
+    scorings = {
+        "from_segment": partial(_segment_at, both, "then"),
+        "to_segment": partial(_segment_at, both, "now"),
+    }
     from_same = F.sum("customer_count").over(Window.partitionBy("from_segment"))
     return (
         both.withColumns(side_by_side(orders.sparkSession, scorings))
-        .groupBy(label(F.col("old")).alias("from_segment"), label(F.col("new")).alias("to_segment"))
+        .groupBy(*scorings)
         .agg(
             F.count("*").alias("customer_count"),
-            F.sum(now["monetary"] - then["monetary"]).alias("added_spend"),
+            F.sum(F.col("monetary_now") - F.col("monetary_then")).alias("added_spend"),
         )
         .withColumn("share_pct", percent(F.col("customer_count"), from_same))
         .select("from_segment", "to_segment", "customer_count", "share_pct", "added_spend")

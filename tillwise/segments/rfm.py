@@ -8,13 +8,13 @@ mean what they say.
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import product
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.customers.activity import customer_activity
-from tillwise.functions.labels import classify
 from tillwise.functions.numbers import ratio, rounded_ratio
 from tillwise.operators.quantiles import approx_quantile_scores, quantile_scores
 from tillwise.orders import with_customers
@@ -31,20 +31,29 @@ _MEASURE_NAMES = {
     "total_spent": "monetary",
 }
 
+# The segments and the recency, frequency and monetary scores that they take. The first match wins.
+SEGMENT_RULES = {
+    "Champions": lambda r, f, m: min(r, f, m) >= 4,
+    "Loyal Customers": lambda r, f, m: min(r, f, m) >= 3,
+    "Potential Loyalists": lambda r, f, m: r >= 3 and f <= 2,
+    "At Risk": lambda r, f, m: r <= 2 and min(f, m) >= 3,
+    "Cant Lose Them": lambda r, f, m: r <= 2 and f >= 4,
+    "Lost": lambda r, f, m: r == 1 and f == 1,
+    "Needs Attention": lambda r, f, m: True,
+}
+
 
 def segment(r: Column, f: Column, m: Column) -> Column:
-    """The segment for three scores from 1 to 5."""
-    return classify(
-        {
-            "Champions": F.least(r, f, m) >= 4,
-            "Loyal Customers": F.least(r, f, m) >= 3,
-            "Potential Loyalists": (r >= 3) & (f <= 2),
-            "At Risk": (r <= 2) & (f >= 3) & (m >= 3),
-            "Cant Lose Them": (r <= 2) & (f >= 4),
-            "Lost": (r == 1) & (f == 1),
-        },
-        default="Needs Attention",
-    )
+    """The segment for three scores from 1 to 5.
+
+    It is looked up among all 125 triples, which uses each score once. A chain of conditions would
+    repeat the scores' expressions in every filter on the segment, beyond what the JVM compiles.
+    """
+    names = [
+        next(name for name, holds in SEGMENT_RULES.items() if holds(*scores))
+        for scores in product(range(1, 6), repeat=3)
+    ]
+    return F.get(F.lit(names), (r - 1) * 25 + (f - 1) * 5 + (m - 1))
 
 
 def best_first(recency: Column, frequency: Column, monetary: Column) -> dict[str, Column]:
