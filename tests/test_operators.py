@@ -155,6 +155,14 @@ def test_there_are_no_shares_of_a_zero_total(spark):
     assert rows(reshape.share_of_total(df, "amount", "share")) == [(-5, None), (5, None)]
 
 
+def test_early_steps_are_found_across_masks(spark):
+    steps = {"a": [58, 59, 59, 60, 70, 71, 500], "b": [-1, 0], "c": [120]}
+    df = small_table(spark, [(k, s) for k in steps for s in steps[k]], "key string, step int")
+    expected = {(k, min(own), s - min(own)) for k, own in steps.items() for s in own}
+    found = timelines.early_steps(df, "key", F.col("step"), within=12)
+    assert rows(found) == in_order(row for row in expected if row[2] <= 12)
+
+
 def test_gaps_between_steps_are_filled_with_zeros(spark):
     totals = small_table(spark, [(4, 9), (1, 7)], "step int, total int")
     assert rows(timelines.fill_gaps(totals, "step")) == [(1, 7), (2, 0), (3, 0), (4, 9)]

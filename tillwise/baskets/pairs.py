@@ -14,7 +14,7 @@ quadratic. Three things keep the result exact without that:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import percent
+from tillwise.functions.numbers import percent, single_bit
 from tillwise.orders import dated_sales
 from tillwise.session import shuffle_width
 from tillwise.sources.workspace import materialize
@@ -28,11 +28,10 @@ _TILE = [*_PERIOD, "low_block", "high_block"]
 def _day_masks(orders: DataFrame) -> DataFrame:
     """Per customer, product and period of 64 days: one bit for each day with a purchase."""
     day = F.unix_date("order_date")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(64)))
     return (
         dated_sales(orders)
         .groupBy("customer_id", F.shiftright(day, 6).alias("period"), "product_id")
-        .agg(F.bit_or(bit).alias("days"))
+        .agg(F.bit_or(single_bit(F.pmod(day, 64))).alias("days"))
     )
 
 

@@ -4,7 +4,7 @@
 later cohorts.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,17 +13,13 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_index, month_label, month_start
 from tillwise.functions.numbers import ratio, rounded_percent
 from tillwise.operators.reshape import pivot_cells
-from tillwise.operators.timelines import timelines
+from tillwise.operators.timelines import early_steps
 from tillwise.orders import dated_sales, sales_by, summed, with_customers
 from tillwise.schemas import REPORT_START
 
 MONTHS_FOLLOWED = 12
 
 
-def _active_months(orders: DataFrame) -> DataFrame:
-    return timelines(dated_sales(orders), "customer_id", month_index("order_date"))
-
-
 def _starts_from(first_month: Column, since: date) -> Column:
     return month_start(first_month) >= since
 
@@ -32,15 +28,18 @@ def _cohort_label() -> Column:
     return month_label(month_start(F.col("first_month"))).alias("cohort")
 
 
-def _retention(months: DataFrame, by: Sequence[str], since: date, max_months: int) -> DataFrame:
+def _active_months(orders: DataFrame, since: date, max_months: int) -> DataFrame:
+    """One row per customer and ``month_number`` after their ``first_month`` with a purchase."""
+    months = early_steps(dated_sales(orders), "customer_id", month_index("order_date"), max_months)
+    numbered = months.toDF("customer_id", "first_month", "month_number")
+    return numbered.where(_starts_from(F.col("first_month"), since))
+
+
+def _retention(months: DataFrame, *by: str) -> DataFrame:
     # Everyone is active in month 0, so a cohort's largest cell is its size.
     size = F.max("active").over(Window.partitionBy(*by, "first_month"))
     return (
-        months.withColumn("first_month", F.get("steps", 0))
-        .withColumn("month", F.explode("steps"))
-        .withColumn("month_number", F.col("month") - F.col("first_month"))
-        .where(_starts_from(F.col("first_month"), since) & (F.col("month_number") <= max_months))
-        .groupBy(*by, "first_month", "month_number")
+        months.groupBy(*by, "first_month", "month_number")
         .agg(F.count("*").alias("active"))
         .select(*by, _cohort_label(), size.alias("cohort_size"), "month_number", "active")
         .withColumn("retention_pct", rounded_percent(F.col("active"), F.col("cohort_size")))
@@ -54,8 +53,7 @@ def cohort_retention(
 
     A month in which none did has no row.
     """
-    cells = _retention(_active_months(orders), [], since, max_months)
-    return cells.orderBy("cohort", "month_number")
+    return _retention(_active_months(orders, since, max_months)).orderBy("cohort", "month_number")
 
 
 def cohort_retention_by(
@@ -66,8 +64,8 @@ def cohort_retention_by(
     max_months: int = MONTHS_FOLLOWED,
 ) -> DataFrame:
     """``cohort_retention`` of the known customers, for each value of one of their attributes."""
-    months = with_customers(_active_months(orders), customers, attribute)
-    return _retention(months, [attribute], since, max_months).select(
+    months = with_customers(_active_months(orders, since, max_months), customers, attribute)
+    return _retention(months, attribute).select(
         attribute, "cohort", "month_number", "cohort_size", "active", "retention_pct"
     )
 

@@ -43,6 +43,11 @@ def whole_quotient(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator, denominator)
 
 
+def single_bit(position: Column) -> Column:
+    """A 64-bit mask with only the bit at this position set, counting from 0."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """The unrounded percentage; null when the whole is zero."""
     return ratio(part * 100, whole)

@@ -6,6 +6,10 @@ The calendar bounds everything here. A key has at most one step per day, however
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import single_bit
+
+_STEPS_PER_MASK = 60
+
 
 def timelines(df: DataFrame, key: str, step: Column) -> DataFrame:
     """Each key's distinct ``steps`` as an ascending array, in one pre-aggregated shuffle."""
@@ -23,6 +27,27 @@ def walk(df: DataFrame) -> DataFrame:
     )
 
 
+def early_steps(df: DataFrame, key: str, step: Column, within: int) -> DataFrame:
+    """Each key's distinct integer steps as an ``offset`` from its ``first_step``, up to ``within``.
+
+    Steps are gathered as the bits of a number, which a hash aggregate can hold. That is about twice
+    as fast as ``timelines``, whose sets make Spark sort its input.
+    """
+    mask, start = F.col("_mask"), F.col("_start")
+    own_bit = F.pmod("_step", _STEPS_PER_MASK)
+    lowest_bit = F.bit_count(mask.bitwiseAND(-mask) - 1)
+    wanted_bit = F.col("first_step") + F.col("offset") - start
+    return (
+        df.withColumn("_step", step)
+        .groupBy(key, (F.col("_step") - own_bit).alias("_start"))
+        .agg(F.bit_or(single_bit(own_bit)).alias("_mask"))
+        .withColumn("first_step", F.min(start + lowest_bit).over(Window.partitionBy(key)))
+        .withColumn("offset", F.explode(F.lit(list(range(within + 1)))))
+        .where(F.when(wanted_bit.between(0, _STEPS_PER_MASK - 1), F.bit_get(mask, wanted_bit)) == 1)
+        .select(key, "first_step", "offset")
+    )
+
+
 def along_calendar(step: Column | str) -> WindowSpec:
     """A window over totals that have one row per day or month, and so fit in one task."""
     return Window.orderBy(step)

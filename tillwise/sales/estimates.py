@@ -62,11 +62,15 @@ def price_percentiles(
 
     Each is a price that occurs, within ``1 / accuracy`` of the group's rows of the true one.
     """
-    estimates = F.percentile_approx("price", list(shares.values()), accuracy)
+    price = F.col("unit_price").cast("double")
+    estimates = F.percentile_approx(price, list(shares.values()), accuracy)
+    figures = (F.count("*").alias("price_count"), estimates.alias("prices"))
+    # A rollup would save a scan, but double the rows that have to be sorted by product.
     return (
-        orders.select("product_id", F.col("unit_price").cast("double").alias("price"))
-        .rollup("product_id")
-        .agg(F.count("*").alias("price_count"), estimates.alias("prices"))
+        orders.groupBy("product_id")
+        .agg(*figures)
+        .unionByName(orders.agg(*figures), allowMissingColumns=True)
+        .where(F.col("price_count") > 0)
         .withColumns({name: F.get("prices", index) for index, name in enumerate(shares)})
         .drop("prices")
     )
