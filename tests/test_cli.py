@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.support import rows
+from tests.support import assert_matches_sql, rows
 from tillwise.cli import main
+from tillwise.definitions import definition
 from tillwise.registry import named_queries
 from tillwise.sources.csv_files import read_inferred_csv
+from tillwise.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -16,12 +18,25 @@ def test_the_commands_lead_from_nothing_to_chart_series(tmp_path, capsys):
     main(["load", exports, tables])
     main(["analyze", tables, results, "--as-of", "2024-10-01"])
     main(["charts", results, f"{tmp_path}/series"])
-    main(["publish", tables, "jdbc:derby:memory:published;create=true"])
     shown = capsys.readouterr().out
     for word in ("unknown_tier", "removed_rows", "control_total", "avg_frequency"):
         assert word in shown
 
 
+def test_a_published_database_gives_the_same_dashboard(spark, awkward_shop, tmp_path):
+    address = "jdbc:derby:memory:published;create=true"
+    main(["publish", awkward_shop, address])
+    main(["dashboard", address, str(tmp_path), "--as-of", "2024-10-01"])
+    snapshot = read_table(spark, str(tmp_path), "snapshot")
+    assert_matches_sql(snapshot, definition("dashboard_snapshot"), awkward_shop)
+    assert len(list(tmp_path.iterdir())) == 7
+
+
+def test_a_result_is_never_saved_over_something_else(small_shop, tmp_path):
+    with pytest.raises(SystemExit, match="exists"):
+        main(["query", small_shop, "sales_kpis", "--save", str(tmp_path)])
+
+
 def test_a_query_takes_its_date_and_saves_its_result(spark, small_shop, tmp_path):
     saved = f"{tmp_path}/alert.csv"
     main(["query", small_shop, "churn_alert", "--as-of", "2020-01-01", "--save", saved])

@@ -1,4 +1,4 @@
-"""Customer analytics for retail order data, on Apache Spark."""
+"""The command line. Each command runs one job, and shows or saves the table that it returns."""
 
 import argparse
 import inspect
@@ -10,13 +10,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tillwise
 from tillwise.cleaning.quarantine import ingest_customer_lines
 from tillwise.functions.draws import DEFAULT_SEED
 from tillwise.plans import analysis, charts, end_to_end, generate, load
+from tillwise.plans.dashboard import Dashboard
 from tillwise.plans.progress import refuse_unfinished_load
 from tillwise.registry import named_queries
 from tillwise.sales.adhoc import run_sql
 from tillwise.session import build_session
+from tillwise.sources import files
 from tillwise.sources.csv_files import write_csv
 from tillwise.sources.csv_lines import read_lines
 from tillwise.sources.database import Database
@@ -25,12 +28,21 @@ from tillwise.sources.warehouse import save_shop
 from tillwise.synthesis.dimensions import starter_catalog
 
 _SHOWN_ROWS = 40
+_SHOWN_CHARACTERS = 60
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _QUERY_OPTIONS = ("as_of", "cutoff", "seed", "location")
 
 
-def _loaded_shop(spark: SparkSession, folder: str) -> Shop:
-    refuse_unfinished_load(spark, folder)
-    return read_shop(spark, folder)
+def _database(spark: SparkSession, url: str, properties: Path | None) -> Database:
+    return Database(spark, url, json.loads(properties.read_text()) if properties else {})
+
+
+def _shop(spark: SparkSession, args: argparse.Namespace) -> Shop:
+    """The three tables, from a folder or a JDBC address."""
+    if args.tables.startswith("jdbc:"):
+        return _database(spark, args.tables, args.properties).read_shop()
+    refuse_unfinished_load(spark, args.tables)
+    return read_shop(spark, args.tables)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -49,7 +61,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the standard analyses as CSV and write the report."""
-    exported = analysis.analyze_and_export(spark, args.tables, args.results, args.as_of)
+    exported = analysis.export_analyses(_shop(spark, args), args.results, args.as_of)
     return analysis.control_totals(exported)
 
 
@@ -63,6 +75,11 @@ def _charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return charts.write_chart_series(spark, args.results, args.series)
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the dashboard's panels as tables."""
+    return Dashboard(_shop(spark, args), args.as_of).save(args.panels)["snapshot"]
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read branch customer files, quarantining the lines that do not fit."""
     records = ingest_customer_lines(read_lines(spark, args.files), args.tables)
@@ -71,18 +88,18 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the stored tables into a relational database."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return Database(spark, args.url, properties).load_shop(_loaded_shop(spark, args.tables))
+    refuse_unfinished_load(spark, args.tables)
+    return _database(spark, args.url, args.properties).load_shop(read_shop(spark, args.tables))
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the stored tables in a database of Spark's catalog."""
-    return save_shop(_loaded_shop(spark, args.tables), args.database)
+    return save_shop(_shop(spark, args), args.database)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the tables orders, customers and products."""
-    return run_sql(_loaded_shop(spark, args.tables), args.statement, dict(args.set))
+    return run_sql(_shop(spark, args), args.statement, dict(args.set))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,45 +116,49 @@ def _summary_line(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _add_query_arguments(sub: argparse.ArgumentParser) -> None:
+    queries = named_queries()
+    sub.add_argument("name", choices=queries, metavar="name")
+    sub.add_argument("--as-of", help="the day that a report describes", **_DAY)
+    sub.add_argument("--cutoff", help="the first day that a model may not learn from", **_DAY)
+    sub.add_argument("--seed", type=int, help="what random draws start from")
+    sub.add_argument("--location", help="where a job keeps its tables, and resumes from")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name:28} {_summary_line(query)}" for name, query in queries.items())
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
-    parser.add_argument("--master", help="Spark master, if spark-submit has not set one")
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--master", help="Spark master, if spark-submit has not set one")
+    shared.add_argument("--properties", type=Path, help="JSON file of JDBC user, password and more")
+    shared.add_argument("--save", metavar="PATH", help="a new path; CSV if it ends so, or Parquet")
+    parser = argparse.ArgumentParser(prog="tillwise", description=tillwise.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable, *positional: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(action.__name__.lstrip("_"), help=_summary_line(action))
+        name = action.__name__.lstrip("_")
+        sub = commands.add_parser(name, parents=[shared], help=_summary_line(action))
         sub.set_defaults(action=action)
-        for name in positional:
-            sub.add_argument(name)
-        sub.add_argument("--save", metavar="PATH", help="store the result; as CSV if PATH ends so")
+        for argument in positional:
+            sub.add_argument(argument)
         return sub
 
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     sub = command(_generate, "exports")
     sub.add_argument("--size", type=int, default=400, help="customers; each has three orders")
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
     sub.add_argument("--catalog", help="Parquet table of category, shelf_no and entries")
     command(_load, "exports", "tables")
-    today = {"default": date.today(), "help": "default: today", **day}
+    today = {"default": date.today(), "help": "default: today", **_DAY}
     command(_analyze, "tables", "results").add_argument("--as-of", **today)
     command(_run, "exports", "tables", "results").add_argument("--as-of", **today)
     command(_charts, "results", "series")
+    command(_dashboard, "tables", "panels").add_argument("--as-of", **today)
     command(_ingest, "files", "tables")
-    sub = command(_publish, "tables", "url")
-    sub.add_argument("--properties", type=Path, help="JSON file with user, password and the like")
+    command(_publish, "tables", "url")
     command(_register, "tables", "database")
     sub = command(_sql, "tables", "statement")
     sub.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-
-    queries = named_queries()
-    sub = command(_query, "tables")
-    sub.add_argument("name", choices=queries, metavar="name")
-    sub.add_argument("--as-of", help="the day that a report describes", **day)
-    sub.add_argument("--cutoff", help="the first day that a model may not learn from", **day)
-    sub.add_argument("--seed", type=int, help="what random draws start from")
-    sub.add_argument("--location", help="where a job keeps its tables, and resumes from")
-    sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name:28} {_summary_line(query)}" for name, query in queries.items())
+    _add_query_arguments(command(_query, "tables"))
     return parser
 
 
@@ -145,10 +166,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or save its result."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tillwise").setLevel(logging.INFO)
-    result = args.action(build_session(args.master), args)
+    logging.getLogger(tillwise.__name__).setLevel(logging.INFO)
+    spark = build_session(args.master)
+    if args.save and files.exists(spark, args.save):
+        raise SystemExit(f"{args.save} exists, and saving there would replace all that it holds")
+    result = args.action(spark, args)
     if args.save is None:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)
     elif args.save.endswith(".csv"):
         write_csv(result, args.save)
     else:

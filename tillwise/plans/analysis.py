@@ -111,16 +111,13 @@ def _export(result: DataFrame, path: str) -> DataFrame:
     return read_csv(result.sparkSession, path, result.schema)
 
 
-def analyze_and_export(
-    spark: SparkSession, location: str, output: str, as_of: date
-) -> dict[str, DataFrame]:
-    """Analyze the stored tables, export each result to its own CSV folder and write the report.
+def export_analyses(shop: Shop, output: str, as_of: date) -> dict[str, DataFrame]:
+    """Analyze the three tables, export each result to its own CSV folder and write the report.
 
     Earlier exports are replaced only after every analysis has succeeded. Returns the exports as
     read back.
     """
-    refuse_unfinished_load(spark, location)
-    analyses = analyze_all(read_shop(spark, location), as_of)
+    spark, analyses = shop.orders.sparkSession, analyze_all(shop, as_of)
     writes = {n: partial(_export, rows, f"{output}/{n}") for n, rows in analyses.exports().items()}
     exported = side_by_side(spark, writes)
     sections = {
@@ -135,6 +132,14 @@ def analyze_and_export(
     return exported
 
 
+def analyze_and_export(
+    spark: SparkSession, location: str, output: str, as_of: date
+) -> dict[str, DataFrame]:
+    """``export_analyses`` for the tables stored in a location, unless their load is unfinished."""
+    refuse_unfinished_load(spark, location)
+    return export_analyses(read_shop(spark, location), output, as_of)
+
+
 def control_totals(exported: Mapping[str, DataFrame]) -> DataFrame:
     """Each export's row count and the sum of its control column."""
 

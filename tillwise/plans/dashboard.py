@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from tillwise.functions.display import format_count, format_millions, format_mon
 from tillwise.operators.reshape import share_of_total
 from tillwise.plans.analysis import analyze_all
 from tillwise.segments import rfm
-from tillwise.sources.tables import Shop
+from tillwise.session import side_by_side
+from tillwise.sources.tables import Shop, replace_table
 from tillwise.sources.workspace import materialize
 
 
@@ -53,3 +55,17 @@ class Dashboard:
             _choices(self.segments, "rfm_segment").alias("segment_choices"),
             _choices(self.risk, "churn_status").alias("status_choices"),
         )
+
+    def save(self, location: str) -> dict[str, DataFrame]:
+        """Replace one table per panel, for a tool that does its own filtering, and return them."""
+        panels = {
+            "snapshot": self.snapshot(),
+            "scores": self.scores,
+            "segments": self.segments,
+            "categories": self.categories,
+            "cohorts": self.cohorts,
+            "top_products": self.top_products,
+            "silent_customers": self.risk,
+        }
+        writes = {n: partial(replace_table, panel, location, n) for n, panel in panels.items()}
+        return side_by_side(self.scores.sparkSession, writes)
