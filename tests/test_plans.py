@@ -121,7 +121,8 @@ def test_both_reports_hold_their_figures(chain):
     cleaning = report_lines(chain[0] / "tables" / load.REPORT_NAME)
     assert {"orders sentinel_prices 1", "orders missing_customer 1"} <= set(cleaning)
     analyses = report_lines(chain[0] / "out" / analysis.REPORT_NAME)
-    assert {"2023-01 100.0 100.0", "2024-09 100.0 N/A", "14000.00 2 4 3500.0 1 1"} <= set(analyses)
+    assert {"2023-01 100.00 100.00", "2024-09 100.00 N/A"} <= set(analyses)
+    assert analyses[-1] == "14,000.00 2 4 3,500.00 1 1"
 
 
 def test_chart_labels_come_back_as_they_were_exported(spark, chain, tmp_path):

@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from decimal import Decimal
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +12,26 @@ from tillwise.session import side_by_side
 from tillwise.sources import files
 
 # A report is for reading. The exported tables hold every row.
-ROWS_PER_SECTION = 50
+ROWS_SHOWN = 50
 
 
-def _section(heading: str, table: DataFrame) -> str:
-    rows = table.take(ROWS_PER_SECTION + 1)
-    cells = [["N/A" if v is None else str(v) for v in row] for row in rows[:ROWS_PER_SECTION]]
-    widths = [max(map(len, column)) for column in zip(table.columns, *cells)]
-    lines = ["  ".join(map(str.rjust, row, widths)) for row in (table.columns, *cells)]
-    more = [f"(first {ROWS_PER_SECTION} rows)"] if len(rows) > ROWS_PER_SECTION else []
-    return "\n".join([heading, "-" * len(heading), *lines, *more])
+def _cell(value: Any) -> str:
+    if value is None:
+        return "N/A"
+    if isinstance(value, float | Decimal):
+        return f"{value:,.2f}"
+    return f"{value:,}" if type(value) is int else " ".join(str(value).splitlines())
+
+
+def as_text(table: DataFrame) -> str:
+    """A summary table in aligned columns. One that is too long to read says where it stops."""
+    rows = table.take(ROWS_SHOWN + 1)
+    cells = [table.columns, *([_cell(value) for value in row] for row in rows[:ROWS_SHOWN])]
+    widths = [max(map(len, column)) for column in zip(*cells)]
+    lines = ["  ".join(map(str.rjust, row, widths)) for row in cells]
+    if len(rows) > ROWS_SHOWN:
+        lines.append(f"(first {ROWS_SHOWN} rows)")
+    return "\n".join(lines)
 
 
 def write_report(
@@ -27,5 +39,6 @@ def write_report(
 ) -> None:
     """Write summary tables under their headings to a text file."""
     head = f"{title}\nWritten {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC"
-    body = side_by_side(spark, {h: partial(_section, h, table) for h, table in sections.items()})
-    files.write_text(spark, path, "\n\n".join([head, *body.values()]) + "\n")
+    texts = side_by_side(spark, {heading: partial(as_text, t) for heading, t in sections.items()})
+    body = [f"{heading}\n{'-' * len(heading)}\n{text}" for heading, text in texts.items()]
+    files.write_text(spark, path, "\n\n".join([head, *body]) + "\n")
