@@ -65,7 +65,7 @@ class ChangeLog:
         self._fields = [*feed.version, *(n for n in feed.schema.names if n not in left_out)]
         version = picked(feed.schema, self._fields)
         schema = picked(feed.schema, [feed.key]).add("current", version).add("replaced", version)
-        self._log = CondensedLog(spark, folder, schema, condense=self._latest)
+        self._log = CondensedLog(spark, folder, schema, self._latest, ordered_by=feed.key)
 
     def next_batch(self) -> int:
         """The number after the last complete batch."""

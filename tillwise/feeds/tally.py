@@ -16,7 +16,8 @@ class SalesTally(CondensedLog):
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         self._keys = list(keys)
         schema = extended(picked(ORDERS, keys), "total_orders bigint, total_revenue decimal(28,2)")
-        super().__init__(spark, folder, schema, condense=self.net)
+        ordered_by = "order_date" if "order_date" in keys else None
+        super().__init__(spark, folder, schema, self.net, ordered_by)
 
     def add(self, batch: int, signed_orders: DataFrame) -> None:
         """Store the net effect of orders that each count with their ``sign``."""

@@ -96,7 +96,12 @@ def _through(window: WindowSpec, offset: int) -> WindowSpec:
 
 
 class SliceFunction(NamedTuple):
-    """A window function, split so that it can run slice by slice."""
+    """A window function, split so that it can run slice by slice.
+
+    ``inside`` is its value from the row's own slice. ``summary`` aggregates a key's rows in one
+    slice, and ``carried`` turns the other slices' summaries into what this one lacks. ``combined``
+    puts the inside and the carried value together.
+    """
 
     inside: Callable[[WindowSpec], Column]
     summary: Column

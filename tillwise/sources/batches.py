@@ -57,21 +57,6 @@ class BatchLog:
         """The rows of all complete batches, without their numbers."""
         return self.through(self.last_batch()).drop("batch")
 
-    def earlier_matches(self, batch: int, rows: DataFrame, *keys: str) -> DataFrame:
-        """The rows from before a batch that share their keys with one of these.
-
-        If the first key grows with time, as ids and days do, older files are not even read.
-        """
-        earlier = self.through(batch - 1)
-        if not self.batches_through(batch - 1):
-            return earlier
-        return with_keys(within_range_of(earlier, rows, keys[0]), rows, *keys)
-
-    def touched_by(self, batch: int, *keys: str) -> DataFrame:
-        """A batch's rows and their ``earlier_matches``."""
-        rows = self.at(batch)
-        return rows.unionByName(self.earlier_matches(batch, rows, *keys))
-
     def _home(self, batch: int) -> str:
         return self._folder
 
@@ -100,8 +85,11 @@ class CondensedLog(BatchLog):
     """A log that its job reads back in every batch, and that therefore must not just grow.
 
     Batches are grouped into generations. Each opens with what ``condense`` makes of all earlier
-    rows, sorted by the first column and filed under the last batch that it covers. So a read
-    touches a bounded number of folders, and only the two newest generations need to be kept.
+    rows, filed under the last batch that it covers. So a read touches a bounded number of folders,
+    and only the two newest generations need to be kept.
+
+    ``ordered_by`` names a column that tends to grow with time, such as an order id or a day.
+    Condensed rows are sorted by it, so that a batch reads only the recent part that it touches.
     """
 
     def __init__(
@@ -110,18 +98,34 @@ class CondensedLog(BatchLog):
         folder: str,
         schema: StructType | str,
         condense: Callable[[DataFrame], DataFrame] = _without_repeats,
+        ordered_by: str | None = None,
     ):
         super().__init__(spark, folder, schema)
         self._condense = condense
+        self._ordered_by = ordered_by
 
     def write(self, batch: int, rows: DataFrame) -> None:
         carried = f"{self._home(batch)}/batch={batch - 1}"
         opens_generation = batch > 0 and batch % BATCHES_PER_GENERATION == 0
         if opens_generation and not is_complete(self._spark, carried):
             condensed = conform(self._condense(self.through(batch - 1)), self._schema)
-            write_parquet(condensed.sortWithinPartitions(self._schema.names[0]), carried)
+            if self._ordered_by:
+                condensed = condensed.sortWithinPartitions(self._ordered_by)
+            write_parquet(condensed, carried)
         super().write(batch, rows)
 
+    def earlier_matches(self, batch: int, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows from before a batch that share their keys with one of these."""
+        earlier = self.through(batch - 1)
+        if self._ordered_by in keys and self.batches_through(batch - 1):
+            earlier = within_range_of(earlier, rows, self._ordered_by)
+        return with_keys(earlier, rows, *keys)
+
+    def touched_by(self, batch: int, *keys: str) -> DataFrame:
+        """A batch's rows and their ``earlier_matches``."""
+        rows = self.at(batch)
+        return rows.unionByName(self.earlier_matches(batch, rows, *keys))
+
     def last_batch(self) -> int:
         first = max(self._numbers(self._folder, "generation"), default=0) * BATCHES_PER_GENERATION
         return max(first - 1, self._last_complete_in(self._home(first)))

@@ -28,7 +28,7 @@ class ReturnMatching(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         match = extended(picked(ORDER_FEED, _SALE), "sold_at timestamp, returned_at timestamp")
-        self._events = CondensedLog(spark, f"{location}/events", _EVENT)
+        self._events = CondensedLog(spark, f"{location}/events", _EVENT, ordered_by="order_id")
         self._matches = RestatedTable(spark, f"{location}/matches", match, ["order_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

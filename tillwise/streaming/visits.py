@@ -65,7 +65,7 @@ class ShoppingVisits(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._events = CondensedLog(spark, f"{location}/events", _EVENT)
+        self._events = CondensedLog(spark, f"{location}/events", _EVENT, ordered_by="slot")
         self._visits = RestatedTable(spark, f"{location}/visits", _VISIT, _VISIT_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
