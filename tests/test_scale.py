@@ -64,6 +64,11 @@ def test_rankings_need_no_single_task_no_product_and_no_python(spark, small_shop
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
+def test_a_category_ranking_drops_rows_before_its_shuffle(spark, small_shop, plan_of):
+    plan = plan_of(QUERIES["top_products_per_category"](spark, small_shop))
+    assert re.search("WindowGroupLimit .* Partial", plan)
+
+
 def test_equal_rows_are_spread_over_several_slices(skewed):
     sizes = rows(in_slices(skewed.select("key"), ["key"]).groupBy(SLICE).count(), "count")
     assert max(sizes) < (20_000,)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.labels import classify
 from tillwise.functions.numbers import percent
+from tillwise.operators.joins import splittable_join
 from tillwise.operators.ordering import accumulate_rows
 from tillwise.operators.reshape import top_k
 from tillwise.orders import average_order_value, completed, sales_by, summed, with_products
 from tillwise.schemas import CANCELLED, COMPLETED, RETURNED, STATUSES
+from tillwise.sources.workspace import materialize
 
 # The percentage of revenue that the products of a class, and of those before it, make up.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -37,20 +39,22 @@ def top_products(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFra
 
 
 def top_products_per_category(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products that earn most in each category, with their share of it."""
-    category = Window.partitionBy("category")
-    share = percent(F.col("total_revenue"), F.sum("total_revenue").over(category))
-    return (
-        _sales_by_name(orders, products)
-        .select(
-            "category",
-            F.row_number().over(category.orderBy(*best_earning_first())).alias("place"),
-            "product_name",
-            "total_orders",
-            "total_revenue",
-            share.alias("category_share_pct"),
-        )
-        .where(F.col("place") <= k)
+    """The ``k`` products that earn most in each category, with their share of it.
+
+    The categories' totals are joined on afterwards. With the rank as the only window function,
+    Spark keeps ``k`` rows per task and category, however large a category is.
+    """
+    named = materialize(_sales_by_name(orders, products))
+    place = F.row_number().over(Window.partitionBy("category").orderBy(*best_earning_first()))
+    best = named.withColumn("place", place).where(F.col("place") <= k)
+    totals = named.groupBy("category").agg(F.sum("total_revenue").alias("category_revenue"))
+    return splittable_join(best, totals, ["category"]).select(
+        "category",
+        "place",
+        "product_name",
+        "total_orders",
+        "total_revenue",
+        percent(F.col("total_revenue"), F.col("category_revenue")).alias("category_share_pct"),
     )
 
 
