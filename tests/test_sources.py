@@ -1,7 +1,8 @@
-"""Reading and writing files, databases and the workspace."""
+"""Files, databases and the workspace. The broken files here are made up for the tests."""
 
 import csv
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import customers, rows, settings_changed
 from tillwise.schemas import EXPORTS
 from tillwise.session import default_settings, side_by_side
-from tillwise.sources import files, warehouse, workspace
+from tillwise.sources import csv_files, files, warehouse, workspace
 from tillwise.sources.batches import NO_BATCH, BatchLog, CondensedLog, RestatedTable
 from tillwise.sources.csv_files import read_csv, read_inferred_csv, write_csv
 from tillwise.sources.csv_lines import read_lines
@@ -20,6 +21,8 @@ from tillwise.sources.database import Database
 from tillwise.sources.tables import read_shop, small_table
 from tillwise.sources.verification import LoadError
 
+PRODUCT_HEADER = "product_id,product_name,category,base_price"
+
 # Just enough of a session on a cluster that names no shared folder.
 ON_A_CLUSTER = SimpleNamespace(
     conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -47,6 +50,29 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path, header):
         read_csv(spark, str(tmp_path), EXPORTS["products"]).collect()
 
 
+def test_any_text_survives_a_round_trip(spark, tmp_path):
+    texts = ["".join(chars) for chars in product('a", \t\n\r\\#\0\ufeff', repeat=3)]
+    df = small_table(spark, [(text, text) for text in texts], "first string, last string")
+    write_csv(df, str(tmp_path))
+    assert rows(read_csv(spark, str(tmp_path), df.schema)) == rows(df)
+
+
+def test_a_row_with_a_stray_comma_is_refused(spark, tmp_path):
+    (tmp_path / "products.csv").write_text(f"{PRODUCT_HEADER}\nP,Kite,Toys,1,248\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        read_csv(spark, str(tmp_path), EXPORTS["products"]).collect()
+
+
+@pytest.mark.parametrize(("name", "in_blocks"), [("Kite, red", True), ("Kite\nred", False)])
+def test_a_large_file_is_split_if_its_rows_are_lines(spark, tmp_path, monkeypatch, name, in_blocks):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    (tmp_path / "products.csv").write_text(PRODUCT_HEADER + f'\nP,"{name}",Toys,1' * 200)
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = csv_files.read_delivered_csv(spark, str(tmp_path), EXPORTS["products"])
+        names, tasks = zip(*rows(read, "product_name", F.spark_partition_id()))
+    assert (names, max(tasks) > 0) == ((name,) * 200, in_blocks)
+
+
 def test_labels_stay_text_when_types_are_inferred(spark, tmp_path):
     (tmp_path / "result.csv").write_text("cohort,size,share\n2023-01,7,0.5\n")
     assert rows(read_inferred_csv(spark, str(tmp_path), text=["cohort"])) == [("2023-01", 7, 0.5)]

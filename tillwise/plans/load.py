@@ -19,7 +19,7 @@ from tillwise.plans.progress import Stage, read_progress, write_progress
 from tillwise.plans.reports import write_report
 from tillwise.schemas import EXPORTS
 from tillwise.session import side_by_side
-from tillwise.sources.csv_files import read_csv
+from tillwise.sources.csv_files import read_delivered_csv
 from tillwise.sources.tables import read_table, replace_table, small_table
 from tillwise.sources.verification import LoadError, verify_counts
 from tillwise.sources.workspace import materialize
@@ -44,7 +44,7 @@ def export_path(folder: str, name: str) -> str:
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One export, with every column as text."""
-    return read_csv(spark, export_path(folder, name), EXPORTS[name])
+    return read_delivered_csv(spark, export_path(folder, name), EXPORTS[name])
 
 
 def _fingerprint(spark: SparkSession, source: str) -> str:

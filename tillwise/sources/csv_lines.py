@@ -15,6 +15,9 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A quoted field, a plain one or an empty one. Nothing backtracks, so any line length is safe.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
 
+# A line in which every quoted field is closed.
+WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line`` for text files of any size.
@@ -41,13 +44,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _verdict(record: Column, width: int) -> Column:
-    def has_further_fields(how_many: str) -> Column:
-        return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){how_many}+\z")
+    def has_fields(least: int, most: int) -> Column:
+        return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{least - 1},{most - 1}}}+\z")
 
     verdicts = {
-        "ok": has_further_fields(f"{{{width - 1}}}"),
-        "short": has_further_fields(f"{{0,{width - 1}}}"),
-        "wide": has_further_fields("*"),
+        "ok": has_fields(width, width),
+        "short": has_fields(1, width),
+        "wide": record.rlike(WHOLE_RECORD),
     }
     return classify(verdicts, default="bad_quote")
 
