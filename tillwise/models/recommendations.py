@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import splittable_join
 from tillwise.operators.ordering import number_rows
 from tillwise.orders import dated_sales, with_products
 from tillwise.session import shuffle_width
@@ -42,13 +43,8 @@ def _interests(owned: DataFrame, bestsellers: DataFrame) -> DataFrame:
         (F.sum("buyers") / owned.count()).alias("share"),
     )
     taste = F.when(F.col("list.overall"), 0.0).otherwise(F.col("bought") / F.col("share"))
-    return (
-        _on_lists(owned)
-        .groupBy("customer_id", "list")
-        .agg(F.count("*").alias("bought"))
-        .join(lists, "list")
-        .withColumn("lift", _PRIOR_PRODUCTS + taste)
-    )
+    bought = _on_lists(owned).groupBy("customer_id", "list").agg(F.count("*").alias("bought"))
+    return splittable_join(bought, lists, ["list"]).withColumn("lift", _PRIOR_PRODUCTS + taste)
 
 
 def _candidates(owned: DataFrame, k: int) -> DataFrame:
