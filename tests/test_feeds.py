@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.support import assert_matches_sql, at, change, event, rows, stopping_at
 from tillwise.definitions import definition
-from tillwise.feeds import history
+from tillwise.feeds import history, monthly
 from tillwise.feeds.activity import ActivitySummary
 from tillwise.feeds.changes import ChangeLog
 from tillwise.feeds.merge import MergedCustomers, MergedOrders
@@ -126,3 +126,13 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
 
     table.restate(support.order_feed(spark, event(9, "moves", at(days=1), order_date=APRIL)))
     assert rows(table.read(), "order_date") == [(JANUARY,), (MARCH,), (MARCH,)]
+
+
+def test_a_restatement_that_stopped_between_months_is_completed(spark, tmp_path):
+    table = MonthlyOrders(spark, str(tmp_path))
+    table.store(support.orders(spark, {"order_id": "moves", "order_date": FEBRUARY}))
+    feed = support.order_feed(spark, event(1, "moves", at(days=1), order_date=MARCH))
+    with stopping_at(monthly, "write_parquet"):
+        table.restate(feed)
+    table.restate(feed)
+    assert rows(table.read(), "order_date") == [(MARCH,)]

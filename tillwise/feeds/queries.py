@@ -11,7 +11,13 @@ from tillwise.feeds.activity import ActivitySummary
 from tillwise.feeds.merge import MergedCustomers, MergedOrders
 from tillwise.feeds.monthly import MonthlyOrders
 from tillwise.operators.reshape import decimals_as_doubles
-from tillwise.sources.tables import read_customers, read_orders, read_table, replace_table
+from tillwise.sources.tables import (
+    read_customers,
+    read_orders,
+    read_table,
+    replace_table,
+    table_path,
+)
 from tillwise.sources.workspace import new_folder
 
 
@@ -83,6 +89,7 @@ def restate_monthly_sales(
     Stores the orders with one folder per month and applies the feed to them. One row per month,
     with undated orders under null, and its sales before and after.
     """
-    orders = MonthlyOrders(spark, location or new_folder(spark, "monthly-orders"))
+    location = location or new_folder(spark, "restatement")
+    orders = MonthlyOrders(spark, table_path(location, "monthly_orders"))
     orders.store(read_orders(spark, folder))
     return decimals_as_doubles(orders.restate(read_table(spark, folder, "order_feed")))

@@ -10,12 +10,13 @@ from tillwise.sources.tables import read_customers, read_shop
 from tillwise.sources.workspace import new_folder
 
 
-def csv_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def csv_round_trip(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Export the customers as CSV and return them from the files.
 
     Quotes, line breaks and padding survive. Only empty text changes, to null.
     """
-    customers, path = read_customers(spark, folder), path or new_folder(spark, "customers-csv")
+    location = location or new_folder(spark, "export")
+    customers, path = read_customers(spark, folder), f"{location}/customers.csv"
     write_csv(customers, path)
     return read_csv(spark, path, customers.schema)
 
