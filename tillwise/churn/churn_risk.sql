@@ -1,11 +1,3 @@
-SELECT customer_id, full_name, email, tier, region, channel, total_orders,
-       t.total_spent::DOUBLE AS total_spent, last_order_date, days_since_order, first_order_date,
-       CASE
-           WHEN days_since_order > 365 AND total_orders >= 3 AND t.total_spent > 10000
-               THEN 'High Value Churned'
-           WHEN days_since_order > 180 AND total_orders >= 2 THEN 'At Risk'
-           ELSE 'Slipping Away'
-       END AS churn_status
-FROM $customer_totals t JOIN shop_customers USING (customer_id)
-WHERE days_since_order > 90
-ORDER BY t.total_spent DESC, days_since_order DESC, customer_id
+SELECT * REPLACE (total_spent::DOUBLE AS total_spent)
+FROM $silent_customers s
+ORDER BY s.total_spent DESC, days_since_order DESC, customer_id
