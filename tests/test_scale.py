@@ -13,6 +13,9 @@ from tillwise.sources.tables import read_orders
 
 QUERIES = named_queries()
 
+# In bytes. The JVM interprets a longer method, however often it runs.
+LONGEST_COMPILED_METHOD = 8000
+
 # Results with a row per customer or order, which a plain window would compute in one task.
 RANKED_QUERIES = [
     "rfm_scores",
@@ -69,6 +72,15 @@ def test_a_category_ranking_drops_rows_before_its_shuffle(spark, small_shop, pla
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize("name", ["segment_profile", "segment_migration"])
+def test_scoring_code_is_short_enough_for_the_jvm_to_compile(spark, small_shop, capsys, name):
+    result = QUERIES[name](spark, small_shop)
+    result.collect()
+    result.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 def test_equal_rows_are_spread_over_several_slices(skewed):
     sizes = rows(in_slices(skewed.select("key"), ["key"]).groupBy(SLICE).count(), "count")
     assert max(sizes) < (20_000,)
