@@ -1,6 +1,8 @@
 """Small control files, such as reports and progress marks, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(settings), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and in full, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -34,16 +42,33 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a UTF-8 file."""
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder in ``parent`` that is removed when the block ends."""
+    path = temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create or replace a file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(data)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a UTF-8 file."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a UTF-8 file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

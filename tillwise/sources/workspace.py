@@ -6,12 +6,17 @@ any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import files
 
+# A local property of the thread, which the threads of ``side_by_side`` inherit.
+_SCOPE = "tillwise.scope"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,18 +34,45 @@ def _steps_folder(spark: SparkSession, root: str) -> str:
     return files.temporary_folder(spark, root, "steps")
 
 
+def application_folder(spark: SparkSession) -> str:
+    """A shared folder that is removed when the application ends."""
+    return _steps_folder(spark, _shared_root(spark))
+
+
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made within the block when it ends.
+
+    Whatever is needed afterwards must have been stored elsewhere, or collected, by then.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with files.folder_for_block(spark, application_folder(spark), "job") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing ``job_scope``, or else the application, ends."""
+    folder = spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared workspace. What is written there stays."""
     return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a result once and go on from a written copy, which lasts as long as the application.
+    """Compute a result once and go on from a copy written to a ``scratch_path``.
 
     The copy is Parquet, so each later step reads only its own columns, and Spark decides on
     broadcasting it from its real size instead of an estimate.
     """
     spark = df.sparkSession
-    path = f"{_steps_folder(spark, _shared_root(spark))}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
