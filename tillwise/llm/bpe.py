@@ -185,3 +185,14 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", readable: bool = F
     return with_batch_results(
         docs, lambda packed: [codec().decode(packed, readable)], [utf8(ids)], "decoded string"
     )
+
+
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one step, to see what a tokenizer preserves of each text."""
+    codec = on_workers(docs.sparkSession, Codec, _read_definition(tokenizer))
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = codec().encode(texts)
+        return [ids, codec().decode(ids)]
+
+    return with_batch_results(docs, there_and_back, [utf8(text)], "ids binary, decoded string")

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.tasks import Rows, map_rows, utf8
-from tillwise.llm.tokens import ID, id_slice, pack_ids, tokenize
+from tillwise.llm.tasks import Converter, Rows, map_rows, utf8
+from tillwise.llm.tokens import ID, id_slice, pack_ids, text_encoder
 
 # So many pieces wait to be placed. More give a wider choice at a higher cost per placement.
 POOL_SIZE = 1024
@@ -67,7 +67,7 @@ class _Piece(NamedTuple):
 def _pieces(examples: Rows, capacity: np.ndarray) -> Iterator[_Piece]:
     for key, ids, mask in examples:
         length = len(ids) // ID.itemsize
-        flags = (mask or b"")[:length].translate(b"\0" + b"\1" * 255).ljust(length, b"\1")
+        flags = mask[:length].translate(b"\0" + b"\1" * 255).ljust(length, b"\1")
         whole, start = _Piece(key, 0, length, ids, flags), 0
         while start < length:
             yield whole.part(start, start := whole.reach(start, capacity))
@@ -126,6 +126,24 @@ def _sequences(limits: Limits, max_gap: int, pad_id: int, examples: Rows) -> Row
         yield length, mask.count(1), ids, mask, segments
 
 
+def _packed(
+    rows: DataFrame, limits: Limits, max_gap: int | None, pad_id: int, **converters: Converter
+) -> DataFrame:
+    segment = (
+        f"key {rows.schema['key'].dataType.simpleString()}, start long, length long, "
+        "example_tokens long, offset long"
+    )
+    # In a fixed order, a task that is run again builds the same sequences.
+    sequences = map_rows(
+        rows.sortWithinPartitions(*rows.columns),
+        partial(_sequences, limits, limits.tokens if max_gap is None else max_gap, pad_id),
+        "n_tokens long, n_loss_tokens long, ids binary, loss_mask binary, "
+        f"segments array<struct<{segment}>>",
+        **converters,
+    )
+    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+
+
 def pack_sequences(
     examples: DataFrame,
     limits: Limits = Limits(),
@@ -146,27 +164,25 @@ def pack_sequences(
     any other, and other columns are ignored. Each partition is packed where it lies, without a
     shuffle; repartition first to mix sources. Sequence ids are unique but not consecutive.
     """
-    mask = F.col(loss_mask) if loss_mask else F.lit(None).cast("binary")
-    rows = examples.select(F.col(key).alias("key"), utf8(ids).alias("ids"), mask.alias("mask"))
-    segment = (
-        f"key {rows.schema['key'].dataType.simpleString()}, start long, length long, "
-        "example_tokens long, offset long"
-    )
-    # In a fixed order, a task that is run again builds the same sequences.
-    sequences = map_rows(
-        rows.sortWithinPartitions("key", "ids", "mask"),
-        partial(_sequences, limits, limits.tokens if max_gap is None else max_gap, pad_id),
-        "n_tokens long, n_loss_tokens long, ids binary, loss_mask binary, "
-        f"segments array<struct<{segment}>>",
-    )
-    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+    rows = examples.select(key, utf8(ids), utf8(loss_mask) if loss_mask else F.lit(b""))
+    return _packed(rows.toDF("key", "ids", "mask"), limits, max_gap, pad_id)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int = 1, limits: Limits = Limits(), max_gap: int = 8
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int = 1,
+    limits: Limits = Limits(),
+    max_gap: int | None = 8,
+    pad_id: int = 0,
 ) -> DataFrame:
-    """Tokenize (doc_id, text), close each with ``end_id``, and pack them with hardly any padding."""
-    return pack_sequences(tokenize(docs.select("doc_id", "text"), tokenizer, end_id), limits, max_gap)
+    """``pack_sequences`` for (doc_id, text), tokenized in the same task and closed with ``end_id``.
+
+    A null text is empty, and so takes one token. All tokens bear loss.
+    """
+    rows = docs.select("doc_id", utf8("text"), F.lit(b"")).toDF("key", "text", "mask")
+    encode = text_encoder(docs.sparkSession, tokenizer, end_id)
+    return _packed(rows, limits, max_gap, pad_id, text=encode)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:

@@ -19,10 +19,8 @@ from tillwise.sources.workspace import materialize, scratch_path
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode and decode every document, and give its number of tokens and a digest of each result."""
-    tokenizer = tokenizer_path()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    """Encode and decode every document, and give its token count and a digest of each result."""
+    return bpe.round_trip(read_table(spark, folder, "documents"), tokenizer_path()).select(
         "doc_id",
         id_count().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -7,7 +7,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import groupby
+from itertools import chain, groupby
 from pathlib import Path
 from typing import Any
 
@@ -26,6 +26,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 512
 
 Rows = Iterable[tuple]
+Converter = Callable[[pa.Array], pa.Array]
 
 _loaded: dict[str, Any] = {}
 
@@ -84,7 +85,7 @@ def with_computed(
     return with_batch_results(df, row_by_row, inputs, outputs)
 
 
-def map_batches(df: DataFrame, function: Callable[..., Iterable[Sequence]], outputs: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[..., Iterable], outputs: str) -> DataFrame:
     """Give ``function`` the columns of each batch. It yields any number of batches as columns."""
     _prepare(df.sparkSession)
     schema = pa.schema(to_arrow_type(StructType.fromDDL(outputs)))
@@ -109,15 +110,25 @@ def _in_batches(rows: Rows) -> Iterator[list[tuple]]:
         yield batch
 
 
-def map_rows(df: DataFrame, function: Callable[[Rows], Rows], outputs: str) -> DataFrame:
-    """Stream each partition's rows, as tuples, through ``function``."""
+def map_rows(
+    df: DataFrame, function: Callable[[Rows], Rows], outputs: str, **converters: Converter
+) -> DataFrame:
+    """Stream each partition's rows, as tuples, through ``function``.
+
+    ``converters`` first rewrite the columns that they name, batch by batch. As a step of their own
+    they would need a second Python process beside every task.
+    """
     _prepare(df.sparkSession)
     schema = StructType.fromDDL(outputs)
     kind = to_arrow_type(schema)
 
+    def rows_of(batch: pa.RecordBatch) -> Rows:
+        columns = dict(zip(batch.column_names, batch.columns))
+        columns |= {name: convert(columns[name]) for name, convert in converters.items()}
+        return zip(*(column.to_pylist() for column in columns.values()))
+
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for results in _in_batches(function(rows)):
+        for results in _in_batches(function(chain.from_iterable(map(rows_of, batches)))):
             yield pa.RecordBatch.from_struct_array(pa.array(results, kind))
 
     return df.mapInArrow(stream, schema)

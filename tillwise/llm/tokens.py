@@ -6,20 +6,21 @@ the JVM as one copy, Spark can slice and digest it, and ``numpy.frombuffer`` rea
 
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwise.llm.arrays import as_text, binary_parts, bounds_of
 from tillwise.llm.splitting import WordEncoder, is_byte_level_bpe
-from tillwise.llm.tasks import on_workers, utf8, with_batch_results
+from tillwise.llm.tasks import Converter, on_workers, utf8, with_batch_results
 
 ID = np.dtype("<u4")
 
@@ -58,7 +59,7 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([pack_ids(encoding.ids) for encoding in encodings], pa.binary())
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+def _encoder(definition: str) -> Converter:
     """Where the tokenizer's words are known, the library encodes each distinct one only once."""
     tokenizer, rules = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
@@ -68,6 +69,13 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     return partial(_encode_texts, tokenizer)
 
 
+def text_encoder(spark: SparkSession, tokenizer: str, end_id: int | None = None) -> Converter:
+    """What ``tokenize`` does, as a function that tasks apply to batches of texts in UTF-8."""
+    encoder = on_workers(spark, _encoder, Path(tokenizer).read_text("utf-8"))
+    ending = pack_ids([] if end_id is None else [end_id])
+    return lambda texts: pc.binary_join_element_wise(encoder()(texts), ending, b"")
+
+
 def tokenize(
     docs: DataFrame, tokenizer: str, end_id: int | None = None, text: str = "text"
 ) -> DataFrame:
@@ -76,8 +84,5 @@ def tokenize(
     ``tokenizer`` is the path of a tokenizer file. No special tokens are added and nothing is
     truncated. A null text is empty. Every row stays, and an existing ``ids`` column is replaced.
     """
-    encoder = on_workers(docs.sparkSession, _encoder, Path(tokenizer).read_text("utf-8"))
-    encoded = with_batch_results(docs, lambda texts: [encoder()(texts)], [utf8(text)], "ids binary")
-    if end_id is None:
-        return encoded
-    return encoded.withColumn("ids", F.concat("ids", F.lit(pack_ids([end_id]))))
+    encode = text_encoder(docs.sparkSession, tokenizer, end_id)
+    return with_batch_results(docs, lambda texts: [encode(texts)], [utf8(text)], "ids binary")
