@@ -1,10 +1,12 @@
 """Binary files that tasks write and read themselves, on any file system that PyArrow knows."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,9 +18,9 @@ from tillwise.sources import files
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if "://" not in path and not path.startswith("file:"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1).replace(" ", "%20"))
+    """Spark spells paths like URIs, but without escaping any character."""
+    address = f"file:{path}" if path.startswith("/") else re.sub("^s3a:", "s3:", path)
+    return fs.FileSystem.from_uri(quote(address, safe=":/@"))
 
 
 def require_unused(spark: SparkSession, folder: str) -> None:
