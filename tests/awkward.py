@@ -104,6 +104,16 @@ class _Maker(Random):
         values |= self.choice([same, same, {}])
         return values | self.feed_times() | {"change_id": id_, "op": op}
 
+    def contact(self, id_):
+        day = self.choice([-370, -200, -95, -31, -30, -2, -1, 0, 1, 2, 6, 30, 61, 62, 91, 92])
+        return {
+            "contact_id": id_,
+            "campaign": self.skewed(["Spring", "spring", "A/B", "Autumn"]),
+            "customer_id": self.skewed([*CUSTOMER_IDS, "stranger", None]),
+            "sent_at": self.choice([*(at(days=day, hours=hour) for hour in (0, 0, 3, 23)), None]),
+            "held_out": self.choice([False, False, False, True, True, None]),
+        }
+
     def raw(self, **options):
         return {name: self.skewed(values) for name, values in options.items()}
 
@@ -163,11 +173,15 @@ def _tables(make):
                 for n, category in enumerate("baZcdefg")
             ],
         ),
+        "campaign_contacts": (
+            schemas.CONTACTS,
+            make.with_repeats([*map(make.contact, range(500))]),
+        ),
     }
 
 
 def write_tables(folder, seed=1, empty=False):
-    """Write the ten tables, or just their schemas, and return the folder."""
+    """Write all the tables, or just their schemas, and return the folder."""
     for name, (schema, records) in _tables(_Maker(seed)).items():
         pq.write_table(arrow_table([] if empty else records, schema), f"{folder}/{name}.parquet")
     return str(folder)

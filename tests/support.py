@@ -13,7 +13,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.schemas import CUSTOMER_FEED, CUSTOMERS, EXPORTS, ORDER_FEED, ORDERS, REPORT_DATE
-from tillwise.sources.tables import small_table
+from tillwise.sources.tables import replace_table, small_table
 
 # Every example runs Spark jobs, so there are few, and always the same ones.
 few_examples = settings(
@@ -118,6 +118,32 @@ def customer_feed(spark, *changes):
     return table(spark, changes, CUSTOMER_FEED)
 
 
+def store(folder, **tables):
+    """Put tables into a folder, for a named query to read, and return its path."""
+    for name, df in tables.items():
+        replace_table(df, str(folder), name)
+    return str(folder)
+
+
+def _latest_stages(spark):
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+    return context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+
+
+@contextmanager
+def counting_reads(spark, totals):
+    """Append to ``totals`` the number of rows that the enclosed jobs read from files."""
+    before = _latest_stages(spark)
+    last = before.next().stageId() if before.hasNext() else -1
+    yield
+    stages, total = _latest_stages(spark), 0
+    while stages.hasNext() and (stage := stages.next()).stageId() > last:
+        total += stage.inputRecords()
+    totals.append(total)
+
+
 def evaluate(spark, expression, values, data_type="string"):
     """Apply a function of one column to each of the values."""
     frame = small_table(spark, [(value,) for value in values], f"value {data_type}")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.labels import classify
-from tillwise.operators.joins import splittable_join, within_range_of, without_keys
+from tillwise.operators.joins import near_keys_of, splittable_join, without_keys
 from tillwise.operators.reshape import last_per_key
-from tillwise.schemas import CUSTOMER_FEED, ORDER_FEED, picked
+from tillwise.schemas import CUSTOMER_FEED, ORDER_FEED, ORDERS, picked
 from tillwise.sources.batches import CondensedLog
 
 ACCEPTED = "accepted"
@@ -50,6 +50,23 @@ def is_deletion() -> Column:
     return F.col("op").eqNullSafe("delete")
 
 
+def merged_orders(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored orders with the whole feed laid over them, without keeping a copy."""
+    untouched = without_keys(orders.select(ORDERS.names), usable_orders(feed), "order_id")
+    return untouched.union(current_orders(feed).select(ORDERS.names))
+
+
+def latest_changes(feed: DataFrame) -> DataFrame:
+    """The latest change of every customer."""
+    return last_per_key(feed, [CUSTOMER_CHANGES.key], CUSTOMER_CHANGES.version)
+
+
+def merged_customers(customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored customers with the whole feed laid over them, without keeping a copy."""
+    remaining = latest_changes(feed).where(~is_deletion()).select(customers.columns)
+    return without_keys(customers, feed, "customer_id").union(remaining)
+
+
 def signed(rows: DataFrame, sign: int) -> DataFrame:
     """Rows as added to a table, with ``sign`` 1, or as removed from it, with -1."""
     return rows.withColumn("sign", F.lit(sign))
@@ -98,7 +115,7 @@ class ChangeLog:
         removed = changes.where(~is_first).select(key, "replaced.*")
         if opening is not None:
             new_keys = changes.where(is_first).select(key)
-            nearby = within_range_of(opening, new_keys, key)
+            nearby = near_keys_of(opening, new_keys, key)
             superseded = splittable_join(nearby, new_keys, [key], "semi")
             removed = removed.unionByName(superseded, allowMissingColumns=True)
         return signed(changes.select(key, "current.*"), 1).unionByName(signed(removed, -1))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.ordering import over_slices, previous, slices_by_key
-from tillwise.session import shuffle_width
+from tillwise.session import LISTED_KEYS, shuffle_width
 
 
 def splittable_join(
@@ -43,6 +43,17 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame
     return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
 
 
+def near_keys_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows with a column's values in ``other`` if those are few, or else within their range.
+
+    From files sorted by the column, the Parquet reader then takes only the pages that hold them.
+    """
+    listed = other.select(column).dropna().distinct().take(LISTED_KEYS + 1)
+    if len(listed) > LISTED_KEYS:
+        return within_range_of(rows, other, column)
+    return rows.where(F.col(column).isin([key for (key,) in listed]))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join to a table with one row per key, dividing each key's rows by ``spread_by``.
 

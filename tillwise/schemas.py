@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 # The day that the named reports describe unless they are given another.
 REPORT_DATE = date(2024, 10, 1)
 
+# The last day that the feeds are taken to cover, unless a job is given another.
+FEEDS_UNTIL = date(2024, 12, 31)
+
 # Reports over time begin here. Earlier orders still count as history.
 REPORT_START = date(2023, 1, 1)
 
@@ -69,6 +72,17 @@ ORDERS = _schema(
     revenue=MONEY,
 )
 
+CONTACTS = _schema(
+    "contact_id",
+    "campaign",
+    "customer_id",
+    "sent_at",
+    "held_out",
+    contact_id=T.LongType(),
+    sent_at=T.TimestampType(),
+    held_out=T.BooleanType(),
+)
+
 _FEED_TIMES = [T.StructField(name, T.TimestampType()) for name in ("changed_at", "received_at")]
 
 ORDER_FEED = T.StructType([T.StructField("event_id", T.LongType()), *_FEED_TIMES, *ORDERS])

@@ -11,12 +11,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Up to so many keys reach the Parquet reader one by one, and not just as a range.
+LISTED_KEYS = 500
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(LISTED_KEYS),
     # Sketches per product, or per category and month, are then built without sorting the orders.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Jobs run many short steps, and streams the same ones in every batch. These three let them

@@ -1,7 +1,9 @@
 """Parquet tables, kept side by side in a folder as ``<name>.parquet``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +53,10 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
     )
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
+def write_parquet(df: DataFrame, path: str, options: Mapping[str, Any] | None = None) -> None:
     """Replace the table at a path."""
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite")
+    writer.options(**(options or {})).parquet(path, mode="overwrite")
 
 
 def replace_table(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -69,6 +71,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
+def refuse_own_input(df: DataFrame, path: str) -> None:
+    """Raise if writing to the path would change the files that these rows are read from."""
+    target = urlsplit(quote(files.qualified(df.sparkSession, path), safe=":/@"))
+    for source in map(urlsplit, df.inputFiles()):
+        is_inside = PurePosixPath(unquote(source.path)).is_relative_to(unquote(target.path))
+        if is_inside and (source.scheme, source.netloc) == (target.scheme, target.netloc):
+            raise ValueError(f"{path} is an input of this job; give it a location of its own")
+
+
+def store_once(df: DataFrame, path: str) -> DataFrame:
+    """The table at a path. These rows are written there only if no earlier run has completed it."""
+    if not is_complete(df.sparkSession, path):
+        write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Just the schema's columns, in its order and with its types."""
     return df.select(schema.names).to(schema)

@@ -6,7 +6,7 @@ any executor.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -56,7 +56,7 @@ def job_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts until the enclosing ``job_scope``, or else the application, ends."""
+    """An unused path that lasts as long as the enclosing ``job_scope``, or the application."""
     folder = spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
     return f"{folder}/{uuid.uuid4().hex}"
 
@@ -76,3 +76,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` a job's result, and remove the intermediate tables that led to it."""
+    path = scratch_path(spark)
+    with job_scope(spark):
+        result = job()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
