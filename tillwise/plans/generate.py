@@ -9,10 +9,10 @@ from tillwise.functions.draws import Draws
 from tillwise.functions.numbers import parse_number
 from tillwise.operators.cleaning import is_blank
 from tillwise.operators.reshape import as_metrics, union_all
-from tillwise.plans.load import export_path, read_export
-from tillwise.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
+from tillwise.plans.load import export_path
+from tillwise.schemas import CUSTOMER_COLUMNS, EXPORTS, ORDER_COLUMNS
 from tillwise.session import side_by_side
-from tillwise.sources.csv_files import write_csv
+from tillwise.sources.csv_files import read_csv, write_csv
 from tillwise.synthesis import faults
 from tillwise.synthesis.dimensions import flatten_catalog, synth_customers
 from tillwise.synthesis.orders import synth_orders
@@ -68,12 +68,12 @@ def count_faults(spark: SparkSession, folder: str) -> DataFrame:
             "empty_quantity": empty("quantity", blank_order),
             "empty_customer": empty("customer_id", blank_order),
             "blank": F.count_if(blank_order),
-            "repeat": F.count("order_id") - F.count_distinct("order_id"),
             "month_first": F.count_if(F.col("order_date").like("__/__/____")),
             "day_first": F.count_if(F.col("order_date").like("__-__-____")),
         },
     }
-    return union_all(
-        as_metrics(read_export(spark, folder, name), name, {"rows": F.count("*"), **own})
-        for name, own in counts.items()
-    )
+    exports = {name: read_csv(spark, export_path(folder, name), EXPORTS[name]) for name in counts}
+    found = [as_metrics(exports[n], n, {"rows": F.count("*"), **own}) for n, own in counts.items()]
+    # Counted apart, or every other count would be shuffled along with each id.
+    repeats = {"repeat": F.count("order_id") - F.count_distinct("order_id")}
+    return union_all([*found, as_metrics(exports["orders"], "orders", repeats)])

@@ -19,10 +19,10 @@ from tillwise.plans.progress import Stage, read_progress, write_progress
 from tillwise.plans.reports import write_report
 from tillwise.schemas import EXPORTS
 from tillwise.session import side_by_side
-from tillwise.sources.csv_files import read_delivered_csv
+from tillwise.sources.csv_records import read_delivered_csv
 from tillwise.sources.tables import read_table, replace_table, small_table
 from tillwise.sources.verification import LoadError, verify_counts
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import job_scope, materialize
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def export_path(folder: str, name: str) -> str:
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One export, with every column as text."""
-    return read_delivered_csv(spark, export_path(folder, name), EXPORTS[name])
+    return read_delivered_csv(spark, export_path(folder, name), EXPORTS[name].names)
 
 
 def _fingerprint(spark: SparkSession, source: str) -> str:
@@ -106,11 +106,11 @@ def clean_and_load(spark: SparkSession, source: str, location: str) -> DataFrame
     load in place. Returns each table's row counts.
     """
     fingerprint = _fingerprint(spark, source)
-    cleaned = side_by_side(spark, {name: partial(_clean, spark, source, name) for name in EXPORTS})
-
-    write_progress(spark, location, Stage.LOADING, fingerprint)
-    stores = {name: partial(_store, table.rows, location, name) for name, table in cleaned.items()}
-    stored = side_by_side(spark, stores)
+    with job_scope(spark):
+        cleaned = side_by_side(spark, {n: partial(_clean, spark, source, n) for n in EXPORTS})
+        write_progress(spark, location, Stage.LOADING, fingerprint)
+        stores = {n: partial(_store, table.rows, location, n) for n, table in cleaned.items()}
+        stored = side_by_side(spark, stores)
     verify_counts(
         expected={name: table.audit["clean_rows"] for name, table in cleaned.items()},
         found={name: table.rows for name, table in stored.items()},

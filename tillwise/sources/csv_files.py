@@ -3,14 +3,10 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillwise.sources.csv_lines import WHOLE_RECORD
-
 # A file whose values may hold line breaks is read by a single task, so files are kept short.
 ROWS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 512 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -27,29 +23,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.csv(path, mode="overwrite", nullValue="", emptyValue="")
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
-) -> DataFrame:
-    """Read a file or folder with a declared schema; empty fields are null.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote, with a declared schema; empty fields are null.
 
     Reading fails on a header that differs from the schema, and on a row with another number of
     fields, whose values would otherwise land in the wrong columns unnoticed.
     """
     # Left at its default, the last option makes the parser drop NUL characters inside quotes.
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", charToEscapeQuoteEscaping='"')
-    return reader.csv(path, schema, multiLine=line_breaks, enforceSchema=False)
-
-
-def read_delivered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """``read_csv`` for files from elsewhere, which may be too large for one task each.
-
-    If one is, a first scan looks for a line that leaves a quote open. Without such a line no value
-    holds a line break, and the files are read in blocks.
-    """
-    lines = spark.read.text(path)
-    large = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
-    unclosed = lines.where(~F.col("value").rlike(WHOLE_RECORD))
-    return read_csv(spark, path, schema, line_breaks=large.isEmpty() or not unclosed.isEmpty())
+    return reader.csv(path, schema, multiLine=True, enforceSchema=False)
 
 
 def read_inferred_csv(spark: SparkSession, path: str, text: Collection[str] = ()) -> DataFrame:

@@ -19,13 +19,14 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
 WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line`` for text files of any size.
 
     Large files are read in blocks, and each block's lines are numbered on from the earlier ones.
+    Without a ``line_end``, any of LF, CR and CRLF ends a line.
     """
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep=line_end).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
@@ -38,30 +39,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
         .select("file_name", "block", (through_block - F.col("last")).alias("shift"))
     )
-    line_no = (F.col("serial") + F.col("shift")).cast("int").alias("line_no")
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     numbered = lines.join(materialize(shifts), ["file_name", "block"])
     return numbered.select("file_name", line_no, "line")
 
 
-def _verdict(record: Column, width: int) -> Column:
-    def has_fields(least: int, most: int) -> Column:
-        return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{least - 1},{most - 1}}}+\z")
+def has_fields(record: Column, least: int, most: int) -> Column:
+    """Whether a record is well quoted and has from ``least`` to ``most`` fields."""
+    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{least - 1},{most - 1}}}+\z")
+
 
+def _verdict(record: Column, width: int) -> Column:
     verdicts = {
-        "ok": has_fields(width, width),
-        "short": has_fields(1, width),
+        "ok": has_fields(record, width, width),
+        "short": has_fields(record, 1, width),
         "wide": record.rlike(WHOLE_RECORD),
     }
     return classify(verdicts, default="bad_quote")
 
 
-def _split(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
     """The fields of a well-quoted record, still in their quotes."""
     matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The value of a field; null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
@@ -74,12 +78,13 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     line, record = F.col("line"), F.col("_record")
     unmarked = F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+    is_readable = F.col("verdict").isin(*READABLE_VERDICTS)
     return (
         lines.withColumn("_record", unmarked)
         .where(~record.isin("", ",".join(columns)))
         .withColumn("verdict", _verdict(record, len(columns)))
-        .withColumn("_fields", F.when(F.col("verdict").isin(*READABLE_VERDICTS), _split(record)))
+        .withColumn("_fields", F.when(is_readable, split_fields(record)))
         .withColumns({name: F.get("_fields", index) for index, name in enumerate(columns)})
-        .withColumns({name: _unquoted(F.col(name)) for name in columns})
+        .withColumns({name: unquoted(F.col(name)) for name in columns})
         .drop("_record", "_fields")
     )
