@@ -2,21 +2,23 @@
 
 import csv
 from datetime import date
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import customers, rows, settings_changed
+from tests.support import counting_reads, customers, in_order, rows, settings_changed
 from tillwise.schemas import EXPORTS
 from tillwise.session import default_settings, side_by_side
-from tillwise.sources import csv_files, files, warehouse, workspace
+from tillwise.sources import files, warehouse, workspace
 from tillwise.sources.batches import NO_BATCH, BatchLog, CondensedLog, RestatedTable
 from tillwise.sources.csv_files import read_csv, read_inferred_csv, write_csv
 from tillwise.sources.csv_lines import read_lines
+from tillwise.sources.csv_records import read_delivered_csv
 from tillwise.sources.database import Database
 from tillwise.sources.tables import read_shop, small_table
 from tillwise.sources.verification import LoadError
@@ -63,14 +65,34 @@ def test_a_row_with_a_stray_comma_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path), EXPORTS["products"]).collect()
 
 
-@pytest.mark.parametrize(("name", "in_blocks"), [("Kite, red", True), ("Kite\nred", False)])
-def test_a_large_file_is_split_if_its_rows_are_lines(spark, tmp_path, monkeypatch, name, in_blocks):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
-    (tmp_path / "products.csv").write_text(PRODUCT_HEADER + f'\nP,"{name}",Toys,1' * 200)
-    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = csv_files.read_delivered_csv(spark, str(tmp_path), EXPORTS["products"])
-        names, tasks = zip(*rows(read, "product_name", F.spark_partition_id()))
-    assert (names, max(tasks) > 0) == ((name,) * 200, in_blocks)
+@pytest.mark.parametrize("block_bytes", ["700", "128m"])
+def test_a_delivered_file_reads_alike_in_blocks_of_any_size(scattered, tmp_path, block_bytes):
+    texts = ["".join(chars) for chars in product('a",\n\r\\', repeat=3)] + ["\n" * 900, "\0 é"]
+    records = [(first, str(n), last) for n, (first, last) in enumerate(pairwise(texts))]
+    with (tmp_path / "export.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        for number, record in enumerate([("first", "n", "last"), *records]):
+            csv.writer(file, lineterminator=("\n", "\r\n")[number % 2]).writerow(record)
+        file.write('  \t\r\n\n5" nail,,""\nends with",x,y')
+    with settings_changed(scattered, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        tasks = read_lines(scattered, str(tmp_path)).select(F.spark_partition_id()).distinct()
+        read = read_delivered_csv(scattered, str(tmp_path), ["first", "n", "last"])
+        assert rows(read) == in_order([*records, ('5" nail', None, None), ('ends with"', "x", "y")])
+        assert block_bytes != "700" or tasks.count() > 1
+
+
+@pytest.mark.parametrize(
+    ("rest", "fault"),
+    [
+        ("P,Kite,Toys,1,248", "line 3: malformed record, expected 4"),
+        ('P,"Kite\nred",Toys', "line 3: malformed record, expected 4"),
+        ('P,"Kite,Toys,1\nQ,Ball,Toys,2', "line 3: malformed record, a quote is never closed"),
+        ('P,"Kite" red,Toys,1', "line 3: malformed record"),
+    ],
+)
+def test_a_broken_record_in_a_delivered_file_is_named(spark, tmp_path, rest, fault):
+    (tmp_path / "products.csv").write_text(f"{PRODUCT_HEADER}\nO,Top,Toys,3\n{rest}\n")
+    with pytest.raises(SparkRuntimeException, match=f"products.csv, {fault}"):
+        read_delivered_csv(spark, str(tmp_path), EXPORTS["products"].names).count()
 
 
 def test_labels_stay_text_when_types_are_inferred(spark, tmp_path):
@@ -141,6 +163,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_job_removes_its_own_intermediate_results_and_no_others(spark):
+    def is_stored(df):
+        return all(files.exists(spark, path) for path in df.inputFiles())
+
+    earlier, steps = workspace.materialize(spark.range(3)), {}
+
+    def job():
+        steps.update(side_by_side(spark, {"copy": lambda: workspace.materialize(earlier)}))
+        return steps["copy"]
+
+    assert rows(workspace.materialize_job(spark, job)) == rows(earlier)
+    assert is_stored(earlier) and not is_stored(steps["copy"])
+
+
 def test_control_files_hold_any_text(spark, tmp_path):
     path = f"{tmp_path}/new folder/note.txt"
     assert files.read_text(spark, path) is None
@@ -172,6 +208,15 @@ def test_a_condensed_log_reads_only_its_last_generation(spark, tmp_path, short_g
     assert all("generation=2" in path for path in log.read().inputFiles())
 
 
+def test_a_look_up_of_a_few_keys_reads_a_small_part_of_a_log(spark, tmp_path):
+    log, reads = CondensedLog(spark, str(tmp_path), "id bigint", ordered_by="id"), []
+    log.write(0, spark.range(400_000, numPartitions=2).selectExpr("id * 7919 % 400000 AS id"))
+    log.write(1, spark.range(0, 400_000, 20_000))
+    with counting_reads(spark, reads):
+        assert log.touched_by(1, "id").count() == 40
+    assert reads[0] < 50_000
+
+
 def test_a_restated_table_replaces_and_empties_scopes(spark, tmp_path, short_generations):
     columns = "day string, sale int"
     table = RestatedTable(spark, str(tmp_path), columns, scope=["day"])

@@ -11,13 +11,15 @@ from tillwise.sources.batches import CondensedLog
 
 
 class SalesTally(CondensedLog):
-    """``total_orders`` and ``total_revenue`` of the completed orders, by some order columns."""
+    """``total_orders`` and ``total_revenue`` of the completed orders, by some order columns.
+
+    Rows are looked up by the first of these ``keys``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         self._keys = list(keys)
         schema = extended(picked(ORDERS, keys), "total_orders bigint, total_revenue decimal(28,2)")
-        ordered_by = "order_date" if "order_date" in keys else None
-        super().__init__(spark, folder, schema, self.net, ordered_by)
+        super().__init__(spark, folder, schema, self.net, ordered_by=keys[0])
 
     def add(self, batch: int, signed_orders: DataFrame) -> None:
         """Store the net effect of orders that each count with their ``sign``."""

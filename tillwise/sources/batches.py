@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.joins import with_keys, within_range_of
+from tillwise.operators.joins import near_keys_of, with_keys
 from tillwise.schemas import extended
 from tillwise.sources import files
 from tillwise.sources.tables import conform, empty_table, is_complete, write_parquet
@@ -21,6 +21,9 @@ NO_BATCH = -1
 # Part of the stored layout: a log cannot be read with another value than it was written with.
 BATCHES_PER_GENERATION = 32
 
+# A look-up reads whole pages, so they are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 1000}
+
 
 class BatchLog:
     """Rows by the ``batch`` that wrote them. Batches are numbered consecutively."""
@@ -33,7 +36,7 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch in place of any earlier attempt at it."""
-        write_parquet(conform(rows, self._schema), f"{self._home(batch)}/batch={batch}")
+        self._store(conform(rows, self._schema), f"{self._home(batch)}/batch={batch}")
 
     def last_batch(self) -> int:
         """The last complete batch, or ``NO_BATCH``."""
@@ -57,6 +60,9 @@ class BatchLog:
         """The rows of all complete batches, without their numbers."""
         return self.through(self.last_batch()).drop("batch")
 
+    def _store(self, rows: DataFrame, path: str) -> None:
+        write_parquet(rows, path)
+
     def _home(self, batch: int) -> str:
         return self._folder
 
@@ -88,8 +94,8 @@ class CondensedLog(BatchLog):
     rows, filed under the last batch that it covers. So a read touches a bounded number of folders,
     and only the two newest generations need to be kept.
 
-    ``ordered_by`` names a column that tends to grow with time, such as an order id or a day.
-    Condensed rows are sorted by it, so that a batch reads only the recent part that it touches.
+    ``ordered_by`` names the column by which batches look rows up, such as a customer or a day.
+    Files are sorted by it, so that a batch reads only the parts that it touches.
     """
 
     def __init__(
@@ -108,17 +114,14 @@ class CondensedLog(BatchLog):
         carried = f"{self._home(batch)}/batch={batch - 1}"
         opens_generation = batch > 0 and batch % BATCHES_PER_GENERATION == 0
         if opens_generation and not is_complete(self._spark, carried):
-            condensed = conform(self._condense(self.through(batch - 1)), self._schema)
-            if self._ordered_by:
-                condensed = condensed.sortWithinPartitions(self._ordered_by)
-            write_parquet(condensed, carried)
+            self._store(conform(self._condense(self.through(batch - 1)), self._schema), carried)
         super().write(batch, rows)
 
     def earlier_matches(self, batch: int, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows from before a batch that share their keys with one of these."""
         earlier = self.through(batch - 1)
         if self._ordered_by in keys and self.batches_through(batch - 1):
-            earlier = within_range_of(earlier, rows, self._ordered_by)
+            earlier = near_keys_of(earlier, rows, self._ordered_by)
         return with_keys(earlier, rows, *keys)
 
     def touched_by(self, batch: int, *keys: str) -> DataFrame:
@@ -130,6 +133,12 @@ class CondensedLog(BatchLog):
         first = max(self._numbers(self._folder, "generation"), default=0) * BATCHES_PER_GENERATION
         return max(first - 1, self._last_complete_in(self._home(first)))
 
+    def _store(self, rows: DataFrame, path: str) -> None:
+        if self._ordered_by:
+            write_parquet(rows.sortWithinPartitions(self._ordered_by), path, _SHORT_PAGES)
+        else:
+            write_parquet(rows, path)
+
     def _home(self, batch: int) -> str:
         return f"{self._folder}/generation={batch // BATCHES_PER_GENERATION}"
 
@@ -137,7 +146,8 @@ class CondensedLog(BatchLog):
 class RestatedTable:
     """A result in which each batch replaces the rows of the scopes that it touches.
 
-    A scope is one value of the ``scope`` columns, such as a day or a customer, and has few rows.
+    A scope is one value of the ``scope`` columns, such as a day or a customer, and has few rows. A
+    filter on the first of them skips the stored rows that it excludes.
     """
 
     def __init__(
@@ -145,7 +155,7 @@ class RestatedTable:
     ):
         self._scope = list(scope)
         marked = extended(schema, "withdrawn boolean")
-        self._log = CondensedLog(spark, folder, marked, condense=self._current)
+        self._log = CondensedLog(spark, folder, marked, self._current, ordered_by=scope[0])
 
     def restate(self, batch: int, rows: DataFrame, touched: DataFrame) -> None:
         """Replace the scopes of ``rows``, and empty the other scopes that ``touched`` names."""

@@ -33,7 +33,8 @@ class SilenceAlerts(StreamJob):
         self._orders = orders
         self._first, self._last = first, last
         self._delay = silent_after + 1
-        self._days = CondensedLog(spark, f"{location}/days", "customer_id string, order_date date")
+        purchase = "customer_id string, order_date date"
+        self._days = CondensedLog(spark, f"{location}/days", purchase, ordered_by="customer_id")
         columns = "customer_id string, alert_date date, last_order_date date, won_back_on date"
         self._alerts = RestatedTable(spark, f"{location}/alerts", columns, ["customer_id"])
 
