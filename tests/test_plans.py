@@ -1,13 +1,15 @@
 """The jobs from files to files. The dirty exports here are made up for the tests."""
 
 import csv
+from itertools import cycle
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
+from tests import support
 from tests.support import assert_count_near, rows, stopping_at
-from tillwise.plans import analysis, charts, generate, load, progress
+from tillwise.plans import analysis, charts, generate, load, progress, queries
 from tillwise.plans.dashboard import Dashboard
 from tillwise.plans.end_to_end import raw_to_reports
 from tillwise.schemas import REPORT_DATE
@@ -96,7 +98,7 @@ def test_an_export_with_another_header_leaves_the_last_load_alone(spark, source,
     tables = f"{chain[0]}/tables"
     Path(source, "orders.csv").write_text("order_id,total\nO1,5\n")
     assert not load.is_loaded(spark, source, tables)
-    with pytest.raises(Py4JJavaError, match="CSV header"):
+    with pytest.raises(SparkRuntimeException, match="CSV header"):
         load.clean_and_load(spark, source, tables)
     Path(source, "orders.csv").write_text("")
     with pytest.raises(LoadError, match="not even a header in the export of orders"):
@@ -105,6 +107,30 @@ def test_an_export_with_another_header_leaves_the_last_load_alone(spark, source,
     assert read_orders(spark, tables).count() == 5
 
 
+@pytest.mark.parametrize("line_ends", [["\r\n"], ["\n", "\r\n", "\r\n"], ["\r\n", "\n \n"]])
+def test_any_mix_of_line_ends_loads_the_same_tables(spark, chain, tmp_path, line_ends):
+    for name, lines in EXPORTS.items():
+        text = "".join(line + end for line, end in zip(lines, cycle(line_ends)))
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    assert rows(load.clean_and_load(spark, str(tmp_path), f"{tmp_path}/tables")) == LOADED
+    for name in load.STORED_AS.values():
+        mixed, plain = (read_table(spark, f"{f}/tables", name) for f in (tmp_path, chain[0]))
+        assert rows(mixed) == rows(plain)
+
+
+def test_the_report_lists_every_category(spark, tmp_path):
+    categories = {f"P{n}": f"category{n}" for n in range(60)}
+    folder = support.store(
+        tmp_path,
+        shop_orders=support.orders(spark, *({"product_id": id_} for id_ in categories)),
+        shop_products=support.products(spark, **categories),
+        shop_customers=support.customers(spark, "C"),
+    )
+    queries.analyze_and_export(spark, folder, location=f"{folder}/out")
+    listed = {line.split(" ")[0] for line in report_lines(tmp_path / "out" / analysis.REPORT_NAME)}
+    assert listed >= set(categories.values())
+
+
 def test_a_resumed_chain_counts_each_order_once(chain):
     assert chain[1] == [("Needs Attention", 2, 4, 14000.0, 1, 1)]
 

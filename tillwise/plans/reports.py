@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.session import side_by_side
 from tillwise.sources import files
 
-# A report is for reading. The exported tables hold every row.
-ROWS_SHOWN = 50
-
 
 def _cell(value: Any) -> str:
     if value is None:
@@ -24,14 +21,10 @@ def _cell(value: Any) -> str:
 
 
 def as_text(table: DataFrame) -> str:
-    """A summary table in aligned columns. One that is too long to read says where it stops."""
-    rows = table.take(ROWS_SHOWN + 1)
-    cells = [table.columns, *([_cell(value) for value in row] for row in rows[:ROWS_SHOWN])]
+    """Every row of a summary table, such as one of segments or categories, in aligned columns."""
+    cells = [table.columns, *([_cell(value) for value in row] for row in table.collect())]
     widths = [max(map(len, column)) for column in zip(*cells)]
-    lines = ["  ".join(map(str.rjust, row, widths)) for row in cells]
-    if len(rows) > ROWS_SHOWN:
-        lines.append(f"(first {ROWS_SHOWN} rows)")
-    return "\n".join(lines)
+    return "\n".join("  ".join(map(str.rjust, row, widths)) for row in cells)
 
 
 def write_report(
