@@ -9,10 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import days_ago, duck, evaluate, orders, rows
+from tests.support import days_ago, duck, evaluate, orders, products, rows, store
 from tillwise.models import demand, lifetime, outlook, queries, recommendations
 from tillwise.models.clusters import FEATURES, customer_clusters
-from tillwise.models.likelihood import log_gamma
+from tillwise.models.likelihood import Term, log_gamma, maximize
 from tillwise.models.queries import CATEGORY_CUTOFF, CUSTOMER_CUTOFF
 from tillwise.schemas import REPORT_DATE
 from tillwise.sources.tables import read_orders, read_products, small_table
@@ -189,6 +189,37 @@ def test_category_forecast_beats_repeating_the_last_week(spark, medium_shop):
     assert learned < repeated
 
 
+def test_the_oldest_history_counts_towards_the_forecast(spark, tmp_path):
+    def forecast(name, *more):
+        sales = orders(spark, *({"order_date": days_ago(n)} for n in range(1, 800)), *more)
+        catalog = products(spark, P="Toys", Q="Garden")
+        folder = store(tmp_path / name, shop_orders=sales, shop_products=catalog)
+        result = queries.category_sales_forecast(spark, folder, REPORT_DATE)
+        return dict(rows(result.groupBy("category").sum("forecast_revenue")))
+
+    assert forecast("steady") == {"Toys": pytest.approx(28 * 10)}
+    old_season = forecast("old", {"order_date": days_ago(720), "product_id": "Q", "revenue": 200})
+    assert old_season["Toys"] > 28 * 11 and 0 < old_season["Garden"] < 1
+
+
+def test_lift_is_reported_by_tenths_from_the_riskiest_down(spark, monkeypatch):
+    predictions = [(f"C{n:02d}", 1 - n / 25, n in (0, 1, 2, 3, 21)) for n in range(22)]
+    columns = "customer_id string, churn_probability double, churned boolean"
+    made_by_hand = small_table(spark, predictions, columns)
+    monkeypatch.setattr(queries, "churn_prediction", lambda *_: made_by_hand)
+    deciles, sizes, predicted, actual, lift = zip(*rows(queries.churn_model_lift(spark, "")))
+    assert (deciles, sizes) == (tuple(range(1, 11)), (3, 3, *[2] * 8))
+    assert (predicted[0], predicted[-1]) == pytest.approx((0.96, 0.18))
+    assert actual == pytest.approx((1, 1 / 3, *[0] * 7, 0.5))
+    assert lift == pytest.approx((4.4, 4.4 / 3, *[0] * 7, 2.2))
+
+
+def test_a_fit_that_has_not_converged_says_so(spark):
+    far_off = Term(spark.range(1).withColumn("weight", F.lit(1)), lambda x: -((F.ln(x) - 9) ** 2))
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        maximize([far_off], start=[1.0], max_passes=2)
+
+
 def test_later_orders_change_no_offer_and_no_forecast(spark, small_shop):
     everything, products = read_orders(spark, small_shop), read_products(spark, small_shop)
     history = everything.where(F.col("order_date") < CUSTOMER_CUTOFF)

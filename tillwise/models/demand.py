@@ -5,6 +5,7 @@ and divided by the categories' recent shares.
 """
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,26 +15,48 @@ from tillwise.functions.dates import days_since
 from tillwise.orders import dated_sales, with_products
 from tillwise.sources.workspace import materialize
 
-# All in whole weeks, so that every weekday weighs the same.
+# In whole weeks, so that a day and the same day of an earlier year share their weekday.
 _YEAR = 364
-_LEVEL_DAYS = 56
-_SHARE_DAYS = 182
 
 
-def _total_forecast(past: np.ndarray, days: int) -> np.ndarray:
-    """The recent level, times the weekday's factor, times last year's change at this season."""
-    level = past[-_LEVEL_DAYS:].mean()
-    weeks = min(len(past), _YEAR) // 7
-    by_weekday = past[len(past) - 7 * weeks :].reshape(weeks, 7).sum(axis=0)
-    weekday = by_weekday / by_weekday.mean() if by_weekday.any() else np.ones(7)
-    season = 1.0
-    if len(past) >= _YEAR + _LEVEL_DAYS and (then := past[-_YEAR - _LEVEL_DAYS : -_YEAR].mean()):
-        season = np.clip(past[-_YEAR:][:days].mean() / then, 0.5, 2.0)
-    return level * season * np.resize(weekday, days)
+class HalfLives(NamedTuple):
+    """After how many weeks a day counts half, for each thing that is learned from all history."""
+
+    level: float = 4
+    category_share: float = 13
+    weekday_and_season: float = 52
+
+
+def _fading(days: int, half_life: float) -> np.ndarray:
+    """Weights for consecutive days up to now. They fall by whole weeks, to favour no weekday."""
+    return 0.5 ** (np.arange(days)[::-1] // 7 / half_life)
+
+
+def _total_forecast(past: np.ndarray, days: int, half_lives: HalfLives) -> np.ndarray:
+    """The level, times the weekday's factor, times earlier years' change at this season."""
+
+    def level_before(day: int) -> float:
+        return np.average(past[:day], weights=_fading(day, half_lives.level))
+
+    weekday = np.arange(-len(past), 0) % 7
+    weights = _fading(len(past), half_lives.weekday_and_season)
+    by_weekday = np.ones(7)
+    if len(past) >= 7 and past @ weights:
+        by_weekday = np.bincount(weekday, past * weights) / np.bincount(weekday, weights)
+    # A year counts once it has a half-life of days before it to take the level from.
+    same_days = range(len(past) - _YEAR, int(7 * half_lives.level), -_YEAR)
+    years = [day for day in same_days if level_before(day)]
+    changes = [np.clip(past[day:][:days].mean() / level_before(day), 0.5, 2.0) for day in years]
+    season = np.average(changes, weights=weights[years]) if years else 1.0
+    return level_before(len(past)) * season * np.resize(by_weekday / by_weekday.mean(), days)
 
 
 def category_forecast(
-    orders: DataFrame, products: DataFrame, cutoff: date, days: int = 28
+    orders: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    days: int = 28,
+    half_lives: HalfLives = HalfLives(),
 ) -> DataFrame:
     """Forecast and actual revenue for each category and each of ``days`` from the cut-off on."""
     age, revenue = F.col("age"), F.col("revenue")
@@ -46,12 +69,17 @@ def category_forecast(
     history = daily.where(age > 0).withColumn("revenue", F.greatest(revenue, F.lit(0)))
     # One row per day of history.
     totals = dict(history.groupBy(age).agg(F.sum(revenue)).collect())
-    oldest = min(max(totals, default=1), _YEAR + _LEVEL_DAYS)
-    past = np.array([totals.get(ago, 0) for ago in range(oldest, 0, -1)], dtype=float)
-    per_recent_unit = _total_forecast(past, days) / (past[-_SHARE_DAYS:].sum() or 1.0)
+    past = np.array([totals.get(ago, 0) for ago in range(max(totals, default=1), 0, -1)], float)
+    all_recent = past @ _fading(len(past), half_lives.category_share)
+    per_recent_unit = _total_forecast(past, days, half_lives) / (all_recent or 1.0)
+    faded = revenue * 0.5 ** (F.col("week") / half_lives.category_share)
+    # Weeks are added in a fixed order, so that the result does not depend on partitioning.
+    weeks = F.sort_array(F.collect_list(faded))
     return (
-        history.groupBy("category")
-        .agg(F.sum(F.when(age <= _SHARE_DAYS, revenue).otherwise(0)).alias("recent"))
+        history.groupBy("category", F.floor((age - 1) / 7).alias("week"))
+        .agg(F.sum(revenue).alias("revenue"))
+        .groupBy("category")
+        .agg(F.aggregate(weeks, F.lit(0.0), lambda total, week: total + week).alias("recent"))
         .select("*", F.posexplode(F.lit(per_recent_unit.tolist())).alias("ahead", "factor"))
         .withColumn("age", -F.col("ahead"))
         .join(daily, ["category", "age"], "left")

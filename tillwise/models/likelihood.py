@@ -1,6 +1,7 @@
 """Maximum likelihood for models that MLlib lacks, with the likelihood summed by Spark."""
 
 import math
+import warnings
 from collections.abc import Callable, Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -56,7 +57,8 @@ def maximize(
     """The positive parameters under which the terms' rows are most likely, by Newton's method.
 
     Each pass is one aggregate over the rows, at a few nearby points. A weak pull towards ``start``
-    keeps the answer finite when the rows say little.
+    keeps the answer finite when the rows say little. If ``max_passes`` are not enough, it warns and
+    returns the best parameters so far.
     """
     size, origin = len(start), np.log(start)
     parameters = [F.get("parameters", number) for number in range(size)]
@@ -82,4 +84,5 @@ def maximize(
                 return np.exp(best + step).tolist()
         else:
             step /= 4
+    warnings.warn(f"the fit has not converged after {max_passes} passes", RuntimeWarning, 2)
     return np.exp(best).tolist()

@@ -74,7 +74,7 @@ def category_sales_forecast(
     """Each category's daily revenue for four weeks, to plan campaigns and budget.
 
     One row per category and day from the cut-off on, with forecast and actual revenue. The forecast
-    follows the recent level, the weekday and last year's season.
+    learns level, weekday and season from all history, in which recent days count more.
     """
     orders, products = read_orders(spark, folder), read_products(spark, folder)
     return decimals_as_doubles(demand.category_forecast(orders, products, cutoff))
