@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.support import assert_matches_sql, at, change, event, rows, stopping_at
 from tillwise.definitions import definition
-from tillwise.feeds import history, monthly
+from tillwise.feeds import history, monthly, queries
 from tillwise.feeds.activity import ActivitySummary
 from tillwise.feeds.changes import ChangeLog
 from tillwise.feeds.merge import MergedCustomers, MergedOrders
@@ -113,7 +113,8 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
 
     days = {"stays": JANUARY, "moves": FEBRUARY, "undated": None}
     table = MonthlyOrders(spark, str(tmp_path))
-    table.store(support.orders(spark, *({"order_id": i, "order_date": d} for i, d in days.items())))
+    stored = ({"order_id": id_, "order_date": day} for id_, day in days.items())
+    table.start_from(support.orders(spark, *stored))
     untouched = files_of("2024-01")
     moves = [event(n, i, at(days=2), order_date=MARCH) for n, i in enumerate(["moves", "undated"])]
     assert rows(table.restate(support.order_feed(spark, *moves))) == [
@@ -130,9 +131,49 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
 
 def test_a_restatement_that_stopped_between_months_is_completed(spark, tmp_path):
     table = MonthlyOrders(spark, str(tmp_path))
-    table.store(support.orders(spark, {"order_id": "moves", "order_date": FEBRUARY}))
+    table.start_from(support.orders(spark, {"order_id": "moves", "order_date": FEBRUARY}))
     feed = support.order_feed(spark, event(1, "moves", at(days=1), order_date=MARCH))
     with stopping_at(monthly, "write_parquet"):
         table.restate(feed)
     table.restate(feed)
     assert rows(table.read(), "order_date") == [(MARCH,)]
+
+
+def test_successive_feeds_are_restated_in_one_location_despite_stops(spark, tmp_path):
+    def restate(*events):
+        support.store(tmp_path, order_feed=support.order_feed(spark, *events))
+        result = queries.restate_monthly_sales(spark, str(tmp_path), f"{tmp_path}/job")
+        return rows(result, "sales_month", "rewritten", "orders_after")
+
+    def january_files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("job/*/*=2024-01/*")}
+
+    support.store(tmp_path, shop_orders=support.orders(spark, {"order_date": JANUARY}))
+    with stopping_at(files, "write_text"):
+        restate()
+    restate(event(1, "first", at(days=1), order_date=FEBRUARY))
+    untouched = january_files()
+    with stopping_at(MonthlyOrders, "_write"):
+        restate(event(2, "second", at(days=2), order_date=MARCH))
+    assert restate(event(3, "third", at(days=3), order_date=APRIL)) == [
+        ("2024-01", False, 1),
+        ("2024-02", False, 1),
+        ("2024-03", False, 1),
+        ("2024-04", True, 1),
+    ]
+    assert untouched and january_files() == untouched
+
+
+def test_the_summary_takes_deliveries_of_equal_size_and_outlives_a_reload(spark, tmp_path):
+    def refresh(revenue, delivered):
+        folder = support.store(
+            tmp_path,
+            shop_orders=support.orders(spark, {"order_id": "stored", "revenue": revenue}),
+            order_feed=support.order_feed(spark, delivered),
+        )
+        summary = queries.refresh_customer_activity(spark, folder, f"{folder}/job")
+        return rows(summary, "total_orders", "total_spent")
+
+    assert refresh(10, event(1, "new", at(days=1), revenue=5)) == [(2, 15)]
+    assert refresh(10, event(2, "newer", at(days=2), revenue=7)) == [(3, 22)]
+    assert refresh(110, event(3, "stored", at(days=3), status="Returned")) == [(2, 12)]

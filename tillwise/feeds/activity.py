@@ -13,6 +13,7 @@ from tillwise.functions.dates import add_months, utc_day
 from tillwise.schemas import ORDERS
 from tillwise.sources import files
 from tillwise.sources.batches import RestatedTable
+from tillwise.sources.tables import store_once
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,7 @@ class ActivitySummary:
     def __init__(self, location: str, orders: DataFrame):
         spark = self._spark = orders.sparkSession
         self._orders = orders.select(ORDERS.names)
+        self._opening = f"{location}/opening"
         self._applied = f"{location}/applied"
         self._changes = ChangeLog(spark, f"{location}/changes", ORDER_CHANGES)
         self._tally = SalesTally(spark, f"{location}/days", ["customer_id", "order_date"])
@@ -46,7 +48,11 @@ class ActivitySummary:
         return [name.split("_", 1)[1] for name in files.list_names(self._spark, self._applied)]
 
     def open(self) -> None:
-        """Summarize the stored orders, unless an earlier run has."""
+        """Copy and summarize the stored orders, unless an earlier run has.
+
+        Later versions are set against that copy, so a reload of the orders cannot upset the tally.
+        """
+        self._orders = store_once(self._orders, self._opening)
         if not self.applied():
             self._tally.add(0, signed(self._orders, 1))
             summary = purchase_totals(self._orders)
@@ -69,14 +75,15 @@ class ActivitySummary:
     def apply_by_month(self, feed: DataFrame) -> None:
         """Apply a feed in one batch per UTC month of receipt.
 
-        A label includes the month's row count, so a month that has grown since is applied again.
+        A label holds a digest of the month's event ids, so a different delivery is applied too.
         """
         self.open()
         received = F.col("received_at")
-        months = feed.groupBy(F.trunc(utc_day(received), "month")).count().collect()
-        for month, rows in sorted(months):
+        events = feed.select(F.trunc(utc_day(received), "month").alias("month"), "event_id")
+        digest = F.hex(F.bit_xor(F.xxhash64("event_id")))
+        for month, ids in sorted(events.distinct().groupBy("month").agg(digest).collect()):
             start, end = _midnight(month), _midnight(add_months(month, 1))
-            self.apply(f"{month:%Y-%m}_{rows}", feed.where((received >= start) & (received < end)))
+            self.apply(f"{month:%Y-%m}_{ids}", feed.where((received >= start) & (received < end)))
 
     def read(self) -> DataFrame:
         """The summary after the last finished batch."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillwise.feeds import changes
 from tillwise.schemas import CUSTOMERS, ORDER_FEED, ORDERS, extended
 from tillwise.sources.batches import BatchLog
-from tillwise.sources.tables import conform, is_complete, write_parquet
+from tillwise.sources.tables import conform, is_complete, store_once
 
 
 class MergedTable:
@@ -26,8 +26,7 @@ class MergedTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Copy the opening table, unless an earlier run has."""
-        if not is_complete(self._spark, self._opening):
-            write_parquet(conform(rows, self._schema), self._opening)
+        store_once(conform(rows, self._schema), self._opening)
 
     def merge(self, feed: DataFrame) -> None:
         """Apply any part of the feed. Parts may overlap and come in any order."""

@@ -1,5 +1,6 @@
 """Orders stored by month, of which a feed rewrites only the months that it touches."""
 
+import json
 import logging
 from collections.abc import Collection
 
@@ -11,6 +12,7 @@ from tillwise.functions.dates import month_label
 from tillwise.operators.joins import with_keys, within_range_of, without_keys
 from tillwise.orders import summed
 from tillwise.schemas import COMPLETED, ORDER_FEED, ORDERS, extended, picked
+from tillwise.sources import files
 from tillwise.sources.tables import conform, empty_table, write_parquet
 from tillwise.sources.workspace import materialize
 
@@ -20,6 +22,7 @@ _VERSION = ORDER_CHANGES.version
 
 # Rows from the feed keep their version, so that an older one cannot replace them later.
 _ROW = extended(ORDERS, picked(ORDER_FEED, _VERSION))
+_MONTH = "sales_month string"
 
 # The folder name that Spark gives to a null partition value.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -65,21 +68,29 @@ class MonthlyOrders:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        # Spark's readers skip these two.
+        self._pending = f"{path}/_pending.json"
+        self._staged = f"{path}/_staged/months"
 
-    def store(self, orders: DataFrame) -> None:
-        """Replace the whole table."""
-        unversioned = orders.withColumns({name: F.lit(None) for name in _VERSION})
-        self._write(_by_month(unversioned), replacing="static")
+    def start_from(self, orders: DataFrame) -> None:
+        """Store the opening orders, unless an earlier run has."""
+        if not files.exists(self._spark, self._pending):
+            unversioned = orders.withColumns({name: F.lit(None) for name in _VERSION})
+            self._write(_by_month(unversioned).hint("rebalance", "sales_month"), replacing="static")
+            files.write_text(self._spark, self._pending, "")
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._spark.read.schema(extended(_ROW, "sales_month string")).parquet(self._path)
+        return self._spark.read.schema(extended(_ROW, _MONTH)).parquet(self._path)
 
     def restate(self, feed: DataFrame) -> DataFrame:
         """Apply a feed, and report each month's sales before and after.
 
-        Applying it again changes no row, and completes a run that stopped between two months.
+        The touched months are staged in full before any is replaced, so a run that stops while
+        replacing them loses nothing: the next one finishes its work first, whatever its own feed.
+        Applying a feed again changes no row.
         """
+        self._publish()
         stored = self.read()
         versions = materialize(_winning_versions(feed, stored))
         growth = _growth_by_month(stored, versions)
@@ -88,11 +99,10 @@ class MonthlyOrders:
         emptied = [month for month in growth if rows_before.get(month, 0) + growth[month] == 0]
 
         kept = without_keys(stored.where(_is_among(growth)), versions, "order_id")
-        self._write(kept.unionByName(versions), replacing="dynamic")
-        # That write replaces only the months that it has rows for.
-        for month in emptied:
-            folder = f"{self._path}/sales_month={month or _UNDATED}"
-            write_parquet(empty_table(self._spark, _ROW), folder)
+        # Rebalancing gives each month few, well-sized files and splits a month that is large.
+        write_parquet(kept.unionByName(versions).hint("rebalance", "sales_month"), self._staged)
+        files.write_text(self._spark, self._pending, json.dumps({"emptied": emptied}))
+        self._publish()
         log.info("rewrote %d months in %s", len(growth), self._path)
 
         return (
@@ -102,7 +112,17 @@ class MonthlyOrders:
             .fillna(0, _FIGURES)
         )
 
+    def _publish(self) -> None:
+        """Put the staged months in place, if that is still to be done."""
+        if pending := files.read_text(self._spark, self._pending):
+            staged = self._spark.read.schema(extended(_ROW, _MONTH)).parquet(self._staged)
+            self._write(staged, replacing="dynamic")
+            # That write replaces only the months that it has rows for.
+            for month in json.loads(pending)["emptied"]:
+                folder = f"{self._path}/sales_month={month or _UNDATED}"
+                write_parquet(empty_table(self._spark, _ROW), folder)
+            files.write_text(self._spark, self._pending, "")
+
     def _write(self, rows: DataFrame, replacing: str) -> None:
-        # Rebalancing gives each month few, well-sized files and splits a month that is large.
-        writer = rows.hint("rebalance", "sales_month").write.partitionBy("sales_month")
-        writer.option("partitionOverwriteMode", replacing).parquet(self._path, mode="overwrite")
+        writer = rows.write.partitionBy("sales_month").option("partitionOverwriteMode", replacing)
+        writer.parquet(self._path, mode="overwrite")

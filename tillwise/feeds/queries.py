@@ -86,10 +86,10 @@ def restate_monthly_sales(
 ) -> DataFrame:
     """Which order months the feed rewrites, and how their sales change.
 
-    Stores the orders with one folder per month and applies the feed to them. One row per month,
-    with undated orders under null, and its sales before and after.
+    The first run stores the orders with one folder per month, and each run applies the feed to
+    them. One row per month, with undated orders under null, and its sales before and after.
     """
     location = location or new_folder(spark, "restatement")
     orders = MonthlyOrders(spark, table_path(location, "monthly_orders"))
-    orders.store(read_orders(spark, folder))
+    orders.start_from(read_orders(spark, folder))
     return decimals_as_doubles(orders.restate(read_table(spark, folder, "order_feed")))
