@@ -3,6 +3,7 @@
 import shutil
 from itertools import count
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,6 +70,31 @@ def test_figures_are_published_after_every_batch(spark, location, deliver):
     assert rows(kpis.figures.through(2), "batch", "total_orders") == [(0, 2), (1, 1), (2, 0)]
 
 
+def test_live_figures_outlive_a_reload_of_the_orders(spark, tmp_path, location):
+    def catch_up(revenue, delivered):
+        stored = support.orders(spark, {"order_id": "stored", "revenue": revenue})
+        folder = support.store(tmp_path, shop_orders=stored)
+        support.order_feed(spark, delivered).write.parquet(f"{folder}/order_feed.parquet", "append")
+        return rows(STREAMS["stream_sales_kpis"](spark, folder, location), "total_revenue")
+
+    assert catch_up(10, event(1, "new", at(days=1), revenue=15)) == [(25,)]
+    assert catch_up(110, event(2, "stored", at(days=2), status="Returned")) == [(15,)]
+
+
+def test_alerts_and_rankings_cover_the_period_that_they_are_given(spark, tmp_path):
+    folder = support.store(
+        tmp_path,
+        shop_orders=support.orders(spark),
+        shop_products=support.products(spark, P="Toys"),
+        order_feed=support.order_feed(spark, event(1, "O", at(days=9), order_date=days_ago(-200))),
+    )
+    period = {"since": days_ago(-200), "until": days_ago(-300)}
+    alerts = STREAMS["stream_silence_alerts"](spark, folder, **period)
+    ranking = STREAMS["stream_top_products"](spark, folder, **period)
+    assert rows(alerts, "alert_date") == [(days_ago(-291),)]
+    assert rows(ranking, "window_end") == [(days_ago(-206),)]
+
+
 def test_a_day_that_loses_its_last_order_disappears(spark, location, deliver):
     daily = DailyCategorySales(spark, location, support.products(spark, P=None))
     for number, day in enumerate([days_ago(0), days_ago(1)]):
@@ -94,6 +120,37 @@ def test_a_late_event_joins_two_visits(spark, location, deliver):
     ]
 
 
+def test_long_visits_grow_and_merge_in_any_order_of_arrival(scattered, tmp_path, location, deliver):
+    draw = Random(1)
+    events = [
+        event(n, f"O{draw.randrange(90)}", at(minutes=minute), product_id=f"P{draw.randrange(40)}")
+        for n, minute in enumerate(range(0, 2400, 12))
+    ]
+    islands = events[10:30] + events[60:100] + events[120:135] + events[150:153] + events[180:]
+    visits, arrived = ShoppingVisits(scattered, location), []
+    for part in (islands[::2], islands + events[:5], events[25:65], events[3:170]):
+        deliver(visits, *part)
+        arrived += part
+        pq.write_table(arrow_table(arrived, ORDER_FEED), tmp_path / "order_feed.parquet")
+        assert_matches_sql(visits.result(), definition("stream_shopping_visits"), tmp_path)
+
+
+def test_an_endless_visit_costs_each_batch_about_the_same(spark, tmp_path, location, monkeypatch):
+    monkeypatch.undo()
+    (source := tmp_path / "order_feed.parquet").mkdir()
+    reads = []
+    for batch in range(5):
+        events = [
+            event(n, f"O{n:06d}", at(minutes=n), product_id=f"P{n % 50}")
+            for n in range(3000 * batch, 3000 * (batch + 1))
+        ]
+        pq.write_table(arrow_table(events, ORDER_FEED), source / f"{batch}.parquet")
+        with support.counting_reads(spark, reads):
+            visits = STREAMS["stream_shopping_visits"](spark, str(tmp_path), location)
+    assert rows(visits) == [("C", at(minutes=0), at(minutes=14_999), 15_000, 15_000, 50)]
+    assert reads[4] < reads[1] + 1000
+
+
 def test_a_return_waits_for_its_sale_and_an_earlier_sale_undoes_the_match(spark, location, deliver):
     matching = ReturnMatching(spark, location)
     sold_at, returned_at = at(hours=1), at(hours=721)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillwise.schemas import ORDER_FEED
 from tillwise.session import default_settings
 from tillwise.sources import files
+from tillwise.sources.workspace import job_scope
 
 log = logging.getLogger(__name__)
 
@@ -100,5 +101,6 @@ class StreamJob(ABC):
 
     def _take(self, rows: DataFrame, number: int) -> None:
         batch = OPENING_BATCH + 1 + number
-        self.update(rows, batch)
+        with job_scope(self.spark):
+            self.update(rows, batch)
         log.info("%s stored batch %d in %s", type(self).__name__, batch, self.location)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.reshape import decimals_as_doubles
-from tillwise.schemas import REPORT_DATE
+from tillwise.schemas import FEEDS_UNTIL, REPORT_DATE
 from tillwise.sources.tables import read_orders, read_products, table_path
 from tillwise.sources.workspace import new_folder
 from tillwise.streaming.alerts import SilenceAlerts
@@ -18,9 +18,6 @@ from tillwise.streaming.returns import ReturnMatching
 from tillwise.streaming.sales import DailyCategorySales, LiveKpis, SlidingTopProducts
 from tillwise.streaming.visits import ShoppingVisits
 
-# Alerts and rankings cover the days from the report date to this one.
-LIVE_UNTIL = date(2024, 12, 31)
-
 
 def stream_clean_customers(
     spark: SparkSession, folder: str, location: str | None = None
@@ -65,27 +62,39 @@ def stream_daily_category_sales(
     return decimals_as_doubles(job.catch_up(table_path(folder, "order_feed")))
 
 
-def stream_top_products(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def stream_top_products(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    since: date = REPORT_DATE,
+    until: date = FEEDS_UNTIL,
+) -> DataFrame:
     """The ten best-earning products of every sliding seven-day window.
 
-    One row per last day of a window and place, over the current versions of the fed orders.
+    One row per last day of a window and place, over the current versions of the fed orders. The
+    windows lie within ``since`` and ``until``, which must stay the same for a location.
     """
     location = location or new_folder(spark, "top-products")
-    first_end = REPORT_DATE + timedelta(days=6)
-    job = SlidingTopProducts(spark, location, read_products(spark, folder), first_end, LIVE_UNTIL)
+    first_end = since + timedelta(days=6)
+    job = SlidingTopProducts(spark, location, read_products(spark, folder), first_end, until)
     return decimals_as_doubles(job.catch_up(table_path(folder, "order_feed")))
 
 
 def stream_silence_alerts(
-    spark: SparkSession, folder: str, location: str | None = None
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    since: date = REPORT_DATE,
+    until: date = FEEDS_UNTIL,
 ) -> DataFrame:
     """The days on which customers pass 90 days of silence, and when they are won back.
 
     One row per alert, also for customers who never appear in the feed. A purchase that arrives late
-    withdraws an alert that it proves wrong.
+    withdraws an alert that it proves wrong. Alerts are dated from ``since`` to ``until``, which
+    must stay the same for a location.
     """
     location = location or new_folder(spark, "silence-alerts")
-    job = SilenceAlerts(spark, location, read_orders(spark, folder), REPORT_DATE, LIVE_UNTIL)
+    job = SilenceAlerts(spark, location, read_orders(spark, folder), since, until)
     return job.catch_up(table_path(folder, "order_feed"))
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tillwise.feeds.changes import ORDER_CHANGES, ChangeLog, signed, usable_orders
 from tillwise.feeds.tally import SalesTally, movements
-from tillwise.operators.joins import with_keys
+from tillwise.operators.joins import with_keys, within_range_of
 from tillwise.orders import average_order_value, summed, with_products
 from tillwise.sales.products import best_earning_first
 from tillwise.schemas import ORDERS
 from tillwise.sources.batches import NO_BATCH, BatchLog, RestatedTable
+from tillwise.sources.tables import store_once
 from tillwise.streaming.job import OPENING_BATCH, StreamJob
 
 _FIGURES = "total_orders bigint, buyers bigint, total_revenue decimal(28,2)"
@@ -66,6 +67,8 @@ class LiveKpis(_TalliedSales):
         self.figures = BatchLog(spark, f"{location}/figures", f"{_FIGURES}, avg_order_value double")
 
     def open(self) -> None:
+        # What a version replaces must be what was tallied, even if the orders are reloaded later.
+        self.opening = store_once(self.opening, f"{self.location}/opening")
         if self.figures.last_batch() == NO_BATCH:
             self.tally.add(OPENING_BATCH, signed(self.opening, 1))
             self.publish(OPENING_BATCH)
@@ -145,7 +148,9 @@ class SlidingTopProducts(_TalliedSales):
 
     def publish(self, batch: int) -> None:
         touched = self._in_windows(self.tally.at(batch).select("order_date"))
-        daily = self.tally.net(self.tally.through(batch))
+        span = F.sequence(F.date_sub("window_end", self._days - 1), "window_end")
+        days = touched.select("window_end").distinct().select(F.explode(span).alias("order_date"))
+        daily = self.tally.net(within_range_of(self.tally.through(batch), days, "order_date"))
         place = F.row_number().over(Window.partitionBy("window_end").orderBy(*best_earning_first()))
         ranking = (
             with_keys(self._in_windows(daily), touched, "window_end")

@@ -1,97 +1,161 @@
 """Shopping visits: runs of one customer's purchases without a long pause."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import MINUTE, micros_between
-from tillwise.operators.joins import splittable_join
-from tillwise.orders import completed
+from tillwise.functions.dates import HOUR, MINUTE, micros_between
+from tillwise.operators.joins import splittable_join, without_keys
+from tillwise.orders import completed, summed
 from tillwise.sources.batches import CondensedLog, RestatedTable
-from tillwise.streaming.job import StreamJob, cached
+from tillwise.sources.workspace import materialize
+from tillwise.streaming.job import StreamJob
 
 LONGEST_PAUSE = 30 * MINUTE
 
+# A visit that has lasted longer is extended from its stored members, without reading its events.
+LONG_VISIT = 2 * HOUR
+
 _EVENT = """customer_id string, slot bigint, changed_at timestamp,
             event_id bigint, order_id string, product_id string"""
-_VISIT = """customer_id string, visit_start timestamp, visit_end timestamp, first_slot bigint,
+_VISIT = """customer_id string, visit_start timestamp, visit_end timestamp,
             event_count bigint, order_count bigint, product_count bigint"""
 
 _SLOT_KEY = ["customer_id", "slot"]
-_VISIT_KEY = ["customer_id", "visit_start"]
+_VISIT_KEY = ["visit_end", "customer_id", "visit_start"]
+_MEMBERS = {"order_id": "order_count", "product_id": "product_count"}
+_COUNTS = ["event_count", *_MEMBERS.values()]
+
+
+def _slot(moment: str) -> Column:
+    return F.unix_micros(moment) - F.pmod(F.unix_micros(moment), F.lit(LONGEST_PAUSE))
+
+
+def _is_long() -> Column:
+    return micros_between("visit_start", "visit_end") > LONG_VISIT
 
 
 def slotted_events(feed: DataFrame) -> DataFrame:
     """The events that make up visits, each with its ``slot``: a stretch as long as a pause."""
-    moment = F.unix_micros("changed_at")
-    slot = (moment - F.pmod(moment, F.lit(LONGEST_PAUSE))).alias("slot")
-    events = completed(feed).dropna(subset=["customer_id"])
-    return events.select("customer_id", slot, "changed_at", "event_id", "order_id", "product_id")
+    events = completed(feed).dropna(subset=["customer_id"]).withColumn("slot", _slot("changed_at"))
+    return events.select(*_SLOT_KEY, "changed_at", "event_id", "order_id", "product_id")
 
 
-def group_into_visits(events: DataFrame) -> DataFrame:
-    """The visits in ``slotted_events``. Repeated events count once.
+def _with_visit(parts: DataFrame) -> DataFrame:
+    """Add the start and end of its visit to each part, which lasts from ``first`` to ``last``.
 
-    A customer's events in one slot always share a visit. Visits are therefore found from the
-    slots, of which a customer has 48 a day at most, and events are never gathered by customer,
+    A customer's parts that start in one slot always share a visit. Visits are therefore found from
+    the slots, of which a customer has 48 a day at most, and events are never gathered by customer,
     as a session window would do.
     """
     in_order = Window.partitionBy("customer_id").orderBy("slot")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pause = micros_between(F.lag("last").over(in_order), "first")
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    pause = micros_between(F.max("last").over(before), "first")
+    whole_visit = Window.partitionBy("customer_id", "visit_start")
     slots = (
-        events.groupBy(*_SLOT_KEY)
-        .agg(F.min("changed_at").alias("first"), F.max("changed_at").alias("last"))
+        parts.groupBy(*_SLOT_KEY)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("opens", F.when(pause.isNull() | (pause > LONGEST_PAUSE), F.col("first")))
-        .select(*_SLOT_KEY, F.max("opens").over(so_far).alias("visit_start"))
-    )
-    return (
-        splittable_join(events, slots, _SLOT_KEY)
-        .groupBy(*_VISIT_KEY)
-        .agg(
-            F.max("changed_at").alias("visit_end"),
-            F.min("slot").alias("first_slot"),
-            F.count_distinct("event_id").alias("event_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("product_id").alias("product_count"),
-        )
+        .withColumn("visit_start", F.max("opens").over(so_far))
+        .select(*_SLOT_KEY, "visit_start", F.max("last").over(whole_visit).alias("visit_end"))
     )
+    return splittable_join(parts, slots, _SLOT_KEY)
 
 
 class ShoppingVisits(StreamJob):
     """Groups completed order events into visits, of any length.
 
-    A batch regroups each of its customers' events from the first visit that it can reach.
+    A batch regroups each of its customers' events from the first visit that it can reach. Their
+    longest visit, if it is long, takes part whole: its counts grow by the orders and products that
+    are new to it. So the endless visit of a counter account costs a batch only what it adds.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._events = CondensedLog(spark, f"{location}/events", _EVENT, ordered_by="slot")
         self._visits = RestatedTable(spark, f"{location}/visits", _VISIT, _VISIT_KEY)
+        self._members = {
+            member: CondensedLog(
+                spark,
+                f"{location}/long_visits/{member}",
+                f"customer_id string, {member} string, seen_at timestamp",
+                ordered_by=member,
+            )
+            for member in _MEMBERS
+        }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return slotted_events(stream)
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        self._events.write(batch, rows)
-        arrivals = (
-            self._events.at(batch)
-            .groupBy("customer_id")
-            .agg(F.min("changed_at").alias("earliest"), F.min("slot").alias("slot"))
+        known = self._events.earlier_matches(batch, rows, "slot")
+        self._events.write(batch, without_keys(rows.distinct(), known, "event_id"))
+        reopened = materialize(self._reopened(batch))
+        parts = materialize(_with_visit(self._parts(batch, reopened)))
+        counts = parts.select(*_VISIT_KEY, *_COUNTS)
+        for member, count in _MEMBERS.items():
+            added = self._add_members(batch, parts, member).withColumn(count, F.lit(1))
+            counts = counts.unionByName(added, allowMissingColumns=True)
+        visits = counts.groupBy(*_VISIT_KEY).agg(*summed(*_COUNTS)).fillna(0, _COUNTS)
+        self._visits.restate(batch, visits, touched=reopened)
+
+    def result(self) -> DataFrame:
+        return self._visits.read()
+
+    def _reopened(self, batch: int) -> DataFrame:
+        """The stored visits that the batch can reach, and whether each ``stays_whole``."""
+        fresh = self._events.at(batch)
+        reach = F.timestamp_micros(F.unix_micros(F.min("changed_at")) - LONGEST_PAUSE)
+        arrivals = fresh.groupBy("customer_id").agg(reach.alias("reach"))
+        (furthest,) = fresh.agg(F.unix_micros(reach)).first()
+        by_length = Window.partitionBy("customer_id").orderBy(
+            micros_between("visit_end", "visit_start"), "visit_start"
         )
-        # The semi join narrows the stored visits before their current versions are picked.
-        reopened = (
+        # The filter and the semi join narrow the stored visits before their versions are picked.
+        return (
             self._visits.after(batch - 1)
+            .where(F.col("visit_end") >= F.timestamp_micros(F.lit(furthest).cast("bigint")))
             .join(arrivals, "customer_id", "semi")
             .join(arrivals, "customer_id")
-            .where(micros_between("visit_end", "earliest") <= LONGEST_PAUSE)
+            .where(F.col("visit_end") >= F.col("reach"))
+            .withColumn("stays_whole", _is_long() & (F.row_number().over(by_length) == 1))
         )
-        reached = arrivals.select(*_SLOT_KEY).union(reopened.select("customer_id", "first_slot"))
-        with cached(reached.groupBy("customer_id").agg(F.min("slot").alias("since"))) as starts:
-            # The overall bound lets the Parquet reader skip older events.
-            (since,) = starts.agg(F.min("since")).first()
-            recent = self._events.through(batch).where(F.col("slot") >= F.lit(since))
-            affected = splittable_join(recent, starts, ["customer_id"]).where("slot >= since")
-            self._visits.restate(batch, group_into_visits(affected), touched=reopened)
 
-    def result(self) -> DataFrame:
-        return self._visits.read().drop("first_slot")
+    def _parts(self, batch: int, reopened: DataFrame) -> DataFrame:
+        """The visits that stay whole, the batch's events, and those of other reopened visits."""
+        whole = reopened.where("stays_whole")
+        regrouped = reopened.where("NOT stays_whole").select("customer_id", _slot("visit_start"))
+        starts = materialize(
+            self._events.at(batch)
+            .select(*_SLOT_KEY)
+            .union(regrouped)
+            .groupBy("customer_id")
+            .agg(F.min("slot").alias("since"))
+            .join(whole.select(*_VISIT_KEY), "customer_id", "left")
+        )
+        # The overall bound lets the Parquet reader skip older events.
+        (since,) = starts.agg(F.min("since")).first()
+        recent = self._events.through(batch).where(F.col("slot") >= F.lit(since))
+        moment = F.col("changed_at")
+        is_inside = moment.between(F.col("visit_start"), F.col("visit_end"))
+        is_counted = is_inside & (F.col("batch") < batch)
+        events = (
+            splittable_join(recent, starts, ["customer_id"])
+            .where((F.col("slot") >= F.col("since")) & ~is_counted.eqNullSafe(True))
+            .withColumns({"first": moment, "last": moment, "event_count": F.lit(1)})
+            .select(*_SLOT_KEY, "first", "last", "event_count", *_MEMBERS)
+        )
+        spans = whole.withColumnsRenamed({"visit_start": "first", "visit_end": "last"})
+        slotted = spans.withColumn("slot", _slot("first"))
+        return events.unionByName(slotted, allowMissingColumns=True)
+
+    def _add_members(self, batch: int, parts: DataFrame, member: str) -> DataFrame:
+        """The orders or products that are new to each visit. Those of long visits are stored."""
+        log, keys = self._members[member], [*_VISIT_KEY, member]
+        met = parts.dropna(subset=member).groupBy(*keys).agg(F.min("first").alias("seen_at"))
+        stored = log.earlier_matches(batch, parts.where(_is_long()), member, "customer_id")
+        whole = parts.where("stays_whole").select(*_VISIT_KEY, "first", "last")
+        is_inside = F.col("seen_at").between(F.col("first"), F.col("last"))
+        counted = splittable_join(stored, whole, ["customer_id"]).where(is_inside)
+        added = materialize(without_keys(met.where(_is_long()), counted, *keys))
+        log.write(batch, added)
+        return added.union(met.where(~_is_long()))
