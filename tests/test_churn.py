@@ -4,9 +4,9 @@ import math
 from collections import Counter
 from decimal import Decimal
 
-from tests.support import customers, days_ago, duck, orders, products, purchases_of, rows
+from tests import support
+from tests.support import at, customers, days_ago, duck, event, orders, products, purchases_of, rows
 from tillwise.churn import history, outreach, queries, status
-from tillwise.churn.reactivation import reactivation
 from tillwise.churn.status import ACTIVE, AT_RISK, HIGH_VALUE_CHURNED, SLIPPING_AWAY
 from tillwise.definitions import definition
 from tillwise.schemas import REPORT_DATE
@@ -67,11 +67,26 @@ def test_a_status_that_nobody_was_seen_to_leave_keeps_its_customers(spark):
     assert rows(occupied) == [(month, ACTIVE, 1.0) for month in range(1, 13)]
 
 
-def test_reactivation_counts_the_ninety_days_from_the_report_date(spark):
-    before = purchases_of(spark, A=[days_ago(100)], B=[days_ago(100)])
-    after = purchases_of(spark, A=[days_ago(0), days_ago(-89)], B=[days_ago(-90)])
-    result = reactivation(before, customers(spark, "A", "B"), after, REPORT_DATE)
-    assert rows(result) == [(SLIPPING_AWAY, 2, 1, 50.0, 20, 10.0)]
+def test_comebacks_count_in_stored_orders_and_feed_once_the_period_has_ended(spark, tmp_path):
+    history = purchases_of(spark, **dict.fromkeys("ABCDE", [days_ago(140)]))
+    stored = purchases_of(spark, A=[days_ago(40)], B=[days_ago(-50)])
+    returned = {"order_id": "returned", "customer_id": "C", "order_date": days_ago(10)}
+    feed = [
+        event(1, changed_at=at(days=1), status="Returned", **returned),
+        event(2, "fed", at(days=49), customer_id="D", order_date=days_ago(-49), revenue=15),
+    ]
+    folder = support.store(
+        tmp_path,
+        shop_orders=history.union(stored).union(orders(spark, returned)),
+        shop_customers=customers(spark, *"ABCDE"),
+        order_feed=support.order_feed(spark, *feed),
+    )
+    ended, running = (queries.churn_reactivation(spark, folder, days_ago(n)) for n in (40, 30))
+    assert rows(ended) == [(SLIPPING_AWAY, 5, 2, 40.0, 25, 5.0, 90)]
+    assert rows(running) == [
+        (ACTIVE, 1, 0, None, 0, None, 81),
+        (SLIPPING_AWAY, 4, 2, None, 25, None, 81),
+    ]
 
 
 def test_a_tenth_of_every_status_and_region_is_asked(spark, any_shop):

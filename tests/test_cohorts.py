@@ -2,8 +2,9 @@
 
 from datetime import date
 
-from tests.support import customers, days_ago, products, purchases_of, rows
-from tillwise.cohorts import acquisition, retention
+from tests.support import customers, days_ago, products, purchases_of, rows, store
+from tillwise.cohorts import acquisition, queries, retention
+from tillwise.operators.reshape import union_all
 from tillwise.schemas import REPORT_DATE
 
 
@@ -42,7 +43,20 @@ def test_a_comeback_is_judged_only_after_its_time_is_up(spark):
     assert rows(result, "new_customers", "came_back", "comeback_pct") == [(3, 1, 33.3)]
 
 
-def test_every_account_with_a_signup_date_has_one_outcome(spark):
+def test_only_accounts_whose_thirty_days_were_observed_are_rated(spark, tmp_path):
     sales = purchases_of(spark, A=[days_ago(101)], B=[days_ago(70)], C=[days_ago(69)], D=[None])
-    accounts = customers(spark, *"ABCDE", signup_date=days_ago(100)).union(customers(spark, "F"))
-    assert rows(acquisition.signup_conversion(sales, accounts)) == [("2024-06", 5, 1, 1, 1, 2, 40)]
+    signups = {"ABCDE": days_ago(100), "F": None, "G": days_ago(200), "H": days_ago(31)}
+    accounts = [customers(spark, *ids, signup_date=day) for ids, day in signups.items()]
+    folder = store(
+        tmp_path,
+        shop_orders=sales.union(purchases_of(spark, I=[days_ago(1)])),
+        shop_customers=union_all([*accounts, customers(spark, "I", signup_date=days_ago(30))]),
+    )
+    assert rows(queries.signup_conversion(spark, folder)) == [
+        ("2024-03", 1, 0, 0, 0, 0, 1, 0, None),
+        ("2024-06", 5, 1, 1, 1, 1, 1, 4, 50.0),
+        ("2024-08", 1, 0, 0, 0, 0, 1, 1, 0.0),
+        ("2024-09", 1, 0, 1, 0, 0, 0, 0, None),
+    ]
+    earlier = queries.signup_conversion(spark, folder, as_of=days_ago(70))
+    assert rows(earlier, "signup_month", "conversion_pct") == [("2024-03", None), ("2024-06", None)]

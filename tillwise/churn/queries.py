@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.churn import history, outreach, reactivation, status
-from tillwise.feeds.changes import current_orders
+from tillwise.feeds.changes import merged_orders
 from tillwise.functions.draws import DEFAULT_SEED
 from tillwise.operators.reshape import decimals_as_doubles
 from tillwise.schemas import REPORT_DATE, REPORT_START
@@ -110,7 +110,11 @@ def churn_status_projection(
 
 
 def churn_reactivation(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """How many customers of each status bought again within 90 days, going by the order feed."""
-    later = current_orders(read_table(spark, folder, "order_feed"))
-    tables = _orders_and_customers(spark, folder)
-    return decimals_as_doubles(reactivation.reactivation(*tables, later, as_of))
+    """How many customers of each status bought again within 90 days.
+
+    One row per status, over the stored orders with the feed merged in. Rates are null while the
+    orders do not yet cover the 90 days.
+    """
+    orders = merged_orders(read_orders(spark, folder), read_table(spark, folder, "order_feed"))
+    customers = read_customers(spark, folder)
+    return decimals_as_doubles(reactivation.reactivation(orders, customers, as_of))

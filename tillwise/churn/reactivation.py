@@ -6,37 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.churn.status import DEFAULT_RULES, ChurnRules
-from tillwise.customers.activity import customer_activity
+from tillwise.functions.dates import days_since
 from tillwise.functions.numbers import ratio, rounded_percent
-from tillwise.orders import completed, sales_by, with_customers
+from tillwise.orders import dated_sales, with_customers
+from tillwise.sources.workspace import materialize
 
 
 def reactivation(
     orders: DataFrame,
     customers: DataFrame,
-    later_orders: DataFrame,
     as_of: date,
     days: int = 90,
     rules: ChurnRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per status on ``as_of``: who bought in the ``days`` from then on, and for how much.
 
-    A status uses only the ``orders`` dated before ``as_of``.
+    A status uses only the orders dated before ``as_of``. ``days_observed`` tells how far the orders
+    reach into the period. Until they cover all of it, the two rates are null.
     """
-    day = F.col("order_date")
-    activity = with_customers(customer_activity(orders.where(day < as_of), as_of), customers)
-    following = completed(later_orders).where((day >= as_of) & (day < as_of + timedelta(days)))
-    everyone, came_back = F.count("*"), F.count("total_revenue")
-    revenue = F.coalesce(F.sum("total_revenue"), F.lit(0))
+    day, revenue = F.col("order_date"), F.col("revenue")
+    is_past, is_following = day < as_of, day.between(as_of, as_of + timedelta(days - 1))
+    activity = materialize(
+        dated_sales(orders)
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(is_past).alias("total_orders"),
+            F.sum(F.when(is_past, revenue)).alias("total_spent"),
+            days_since(F.max(F.when(is_past, day)), as_of).alias("days_since_order"),
+            F.sum(F.when(is_following, revenue)).alias("later_spend"),
+            F.max(day).alias("last_day"),
+        )
+    )
+    (last_day,) = activity.agg(F.max("last_day")).first()
+    observed = min(max((last_day - as_of).days + 1, 0), days) if last_day else 0
+    has_ended = F.lit(observed == days)
+    everyone, came_back = F.count("*"), F.count("later_spend")
+    later_revenue = F.coalesce(F.sum("later_spend"), F.lit(0))
     return (
-        activity.select("customer_id", rules.status())
-        .join(sales_by(following, "customer_id"), "customer_id", "left")
-        .groupBy("churn_status")
+        with_customers(activity.where(F.col("total_orders") > 0), customers)
+        .groupBy(rules.status())
         .agg(
             everyone.alias("customer_count"),
             came_back.alias("came_back"),
-            rounded_percent(came_back, everyone).alias("comeback_pct"),
-            revenue.alias("later_revenue"),
-            ratio(revenue, everyone).alias("revenue_per_customer"),
+            F.when(has_ended, rounded_percent(came_back, everyone)).alias("comeback_pct"),
+            later_revenue.alias("later_revenue"),
+            F.when(has_ended, ratio(later_revenue, everyone)).alias("revenue_per_customer"),
+            F.lit(observed).alias("days_observed"),
         )
     )

@@ -9,6 +9,7 @@ from tillwise.customers.activity import purchase_totals
 from tillwise.functions.dates import days_since, month_label
 from tillwise.functions.numbers import ratio, rounded_percent
 from tillwise.orders import dated_sales, sales_by, with_products
+from tillwise.sources.workspace import materialize
 
 COMEBACK_DAYS = 90
 CONVERSION_DAYS = 30
@@ -43,24 +44,35 @@ def retention_by_first_category(
 
 
 def signup_conversion(
-    orders: DataFrame, customers: DataFrame, days: int = CONVERSION_DAYS
+    orders: DataFrame, customers: DataFrame, as_of: date, days: int = CONVERSION_DAYS
 ) -> DataFrame:
-    """The accounts of each signup month, by when their first dated sale came.
+    """The accounts of each signup month before ``as_of``, by when their first sale came.
 
-    An account has converted if that was before signing up or within ``days`` of it.
+    An account has converted if that was before signing up or within ``days`` of it. Only
+    ``rated_accounts`` count towards the rate: those whose days all lie before ``as_of`` and within
+    the dates that the sales cover, and whose sales are not all undated. Without any, it is null.
     """
-    wait = F.datediff("first_order_date", "signup_date")
+    buyers = materialize(purchase_totals(orders))
+    first_day, last_day = buyers.agg(F.min("first_order_date"), F.max("last_order_date")).first()
+    signup, deadline = F.col("signup_date"), F.date_add("signup_date", days)
+    wait, has_bought = F.datediff("first_order_date", signup), F.col("total_orders").isNotNull()
+    is_undated = has_bought & wait.isNull()
+    is_observed = (signup >= F.lit(first_day)) & (deadline <= F.lit(last_day)) & (deadline < as_of)
+    is_rated = is_observed & ~is_undated
+    rated, converted = F.count_if(is_rated), F.count_if(is_rated & (wait <= days))
     return (
-        customers.dropna(subset=["signup_date"])
-        .join(purchase_totals(orders), "customer_id", "left")
-        .groupBy(F.trunc("signup_date", "month").alias("signup_month"))
+        customers.where(signup < as_of)
+        .join(buyers, "customer_id", "left")
+        .groupBy(F.trunc(signup, "month").alias("signup_month"))
         .agg(
             F.count("*").alias("accounts"),
             F.count_if(wait < 0).alias("bought_before"),
             F.count_if(wait.between(0, days)).alias("bought_soon"),
             F.count_if(wait > days).alias("bought_later"),
-            F.count_if(wait.isNull()).alias("never_bought"),
-            rounded_percent(F.count_if(wait <= days), F.count("*")).alias("conversion_pct"),
+            F.count_if(is_undated).alias("bought_undated"),
+            F.count_if(~has_bought).alias("never_bought"),
+            rated.alias("rated_accounts"),
+            rounded_percent(converted, rated).alias("conversion_pct"),
         )
         .withColumn("signup_month", month_label("signup_month"))
     )

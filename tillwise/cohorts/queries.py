@@ -68,9 +68,11 @@ def retention_by_first_category(
     return acquisition.retention_by_first_category(orders, products, as_of)
 
 
-def signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def signup_conversion(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """How many of each month's new accounts go on to buy, and how soon.
 
-    One row per signup month. An account converts if it has bought by 30 days after signing up.
+    One row per signup month. An account converts if it has bought by 30 days after signing up. The
+    rate leaves out accounts whose 30 days the orders do not cover.
     """
-    return acquisition.signup_conversion(read_orders(spark, folder), read_customers(spark, folder))
+    orders, customers = read_orders(spark, folder), read_customers(spark, folder)
+    return acquisition.signup_conversion(orders, customers, as_of)
