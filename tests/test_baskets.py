@@ -5,15 +5,19 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
-from tests.support import assert_matches_sql, orders, rows
+import pytest
+
+from tests.support import assert_matches_sql, orders, rows, store
+from tillwise.baskets import queries
 from tillwise.baskets.itemsets import frequent_product_sets
 from tillwise.baskets.pairs import bought_together
 from tillwise.definitions import definition
 from tillwise.sources.tables import read_orders
 
 
-def test_cutting_busy_accounts_into_tiles_loses_no_pair(scattered, awkward_shop):
-    pairs = bought_together(read_orders(scattered, awkward_shop), products_per_tile=2)
+@pytest.mark.parametrize("tile", [1, 2, 4])
+def test_cutting_busy_accounts_into_tiles_loses_no_pair(scattered, awkward_shop, tile):
+    pairs = bought_together(read_orders(scattered, awkward_shop), products_per_tile=tile)
     assert pairs.count() > 0
     assert_matches_sql(pairs, definition("products_bought_together"), awkward_shop)
 
@@ -25,6 +29,22 @@ def test_an_account_that_buys_everything_at_once_lists_no_pairs(spark):
     assert rows(bought_together(sales)) == [("P1", "P2", 2, 2, 2, 100.0)]
 
 
+def test_busy_accounts_list_only_the_products_that_they_share(spark, tmp_path):
+    # Each counter's day holds over 400 million pairs, all of products that have a second buyer.
+    counters = [{"customer_id": c, "product_id": f"{c}{n}"} for c in "XY" for n in range(30_000)]
+    singles = [sale | {"customer_id": sale["product_id"]} for sale in counters]
+    shared = [{"customer_id": c, "product_id": p} for c in "XY" for p in ("S1", "S2")]
+    basket = [{"product_id": p} for p in ("X1", "X2", "Y1", "S1")]
+    folder = store(tmp_path, shop_orders=orders(spark, *counters, *singles, *shared, *basket))
+    assert [row[:3] for row in rows(queries.products_bought_together(spark, folder))] == [
+        ("S1", "S2", 2),
+        ("S1", "X1", 2),
+        ("S1", "X2", 2),
+        ("S1", "Y1", 2),
+        ("X1", "X2", 2),
+    ]
+
+
 def test_frequent_sets_equal_those_of_brute_force(scattered):
     random = Random(1)
     baskets = [sorted(random.sample("abcdefgh", random.randint(1, 8))) for _ in range(40)]

@@ -1,20 +1,21 @@
 """Pairs of products that several customers have bought on one day.
 
 A counter account buys most of the catalog every day, so listing each day's pairs would be
-quadratic. Three things keep the result exact without that:
+quadratic. Four things keep the result exact without that:
 
 * A customer's days for a product are folded into 64-bit masks. Two products were bought together
   if their masks overlap, which is one test for 64 days.
-* The busiest account lists no pairs at all. A reported pair needs a second customer, so it is
-  found without that account, whose masks are then only looked up.
-* Any other account with many products is cut into tiles of a bounded size, which different tasks
-  compare.
+* A reported pair needs two customers, so it is still found if one of them does not list it. That
+  one's masks are only looked up. The busiest account therefore lists no pairs at all.
+* For the same reason, the other crowded accounts list only products that two of them share.
+* What they still list is cut into tiles of a bounded size, which different tasks compare.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import percent, single_bit
+from tillwise.operators.joins import splittable_join
 from tillwise.orders import dated_sales
 from tillwise.session import shuffle_width
 from tillwise.sources.workspace import materialize
@@ -39,6 +40,11 @@ def _overlap(days_a: Column, days_b: Column) -> Column:
     return days_a.bitwiseAND(days_b) != 0
 
 
+def _crowded_periods(masks: DataFrame, products_per_tile: int) -> DataFrame:
+    blocks = F.ceil(F.count("*") / products_per_tile).alias("blocks")
+    return materialize(masks.groupBy(*_PERIOD).agg(blocks).where(F.col("blocks") > 1))
+
+
 def _in_tiles(masks: DataFrame, crowded: DataFrame) -> DataFrame:
     """Deal a period's products into blocks, and copy each to the tiles that pair its ``block``.
 
@@ -73,32 +79,45 @@ def bought_together(orders: DataFrame, products_per_tile: int = PRODUCTS_PER_TIL
     ``attach_pct`` relates those customers to the buyers of the less popular of the two.
     """
     masks = materialize(_day_masks(orders))
-    crowded = materialize(
-        masks.groupBy(*_PERIOD)
-        .agg(F.ceil(F.count("*") / products_per_tile).alias("blocks"))
-        .where(F.col("blocks") > 1)
+    crowded = _crowded_periods(masks, products_per_tile)
+    accounts = crowded.groupBy("customer_id").agg(F.sum(F.col("blocks") ** 2).alias("tiles"))
+    (busiest,) = accounts.agg(F.max_by("customer_id", "tiles")).first()
+    customer, is_crowded = F.col("customer_id"), F.col("tiles").isNotNull()
+    marked = masks.join(materialize(accounts), "customer_id", "left")
+
+    sole = F.when(F.min(customer) == F.max(customer), F.min(customer)).alias("sole_crowded_buyer")
+    products = materialize(
+        masks.groupBy("product_id")
+        .agg(F.count_distinct(customer).alias("buyers"))
+        .where(F.col("buyers") >= 2)
+        .join(marked.where(is_crowded).groupBy("product_id").agg(sole), "product_id", "left")
     )
-    tiles = crowded.groupBy("customer_id").agg(F.sum(F.col("blocks") ** 2).alias("tiles"))
-    (busiest,) = tiles.agg(F.max_by("customer_id", "tiles")).first()
-    is_busiest = F.col("customer_id").eqNullSafe(busiest)
-
-    buyers = masks.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers"))
-    busiest_days = (
-        masks.where(is_busiest)
-        .groupBy("product_id")
+    pairable = marked.join(products, "product_id")
+    is_spared = customer.eqNullSafe(busiest) | customer.eqNullSafe(F.col("sole_crowded_buyer"))
+    listed = pairable.where(~is_spared).select(masks.columns)
+    crowded_days = materialize(
+        pairable.where(is_crowded)
+        .groupBy(customer, "product_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("period", "days"))).alias("days"))
     )
-    products = materialize(buyers.join(busiest_days, "product_id", "left"))
-    busiest_pairs_them = F.exists(
+
+    def look_up(pairs: DataFrame, side: str) -> DataFrame:
+        days = crowded_days.toDF("spared", f"product_{side}", f"days_{side}")
+        return splittable_join(pairs, days, ["spared", f"product_{side}"], "left")
+
+    spared_pairs_them = F.exists(
         F.map_entries("days_a"),
         lambda a: _overlap(a["value"], F.try_element_at("days_b", a["key"])),
     )
     customers = F.col("pair_customers")
     return (
-        _customers_per_pair(_in_tiles(masks.where(~is_busiest), crowded))
-        .join(products.toDF("product_a", "buyers_a", "days_a"), "product_a")
-        .join(products.toDF("product_b", "buyers_b", "days_b"), "product_b")
-        .withColumn("pair_customers", customers + F.when(busiest_pairs_them, 1).otherwise(0))
+        _customers_per_pair(_in_tiles(listed, _crowded_periods(listed, products_per_tile)))
+        .join(products.toDF("product_a", "buyers_a", "sole_a"), "product_a")
+        .join(products.toDF("product_b", "buyers_b", "sole_b"), "product_b")
+        .withColumn("spared", F.coalesce("sole_a", "sole_b", F.lit(busiest)))
+        .transform(look_up, "a")
+        .transform(look_up, "b")
+        .withColumn("pair_customers", customers + F.when(spared_pairs_them, 1).otherwise(0))
         .where(customers >= 2)
         .select("product_a", "product_b", customers, "buyers_a", "buyers_b")
         .withColumn("attach_pct", percent(customers, F.least("buyers_a", "buyers_b")))

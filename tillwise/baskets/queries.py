@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.baskets import itemsets, pairs
 from tillwise.sources.tables import read_orders
+from tillwise.sources.workspace import materialize_job
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,7 +13,7 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     One row per pair that at least two customers have each bought on a single day, with the buyers
     of either product and the share of the rarer one's buyers who took both.
     """
-    return pairs.bought_together(read_orders(spark, folder))
+    return materialize_job(spark, lambda: pairs.bought_together(read_orders(spark, folder)))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,4 +22,5 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     One row per set of two or more products. A customer's basket is everything that they have ever
     bought.
     """
-    return itemsets.frequent_product_sets(read_orders(spark, folder))
+    orders = read_orders(spark, folder)
+    return materialize_job(spark, lambda: itemsets.frequent_product_sets(orders))
