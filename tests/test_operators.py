@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import few_examples, in_order, rows
-from tillwise.operators import joins, medians, ordering, quantiles, reshape, timelines
+from tillwise.operators import cleaning, joins, medians, ordering, quantiles, reshape, timelines
 from tillwise.operators.components import connected_components
 from tillwise.operators.sampling import stratified_sample
 from tillwise.sources.tables import small_table
@@ -159,7 +159,7 @@ def test_early_steps_are_found_across_masks(spark):
     steps = {"a": [58, 59, 59, 60, 70, 71, 500], "b": [-1, 0], "c": [120]}
     df = small_table(spark, [(k, s) for k in steps for s in steps[k]], "key string, step int")
     expected = {(k, min(own), s - min(own)) for k, own in steps.items() for s in own}
-    found = timelines.early_steps(df, "key", F.col("step"), within=12)
+    found = timelines.early_steps(timelines.step_masks(df, "key", F.col("step")), "key", within=12)
     assert rows(found) == in_order(row for row in expected if row[2] <= 12)
 
 
@@ -185,3 +185,13 @@ def test_a_stratified_sample_is_exact_even_and_repeatable(scattered):
     assert set(ranks.values()) == {1}
     assert statistics.mean(ranks) / 2000 == pytest.approx(0.5, abs=1.5 / math.sqrt(len(ranks)))
     assert sample(df.repartition(3), seed=1) == drawn != sample(df, seed=2)
+
+
+def test_imputing_from_one_count_equals_imputing_step_by_step(any_session):
+    records = [("a", 1.0, 1.0), ("a", 2.0, None), *[("a", None, 4.0)] * 3, ("b", 9.0, 7.0)]
+    records += [("c", None, None), (None, 8.0, 7.0), (None, None, 7.0), ("b", 11.0, 8.0)]
+    df = small_table(any_session, records, "item string, price double, units double")
+    by_item = cleaning.impute_group_median(df, "price", by="item")
+    filled = rows(cleaning.impute_in_two_steps(df, "price", by="item", others=["units"]))
+    assert filled == rows(cleaning.impute_median(by_item, ["price", "units"]))
+    assert {("a", 1.5, 4.0), ("c", 1.75, 5.5), (None, 1.75, 7.0)} <= set(filled)

@@ -84,7 +84,7 @@ def add_calendar_parts(orders: DataFrame) -> DataFrame:
 
 
 def repair_orders(parsed: DataFrame) -> DataFrame:
-    """Fill the gaps in parsed orders and derive revenue. Reads ``parsed`` three times.
+    """Fill the gaps in parsed orders and derive revenue. Reads ``parsed`` twice.
 
     The order of the steps matters. The overall median price counts the prices just filled per
     product, and orders without a customer or product are dropped only after they have had their
@@ -93,8 +93,7 @@ def repair_orders(parsed: DataFrame) -> DataFrame:
     return (
         orders_to_repair(parsed)
         .fillna({"discount": 0.0})
-        .transform(steps.impute_group_median, "unit_price", by="product_id")
-        .transform(steps.impute_median, ["unit_price", "quantity"])
+        .transform(steps.impute_in_two_steps, "unit_price", by="product_id", others=["quantity"])
         .withColumn("quantity", truncate_int(F.col("quantity")))
         .dropna(subset=ORDER_KEYS)
         .transform(add_revenue)

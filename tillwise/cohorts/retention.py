@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_index, month_label, month_start
 from tillwise.functions.numbers import ratio, rounded_percent
 from tillwise.operators.reshape import pivot_cells
-from tillwise.operators.timelines import early_steps
+from tillwise.operators.timelines import early_steps, step_masks
 from tillwise.orders import dated_sales, sales_by, summed, with_customers
 from tillwise.schemas import REPORT_START
 
@@ -28,9 +28,14 @@ def _cohort_label() -> Column:
     return month_label(month_start(F.col("first_month"))).alias("cohort")
 
 
-def _active_months(orders: DataFrame, since: date, max_months: int) -> DataFrame:
+def buying_months(sales: DataFrame, *aggregates: Column) -> DataFrame:
+    """The months in which each customer bought, in a few rows that can carry other totals too."""
+    return step_masks(sales, "customer_id", month_index("order_date"), *aggregates)
+
+
+def _active_months(bought: DataFrame, since: date, max_months: int) -> DataFrame:
     """One row per customer and ``month_number`` after their ``first_month`` with a purchase."""
-    months = early_steps(dated_sales(orders), "customer_id", month_index("order_date"), max_months)
+    months = early_steps(bought, "customer_id", max_months)
     numbered = months.toDF("customer_id", "first_month", "month_number")
     return numbered.where(_starts_from(F.col("first_month"), since))
 
@@ -53,7 +58,14 @@ def cohort_retention(
 
     A month in which none did has no row.
     """
-    return _retention(_active_months(orders, since, max_months)).orderBy("cohort", "month_number")
+    return retention_of_months(buying_months(dated_sales(orders)), since, max_months)
+
+
+def retention_of_months(
+    bought: DataFrame, since: date = REPORT_START, max_months: int = MONTHS_FOLLOWED
+) -> DataFrame:
+    """``cohort_retention`` from ``buying_months``."""
+    return _retention(_active_months(bought, since, max_months)).orderBy("cohort", "month_number")
 
 
 def cohort_retention_by(
@@ -64,7 +76,8 @@ def cohort_retention_by(
     max_months: int = MONTHS_FOLLOWED,
 ) -> DataFrame:
     """``cohort_retention`` of the known customers, for each value of one of their attributes."""
-    months = with_customers(_active_months(orders, since, max_months), customers, attribute)
+    bought = buying_months(dated_sales(orders))
+    months = with_customers(_active_months(bought, since, max_months), customers, attribute)
     return _retention(months, attribute).select(
         attribute, "cohort", "month_number", "cohort_size", "active", "retention_pct"
     )

@@ -9,29 +9,29 @@ from tillwise.functions.dates import days_since
 from tillwise.functions.numbers import percent
 from tillwise.operators.ordering import accumulate_rows
 from tillwise.operators.reshape import first_per_key
-from tillwise.orders import completed, dated_sales, sales_by
+from tillwise.orders import completed, dated_sales, sales_by, summed
 
 # The spend above which a customer counts as high-value.
 HIGH_VALUE_SPEND = 10_000
 
 
+def purchase_figures() -> list[Column]:
+    """The aggregates of ``purchase_totals``."""
+    return [
+        F.count("*").alias("total_orders"),
+        F.sum("revenue").alias("total_spent"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    ]
+
+
 def purchase_totals(orders: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per buyer with their orders, spend, and first and last order date.
 
     Undated orders count towards orders and spend. The dates are null if a buyer has no others.
     Further ``aggregates`` are computed in the same pass.
     """
-    return (
-        completed(orders)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum("revenue").alias("total_spent"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            *aggregates,
-        )
-    )
+    return completed(orders).groupBy("customer_id").agg(*purchase_figures(), *aggregates)
 
 
 def customer_activity(orders: DataFrame, as_of: date, *aggregates: Column) -> DataFrame:
@@ -40,6 +40,16 @@ def customer_activity(orders: DataFrame, as_of: date, *aggregates: Column) -> Da
     return totals.withColumn("days_since_order", days_since("last_order_date", as_of))
 
 
+def activity_of_parts(parts: DataFrame, as_of: date) -> DataFrame:
+    """``customer_activity`` from several rows of ``purchase_figures`` per customer."""
+    return parts.groupBy("customer_id").agg(
+        *summed("total_orders", "total_spent"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        days_since(F.max("last_order_date"), as_of).alias("days_since_order"),
+    )
+
+
 def high_value_milestones(orders: DataFrame, mark: int = HIGH_VALUE_SPEND) -> DataFrame:
     """The first day at whose end each customer's running spend was above ``mark``."""
     by_day = Window.partitionBy("customer_id").orderBy("order_date")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.text import strip
 from tillwise.operators.components import connected_components
 from tillwise.orders import completed, summed
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import materialize, materialize_job
 
 PLACEHOLDER_EMAIL_PREFIX = "no-email@"
 
@@ -35,7 +35,10 @@ def households(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
     The id is the household's smallest customer id. An unlinked account is a household of one.
     """
-    linked = connected_components(_links(customers), "customer_id", "first_account")
+    linked = materialize_job(
+        customers.sparkSession,
+        lambda: connected_components(_links(customers), "customer_id", "first_account"),
+    )
     spend = completed(orders).groupBy("customer_id").agg(
         F.sum("revenue").alias("spent"), F.max("order_date").alias("household_last_order")
     )

@@ -1,6 +1,6 @@
 """Cleaning steps for any table. Chain them with ``DataFrame.transform``."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import ISO_FORMAT, parse_date
 from tillwise.functions.numbers import parse_number
 from tillwise.functions.text import MISSING_MARKERS, null_if_missing, strip, title_case
-from tillwise.operators.medians import column_medians, group_medians
+from tillwise.operators.medians import column_medians, group_medians, medians_of_counts
 from tillwise.sources.workspace import materialize
 
 
@@ -62,14 +62,40 @@ def null_sentinels(df: DataFrame, column: str, sentinels: Sequence[Any]) -> Data
     return _rewrite(df, [column], lambda value: F.when(~value.isin(*sentinels), value))
 
 
+def _fill_by_group(df: DataFrame, column: str, by: str, medians: DataFrame) -> DataFrame:
+    joined = df.join(medians.toDF(by, "_median"), by, "left")
+    return joined.withColumn(column, F.coalesce(column, "_median")).select(df.columns)
+
+
+def _fill_constants(df: DataFrame, columns: Sequence[str], values: Mapping[str, Any]) -> DataFrame:
+    return df.withColumns({c: F.coalesce(c, F.lit(values.get(c)).cast("double")) for c in columns})
+
+
 def impute_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
     """Fill nulls with the exact median of their group. A null ``by`` is in no group."""
-    medians = materialize(group_medians(df, column, by).toDF(by, "_median"))
-    filled = df.join(medians, by, "left").withColumn(column, F.coalesce(column, "_median"))
-    return filled.select(df.columns)
+    return _fill_by_group(df, column, by, materialize(group_medians(df, column, by)))
 
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill nulls with the exact median of their column, if it has any value."""
-    medians = column_medians(df, columns)
-    return df.withColumns({c: F.coalesce(c, F.lit(medians[c]).cast("double")) for c in columns})
+    return _fill_constants(df, columns, column_medians(df, columns))
+
+
+def impute_in_two_steps(df: DataFrame, column: str, by: str, others: Sequence[str]) -> DataFrame:
+    """``impute_group_median``, then ``impute_median`` for the same column and ``others``.
+
+    All the medians come from one count of the values, to which the first step is applied too.
+    """
+
+    def cell(name: str, group: Column) -> Column:
+        value = F.col(name).cast("double").alias("value")
+        return F.struct(F.lit(name).alias("column"), group.alias("group"), value)
+
+    cells = F.array(cell(column, F.col(by)), *(cell(name, F.lit(None)) for name in others))
+    counts = materialize(count_copies(df.select(F.inline(cells))))
+    counts = counts.withColumnRenamed("copies", "rows")
+    by_group = materialize(medians_of_counts(counts, "group"))
+    regrouped = _fill_by_group(counts, "value", "group", by_group).groupBy("column", "value")
+    overall = medians_of_counts(materialize(regrouped.agg(F.sum("rows").alias("rows"))), "column")
+    filled = _fill_by_group(df, column, by, by_group)
+    return _fill_constants(filled, [column, *others], dict(overall.collect()))

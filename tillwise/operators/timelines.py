@@ -27,21 +27,27 @@ def walk(df: DataFrame) -> DataFrame:
     )
 
 
-def early_steps(df: DataFrame, key: str, step: Column, within: int) -> DataFrame:
-    """Each key's distinct integer steps as an ``offset`` from its ``first_step``, up to ``within``.
+def step_masks(df: DataFrame, key: str, step: Column, *aggregates: Column) -> DataFrame:
+    """Each key's distinct integer steps as the bits of a few numbers, beside any ``aggregates``.
 
-    Steps are gathered as the bits of a number, which a hash aggregate can hold. That is about twice
-    as fast as ``timelines``, whose sets make Spark sort its input.
+    A hash aggregate can hold those. That is about twice as fast as ``timelines``, whose sets make
+    Spark sort its input. Null steps get a row of their own.
     """
-    mask, start = F.col("_mask"), F.col("_start")
     own_bit = F.pmod("_step", _STEPS_PER_MASK)
-    lowest_bit = F.bit_count(mask.bitwiseAND(-mask) - 1)
-    wanted_bit = F.col("first_step") + F.col("offset") - start
     return (
         df.withColumn("_step", step)
         .groupBy(key, (F.col("_step") - own_bit).alias("_start"))
-        .agg(F.bit_or(single_bit(own_bit)).alias("_mask"))
-        .withColumn("first_step", F.min(start + lowest_bit).over(Window.partitionBy(key)))
+        .agg(F.bit_or(single_bit(own_bit)).alias("_mask"), *aggregates)
+    )
+
+
+def early_steps(masks: DataFrame, key: str, within: int) -> DataFrame:
+    """The steps in ``step_masks`` as an ``offset``, up to ``within``, from the ``first_step``."""
+    mask, start = F.col("_mask"), F.col("_start")
+    lowest_bit = F.bit_count(mask.bitwiseAND(-mask) - 1)
+    wanted_bit = F.col("first_step") + F.col("offset") - start
+    return (
+        masks.withColumn("first_step", F.min(start + lowest_bit).over(Window.partitionBy(key)))
         .withColumn("offset", F.explode(F.lit(list(range(within + 1)))))
         .where(F.when(wanted_bit.between(0, _STEPS_PER_MASK - 1), F.bit_get(mask, wanted_bit)) == 1)
         .select(key, "first_step", "offset")

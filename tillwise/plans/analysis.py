@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.churn import status
-from tillwise.cohorts.retention import cohort_checkpoints, cohort_matrix, cohort_retention
-from tillwise.customers.activity import customer_activity
+from tillwise.cohorts.retention import (
+    buying_months,
+    cohort_checkpoints,
+    cohort_matrix,
+    retention_of_months,
+)
+from tillwise.customers.activity import activity_of_parts, purchase_figures
 from tillwise.operators.reshape import union_all
+from tillwise.orders import completed
 from tillwise.plans.progress import refuse_unfinished_load
 from tillwise.plans.reports import write_report
-from tillwise.sales.products import best_earning_first, top_products
-from tillwise.sales.revenue import category_revenue, headline_figures
+from tillwise.sales.products import best_sellers
+from tillwise.sales.revenue import categories_and_products, headline_figures
 from tillwise.segments import rfm
 from tillwise.session import side_by_side
 from tillwise.sources.csv_files import read_csv, write_csv
 from tillwise.sources.tables import Shop, read_shop
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import job_scope, materialize
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +60,14 @@ class CustomerResults(NamedTuple):
         return self.kpis.withColumns({"rfm_segments": segments, "silent_customers": silent})
 
 
-def analyze_customers(orders: DataFrame, customers: DataFrame, as_of: date) -> CustomerResults:
-    """Total the orders per customer once, and derive the three results from the stored totals.
+def analyze_customers(activity: DataFrame, customers: DataFrame) -> CustomerResults:
+    """Store a ``customer_activity`` once, and derive the three results from it.
 
     The scores and the churn list show those of their attributes that ``customers`` has.
     """
     attributes = [name for name in rfm.ATTRIBUTES if name in customers.columns]
     accounts = customers.select("customer_id", *attributes, F.lit(True).alias("is_known"))
-    activity = materialize(customer_activity(orders, as_of).join(accounts, "customer_id", "left"))
+    activity = materialize(activity.join(accounts, "customer_id", "left"))
     known = activity.where("is_known")
     return CustomerResults(
         kpis=headline_figures(activity.withColumnRenamed("total_spent", "total_revenue")),
@@ -94,16 +100,23 @@ class Analyses(NamedTuple):
 
 
 def analyze_all(shop: Shop, as_of: date) -> Analyses:
-    """Run the standard analyses side by side. Raises if any of them fails."""
+    """Run the standard analyses, from two scans of the orders. Raises if any of them fails."""
     orders, customers, products = shop
-    by_revenue = best_earning_first()
-    steps = {
-        "customers": lambda: analyze_customers(orders, customers, as_of),
-        "categories": lambda: materialize(category_revenue(orders, products)).sort(by_revenue[:2]),
-        "top_products": lambda: materialize(top_products(orders, products)).sort(by_revenue),
-        "retention": lambda: materialize(cohort_retention(orders)).sort("cohort", "month_number"),
-    }
-    return Analyses(**side_by_side(orders.sparkSession, steps))
+    spark = orders.sparkSession
+
+    def by_customer() -> dict:
+        months = materialize(buying_months(completed(orders), *purchase_figures()))
+        steps = {
+            "customers": lambda: analyze_customers(activity_of_parts(months, as_of), customers),
+            "retention": lambda: materialize(retention_of_months(months)),
+        }
+        return side_by_side(spark, steps)
+
+    by_product = partial(categories_and_products, orders, products)
+    buyers, goods = side_by_side(spark, {"buyers": by_customer, "goods": by_product}).values()
+    categories, sales_by_name = goods
+    retention = buyers["retention"].sort("cohort", "month_number")
+    return Analyses(buyers["customers"], categories, best_sellers(sales_by_name), retention)
 
 
 def _export(result: DataFrame, path: str) -> DataFrame:
@@ -117,17 +130,19 @@ def export_analyses(shop: Shop, output: str, as_of: date) -> dict[str, DataFrame
     Earlier exports are replaced only after every analysis has succeeded. Returns the exports as
     read back.
     """
-    spark, analyses = shop.orders.sparkSession, analyze_all(shop, as_of)
-    writes = {n: partial(_export, rows, f"{output}/{n}") for n, rows in analyses.exports().items()}
-    exported = side_by_side(spark, writes)
-    sections = {
-        "Customer segments": exported["rfm_summary"].orderBy(F.desc("total_revenue")),
-        "Revenue by category": analyses.categories,
-        "Retention of the first cohorts, in percent": cohort_checkpoints(analyses.retention),
-        "Silent customers": exported["churn_summary"].orderBy(F.desc("total_spent")),
-        "Overall": analyses.customers.overall_summary(),
-    }
-    write_report(spark, f"{output}/{REPORT_NAME}", f"Analysis report as of {as_of}", sections)
+    spark = shop.orders.sparkSession
+    with job_scope(spark):
+        analyses = analyze_all(shop, as_of)
+        writes = {n: partial(_export, t, f"{output}/{n}") for n, t in analyses.exports().items()}
+        exported = side_by_side(spark, writes)
+        sections = {
+            "Customer segments": exported["rfm_summary"].orderBy(F.desc("total_revenue")),
+            "Revenue by category": analyses.categories,
+            "Retention of the first cohorts, in percent": cohort_checkpoints(analyses.retention),
+            "Silent customers": exported["churn_summary"].orderBy(F.desc("total_spent")),
+            "Overall": analyses.customers.overall_summary(),
+        }
+        write_report(spark, f"{output}/{REPORT_NAME}", f"Analysis report as of {as_of}", sections)
     log.info("exported the results as of %s to %s", as_of, output)
     return exported
 

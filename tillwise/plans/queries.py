@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.customers.activity import customer_activity
 from tillwise.functions.draws import DEFAULT_SEED
 from tillwise.operators.reshape import decimals_as_doubles
 from tillwise.plans import analysis, generate
@@ -23,7 +24,8 @@ def overall_summary(spark: SparkSession, folder: str, as_of: date = REPORT_DATE)
     silent.
     """
     orders, ids = read_orders(spark, folder), read_customers(spark, folder).select("customer_id")
-    return decimals_as_doubles(analysis.analyze_customers(orders, ids, as_of).overall_summary())
+    results = analysis.analyze_customers(customer_activity(orders, as_of), ids)
+    return decimals_as_doubles(results.overall_summary())
 
 
 def analyze_and_export(

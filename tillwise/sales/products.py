@@ -33,7 +33,12 @@ def _sales_by_name(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_products(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products that earn most, with the leading three marked."""
-    best = top_k(_sales_by_name(orders, products), best_earning_first(), k)
+    return best_sellers(_sales_by_name(orders, products), k)
+
+
+def best_sellers(sales_by_name: DataFrame, k: int = 10) -> DataFrame:
+    """``top_products`` from the orders and revenue per category and product name."""
+    best = top_k(sales_by_name, best_earning_first(), k)
     marked = best.select("*", average_order_value(), (F.col("place") <= 3).alias("is_top_three"))
     return marked.orderBy("place").drop("place")
 

@@ -23,6 +23,7 @@ from tillwise.orders import (
     with_products,
 )
 from tillwise.sources.tables import Shop
+from tillwise.sources.workspace import materialize
 
 CUSTOMER_DIMENSIONS = ("region", "channel", "tier")
 
@@ -41,22 +42,43 @@ def sales_kpis(orders: DataFrame) -> DataFrame:
     return headline_figures(sales_by(completed(orders), "customer_id"))
 
 
+def _sales_figures(orders: DataFrame) -> list[Column]:
+    return [
+        F.count("*").alias("total_orders"),
+        F.sum("revenue").alias("total_revenue"),
+        F.sum(exact_discount(orders)).alias("discounts"),
+    ]
+
+
+def _over_customers(totals: DataFrame, *keys: str) -> DataFrame:
+    figures = summed("total_orders", "total_revenue", "discounts")
+    return totals.groupBy(*keys).agg(F.count("*").alias("unique_customers"), *figures)
+
+
 def category_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Buyers, orders, revenue, order value and discount per category, best first."""
+    sold = with_products(completed(orders), products, "category")
+    per_customer = sold.groupBy("category", "customer_id").agg(*_sales_figures(orders))
+    return _category_report(_over_customers(per_customer, "category"))
+
+
+def categories_and_products(orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``category_revenue``, and the sales per category and product name, stored from one scan."""
+    keys = ["category", "customer_id", "product_name"]
+    totals = materialize(
+        with_products(completed(orders), products, "category", "product_name")
+        .groupingSets([["category", "customer_id"], ["category", "product_name"]], *keys)
+        .agg((F.grouping("customer_id") == 1).alias("is_product"), *_sales_figures(orders))
+        .transform(_over_customers, "is_product", "category", "product_name")
+    )
+    categories = totals.where("NOT is_product").drop("is_product", "product_name")
+    by_name = totals.where("is_product").drop("is_product", "unique_customers", "discounts")
+    return _category_report(categories), by_name
+
+
+def _category_report(categories: DataFrame) -> DataFrame:
     return (
-        with_products(completed(orders), products, "category")
-        .groupBy("category", "customer_id")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum("revenue").alias("total_revenue"),
-            F.sum(exact_discount(orders)).alias("discounts"),
-        )
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("unique_customers"),
-            *summed("total_orders", "total_revenue", "discounts"),
-        )
-        .select("*", average_order_value())
+        categories.select("*", average_order_value())
         .withColumn("avg_discount_pct", rounded_percent(F.col("discounts"), F.col("total_orders")))
         .drop("discounts")
         .orderBy(F.desc("total_revenue"), F.asc_nulls_last("category"))
