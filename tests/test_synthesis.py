@@ -3,15 +3,16 @@
 import math
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 from itertools import combinations
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_count_near, customers, rows
+from tests.support import assert_count_near, customers, rows, store
 from tillwise.functions.draws import Draws
-from tillwise.sources.tables import read_customers, read_orders, read_products
+from tillwise.sources.tables import read_customers, read_orders, read_products, small_table
 from tillwise.synthesis import dimensions, faults, orders, queries
 
 
@@ -136,3 +137,28 @@ def test_scrambled_dates_read_back_in_their_format(spark, any_shop):
         assert (len(text), datetime.strptime(text, form).date()) == (10, day)
         assert formats.setdefault((order_id, day), form) == form
     assert_distributed(formats.values(), evenly(["%m/%d/%Y", "%d-%m-%Y", "%Y-%m-%d"]))
+
+
+def test_the_catalog_is_numbered_by_shelf_then_category_then_position(spark, tmp_path):
+    kite, ball = ({"product_name": n, "base_price": Decimal("9.90")} for n in ("Kite", "Ball"))
+    groups = [
+        ("long", 2, [kite] * 995 + [ball]),
+        ("a", 1, [kite, None, kite]),
+        ("Z", 1, [ball]),
+        ("null", 0, None),
+        ("empty", 0, []),
+    ]
+    entry = "struct<product_name string, base_price decimal(12,2)>"
+    catalog = small_table(spark, groups, f"category string, shelf_no int, entries array<{entry}>")
+    flat = queries.flatten_catalog(spark, store(tmp_path, catalog_groups=catalog))
+    found = {id_: rest for id_, *rest in rows(flat, "product_id", "product_name", "category")}
+    assert flat.count() == 1000 and set(found) == {f"PROD-{n:03d}" for n in range(1, 1001)}
+    assert [found[f"PROD-{n}"] for n in ("001", "002", "003", "004", "999", "1000")] == [
+        ["Ball", "Z"],
+        ["Kite", "a"],
+        [None, "a"],
+        ["Kite", "a"],
+        ["Kite", "long"],
+        ["Ball", "long"],
+    ]
+    assert Counter(rows(flat, "base_price")) == {(None,): 1, (Decimal("9.90"),): 999}
