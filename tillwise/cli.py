@@ -30,7 +30,7 @@ from tillwise.synthesis.dimensions import starter_catalog
 _SHOWN_ROWS = 40
 _SHOWN_CHARACTERS = 60
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-_QUERY_OPTIONS = ("as_of", "cutoff", "seed", "location")
+_QUERY_OPTIONS = ("as_of", "cutoff", "since", "until", "campaign", "seed", "location")
 
 
 def _database(spark: SparkSession, url: str, properties: Path | None) -> Database:
@@ -121,6 +121,9 @@ def _add_query_arguments(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("name", choices=queries, metavar="name")
     sub.add_argument("--as-of", help="the day that a report describes", **_DAY)
     sub.add_argument("--cutoff", help="the first day that a model may not learn from", **_DAY)
+    sub.add_argument("--since", help="the first day that a stream reports on", **_DAY)
+    sub.add_argument("--until", help="the last day that a stream or the feeds cover", **_DAY)
+    sub.add_argument("--campaign", help="the name of the campaign to launch")
     sub.add_argument("--seed", type=int, help="what random draws start from")
     sub.add_argument("--location", help="where a job keeps its tables, and resumes from")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -17,6 +17,7 @@ PACKAGES = (
     "segments",
     "cohorts",
     "churn",
+    "campaigns",
     "baskets",
     "synthesis",
     "feeds",
