@@ -36,6 +36,7 @@ FIXED_ROW_COUNTS = {
     "churn_status_projection": 48,
     "cleaning_audit": 19,
     "dashboard_snapshot": 1,
+    "erase_closed_accounts": 5,
     "generate_raw_exports": 14,
     "order_integrity_audit": 8,
     "overall_summary": 1,

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.customers import activity, households, loyalty, rhythm
+from tillwise.customers import activity, erasure, households, loyalty, rhythm
 from tillwise.operators.reshape import decimals_as_doubles
 from tillwise.schemas import REPORT_DATE, REPORT_START
-from tillwise.sources.tables import read_customers, read_orders
+from tillwise.sources.tables import read_customers, read_orders, read_table
+from tillwise.sources.workspace import new_folder
 
 
 def customer_activity(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -94,3 +95,15 @@ def link_household_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """
     customers, orders = read_customers(spark, folder), read_orders(spark, folder)
     return decimals_as_doubles(households.households(customers, orders))
+
+
+def erase_closed_accounts(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
+    """Store copies of the tables, feeds and contact log without the data of closed accounts.
+
+    Their customer and contact rows go, their changes keep only the id, and their orders pass to the
+    customer ``ERASED``. One row per table, with its counts before and as read back.
+    """
+    tables = {name: read_table(spark, folder, name) for name in erasure.TREATMENTS}
+    return erasure.erase_closed_accounts(tables, location or new_folder(spark, "erased"))
