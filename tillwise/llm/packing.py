@@ -5,7 +5,7 @@ example whose needs have the greatest dot product with the room that is left, af
 Talwar, Uyeda and Wieder, "Heuristics for vector bin packing" (2011).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -73,7 +73,7 @@ def _pieces(examples: Rows, capacity: np.ndarray) -> Iterator[_Piece]:
             yield whole.part(start, start := whole.reach(start, capacity))
 
 
-def _fill(pieces: Iterable[_Piece], capacity: np.ndarray, max_gap: int) -> Iterator[list[_Piece]]:
+def _fill(pieces: Iterator[_Piece], capacity: np.ndarray, max_gap: int) -> Iterator[list[_Piece]]:
     pool: list[_Piece] = []
     needs = np.zeros((3, POOL_SIZE))
     weights = 1 / capacity**2
@@ -113,8 +113,8 @@ def _fill(pieces: Iterable[_Piece], capacity: np.ndarray, max_gap: int) -> Itera
         yield sequence
 
 
-def _sequences(limits: Limits, max_gap: int, pad_id: int, examples: Rows) -> Rows:
-    capacity = limits.as_vector()
+def _sequences(limits: Limits, max_gap: int | None, pad_id: int, examples: Rows) -> Rows:
+    capacity, max_gap = limits.as_vector(), limits.tokens if max_gap is None else max_gap
     for sequence in _fill(_pieces(examples, capacity), capacity, max_gap):
         segments, length = [], 0
         for piece in sequence:
@@ -126,9 +126,7 @@ def _sequences(limits: Limits, max_gap: int, pad_id: int, examples: Rows) -> Row
         yield length, mask.count(1), ids, mask, segments
 
 
-def _packed(
-    rows: DataFrame, limits: Limits, max_gap: int | None, pad_id: int, **converters: Converter
-) -> DataFrame:
+def _packed(rows: DataFrame, pack: Callable[[Rows], Rows], **converters: Converter) -> DataFrame:
     segment = (
         f"key {rows.schema['key'].dataType.simpleString()}, start long, length long, "
         "example_tokens long, offset long"
@@ -136,7 +134,7 @@ def _packed(
     # In a fixed order, a task that is run again builds the same sequences.
     sequences = map_rows(
         rows.sortWithinPartitions(*rows.columns),
-        partial(_sequences, limits, limits.tokens if max_gap is None else max_gap, pad_id),
+        pack,
         "n_tokens long, n_loss_tokens long, ids binary, loss_mask binary, "
         f"segments array<struct<{segment}>>",
         **converters,
@@ -165,7 +163,7 @@ def pack_sequences(
     shuffle; repartition first to mix sources. Sequence ids are unique but not consecutive.
     """
     rows = examples.select(key, utf8(ids), utf8(loss_mask) if loss_mask else F.lit(b""))
-    return _packed(rows.toDF("key", "ids", "mask"), limits, max_gap, pad_id)
+    return _packed(rows.toDF("key", "ids", "mask"), partial(_sequences, limits, max_gap, pad_id))
 
 
 def pack_documents(
@@ -182,7 +180,25 @@ def pack_documents(
     """
     rows = docs.select("doc_id", utf8("text"), F.lit(b"")).toDF("key", "text", "mask")
     encode = text_encoder(docs.sparkSession, tokenizer, end_id)
-    return _packed(rows, limits, max_gap, pad_id, text=encode)
+    return _packed(rows, partial(_sequences, limits, max_gap, pad_id), text=encode)
+
+
+def pack_instructions(
+    pairs: DataFrame, tokenizer: str, limits: Limits, end_id: int = 1, pad_id: int = 0
+) -> DataFrame:
+    """``pack_sequences`` for (doc_id, prompt, response). A pair that fits the limits stays whole.
+
+    Only the response and the ``end_id`` after it bear loss. Null texts are empty.
+    """
+
+    def pack(rows: Rows) -> Rows:
+        examples = ((key, ask + reply, bytes(len(ask) // ID.itemsize)) for key, ask, reply in rows)
+        return _sequences(limits, None, pad_id, examples)
+
+    spark = pairs.sparkSession
+    rows = pairs.select("doc_id", utf8("prompt"), utf8("response")).toDF("key", "ask", "reply")
+    plain, closed = text_encoder(spark, tokenizer), text_encoder(spark, tokenizer, end_id)
+    return _packed(rows, pack, ask=plain, reply=closed)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
