@@ -1,8 +1,8 @@
 """The main text of web pages, as the run of tokens with the highest total score.
 
 After Pasternack and Roth, "Extracting article text from the web with maximum subsequence
-segmentation" (WWW 2009). Labelled pages tell how likely each kind of token is to lie in the article.
-A word scores that chance, which is positive, and a tag its logarithm, which is negative.
+segmentation" (WWW 2009). Labelled pages tell how likely each kind of token is to lie in the
+article. A word scores that chance, which is positive, and a tag its logarithm, which is negative.
 """
 
 import math
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillwise.llm.markup import DIVISIONS, INLINE, SKIPPED, TEXT_BLOCKS, Page, Token, read_page
 from tillwise.llm.tasks import Rows, map_rows, utf8, with_computed
 
-# A token lies within the page's own article landmark, outside it, or on a page that has none.
-WITHIN, OUTSIDE, UNMARKED = ZONES = "within", "outside", "unmarked"
+# A token lies within or outside the page's landmark; without one, in or beyond the page's core.
+WITHIN, OUTSIDE, IN_CORE, BEYOND_CORE = ZONES = "within", "outside", "in core", "beyond core"
 
 Weights = Mapping[tuple[str, str], float]
 
@@ -32,7 +32,6 @@ _ASSUMED = {
     "<a>": 0.6,
     SKIPPED: 0.02,
 }
-_ASSUMED_IN_ZONE = {WITHIN: 0.99, OUTSIDE: 0.01}
 # The assumption is worth this many tokens. It also keeps this share on pages without a landmark,
 # which may be built unlike any labelled page.
 _ASSUMED_TOKENS, _ASSUMED_SHARE = 20, 0.25
@@ -42,9 +41,14 @@ def _is_tag(kind: str) -> bool:
     return kind.startswith("<")
 
 
+def _assumed(zone: str, kind: str) -> float:
+    usual = _ASSUMED[kind]
+    return {WITHIN: 0.99, OUTSIDE: 0.01, IN_CORE: usual, BEYOND_CORE: usual / 10}[zone]
+
+
 def _zones(page: Page) -> list[str]:
     if page.landmark is None:
-        return [UNMARKED] * len(page.tokens)
+        return [IN_CORE if at in page.core else BEYOND_CORE for at in range(len(page.tokens))]
     return [WITHIN if at in page.landmark else OUTSIDE for at in range(len(page.tokens))]
 
 
@@ -58,7 +62,7 @@ def _blocks(tokens: list[Token]) -> Iterator[tuple[range, str]]:
 
 
 def _labelled_region(page: Page, main_text: str | None) -> range | None:
-    """From the first to the last block that is a line of the label, or else lies in the landmark."""
+    """From the first to the last block that is a line of the label, or else in the landmark."""
     if main_text is None:
         found = [place for place, _ in _blocks(page.tokens) if place.start in (page.landmark or ())]
     else:
@@ -72,8 +76,9 @@ def _count_tokens(rows: Rows) -> Rows:
     for html, main_text in rows:
         page = read_page(html.decode(errors="replace"))
         if region := _labelled_region(page, main_text):
-            for at, (zone, token) in enumerate(zip(_zones(page), page.tokens)):
-                counts[zone, token.kind, at in region] += token.words or _is_tag(token.kind)
+            for view in [page, page._replace(landmark=None)] if page.landmark else [page]:
+                for at, (zone, token) in enumerate(zip(_zones(view), page.tokens)):
+                    counts[zone, token.kind, at in region] += token.words or _is_tag(token.kind)
     return ((*feature, n) for feature, n in counts.items())
 
 
@@ -81,23 +86,22 @@ def learn_weights(pages: DataFrame, html: str = "html", label: str | None = None
     """The score of every kind of token in every zone, from all labelled pages.
 
     ``label`` names a column with the true main text, a block per line. A page without one labels
-    itself if it has an ``article`` or ``main`` landmark. All labelled pages also teach the weights
-    for pages without a landmark. With none at all, the weights are those assumed beforehand.
+    itself if it has an ``article`` or ``main`` landmark. Each is counted again with its
+    landmark hidden, to teach the weights for pages that have none. Without any labelled page, the
+    weights are those assumed beforehand.
     """
     main_text = F.col(label) if label else F.lit(None).cast("string")
     rows = pages.select(utf8(html).alias("html"), main_text.alias("main_text"))
     counts = map_rows(rows, _count_tokens, "zone string, kind string, inside boolean, n long")
-    seen = Counter()
-    # Zones and kinds are fixed, so this is a few hundred rows.
-    for zone, kind, inside, n in counts.groupBy("zone", "kind", "inside").sum("n").collect():
-        for view in {zone, UNMARKED}:
-            seen[view, kind, inside] += n
+    # Zones and kinds are fixed, so this is under a thousand rows.
+    totals = counts.groupBy("zone", "kind", "inside").sum("n").collect()
+    seen = Counter({(zone, kind, inside): n for zone, kind, inside, n in totals})
 
     def weight(zone: str, kind: str) -> float:
-        assumed = _ASSUMED_IN_ZONE.get(zone, _ASSUMED[kind])
+        assumed = _assumed(zone, kind)
         inside, outside = seen[zone, kind, True], seen[zone, kind, False]
         chance = (inside + assumed * _ASSUMED_TOKENS) / (inside + outside + _ASSUMED_TOKENS)
-        if zone == UNMARKED:
+        if zone in (IN_CORE, BEYOND_CORE):
             chance += _ASSUMED_SHARE * (assumed - chance)
         return math.log(chance) if _is_tag(kind) else chance
 
@@ -105,7 +109,7 @@ def learn_weights(pages: DataFrame, html: str = "html", label: str | None = None
 
 
 def best_run(scores: Iterable[float]) -> range:
-    """The first contiguous run with the greatest sum, in one pass; empty if no score is positive."""
+    """The first contiguous run with the greatest sum, in one pass; empty if none is positive."""
     best, best_sum, start, running = range(0), 0.0, 0, 0.0
     for end, score in enumerate(scores, 1):
         running += score
@@ -123,14 +127,15 @@ def _main_text(weights: Weights, html: bytes) -> tuple[str]:
         for zone, token in zip(_zones(page), page.tokens)
     )
     blocks = _blocks(page.tokens)
-    return ("\n".join(t for place, t in blocks if place.start < run.stop and run.start < place.stop),)
+    touched = [text for place, text in blocks if place.start < run.stop and run.start < place.stop]
+    return ("\n".join(touched),)
 
 
 def extract_main_text(pages: DataFrame, weights: Weights, html: str = "html") -> DataFrame:
     """Add or replace ``text``: the blocks that the best run touches, one per line, in page order.
 
     Character references are decoded and white space within a block becomes one space. Furniture
-    inside the run, such as an advert, is left out. Of equally good runs the first wins. A null page,
-    or one without words, gives an empty text. Every row stays, repeats included.
+    inside the run, such as an advert, is left out. Of equally good runs the first wins. A null
+    page, or one without words, gives an empty text. Every row stays, repeats included.
     """
     return with_computed(pages, partial(_main_text, dict(weights)), [utf8(html)], "text string")

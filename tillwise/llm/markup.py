@@ -47,6 +47,8 @@ _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 _CLOSED_BY_THE_NEXT = frozenset("a dd dt li p td th tr".split())
 _SIGNS_OF_ARTICLE = ("article", "main", "h1")
+_HEADLINES = ("h1", "h2")
+_NOTABLE = DIVISIONS.union(_HEADLINES, ["td"])
 
 
 class Token(NamedTuple):
@@ -59,10 +61,15 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """Tokens, and the range of those that the page itself marks as its article, if it does."""
+    """Tokens, and two ranges of them that hint at where the article is.
+
+    ``landmark`` is what the page itself marks as such, if anything. ``core`` is the smallest
+    division that holds both the largest body of text and its headline, or else the whole page.
+    """
 
     tokens: list[Token]
     landmark: range | None
+    core: range
 
 
 class _Element(NamedTuple):
@@ -99,7 +106,7 @@ def _hints(attributes: str) -> set[str]:
 
 
 def _parse(html: str) -> tuple[list[Token], list[_Element]]:
-    """All tokens, and the elements that are furniture, landmarks or headlines."""
+    """All tokens, and the elements that are furniture, divisions or headlines."""
     tokens, notable, stack, depth = [], [], [], Counter()
 
     def close_through(name: str) -> None:
@@ -107,7 +114,7 @@ def _parse(html: str) -> tuple[list[Token], list[_Element]]:
         while depth[name] > target:
             element = stack.pop()
             depth[element.name] -= 1
-            if element.is_furniture or element.name in _SIGNS_OF_ARTICLE:
+            if element.is_furniture or element.name in _NOTABLE:
                 notable.append(element._replace(end=len(tokens)))
 
     for text, name, closes, attributes in _lex(html):
@@ -191,6 +198,26 @@ def _landmark(tokens: list[Token], elements: list[_Element]) -> range | None:
     return None
 
 
+def _core(tokens: list[Token], elements: list[_Element]) -> range:
+    words_in, _ = _word_counter([t._replace(words=0) if t.kind == "a" else t for t in tokens])
+    own_words, around = {}, []
+    for division in (element for element in elements if element.name not in _HEADLINES):
+        while around and around[-1].end <= division.start:
+            around.pop()
+        own_words[division] = words_in(division)
+        if around:
+            own_words[around[-1]] -= words_in(division)
+        around.append(division)
+    body = max(own_words, key=own_words.get, default=_Element("", False, 0))
+    for name in _HEADLINES:
+        if headlines := [e.start for e in elements if e.name == name and e.start < body.end]:
+            # Several second-level headings are likely those of the article's own sections.
+            first = min(body.start, headlines[-1] if name == "h1" else headlines[0])
+            if holders := [d for d in own_words if d.start <= first and body.end <= d.end]:
+                return range(holders[-1].start, holders[-1].end)
+    return range(len(tokens))
+
+
 def read_page(html: str) -> Page:
     """Tokenize a page. Scripts, styles and comments vanish, and furniture becomes a single tag.
 
@@ -199,4 +226,4 @@ def read_page(html: str) -> Page:
     """
     tokens, notable = _parse(html)
     elements = _skip_furniture(tokens, sorted(notable, key=lambda element: element.start))
-    return Page(tokens, _landmark(tokens, elements))
+    return Page(tokens, _landmark(tokens, elements), _core(tokens, elements))
