@@ -33,7 +33,8 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 def binary_parts(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the values between each two bounds."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def map_and_join(parts: pa.ListArray, function: Callable[[pa.Array], pa.Array]) -> pa.Array:

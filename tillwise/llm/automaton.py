@@ -36,10 +36,10 @@ class SuffixAutomaton:
 
     def _exactly_after(self, state: int, word: Hashable) -> int:
         """The state of ``state``'s longest passage plus ``word``, split off from longer ones."""
-        target = self.moves[state][word]
-        if self.lengths[target] == self.lengths[state] + 1:
+        target, length = self.moves[state][word], self.lengths[state] + 1
+        if self.lengths[target] == length:
             return target
-        clone = self._add_state(self.lengths[state] + 1, self.links[target], dict(self.moves[target]))
+        clone = self._add_state(length, self.links[target], dict(self.moves[target]))
         self.links[target] = clone
         while state >= 0 and self.moves[state].get(word) == target:
             self.moves[state][word] = clone
@@ -60,7 +60,7 @@ class SuffixAutomaton:
     def matching_statistics(
         self, words: Iterable[Hashable], at_least: int = 1
     ) -> Iterator[tuple[int, int, int]]:
-        """After each word: the words read, and length and state of the longest passage ending there.
+        """Per word: the words read, and length and state of the longest passage ending there.
 
         Places where that is shorter than ``at_least`` are passed over. The time is linear.
         """
@@ -78,7 +78,7 @@ class SuffixAutomaton:
                 yield end, length, state
 
     def occurrences(self, state: int, length: int, at_least: int) -> dict[tuple[int, int], int]:
-        """For a matched passage, each place where a long enough suffix of it ends, with its length."""
+        """Each place where a long enough suffix of a matched passage ends, with its length."""
         found: dict[tuple[int, int], int] = {}
         while length >= at_least:
             for place in self.ends[state]:

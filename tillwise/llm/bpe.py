@@ -47,7 +47,7 @@ class Merges:
         return self._ranks[found].reshape(left.shape)
 
     def _merge_at(self, parts: np.ndarray, ranks: np.ndarray, at: np.ndarray) -> tuple:
-        """Delete boundary ``at`` of each word, and refresh the ranks on both sides of the new part."""
+        """Delete boundary ``at`` of each word, and refresh the ranks beside the new part."""
         rows = np.arange(len(parts))
         merged = self._merged[ranks[rows, at]]
         parts, ranks = _without(parts, at), _without(ranks, at)
@@ -72,7 +72,8 @@ class Merges:
             going = ranks[np.arange(len(at)), at] != self._never
             done = words[~going]
             ids[starts[done, None] + np.arange(width)], lengths[done] = parts[~going], width
-            words, (parts, ranks) = words[going], self._merge_at(parts[going], ranks[going], at[going])
+            words = words[going]
+            parts, ranks = self._merge_at(parts[going], ranks[going], at[going])
         ids[starts[words]], lengths[words] = parts[:, 0], 1
 
     def merge_long(self, word: list[int]) -> list[int]:
@@ -158,7 +159,8 @@ class Codec:
 def _read_definition(tokenizer: str) -> str:
     definition = Path(tokenizer).read_text("utf-8")
     rules = json.loads(definition)
-    if not is_byte_level_bpe(rules) or (rules["decoder"] and rules["decoder"]["type"] != "ByteLevel"):
+    decoder = rules["decoder"] and rules["decoder"]["type"]
+    if not is_byte_level_bpe(rules) or decoder not in (None, "ByteLevel"):
         raise ValueError(f"{tokenizer} is not a plain byte-level BPE tokenizer")
     return definition
 
@@ -172,7 +174,9 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     exists.
     """
     codec = on_workers(docs.sparkSession, Codec, _read_definition(tokenizer))
-    return with_batch_results(docs, lambda texts: [codec().encode(texts)], [utf8(text)], "ids binary")
+    return with_batch_results(
+        docs, lambda texts: [codec().encode(texts)], [utf8(text)], "ids binary"
+    )
 
 
 def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", readable: bool = False) -> DataFrame:
@@ -188,7 +192,7 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", readable: bool = F
 
 
 def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """``encode`` and then ``decode`` in one step, to see what a tokenizer preserves of each text."""
+    """``encode`` and then ``decode`` in one step, to see what a tokenizer keeps of each text."""
     codec = on_workers(docs.sparkSession, Codec, _read_definition(tokenizer))
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:

@@ -29,6 +29,7 @@ LONGEST_GRAM = 4
 
 _WHOLE_WORD = 0
 _BACKOFF = (_WHOLE_WORD, *range(LONGEST_GRAM, 0, -1))
+_COUNTS = "lang string, size long, feature long, n long"
 
 
 class LanguageModel(NamedTuple):
@@ -125,10 +126,8 @@ def learn_languages(
     if its entries times its languages exceed ``max_cells``. Without labelled words it is empty.
     """
     labelled = docs.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string"), utf8(text))
-    partial_counts = map_batches(
-        labelled.toDF("lang", "text"), _count_features, "lang string, size long, feature long, n long"
-    )
-    counts = materialize(partial_counts.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")))
+    by_batch = map_batches(labelled.toDF("lang", "text"), _count_features, _COUNTS)
+    counts = materialize(by_batch.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")))
     totals = materialize(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
     frequency = F.col("n") / F.col("total")
     frequent = materialize(
@@ -152,7 +151,8 @@ class _Scorer:
             own = model.gains.filter(pc.equal(model.gains["size"], size))
             columns, features = pd.factorize(own["feature"].to_numpy())
             gains = np.zeros((len(model.languages), len(features)), np.float32)
-            gains[pc.index_in(own["lang"], self._answers).to_numpy(), columns] = own["gain"].to_numpy()
+            languages = pc.index_in(own["lang"], self._answers).to_numpy()
+            gains[languages, columns] = own["gain"].to_numpy()
             self._known[size], self._gains[size] = pd.Index(features), gains
 
     def _evidence(self, words: _Words) -> tuple[list[tuple], np.ndarray]:
@@ -181,10 +181,11 @@ class _Scorer:
             totals[language] = words.sum_by_text(gains / np.maximum(found, 1))
         is_word = words.has_letter()
         length, judged = words.sum_by_text(is_word), words.sum_by_text(is_word * (found > 0))
-        # Words of one text are far from independent, so evidence grows with the root of their number.
+        # A text's words are far from independent, so evidence grows with the root of their number.
         odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(length, 1)))
         best = np.where(length > 0, totals.argmax(axis=0), len(self._answers) - 1)
-        return [self._answers.take(best), pa.array(judged / np.maximum(length, 1) / odds.sum(axis=0))]
+        score = judged / np.maximum(length, 1) / odds.sum(axis=0)
+        return [self._answers.take(best), pa.array(score)]
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -29,7 +29,7 @@ _SCAN = (
 
 
 class Template(NamedTuple):
-    """Wording that gives a label once ``min_coverage`` of its words are found; 1 asks for a phrase."""
+    """Wording that gives a label once ``min_coverage`` of it is found; 1 asks for a phrase."""
 
     label: str
     text: str

@@ -32,7 +32,9 @@ def smallest_reachable(links: DataFrame, ids: DataFrame | None = None) -> DataFr
     ``ids`` gives the ``id`` of each node; by default that is the node itself.
     """
     components = connected_components(links, "node", "partner")
-    named = components.withColumn("id", F.col("node")) if ids is None else components.join(ids, "node")
-    members = materialize(named)
+    if ids is None:
+        members = materialize(components.withColumn("id", F.col("node")))
+    else:
+        members = materialize(components.join(ids, "node"))
     least = members.groupBy("component").agg(F.min("id").alias("least_id"))
     return splittable_join(members, least, ["component"]).select("node", "least_id")

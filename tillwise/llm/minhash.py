@@ -55,13 +55,14 @@ class Banding:
         """The half keys of a non-empty set of hashed shingles, collection by collection."""
         permuting, combining = self._factors
         short = (shingles >> np.uint64(32)).astype(np.uint32)
-        parts = (short[at : at + _SHINGLES_AT_ONCE] for at in range(0, len(short), _SHINGLES_AT_ONCE))
+        starts = range(0, len(short), _SHINGLES_AT_ONCE)
+        parts = (short[start : start + _SHINGLES_AT_ONCE] for start in starts)
         least = np.minimum.reduce([(permuting * part).min(axis=1) for part in parts])
         return (least * combining).reshape(-1, self.rows).sum(axis=1).view(np.int64)
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
-    """The sorted hashes of the distinct runs of ``size`` words, or of all words if there are fewer."""
+    """The sorted hashes of the distinct runs of ``size`` words, or of all words if fewer."""
     words = word_hashes(text.lower())
     hashes = np.sort(window_hashes(words, min(size, len(words))))
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])

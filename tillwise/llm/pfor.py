@@ -28,7 +28,8 @@ def _below(limits: np.ndarray, width: int) -> np.ndarray:
 def _layout(headers: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The size of each block, and masks of the bytes of all headers, planes and exceptions."""
     width, exceptions, patch = (headers[name].astype(int) for name in _HEADER.names[1:])
-    sizes = np.stack([np.full_like(width, _HEADER.itemsize), width * _PLANE, exceptions * (1 + patch)], 1)
+    header = np.full_like(width, _HEADER.itemsize)
+    sizes = np.stack([header, width * _PLANE, exceptions * (1 + patch)], axis=1)
     sections = np.tile(np.arange(3, dtype=np.uint8), len(headers)).repeat(sizes.ravel())
     return sizes.sum(axis=1), [sections == section for section in range(3)]
 
@@ -52,7 +53,8 @@ def encode_blocks(values: np.ndarray, percentile: float) -> tuple[bytes, np.ndar
     headers["patch"] = (_bit_length(ordered[:, -1] - minimum) - width + 7) // 8
     planes = np.empty((len(blocks), width.max(), _PLANE), np.uint8)
     for bit in range(width.max()):
-        planes[:, bit] = np.packbits(offsets & (1 << bit) != 0, bitorder="little").reshape(-1, _PLANE)
+        is_set = offsets & (1 << bit) != 0
+        planes[:, bit] = np.packbits(is_set, bitorder="little").reshape(-1, _PLANE)
     exceptions = np.empty(len(positions), _EXCEPTION)
     exceptions["position"], exceptions["high"] = positions, high[block_of, positions]
 

@@ -94,8 +94,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract every page's article, with weights learned from the pages that mark their own."""
     pages = read_table(spark, folder, "pages")
-    extracted = extract_main_text(pages, learn_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages, learn_weights(pages)).select("page_id", "url", "text", n_chars)
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ BYTE_ALPHABET = "".join(chr(b if b in _VISIBLE else 0x100 + _HIDDEN.index(b)) fo
 
 # Anything but Latin, Cyrillic, kana, common ideographs and punctuation. Those are in normal form C
 # in any context, and their classes and lower case have long been fixed.
-_UNCOMMON = "[^!-~¡-ɏЀ-ҁ‐-‧ぁ-ゔァ-ヾ一-龥]"
+_UNCOMMON = "[^!-~\u00a1-\u024f\u0400-\u0481\u2010-\u2027\u3041-\u3094\u30a1-\u30fe\u4e00-\u9fa5]"
 
 # The normalizer and pre-tokenizer of tokenizers that lower-case and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -101,7 +101,7 @@ class WordEncoder:
         texts = parts.to_pylist()
         words = [[] if text in self._added else self._split(text) for text in texts]
         encoded = map_and_join(pa.array(words, pa.list_(pa.string())), self._encode_words)
-        return pc.coalesce(pa.array([self._added.get(text) for text in texts], pa.binary()), encoded)
+        return pc.coalesce(pa.array(map(self._added.get, texts), pa.binary()), encoded)
 
     def _encode_any(self, chunks: pa.Array) -> pa.Array:
         parts = [self._at_added.split(chunk) for chunk in chunks.to_pylist()]

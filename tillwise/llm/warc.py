@@ -28,7 +28,9 @@ PAGE_HEADER = "page-id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _NOT_IN_HEADER = re.compile(r"[\x00-\x20\x7F]")
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _RECORDS = (
     "file string, offset long, record_type string, record_id string, refers_to string, "
     "target_uri string, headers map<string, string>, http_head binary, payload binary, "
@@ -88,7 +90,8 @@ def write_warc(
     """
     spark = pages.sparkSession
     storage.require_unused(spark, folder)
-    rows = pages.select(F.col("page_id").cast("long").alias("page"), "url", utf8("html").alias("payload"))
+    page = F.col("page_id").cast("long").alias("page")
+    rows = pages.select(page, "url", utf8("html").alias("payload"))
     named = F.to_json(F.struct("page", "url", "content"))
     described = rows.withColumns(
         {
@@ -101,7 +104,8 @@ def write_warc(
     index = materialize(described.drop("payload")).where(F.col("size") >= min_revisit_bytes)
     order = F.struct(F.col("page").isNull().alias("unnamed"), "page", "identity")
     originals = index.groupBy("content").agg(F.min(order)["identity"].alias("original"))
-    revisits = materialize(splittable_join(index, originals, ["content"]).where("identity != original"))
+    matched = splittable_join(index, originals, ["content"])
+    revisits = materialize(matched.where("identity != original"))
     responses = not_among(described, described["identity"], revisits.select("identity"))
 
     fields = ["identity", "page", "url", "size", "sha1"]
@@ -119,7 +123,7 @@ def write_warc(
 
 
 def _candidates(splits: Rows) -> Rows:
-    """Each candidate with its successor, and with where its chain leaves the split."""
+    """Each candidate, with the offset where its chain of successors leaves the split or breaks."""
     for path, start, end in splits:
         with storage.open_file(path) as file:
             found = list(Split(file, start, end, path.endswith(".gz")).candidates())
@@ -161,7 +165,7 @@ def _read_records(splits: Rows) -> Rows:
 
 
 def read_warc(
-    spark: SparkSession, paths: str | Sequence[str], split_bytes: int | None = None
+    spark: SparkSession, paths: str | list[str], split_bytes: int | None = None
 ) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files at the paths.
 
@@ -170,8 +174,8 @@ def read_warc(
     are read in splits of ``split_bytes``, by default as many as keep the cluster busy. Records
     inside a payload are not returned. A damaged or truncated file raises; an empty one has no rows.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(paths)
-    archives = materialize(listing.select(F.col("path").alias("file"), "length").where("length > 0"))
+    listing = spark.read.load(paths, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    archives = materialize(listing.where("length > 0").selectExpr("path AS file", "length"))
     total, longest = (size or 0 for size in archives.agg(F.sum("length"), F.max("length")).first())
     even_share = total // (4 * spark.sparkContext.defaultParallelism)
     split_bytes = split_bytes or min(max(even_share, 1 << 17), 1 << 25)
@@ -189,11 +193,10 @@ def read_warc(
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give each revisit these columns of the record it refers to; null if that is not among them."""
+    """Give each revisit these columns of the record it refers to; null if that is absent."""
     is_revisit = F.col("record_type") == "revisit"
     revisits, others = records.where(is_revisit), records.where(~is_revisit.eqNullSafe(True))
-    originals = others.dropna(subset="record_id").select(F.col("record_id").alias("refers_to"), *columns)
-    resolved = splittable_join(
-        revisits.drop(*columns), originals.dropDuplicates(["refers_to"]), ["refers_to"], "left"
-    )
+    named = others.select(F.col("record_id").alias("refers_to"), *columns)
+    originals = named.dropna(subset="refers_to").dropDuplicates(["refers_to"])
+    resolved = splittable_join(revisits.drop(*columns), originals, ["refers_to"], "left")
     return others.unionByName(resolved)
