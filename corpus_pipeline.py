@@ -35,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens: a row per piece, with its place and ids."""
+    """Pack documents into sequences of 2,048 tokens: a row per piece, with its place and ids."""
     return list_pieces(pack_documents(docs, tokenizer_path()))
 
 
@@ -50,7 +50,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table documents in the folder ``sf_dir``, and return the last result.
 
-    Each stage's table goes to ``output``, by default a folder that lasts as long as the application.
+    Each stage's table goes to ``output``, by default a folder that lasts as long as the session.
     A stage whose table is already complete there is not repeated, so a stopped run can go on. Use a
     new folder for other documents. An empty table gives an empty result.
     """
