@@ -203,7 +203,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text"
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, text: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, whose text has letters and is identified with at least ``min_score``.
 
