@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.components import connected_components
@@ -26,6 +26,17 @@ def spanning_links(linked: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return zip(members.tolist(), groups[members].tolist())
 
 
+def central_mates(members: DataFrame) -> DataFrame:
+    """Each node's ``anchor``: the bucket mate with the most bucket mates, which may be itself.
+
+    ``members`` has a row per ``node`` and ``bucket``, with the bucket's size as ``mates``.
+    """
+    rank = F.struct(F.sum("mates").over(Window.partitionBy("node")).alias("pull"), "node")
+    best = members.withColumn("rank", rank).groupBy("bucket").agg(F.max("rank").alias("best"))
+    offers = splittable_join(members.select("node", "bucket"), best, ["bucket"])
+    return offers.groupBy("node").agg(F.max("best")["node"].alias("anchor"))
+
+
 def smallest_reachable(links: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """For each ``node`` of the links (node, partner), the least id it reaches, as ``least_id``.
 
