@@ -1,7 +1,7 @@
 """Shared storage for intermediate results, and for outputs that were given no place of their own.
 
 Everything goes below the folder that the cluster names in ``spark.checkpoint.dir``, so it outlives
-any executor.
+any executor. A local session that names none gets a temporary folder, which goes when it ends.
 """
 
 import tempfile
@@ -18,15 +18,18 @@ from tillwise.sources import files
 _SCOPE = "tillwise.scope"
 
 
+@cache
+def _local_root(spark: SparkSession) -> str:
+    return files.temporary_folder(spark, f"file:{tempfile.gettempdir()}", "tillwise")
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
-    return context.getCheckpointDir()
+    return _local_root(spark)
 
 
 @cache
