@@ -27,6 +27,8 @@ LAYOUTS = {
     "<div>All by us</div>",
     "unmarked comments": f"<div><p>{SECOND}</p></div><div><div>{BODY}</div><div><h2>Readers</h2>"
     f"<div><p>{CHATTER[:300]}</p></div><div><p>{SECOND}</p></div></div></div>",
+    "describing classes": "<article class='tag-social has-comments'><h2>Title</h2>"
+    f"<p>{FIRST}</p><p>{SECOND}</p><p>End.</p></article>",
     "table": f"<table><tr><td>{MENU}</td><td>{BODY}</td><td>{MENU}</td></tr></table>",
     "wrapped": f"<form><div class='with-sidebar'><div>{BODY}</div><aside>More</aside></div></form>",
     "comments as articles": f"<article>{BODY}</article><article><p>{CHATTER}</p></article>",

@@ -43,6 +43,8 @@ _MARKUP = re.compile(
 _OPAQUE_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in OPAQUE}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that describe an article or name its own heading, such as has-sidebar.
+_NO_HINT = re.compile(r"\b((category|has|no|tag|with)[-_]\S+|(article|entry|post)[-_]+header)")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 _CLOSED_BY_THE_NEXT = frozenset("a dd dt li p td th tr".split())
@@ -99,7 +101,7 @@ def _hints(attributes: str) -> set[str]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            hints.update(map(str.lower, _NAME_PART.findall(value)))
+            hints.update(map(str.lower, _NAME_PART.findall(_NO_HINT.sub("", value))))
         elif name == "hidden" or (name == "style" and _HIDING.search(value)):
             hints.add("hidden")
     return hints
