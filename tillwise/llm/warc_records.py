@@ -72,19 +72,19 @@ class Split:
         return self._file.read_at(count, offset) if offset < self._size else b""
 
     def _inflate(self, offset: int) -> tuple[bytes, int] | None:
-        inflater, parts, step = zlib.decompressobj(_GZIP_FORMAT), [], 4096
+        inflater, record, step = zlib.decompressobj(_GZIP_FORMAT), bytearray(), 4096
         while not inflater.eof:
             data = self._read(offset, step)
             try:
-                parts.append(inflater.decompress(data))
+                record += inflater.decompress(data)
             except zlib.error:
                 return None
-            if not data or not parts[0].startswith(_PLAIN_MAGIC):
+            size = _declared_size(record)
+            is_overlong = len(record) > (size or _LONGEST_HEAD)
+            if not data or is_overlong or not record.startswith(_PLAIN_MAGIC):
                 return None
-            offset, step = offset + len(data), min(2 * step, 1 << 20)
-        record = b"".join(parts)
-        whole = _declared_size(record) == len(record)
-        return (record, offset - len(inflater.unused_data)) if whole else None
+            offset, step = offset + len(data), min(2 * step, 1 << 16)
+        return (bytes(record), offset - len(inflater.unused_data)) if size == len(record) else None
 
     def _plain_successor(self, offset: int) -> int | None:
         count = 4096
