@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import storage
 from tillwise.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from tillwise.llm.tasks import Rows, map_rows, utf8
-from tillwise.llm.tokens import ID, tokenize
+from tillwise.llm.tokens import ID, text_encoder
 from tillwise.operators.ordering import accumulate_rows
 from tillwise.session import shuffle_width
 from tillwise.sources import files
@@ -132,9 +132,10 @@ def write_token_files(
     order = ["key", F.xxhash64("text")]
     ranged = rows.repartitionByRange(shuffle_width(spark), *order).sortWithinPartitions(*order)
     written = map_rows(
-        tokenize(ranged, tokenizer, end_id).select("key", "ids"),
+        ranged,
         partial(_write_files, files.qualified(spark, folder), percentile, file_tokens),
         "file string, n_documents long, n_tokens long, n_bytes long",
+        text=text_encoder(spark, tokenizer, end_id),
     )
     placed = accumulate_rows(materialize(written), ["file"], "n_tokens").rows
     start = (F.col("running_total") - F.col("n_tokens")).alias("start")
