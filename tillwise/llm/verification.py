@@ -13,13 +13,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.links import spanning_links
+from tillwise.llm.links import central_mates, spanning_links
 from tillwise.llm.tasks import Rows, map_groups
 from tillwise.operators.joins import splittable_join
 from tillwise.sources.workspace import materialize
 
 # A set of more elements than this takes the room of several in a block.
 _ORDINARY_SET = 8192
+_INVITATIONS_FOR_WHOLE_BLOCK = 2
 
 
 def _compare(threshold: Fraction, tile: tuple[int, int], rows: list) -> Rows:
@@ -56,17 +57,11 @@ def _links(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(map_groups(tiles, ["first", "second"], compare, "node long, partner long"))
 
 
-def _anchors(members: DataFrame) -> DataFrame:
-    """Each node's bucket mate with the most bucket mates, which may be the node itself."""
-    rank = F.struct(F.sum("mates").over(Window.partitionBy("node")).alias("pull"), "node")
-    best = members.withColumn("rank", rank).groupBy("bucket").agg(F.max("rank").alias("best"))
-    offers = splittable_join(members.select("node", "bucket"), best, ["bucket"])
-    return offers.groupBy("node").agg(F.max("best")["node"].alias("anchor"))
-
-
 def _in_blocks(nodes: DataFrame, keys: list[str], block_size: int) -> DataFrame:
     """Add ``block``, which divides the nodes with the same keys into parts of about equal room."""
-    parts = nodes.groupBy(*keys).agg(F.ceil(F.sum("room") / block_size).alias("parts"))
+    needed = F.ceil(F.sum("room") / block_size)
+    sizes = needed.alias("parts"), (F.count("*") / needed).alias("block_rows")
+    parts = nodes.groupBy(*keys).agg(*sizes)
     block = F.xxhash64(*keys, F.pmod(F.xxhash64("node"), F.col("parts")))
     return materialize(splittable_join(nodes, parts, keys).withColumn("block", block).drop("parts"))
 
@@ -79,16 +74,33 @@ def _anchor_seats(anchored: DataFrame, block_size: int) -> DataFrame:
     return followers.select("node", own, before).union(leading).toDF("node", "block", "other")
 
 
-def _remaining_seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Send each node to the blocks with which it shares a bucket, unless both have one anchor."""
-    home = F.when(F.col("settled"), F.col("anchor")).alias("home")
-    placed = materialize(members.join(blocks.select("node", "block", home), "node").drop("mates"))
-    cells = materialize(placed.groupBy("bucket", "block", "home").count())
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Per bucket, the ``count`` of a ``block``'s nodes that must meet an ``other`` block there.
+
+    Nodes that are settled with the same anchor need not meet.
+    """
+    cells = materialize(placed.groupBy("bucket", "block", "block_rows", "home").count())
     others = cells.select("bucket", F.col("block").alias("other"), F.col("home").alias("its_home"))
     connected = F.coalesce(F.col("home") == F.col("its_home"), F.lit(False))
     alone = (F.col("block") == F.col("other")) & (F.col("count") == 1)
-    meetings = cells.join(others, "bucket").where(~connected & ~alone)
-    return placed.join(meetings, ["bucket", "block"]).select("node", "block", "other").distinct()
+    return cells.join(others, "bucket").where(~connected & ~alone).drop("home", "its_home")
+
+
+def _remaining_seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Send each node to the blocks that it must meet.
+
+    Near copies share most of their buckets, each of which would invite them again. So a block with
+    several invitations per node goes as a whole, and only the others are looked at node by node.
+    """
+    home = F.when(F.col("settled"), F.col("anchor")).alias("home")
+    placed = materialize(members.join(blocks.select("node", "block", "block_rows", home), "node"))
+    invitations = F.sum("count").over(Window.partitionBy("block", "other"))
+    goes_whole = invitations >= _INVITATIONS_FOR_WHOLE_BLOCK * F.col("block_rows")
+    meetings = materialize(_meetings(placed).withColumn("whole", goes_whole))
+    seat = ["node", "block", "other"]
+    together = blocks.join(meetings.where("whole").select("block", "other").distinct(), "block")
+    singly = placed.join(meetings.where("NOT whole"), ["bucket", "block"])
+    return together.select(seat).union(singly.select(seat).distinct())
 
 
 def verified_links(
@@ -100,7 +112,7 @@ def verified_links(
     has each node's ``elements``: at least one distinct 64-bit value, as bytes.
     """
     room = F.greatest(F.lit(1.0), F.octet_length("elements") / (8 * _ORDINARY_SET)).alias("room")
-    anchored = materialize(_anchors(members).join(sets.select("node", room), "node"))
+    anchored = materialize(central_mates(members).join(sets.select("node", room), "node"))
     to_anchors = _links(_anchor_seats(anchored, block_size), sets, threshold)
     settled = (F.col("node") == F.col("anchor")) | F.col("partner").isNotNull()
     known = anchored.join(to_anchors, "node", "left").withColumn("settled", settled)
