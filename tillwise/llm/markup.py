@@ -107,6 +107,13 @@ def _hints(attributes: str) -> set[str]:
     return hints
 
 
+def _is_furniture(name: str, attributes: str, in_landmark: bool) -> bool:
+    marks = (_hints(attributes) & FURNITURE_HINTS) | ({name} & FURNITURE)
+    if in_landmark:
+        marks.discard("header")
+    return bool(marks) and name not in ("html", "body", "main")
+
+
 def _parse(html: str) -> tuple[list[Token], list[_Element]]:
     """All tokens, and the elements that are furniture, divisions or headlines."""
     tokens, notable, stack, depth = [], [], [], Counter()
@@ -137,10 +144,7 @@ def _parse(html: str) -> tuple[list[Token], list[_Element]]:
         if stack and (top := stack[-1].name) in _CLOSED_BY_THE_NEXT:
             if top == name or (top == "p" and is_block and name != "br"):
                 close_through(top)
-        marks = (_hints(attributes) & FURNITURE_HINTS if attributes else set()) | {name} & FURNITURE
-        if depth["article"] or depth["main"]:
-            marks.discard("header")
-        is_furniture = bool(marks) and name not in ("html", "body", "main")
+        is_furniture = _is_furniture(name, attributes, bool(depth["article"] or depth["main"]))
         is_empty = name in VOID or (attributes.endswith("/") and name == "svg")
         if not is_empty and (is_block or is_furniture or name == "a" or depth[name]):
             stack.append(_Element(name, is_furniture, len(tokens)))
