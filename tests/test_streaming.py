@@ -13,6 +13,7 @@ from tests.support import arrow_table, assert_matches_sql, at, days_ago, event,
 from tillwise.definitions import definition
 from tillwise.registry import named_queries
 from tillwise.schemas import ORDER_FEED
+from tillwise.sources import batches
 from tillwise.streaming import job
 from tillwise.streaming.alerts import SilenceAlerts
 from tillwise.streaming.returns import ReturnMatching
@@ -42,6 +43,12 @@ def location(tmp_path):
     return str(tmp_path / "job")
 
 
+@pytest.fixture
+def long_generations(short_generations, monkeypatch):
+    """Keep the occasional condensing of logs out of what a single batch is seen to read."""
+    monkeypatch.setattr(batches, "BATCHES_PER_GENERATION", 32)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_overlapping_files_and_a_stop_change_nothing(spark, awkward_shop, tmp_path, location, name):
     streamed = "raw_customers.parquet" if name == "stream_clean_customers" else "order_feed.parquet"
@@ -110,6 +117,24 @@ def test_a_late_purchase_withdraws_the_alert_that_it_disproves(spark, location,
     assert deliver(alerts, event(2, "O2", at(days=0), order_date=days_ago(0))) == []
 
 
+@pytest.mark.usefixtures("long_generations")
+def test_a_batch_of_purchases_reads_nothing_about_other_customers(spark, location, tmp_path):
+    def buyers(count):
+        return [{"customer_id": f"C{n}", "order_date": days_ago(9)} for n in range(count)]
+
+    alerts = SilenceAlerts(
+        spark, location, support.orders(spark, *buyers(20_000)), days_ago(0), days_ago(-90)
+    )
+    source, reads = str(tmp_path / "feed"), []
+    for _ in range(2):
+        events = [event(n, "O", at(days=0), **buyer) for n, buyer in enumerate(buyers(1000))]
+        support.order_feed(spark, *events).write.parquet(source, "append")
+        with support.counting_reads(spark, reads):
+            alerts.catch_up(source)
+    assert alerts.result().count() == 20_000
+    assert reads[1] < 5000
+
+
 def test_a_late_event_joins_two_visits(spark, location, deliver):
     visits = ShoppingVisits(spark, location)
     apart = [event(minute, f"O{minute}", at(minutes=minute)) for minute in (0, 100, 130, 190)]
@@ -135,8 +160,8 @@ def test_long_visits_grow_and_merge_in_any_order_of_arrival(scattered, tmp_path,
         assert_matches_sql(visits.result(), definition("stream_shopping_visits"), tmp_path)
 
 
-def test_an_endless_visit_costs_each_batch_about_the_same(spark, tmp_path, location, monkeypatch):
-    monkeypatch.undo()
+@pytest.mark.usefixtures("long_generations")
+def test_an_endless_visit_costs_each_batch_about_the_same(spark, tmp_path, location):
     (source := tmp_path / "order_feed.parquet").mkdir()
     reads = []
     for batch in range(5):

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillwise.customers.rhythm import SILENT_AFTER_DAYS
 from tillwise.operators.timelines import timelines, walk
 from tillwise.orders import completed
-from tillwise.sources.batches import NO_BATCH, CondensedLog, RestatedTable
-from tillwise.streaming.job import OPENING_BATCH, StreamJob
+from tillwise.sources.batches import RestatedTable
+from tillwise.sources.tables import store_once
+from tillwise.sources.workspace import materialize
+from tillwise.streaming.job import StreamJob
 
 
 class SilenceAlerts(StreamJob):
@@ -17,9 +19,12 @@ class SilenceAlerts(StreamJob):
 
     An alert is stored, with its date, as soon as the purchase that it follows is known. A further
     purchase withdraws it, or marks the customer as won back if it is dated after the alert. So no
-    timer is needed, and a batch concerns only the customers in it.
+    timer is needed. Each customer's purchase days are held in Spark's keyed state, so a batch reads
+    and writes only the customers in it.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -33,33 +38,35 @@ class SilenceAlerts(StreamJob):
         self._orders = orders
         self._first, self._last = first, last
         self._delay = silent_after + 1
-        purchase = "customer_id string, order_date date"
-        self._days = CondensedLog(spark, f"{location}/days", purchase, ordered_by="customer_id")
+        self._opening = f"{location}/opening"
         columns = "customer_id string, alert_date date, last_order_date date, won_back_on date"
         self._alerts = RestatedTable(spark, f"{location}/alerts", columns, ["customer_id"])
 
     def open(self) -> None:
-        if self._alerts.last_batch() == NO_BATCH:
-            self.update(self.prepare(self._orders), OPENING_BATCH)
+        store_once(self._purchase_days(self._orders).distinct(), self._opening)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # An earlier purchase can neither raise one of these alerts nor end its silence.
-        earliest = self._first - timedelta(days=self._delay)
-        relevant = completed(stream).where(F.col("order_date") >= earliest)
-        return relevant.select("customer_id", "order_date").dropna()
+        fed = self._purchase_days(stream)
+        stored = self.spark.readStream.schema(fed.schema).parquet(self._opening)
+        return timelines(fed.union(stored), "customer_id", F.col("order_date"))
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        self._days.write(batch, rows.distinct())
-        days = self._days.touched_by(batch, "customer_id")
+        customers = materialize(rows)
         alert_date, won_back_on = F.col("alert_date"), F.col("won_back_on")
         alerts = (
-            walk(timelines(days, "customer_id", F.col("order_date")))
+            walk(customers)
             .withColumnsRenamed({"step": "last_order_date", "next_step": "won_back_on"})
             .withColumn("alert_date", F.date_add("last_order_date", self._delay))
             .where(alert_date.between(self._first, self._last))
             .where(won_back_on.isNull() | (won_back_on > alert_date))
         )
-        self._alerts.restate(batch, alerts, touched=self._days.at(batch))
+        self._alerts.restate(batch, alerts, touched=customers)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
+
+    def _purchase_days(self, orders: DataFrame) -> DataFrame:
+        # An earlier purchase can neither raise one of these alerts nor end its silence.
+        earliest = self._first - timedelta(days=self._delay)
+        relevant = completed(orders).where(F.col("order_date") >= earliest)
+        return relevant.select("customer_id", "order_date").dropna()

@@ -48,6 +48,7 @@ class StreamJob(ABC):
     """
 
     schema: StructType = ORDER_FEED
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -88,6 +89,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.option("checkpointLocation", f"{self.location}/checkpoint")
+            .outputMode(self.output_mode)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._take)
         )
