@@ -2,15 +2,18 @@
 
 Each set is first compared with one central bucket mate, its *anchor*. Those that match are settled:
 they are connected, and need no comparing among themselves. A large group of near copies so costs
-one comparison per member. Every other pair of bucket mates then meets in a *tile*, which holds two
-blocks of sets of a bounded size. No candidate is dropped, and no pair becomes a row.
+one comparison per member.
+
+An anchor's settled sets form one *party*, and its unsettled ones another. Parties that share a
+bucket invite each other's sets. Those are cut into blocks of a bounded size, and each two blocks
+meet in a *tile*. No candidate is dropped, and no pair of sets becomes a row.
 """
 
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.links import central_mates, spanning_links
@@ -20,7 +23,7 @@ from tillwise.sources.workspace import materialize
 
 # A set of more elements than this takes the room of several in a block.
 _ORDINARY_SET = 8192
-_INVITATIONS_FOR_WHOLE_BLOCK = 2
+_INVITATIONS_FOR_WHOLE_PARTY = 2
 
 
 def _compare(threshold: Fraction, tile: tuple[int, int], rows: list) -> Rows:
@@ -31,6 +34,8 @@ def _compare(threshold: Fraction, tile: tuple[int, int], rows: list) -> Rows:
     distinct, elements = np.unique(np.frombuffer(b"".join(packed), "<u8"), return_inverse=True)
     left = sides.count(False)
     right = 0 if tile[0] == tile[1] else left
+    if not left or right == len(nodes):
+        return ()
     linked = np.zeros((left, len(nodes) - right), bool)
     present = np.zeros(len(distinct), bool)
     others, bounds = elements[starts[right] :], starts[right:] - starts[right]
@@ -44,77 +49,79 @@ def _compare(threshold: Fraction, tile: tuple[int, int], rows: list) -> Rows:
     return ((nodes[member], nodes[first]) for member, first in spanning_links(linked, len(nodes)))
 
 
-def _links(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare each ``node`` of a ``block`` with the nodes that the ``other`` block sends to it."""
-    tiles = splittable_join(seats, sets.select("node", "elements"), ["node"]).select(
-        F.least("block", "other").alias("first"),
-        F.greatest("block", "other").alias("second"),
-        (F.col("block") > F.col("other")).alias("side"),
-        "node",
-        "elements",
+def _links(invited: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """Compare the nodes that a ``party`` sends to an ``other`` with those sent in return."""
+    pair, invited = ["party", "other"], materialize(invited)
+    needed = invited.groupBy(pair).agg(F.ceil(F.sum("room") / block_size).alias("blocks"))
+    several = materialize(needed.where("blocks > 1"))
+    seats = (
+        invited.join(several, pair, "left")
+        .join(several.toDF("other", "party", "its_blocks"), pair, "left")
+        .fillna(1, ["blocks", "its_blocks"])
+        .transform(splittable_join, sets, ["node"])
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("its_blocks") - 1)))
     )
+    block = F.xxhash64("party", "other", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    opposite = F.xxhash64("other", "party", "facing")
+    tile = F.least(block, opposite).alias("first"), F.greatest(block, opposite).alias("second")
+    tiles = seats.select(*tile, (block > opposite).alias("side"), "node", "elements")
     compare = partial(_compare, threshold)
     return materialize(map_groups(tiles, ["first", "second"], compare, "node long, partner long"))
 
 
-def _in_blocks(nodes: DataFrame, keys: list[str], block_size: int) -> DataFrame:
-    """Add ``block``, which divides the nodes with the same keys into parts of about equal room."""
-    needed = F.ceil(F.sum("room") / block_size)
-    sizes = needed.alias("parts"), (F.count("*") / needed).alias("block_rows")
-    parts = nodes.groupBy(*keys).agg(*sizes)
-    block = F.xxhash64(*keys, F.pmod(F.xxhash64("node"), F.col("parts")))
-    return materialize(splittable_join(nodes, parts, keys).withColumn("block", block).drop("parts"))
-
-
-def _anchor_seats(anchored: DataFrame, block_size: int) -> DataFrame:
-    followers = _in_blocks(anchored.where("node != anchor"), ["anchor"], block_size)
-    # The anchor sits alone in the even-numbered block before each block of its followers.
-    own, before = F.col("block").bitwiseOR(1), F.col("block").bitwiseAND(-2)
-    leading = followers.select("anchor", before, own).distinct()
-    return followers.select("node", own, before).union(leading).toDF("node", "block", "other")
+def _invited_by_anchors(anchored: DataFrame) -> DataFrame:
+    followers = anchored.where("node != anchor")
+    following, leading = (F.xxhash64("anchor", F.lit(role)) for role in ("following", "leading"))
+    anchors = followers.select("anchor", F.lit(1.0), leading, following).distinct()
+    invited = followers.select("node", "room", following, leading).union(anchors)
+    return invited.toDF("node", "room", "party", "other")
 
 
 def _meetings(placed: DataFrame) -> DataFrame:
-    """Per bucket, the ``count`` of a ``block``'s nodes that must meet an ``other`` block there.
+    """Per bucket, the ``count`` of a ``party``'s nodes that must meet an ``other`` party there.
 
-    Nodes that are settled with the same anchor need not meet.
+    An unsettled party must also meet itself.
     """
-    cells = materialize(placed.groupBy("bucket", "block", "block_rows", "home").count())
-    others = cells.select("bucket", F.col("block").alias("other"), F.col("home").alias("its_home"))
-    connected = F.coalesce(F.col("home") == F.col("its_home"), F.lit(False))
-    alone = (F.col("block") == F.col("other")) & (F.col("count") == 1)
-    return cells.join(others, "bucket").where(~connected & ~alone).drop("home", "its_home")
+    cells = materialize(placed.groupBy("bucket", "party", "settled").count())
+    others = cells.select("bucket", F.col("party").alias("other"))
+    return cells.join(others, "bucket").where("party != other OR (NOT settled AND count > 1)")
 
 
-def _remaining_seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Send each node to the blocks that it must meet.
+def _invited_by_parties(members: DataFrame, parties: DataFrame) -> DataFrame:
+    """Each node with the parties that it must meet.
 
-    Near copies share most of their buckets, each of which would invite them again. So a block with
-    several invitations per node goes as a whole, and only the others are looked at node by node.
+    Near copies share most of their buckets, each of which would invite them again. So a party with
+    several invitations per node goes as a whole, and only the others go node by node.
     """
-    home = F.when(F.col("settled"), F.col("anchor")).alias("home")
-    placed = materialize(members.join(blocks.select("node", "block", "block_rows", home), "node"))
-    invitations = F.sum("count").over(Window.partitionBy("block", "other"))
-    goes_whole = invitations >= _INVITATIONS_FOR_WHOLE_BLOCK * F.col("block_rows")
-    meetings = materialize(_meetings(placed).withColumn("whole", goes_whole))
-    seat = ["node", "block", "other"]
-    together = blocks.join(meetings.where("whole").select("block", "other").distinct(), "block")
-    singly = placed.join(meetings.where("NOT whole"), ["bucket", "block"])
-    return together.select(seat).union(singly.select(seat).distinct())
+    placed = materialize(members.join(parties, "node").drop("mates"))
+    meetings = materialize(_meetings(placed))
+    whole = materialize(
+        meetings.groupBy("party", "other")
+        .agg(F.sum("count").alias("invitations"))
+        .join(parties.groupBy("party").count(), "party")
+        .where(F.col("invitations") >= _INVITATIONS_FOR_WHOLE_PARTY * F.col("count"))
+    )
+    seat = ["node", "room", "party", "other"]
+    singly = placed.join(meetings.join(whole, ["party", "other"], "anti"), ["bucket", "party"])
+    return parties.join(whole, "party").select(seat).union(singly.select(seat).distinct())
 
 
 def verified_links(
     members: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int
 ) -> DataFrame:
-    """Links (node, partner) that connect exactly what the similar pairs of bucket mates connect.
+    """Links (node, partner) that connect all similar bucket mates, and nothing unconfirmed.
 
     ``members`` has a row per ``node`` and ``bucket``, with the bucket's size as ``mates``. ``sets``
     has each node's ``elements``: at least one distinct 64-bit value, as bytes.
     """
     room = F.greatest(F.lit(1.0), F.octet_length("elements") / (8 * _ORDINARY_SET)).alias("room")
     anchored = materialize(central_mates(members).join(sets.select("node", room), "node"))
-    to_anchors = _links(_anchor_seats(anchored, block_size), sets, threshold)
-    settled = (F.col("node") == F.col("anchor")) | F.col("partner").isNotNull()
-    known = anchored.join(to_anchors, "node", "left").withColumn("settled", settled)
-    blocks = _in_blocks(known, ["anchor", "settled"], block_size)
-    return to_anchors.union(_links(_remaining_seats(members, blocks), sets, threshold))
+    to_anchors = _links(_invited_by_anchors(anchored), sets, threshold, block_size)
+    matches = to_anchors.toDF("node", "anchor").withColumn("matches", F.lit(True))
+    parties = materialize(
+        anchored.join(matches, ["node", "anchor"], "left")
+        .withColumn("settled", F.coalesce("matches", F.col("node") == F.col("anchor")))
+        .select("node", "room", "settled", F.xxhash64("anchor", "settled").alias("party"))
+    )
+    remaining = _links(_invited_by_parties(members, parties), sets, threshold, block_size)
+    return to_anchors.union(remaining)
