@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -125,23 +126,26 @@ def store(folder, **tables):
     return str(folder)
 
 
-def _latest_stages(spark):
-    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = gateway.new_array(gateway.jvm.double, 0)
-    return context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
-
-
 @contextmanager
-def counting_reads(spark, totals):
-    """Append to ``totals`` the number of rows that the enclosed jobs read from files."""
-    before = _latest_stages(spark)
-    last = before.next().stageId() if before.hasNext() else -1
-    yield
-    stages, total = _latest_stages(spark), 0
-    while stages.hasNext() and (stage := stages.next()).stageId() > last:
-        total += stage.inputRecords()
-    totals.append(total)
+def counting_reads(spark, folder, totals):
+    """Append to ``totals`` the rows that the enclosed jobs read from files, by their event log."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, f"events-{len(totals)}"
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    place = name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain)
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        yield
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (folder / name).read_text(encoding="utf-8").splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    totals.append(sum(task["Input Metrics"]["Records Read"] for task in tasks))
 
 
 def evaluate(spark, expression, values, data_type="string"):

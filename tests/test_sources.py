@@ -212,9 +212,9 @@ def test_a_look_up_of_a_few_keys_reads_a_small_part_of_a_log(spark, tmp_path):
     log, reads = CondensedLog(spark, str(tmp_path), "id bigint", ordered_by="id"), []
     log.write(0, spark.range(400_000, numPartitions=2).selectExpr("id * 7919 % 400000 AS id"))
     log.write(1, spark.range(0, 400_000, 20_000))
-    with counting_reads(spark, reads):
+    with counting_reads(spark, tmp_path, reads):
         assert log.touched_by(1, "id").count() == 40
-    assert reads[0] < 50_000
+    assert 40 <= reads[0] < 50_000
 
 
 def test_a_restated_table_replaces_and_empties_scopes(spark, tmp_path, short_generations):

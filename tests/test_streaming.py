@@ -129,10 +129,10 @@ def test_a_batch_of_purchases_reads_nothing_about_other_customers(spark, locatio
     for _ in range(2):
         events = [event(n, "O", at(days=0), **buyer) for n, buyer in enumerate(buyers(1000))]
         support.order_feed(spark, *events).write.parquet(source, "append")
-        with support.counting_reads(spark, reads):
+        with support.counting_reads(spark, tmp_path, reads):
             alerts.catch_up(source)
     assert alerts.result().count() == 20_000
-    assert reads[1] < 5000
+    assert 1000 <= reads[1] < 5000
 
 
 def test_a_late_event_joins_two_visits(spark, location, deliver):
@@ -170,10 +170,10 @@ def test_an_endless_visit_costs_each_batch_about_the_same(spark, tmp_path, locat
             for n in range(3000 * batch, 3000 * (batch + 1))
         ]
         pq.write_table(arrow_table(events, ORDER_FEED), source / f"{batch}.parquet")
-        with support.counting_reads(spark, reads):
+        with support.counting_reads(spark, tmp_path, reads):
             visits = STREAMS["stream_shopping_visits"](spark, str(tmp_path), location)
     assert rows(visits) == [("C", at(minutes=0), at(minutes=14_999), 15_000, 15_000, 50)]
-    assert reads[4] < reads[1] + 1000
+    assert 3000 <= reads[4] < reads[1] + 1000
 
 
 def test_a_return_waits_for_its_sale_and_an_earlier_sale_undoes_the_match(spark, location, deliver):
