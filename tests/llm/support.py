@@ -17,6 +17,7 @@ many_examples = settings(
     suppress_health_check=list(HealthCheck),
 )
 
+# Deliberately awkward texts, made up for the tests.
 ODD_TEXTS = [
     None,
     "",

@@ -1,3 +1,5 @@
+"""The pages here, with their adverts, comments and broken markup, are made up for the tests."""
+
 import html
 import re
 

@@ -106,6 +106,7 @@ def test_odd_texts_with_clashing_columns(spark, library):
 
 
 def test_only_the_responses_of_instructions_bear_loss(spark, library):
+    # Prompts and responses made up for the test.
     records = [(1, "name a colour", "blue"), (2, None, "red or green"), (3, "say nothing", None)]
     pairs = small_table(spark, records, "doc_id long, prompt string, response string").coalesce(1)
     packed = pack_instructions(with_clashes(pairs, "ids"), tokenizer_path(), Limits(8, 2, 4))

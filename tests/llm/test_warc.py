@@ -1,3 +1,5 @@
+"""The forged and damaged records here are made up for the tests."""
+
 import base64
 import gzip
 import hashlib
