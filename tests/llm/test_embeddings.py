@@ -35,6 +35,13 @@ def test_link_counts_and_groups_equal_comparing_all_pairs(scattered):
     assert rows(found) == [(k, linked[k].sum() - 1, least[k], least[k] == k) for k in least]
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    # Blocks of 20 would make more than 100,000 tiles in each table.
+    crowd = 1 + 0.01 * np.random.default_rng(1).standard_normal((10_000, 8))
+    found = similar_vectors(vectors(spark, crowd.tolist()), miss_chance=0.01, block_size=20)
+    assert rows(found) == [(key, 9_999, 0, key == 0) for key in range(10_000)]
+
+
 def test_odd_vectors_the_threshold_and_clashing_columns(spark):
     exactly = [[3.0, 1.0, 0.0], [3.0, 0.0, 1.0], [3.0, 0.0, -1.001]]
     extremes = [[1e300, 1e300], [1e-300, 1e-300], [-1.0, -1.0], [1.0, 1.0, 0.0, 0.0]]

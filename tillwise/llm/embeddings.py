@@ -3,6 +3,9 @@
 After Datar, Immorlica, Indyk and Mirrokni, "Locality-sensitive hashing scheme based on p-stable
 distributions" (SoCG 2004). Unit vectors with cosine c lie sqrt(2 - 2c) apart, so close ones tend to
 fall into the same cell of a random projection. Several projections make one table's bucket.
+
+A crowd of near copies would fill a bucket in every table. Vectors within half the threshold angle
+of a central one, their *home*, are all linked by the triangle inequality, so they are only counted.
 """
 
 import math
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from tillwise.llm.links import smallest_reachable, spanning_links
+from tillwise.llm.links import central_mates, smallest_reachable, spanning_links
 from tillwise.llm.tasks import Rows, map_groups, with_computed
 from tillwise.operators.joins import splittable_join
 from tillwise.sources.workspace import materialize
@@ -23,6 +26,7 @@ CELL_WIDTH = 2.0
 
 _FEWEST_PROJECTIONS = 4
 _GRID = 2.0**-20
+_ROUNDING = 1e-9
 
 
 def collision_chance(cosine: float) -> float:
@@ -86,14 +90,15 @@ def _compare(hashing: HashTables, threshold: float, kind: str, tile: tuple, rows
     table, _, first, second = tile
     if len(rows) < 2:
         return
-    sides, nodes, copies, packed = zip(*sorted(rows))
-    vectors, copies = _matrix(packed, kind), np.array(copies)
+    sides, nodes, homes, copies, packed = zip(*sorted(rows))
+    vectors, homes, copies = _matrix(packed, kind), np.array(homes), np.array(copies)
     left = sides.count(False)
     right = 0 if first == second else left
     squares = (vectors * vectors).sum(axis=1)
     cosines = vectors[:left] @ vectors[right:].T
     cosines /= np.sqrt(np.outer(squares[:left], squares[right:]))
     linked = np.triu(cosines >= threshold, 1) if first == second else cosines >= threshold
+    linked &= homes[:left, None] != homes[right:]
 
     # A pair counts only in the first table in which it collides.
     ours, theirs = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
@@ -112,29 +117,99 @@ def _compare(hashing: HashTables, threshold: float, kind: str, tile: tuple, rows
         yield involved[at], int(counts[at]), involved[partners.get(at, at)]
 
 
-def _tiles(hashed: DataFrame, block_size: int) -> DataFrame:
-    """Cut crowded buckets into blocks, and send each vector to every pairing of its block."""
-    keys = hashed.select("node", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = keys.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    seats = keys.join(materialize(sizes.where("blocks > 1")), "bucket", "left")
-    blocks = F.coalesce("blocks", F.lit(1))
-    paired = seats.join(hashed.drop("buckets"), "node").select(
-        "*",
-        F.pmod(F.xxhash64("node"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+def _table_keys(hashed: DataFrame) -> DataFrame:
+    return hashed.select("node", F.posexplode("buckets").alias("table", "bucket"))
+
+
+def _homes(crowds: DataFrame, hashed: DataFrame, threshold: float, kind: str) -> DataFrame:
+    """The nodes of crowded buckets that lie close to their central bucket mate, the ``anchor``.
+
+    Their ``home`` is a negative number, so that any other node can be a home of its own.
+    """
+    half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING
+
+    def is_close(packed: bytes, centre: bytes) -> tuple[bool]:
+        a, b = _matrix([packed, centre], kind)
+        return (bool(a @ b >= half_angle * math.sqrt((a @ a) * (b @ b))),)
+
+    anchored = central_mates(crowds).join(hashed.drop("buckets"), "node")
+    centres = hashed.select(F.col("node").alias("anchor"), F.col("packed").alias("centre"))
+    paired = splittable_join(anchored, centres, ["anchor"])
+    close = with_computed(paired, is_close, ["packed", "centre"], "close boolean").where("close")
+    return materialize(close.selectExpr("node", "copies", "anchor", "-1 - anchor AS home"))
+
+
+def _links_at_home(homes: DataFrame) -> DataFrame:
+    totals = homes.groupBy("home").agg(F.sum("copies").alias("total"))
+    links = F.col("total") - F.col("copies")
+    return splittable_join(homes, totals, ["home"]).select("node", links, "anchor")
+
+
+def _block_counts(crowds: DataFrame, homes: DataFrame, block_size: int) -> DataFrame:
+    """Per crowded bucket: ``inner`` blocks for its ``main_home``, and ``outer`` for the rest."""
+    housed = F.when(F.col("home").isNotNull(), F.col("count"))
+    inner = F.coalesce(F.max(housed), F.lit(0))
+    cells = crowds.join(homes, "node", "left").groupBy("bucket", "home").count()
+    return materialize(
+        cells.groupBy("bucket").agg(
+            F.max_by("home", housed).alias("main_home"),
+            F.ceil(inner / block_size).alias("inner"),
+            F.ceil((F.sum("count") - inner) / block_size).alias("outer"),
+        )
     )
-    return paired.select(
-        "table",
-        "bucket",
-        F.least("own", "other").alias("first"),
-        F.greatest("own", "other").alias("second"),
-        (F.col("own") > F.col("other")).alias("side"),
-        "node",
-        "copies",
-        "packed",
+
+
+def _tiles(hashed: DataFrame, homes: DataFrame, block_counts: DataFrame) -> DataFrame:
+    """Send each vector to the pairings of its block: inner blocks meet only the outer ones."""
+    inner, outer = F.coalesce("inner", F.lit(0)), F.coalesce("outer", F.lit(1))
+    is_inner, draw = F.col("home") == F.col("main_home"), F.xxhash64("node")
+    own = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+    return (
+        _table_keys(hashed)
+        .join(block_counts, "bucket", "left")
+        .where(outer > 0)
+        .join(hashed.drop("buckets").join(homes.select("node", "home"), "node", "left"), "node")
+        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+        .select(
+            "table",
+            "bucket",
+            F.least("own", "other").alias("first"),
+            F.greatest("own", "other").alias("second"),
+            (F.col("own") > F.col("other")).alias("side"),
+            "node",
+            F.coalesce("home", "node").alias("home"),
+            "copies",
+            "packed",
+        )
     )
 
 
+def _find_links(
+    distinct: DataFrame, hashing: HashTables, threshold: float, block_size: int
+) -> DataFrame:
+    """Rows of a ``node``, a part of its number of ``links``, and a ``partner`` in its group."""
+    kind = "<f4" if distinct.schema["vector"].dataType.elementType == FloatType() else "<f8"
+
+    def prepare(values: list[float]) -> tuple:
+        packed = np.array(values, kind).tobytes()
+        return packed, hashing.buckets(_matrix([packed], kind))[0]
+
+    prepared = with_computed(distinct, prepare, ["vector"], "packed binary, buckets array<long>")
+    hashed = materialize(prepared.drop("vector", "id"))
+    sizes = _table_keys(hashed).groupBy("bucket").agg(F.count("*").alias("mates"))
+    crowded = materialize(sizes.where(F.col("mates") > block_size))
+    crowds = materialize(_table_keys(hashed).join(crowded, "bucket").drop("table"))
+    homes = _homes(crowds, hashed, threshold, kind)
+    compared = map_groups(
+        _tiles(hashed, homes, _block_counts(crowds, homes, block_size)),
+        ["table", "bucket", "first", "second"],
+        partial(_compare, hashing, threshold, kind),
+        "node long, links long, partner long",
+    )
+    return materialize(compared.union(_links_at_home(homes)))
+
+
 def _has_direction(vector: str) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return finite & F.exists(vector, lambda x: x != 0)
@@ -161,7 +236,6 @@ def similar_vectors(
     most two blocks of about ``block_size`` vectors at a time.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
-    kind = "<f4" if rows.schema["vector"].dataType.elementType == FloatType() else "<f8"
     distinct = materialize(
         rows.where(_has_direction("vector"))
         .groupBy("vector")
@@ -169,20 +243,7 @@ def similar_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     hashing = HashTables.sized_for(distinct.count(), threshold, miss_chance, block_size // 2)
-
-    def prepare(values: list[float]) -> tuple:
-        packed = np.array(values, kind).tobytes()
-        return packed, hashing.buckets(_matrix([packed], kind))[0]
-
-    hashed = with_computed(distinct, prepare, ["vector"], "packed binary, buckets array<long>")
-    found = materialize(
-        map_groups(
-            _tiles(materialize(hashed.drop("vector", "id")), block_size),
-            ["table", "bucket", "first", "second"],
-            partial(_compare, hashing, threshold, kind),
-            "node long, links long, partner long",
-        )
-    )
+    found = _find_links(distinct, hashing, threshold, block_size)
     results = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(smallest_reachable(found, distinct.select("node", "id")), "node", "left")
