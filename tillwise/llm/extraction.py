@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.markup import DIVISIONS, INLINE, SKIPPED, TEXT_BLOCKS, Page, Token, read_page
 from tillwise.llm.tasks import Rows, map_rows, utf8, with_computed
+from tillwise.session import shuffle_width
 
 # A token lies within or outside the page's landmark; without one, in or beyond the page's core.
 WITHIN, OUTSIDE, IN_CORE, BEYOND_CORE = ZONES = "within", "outside", "in core", "beyond core"
@@ -36,6 +37,8 @@ _ASSUMED = {
 # which may be built unlike any labelled page.
 _ASSUMED_TOKENS, _ASSUMED_SHARE = 20, 0.25
 
+_COUNTS = "zone string, kind string, inside boolean, n long"
+
 
 def _is_tag(kind: str) -> bool:
     return kind.startswith("<")
@@ -82,17 +85,22 @@ def _count_tokens(rows: Rows) -> Rows:
     return ((*feature, n) for feature, n in counts.items())
 
 
-def learn_weights(pages: DataFrame, html: str = "html", label: str | None = None) -> Weights:
-    """The score of every kind of token in every zone, from all labelled pages.
+def learn_weights(
+    pages: DataFrame, html: str = "html", label: str | None = None, sample_pages: int = 10_000
+) -> Weights:
+    """The score of every kind of token in every zone, from at most about ``sample_pages`` pages.
 
-    ``label`` names a column with the true main text, a block per line. A page without one labels
-    itself if it has an ``article`` or ``main`` landmark. Each is counted again with its
-    landmark hidden, to teach the weights for pages that have none. Without any labelled page, the
-    weights are those assumed beforehand.
+    ``label`` names a column with the true main text, a block per line, or null where it is unknown.
+    Without it, pages label themselves by their ``article`` or ``main`` landmark. Each is counted
+    again with its landmark hidden, to teach the weights for pages that have none. The sample is
+    drawn by content, and repeated pages count once. Without any labelled page, the weights are
+    those assumed beforehand.
     """
-    main_text = F.col(label) if label else F.lit(None).cast("string")
-    rows = pages.select(utf8(html).alias("html"), main_text.alias("main_text"))
-    counts = map_rows(rows, _count_tokens, "zone string, kind string, inside boolean, n long")
+    known = pages.dropna(subset=label) if label else pages
+    rows = known.select(utf8(html), label or F.lit(None).cast("string")).toDF("html", "main_text")
+    draw = F.pmod(F.xxhash64("html"), F.lit(max(rows.count(), 1)))
+    sample = rows.where(draw < sample_pages).repartition(shuffle_width(pages.sparkSession), "html")
+    counts = map_rows(sample.distinct(), _count_tokens, _COUNTS)
     # Zones and kinds are fixed, so this is under a thousand rows.
     totals = counts.groupBy("zone", "kind", "inside").sum("n").collect()
     seen = Counter({(zone, kind, inside): n for zone, kind, inside, n in totals})

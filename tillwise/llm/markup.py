@@ -62,6 +62,9 @@ class Token(NamedTuple):
     ends_block: bool = False
 
 
+_TAGS = {n: Token(f"<{n}>", ends_block=n not in INLINE) for n in INLINE | TEXT_BLOCKS | DIVISIONS}
+
+
 class Page(NamedTuple):
     """Tokens, and two ranges of them that hint at where the article is.
 
@@ -133,9 +136,7 @@ def _parse(html: str) -> tuple[list[Token], list[_Element]]:
             tokens.append(Token("a" if depth["a"] else holder, text, len(text.split())))
         if name is None:
             continue
-        is_block = name not in INLINE
-        known = name in INLINE or name in TEXT_BLOCKS or name in DIVISIONS
-        tag = Token(f"<{name if known else 'div'}>", ends_block=is_block)
+        tag, is_block = _TAGS.get(name) or _TAGS["div"], name not in INLINE
         if closes:
             tokens.append(tag)
             if depth[name] and name not in ("body", "html"):
