@@ -135,11 +135,16 @@ def map_rows(
 
 
 def map_groups(
-    df: DataFrame, keys: Sequence[str], function: Callable[[tuple, list], Rows], outputs: str
+    df: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[tuple, list], Rows],
+    outputs: str,
+    in_turn: bool = False,
 ) -> DataFrame:
     """Call ``function`` with each key and the other columns of its rows, which must be few.
 
-    Unlike ``applyInArrow``, this does not pay for one exchange with Python per group.
+    Unlike ``applyInArrow``, this does not pay for one exchange with Python per group. With
+    ``in_turn``, the first key is a number by which groups are dealt to the tasks like cards.
     """
     width = len(keys)
 
@@ -148,7 +153,11 @@ def map_groups(
             yield from function(key, [row[width:] for row in group])
 
     arranged = df.select(*keys, *(name for name in df.columns if name not in keys))
-    spread = arranged.repartition(shuffle_width(df.sparkSession), *keys)
+    tasks = shuffle_width(df.sparkSession)
+    if in_turn:
+        spread = arranged.repartitionById(tasks, F.pmod(keys[0], F.lit(tasks)).cast("int"))
+    else:
+        spread = arranged.repartition(tasks, *keys)
     return map_rows(spread.sortWithinPartitions(*keys), each_group, outputs)
 
 

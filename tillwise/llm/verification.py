@@ -13,7 +13,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.links import central_mates, spanning_links
@@ -26,14 +26,15 @@ _ORDINARY_SET = 8192
 _INVITATIONS_FOR_WHOLE_PARTY = 2
 
 
-def _compare(threshold: Fraction, tile: tuple[int, int], rows: list) -> Rows:
+def _compare(threshold: Fraction, tile: tuple, rows: list) -> Rows:
     """Link the sets of a tile's first block with those of its second, or of a block with itself."""
+    _, first_block, second_block = tile
     sides, nodes, packed = zip(*sorted(rows))
     sizes = np.array([len(elements) // 8 for elements in packed])
     starts = np.cumsum(sizes) - sizes
     distinct, elements = np.unique(np.frombuffer(b"".join(packed), "<u8"), return_inverse=True)
     left = sides.count(False)
-    right = 0 if tile[0] == tile[1] else left
+    right = 0 if first_block == second_block else left
     if not left or right == len(nodes):
         return ()
     linked = np.zeros((left, len(nodes) - right), bool)
@@ -49,6 +50,23 @@ def _compare(threshold: Fraction, tile: tuple[int, int], rows: list) -> Rows:
     return ((nodes[member], nodes[first]) for member, first in spanning_links(linked, len(nodes)))
 
 
+def _tile_columns() -> list[Column]:
+    """A seat's tile and side. Two parties' tiles are numbered in a row, so they spread evenly."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    kind = "struct<party long, other long, number long, blocks long>"
+    block = F.struct("party", "other", own, "blocks").cast(kind)
+    opposite = F.struct("other", "party", "facing", "its_blocks").cast(kind)
+    first, second = F.least(block, opposite), F.greatest(block, opposite)
+    row, is_triangle = second["number"], F.col("party") == F.col("other")
+    before = F.when(is_triangle, row * (row + 1) / 2).otherwise(row * first["blocks"]).cast("long")
+    return [
+        (F.hash(first["party"], first["other"]) + before + first["number"]).alias("turn"),
+        F.xxhash64(first).alias("first"),
+        F.xxhash64(second).alias("second"),
+        (block > opposite).alias("side"),
+    ]
+
+
 def _links(invited: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """Compare the nodes that a ``party`` sends to an ``other`` with those sent in return."""
     pair, invited = ["party", "other"], materialize(invited)
@@ -61,12 +79,9 @@ def _links(invited: DataFrame, sets: DataFrame, threshold: Fraction, block_size:
         .transform(splittable_join, sets, ["node"])
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("its_blocks") - 1)))
     )
-    block = F.xxhash64("party", "other", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    opposite = F.xxhash64("other", "party", "facing")
-    tile = F.least(block, opposite).alias("first"), F.greatest(block, opposite).alias("second")
-    tiles = seats.select(*tile, (block > opposite).alias("side"), "node", "elements")
-    compare = partial(_compare, threshold)
-    return materialize(map_groups(tiles, ["first", "second"], compare, "node long, partner long"))
+    tiles = seats.select(*_tile_columns(), "node", "elements")
+    compare, outputs = partial(_compare, threshold), "node long, partner long"
+    return materialize(map_groups(tiles, tiles.columns[:3], compare, outputs, in_turn=True))
 
 
 def _invited_by_anchors(anchored: DataFrame) -> DataFrame:
