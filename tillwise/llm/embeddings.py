@@ -4,6 +4,9 @@ After Datar, Immorlica, Indyk and Mirrokni, "Locality-sensitive hashing scheme b
 distributions" (SoCG 2004). Unit vectors with cosine c lie sqrt(2 - 2c) apart, so close ones tend to
 fall into the same cell of a random projection. Several projections make one table's bucket.
 
+Only a short sketch of each vector travels to its bucket in every table. Bucket mates that similar
+sketches connect form a *circle*, and full vectors are fetched for the exact cosines within circles.
+
 A crowd of near copies would fill a bucket in every table. Vectors within half the threshold angle
 of a central one, their *home*, are all linked by the triangle inequality, so they are only counted.
 """
@@ -16,8 +19,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
+from xxhash import xxh3_128_digest
 
 from tillwise.llm.links import central_mates, smallest_reachable, spanning_links
+from tillwise.llm.sign_sketches import differing_bits, sign_sketch, tolerated_bits
 from tillwise.llm.tasks import Rows, map_groups, with_computed
 from tillwise.operators.joins import splittable_join
 from tillwise.sources.workspace import materialize
@@ -27,6 +32,8 @@ CELL_WIDTH = 2.0
 _FEWEST_PROJECTIONS = 4
 _GRID = 2.0**-20
 _ROUNDING = 1e-9
+# The part of the allowed misses that is left to the sketches; the tables get the rest.
+_SKETCH_SHARE = 0.1
 
 
 def collision_chance(cosine: float) -> float:
@@ -85,19 +92,51 @@ def _matrix(packed: list[bytes], kind: str) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _compare(hashing: HashTables, threshold: float, kind: str, tile: tuple, rows: list) -> Rows:
-    """Count and span the links between two blocks of a bucket, or within one."""
+def _hashed(rows: DataFrame, hashing: HashTables, kind: str) -> DataFrame:
+    """Each row's ``id``, a ``node`` number and, if it has a direction, its vector and hashes."""
+
+    def describe(values: list[float] | None) -> tuple:
+        if values is None:
+            return None, None, None, None
+        packed = np.array(values, kind).tobytes()
+        matrix = _matrix([packed], kind)
+        return packed, xxh3_128_digest(packed), sign_sketch(matrix[0]), hashing.buckets(matrix)[0]
+
+    usable = rows.withColumn("vector", F.when(_has_direction("vector"), F.col("vector")))
+    outputs = "packed binary, fingerprint binary, sketch binary, buckets array<long>"
+    described = with_computed(usable, describe, ["vector"], outputs).drop("vector")
+    return materialize(described.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _circles(tolerance: int, tile: tuple, rows: list) -> Rows:
+    """The nodes of a tile that similar sketches connect: those of its first block, and the rest."""
     table, _, first, second = tile
     if len(rows) < 2:
         return
+    sides, nodes, homes, sketches = zip(*sorted(rows))
+    homes, left = np.array(homes), sides.count(False)
+    right = 0 if first == second else left
+    likely = differing_bits(sketches[:left], sketches[right:]) <= tolerance
+    likely &= homes[:left, None] != homes[right:]
+    circles: dict[int, list[int]] = {}
+    for member, leader in spanning_links(likely, len(nodes)):
+        circles.setdefault(leader, [leader]).append(member)
+    for members in circles.values():
+        ours, theirs = ([nodes[at] for at in members if sides[at] == s] for s in (False, True))
+        yield table, ours, theirs
+
+
+def _compare(hashing: HashTables, threshold: float, kind: str, circle: tuple, rows: list) -> Rows:
+    """Count and span the links between the two sides of a circle, or within its only one."""
+    _, table = circle
     sides, nodes, homes, copies, packed = zip(*sorted(rows))
     vectors, homes, copies = _matrix(packed, kind), np.array(homes), np.array(copies)
     left = sides.count(False)
-    right = 0 if first == second else left
+    right = left if any(sides) else 0
     squares = (vectors * vectors).sum(axis=1)
     cosines = vectors[:left] @ vectors[right:].T
     cosines /= np.sqrt(np.outer(squares[:left], squares[right:]))
-    linked = np.triu(cosines >= threshold, 1) if first == second else cosines >= threshold
+    linked = cosines >= threshold if right else np.triu(cosines >= threshold, 1)
     linked &= homes[:left, None] != homes[right:]
 
     # A pair counts only in the first table in which it collides.
@@ -117,11 +156,11 @@ def _compare(hashing: HashTables, threshold: float, kind: str, tile: tuple, rows
         yield involved[at], int(counts[at]), involved[partners.get(at, at)]
 
 
-def _table_keys(hashed: DataFrame) -> DataFrame:
-    return hashed.select("node", F.posexplode("buckets").alias("table", "bucket"))
+def _table_keys(nodes: DataFrame, *columns: str) -> DataFrame:
+    return nodes.select("node", *columns, F.posexplode("buckets").alias("table", "bucket"))
 
 
-def _homes(crowds: DataFrame, hashed: DataFrame, threshold: float, kind: str) -> DataFrame:
+def _homes(crowds: DataFrame, stored: DataFrame, threshold: float, kind: str) -> DataFrame:
     """The nodes of crowded buckets that lie close to their central bucket mate, the ``anchor``.
 
     Their ``home`` is a negative number, so that any other node can be a home of its own.
@@ -132,11 +171,10 @@ def _homes(crowds: DataFrame, hashed: DataFrame, threshold: float, kind: str) ->
         a, b = _matrix([packed, centre], kind)
         return (bool(a @ b >= half_angle * math.sqrt((a @ a) * (b @ b))),)
 
-    anchored = central_mates(crowds).join(hashed.drop("buckets"), "node")
-    centres = hashed.select(F.col("node").alias("anchor"), F.col("packed").alias("centre"))
-    paired = splittable_join(anchored, centres, ["anchor"])
+    anchored = central_mates(crowds).join(stored, "node")
+    paired = splittable_join(anchored, stored.toDF("anchor", "centre"), ["anchor"])
     close = with_computed(paired, is_close, ["packed", "centre"], "close boolean").where("close")
-    return materialize(close.selectExpr("node", "copies", "anchor", "-1 - anchor AS home"))
+    return materialize(close.selectExpr("node", "anchor", "-1 - anchor AS home"))
 
 
 def _links_at_home(homes: DataFrame) -> DataFrame:
@@ -159,17 +197,16 @@ def _block_counts(crowds: DataFrame, homes: DataFrame, block_size: int) -> DataF
     )
 
 
-def _tiles(hashed: DataFrame, homes: DataFrame, block_counts: DataFrame) -> DataFrame:
-    """Send each vector to the pairings of its block: inner blocks meet only the outer ones."""
+def _tiles(nodes: DataFrame, block_counts: DataFrame) -> DataFrame:
+    """Send each sketch to the pairings of its block: inner blocks meet only the outer ones."""
     inner, outer = F.coalesce("inner", F.lit(0)), F.coalesce("outer", F.lit(1))
     is_inner, draw = F.col("home") == F.col("main_home"), F.xxhash64("node")
     own = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.when(is_inner, outer).otherwise(outer + inner)
     return (
-        _table_keys(hashed)
+        _table_keys(nodes, "home", "sketch")
         .join(block_counts, "bucket", "left")
         .where(outer > 0)
-        .join(hashed.drop("buckets").join(homes.select("node", "home"), "node", "left"), "node")
         .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
         .select(
             "table",
@@ -178,36 +215,53 @@ def _tiles(hashed: DataFrame, homes: DataFrame, block_counts: DataFrame) -> Data
             F.greatest("own", "other").alias("second"),
             (F.col("own") > F.col("other")).alias("side"),
             "node",
-            F.coalesce("home", "node").alias("home"),
-            "copies",
-            "packed",
+            "home",
+            "sketch",
         )
     )
 
 
+def _seats(tiles: DataFrame, tolerance: int) -> DataFrame:
+    """A row per ``circle`` and ``node``. A circle that several tables form counts in the first."""
+    circles = map_groups(
+        tiles,
+        ["table", "bucket", "first", "second"],
+        partial(_circles, tolerance),
+        "table int, ours array<long>, theirs array<long>",
+    )
+    return materialize(
+        circles.groupBy("ours", "theirs")
+        .agg(F.min("table").alias("table"))
+        .withColumns({"circle": F.monotonically_increasing_id(), "left": F.size("ours")})
+        .select("circle", "table", "left", F.posexplode(F.concat("ours", "theirs")))
+        .selectExpr("circle", "table", "pos >= left AS side", "col AS node")
+    )
+
+
 def _find_links(
-    distinct: DataFrame, hashing: HashTables, threshold: float, block_size: int
+    distinct: DataFrame,
+    stored: DataFrame,
+    kind: str,
+    hashing: HashTables,
+    tolerance: int,
+    threshold: float,
+    block_size: int,
 ) -> DataFrame:
     """Rows of a ``node``, a part of its number of ``links``, and a ``partner`` in its group."""
-    kind = "<f4" if distinct.schema["vector"].dataType.elementType == FloatType() else "<f8"
-
-    def prepare(values: list[float]) -> tuple:
-        packed = np.array(values, kind).tobytes()
-        return packed, hashing.buckets(_matrix([packed], kind))[0]
-
-    prepared = with_computed(distinct, prepare, ["vector"], "packed binary, buckets array<long>")
-    hashed = materialize(prepared.drop("vector", "id"))
-    sizes = _table_keys(hashed).groupBy("bucket").agg(F.count("*").alias("mates"))
+    sizes = _table_keys(distinct).groupBy("bucket").agg(F.count("*").alias("mates"))
     crowded = materialize(sizes.where(F.col("mates") > block_size))
-    crowds = materialize(_table_keys(hashed).join(crowded, "bucket").drop("table"))
-    homes = _homes(crowds, hashed, threshold, kind)
+    crowds = materialize(_table_keys(distinct).join(crowded, "bucket").drop("table"))
+    homes = _homes(crowds, stored, threshold, kind)
+    nodes = distinct.join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
+    seats = _seats(_tiles(nodes, _block_counts(crowds, homes, block_size)), tolerance)
+    seated = seats.join(nodes, "node").join(stored, "node")
     compared = map_groups(
-        _tiles(hashed, homes, _block_counts(crowds, homes, block_size)),
-        ["table", "bucket", "first", "second"],
+        seated.select(*seats.columns, "home", "copies", "packed"),
+        ["circle", "table"],
         partial(_compare, hashing, threshold, kind),
         "node long, links long, partner long",
     )
-    return materialize(compared.union(_links_at_home(homes)))
+    return materialize(compared.union(_links_at_home(homes.join(distinct, "node"))))
 
 
 def _has_direction(vector: str) -> Column:
@@ -225,10 +279,10 @@ def similar_vectors(
 ) -> DataFrame:
     """Per row: its key, ``n_links``, ``component_id`` and ``kept``.
 
-    Rows that share a bucket are linked if their cosine, in double precision, is at least
-    ``threshold``. A pair right at the threshold is missed with ``miss_chance`` at any size of the
-    table, and closer pairs far more rarely. ``n_links`` counts the other rows linked directly. The
-    component is the smallest key that links reach, and the row with that key is kept.
+    Rows are linked only if their cosine, in double precision, is at least ``threshold``. Tables and
+    sketches together miss a pair right at the threshold with at most ``miss_chance`` at any size of
+    the table, and closer pairs far more rarely. ``n_links`` counts the other rows linked directly.
+    The component is the smallest key that links reach, and the row with that key is kept.
 
     Vectors that are null, empty, zero, or hold a null or non-finite value link with nothing, and
     neither do vectors of different lengths. Rows with null or repeated keys are rows like any
@@ -236,25 +290,30 @@ def similar_vectors(
     most two blocks of about ``block_size`` vectors at a time.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
+    kind = "<f4" if rows.schema["vector"].dataType.elementType == FloatType() else "<f8"
+    by_sketch = _SKETCH_SHARE * miss_chance
+    tolerance, bucket_size = tolerated_bits(threshold, by_sketch), block_size // 2
+    hashing = HashTables.sized_for(rows.count(), threshold, miss_chance - by_sketch, bucket_size)
+    hashed = _hashed(rows, hashing, kind)
     distinct = materialize(
-        rows.where(_has_direction("vector"))
-        .groupBy("vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        hashed.dropna(subset="fingerprint")
+        .groupBy("fingerprint")
+        .agg(F.min("node"), F.min("id"), F.count("*"), F.first("sketch"), F.first("buckets"))
+        .toDF("fingerprint", "node", "id", "copies", "sketch", "buckets")
     )
-    hashing = HashTables.sized_for(distinct.count(), threshold, miss_chance, block_size // 2)
-    found = _find_links(distinct, hashing, threshold, block_size)
+    stored = hashed.select("node", "packed")
+    found = _find_links(distinct, stored, kind, hashing, tolerance, threshold, block_size)
     results = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(smallest_reachable(found, distinct.select("node", "id")), "node", "left")
         .select(
-            "vector",
+            "fingerprint",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("least_id", "id").alias("least_id"),
         )
     )
     component = F.coalesce("least_id", "id")
-    return splittable_join(rows, results, ["vector"], "left").select(
+    return splittable_join(hashed, results, ["fingerprint"], "left").select(
         F.col("id").alias(key),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
