@@ -24,6 +24,7 @@ from tillwise.sources.workspace import application_folder
 BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 512
+_PLAIN_TYPES = (pa.bool_(), pa.int32(), pa.int64(), pa.binary(), pa.string())
 
 Rows = Iterable[tuple]
 Converter = Callable[[pa.Array], pa.Array]
@@ -53,6 +54,13 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def _values(column: pa.Array) -> list:
+    """A column as Python values. NumPy makes them far faster, but changes nulls and some types."""
+    if column.null_count or column.type not in _PLAIN_TYPES:
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def with_batch_results(
     df: DataFrame, function: Callable[..., Sequence], inputs: Sequence[Column | str], outputs: str
 ) -> DataFrame:
@@ -80,7 +88,7 @@ def with_computed(
     kind = to_arrow_type(StructType.fromDDL(outputs))
 
     def row_by_row(*columns: pa.Array) -> list[pa.Array]:
-        return pa.array(list(map(function, *(c.to_pylist() for c in columns))), kind).flatten()
+        return pa.array(list(map(function, *map(_values, columns))), kind).flatten()
 
     return with_batch_results(df, row_by_row, inputs, outputs)
 
@@ -125,7 +133,7 @@ def map_rows(
     def rows_of(batch: pa.RecordBatch) -> Rows:
         columns = dict(zip(batch.column_names, batch.columns))
         columns |= {name: convert(columns[name]) for name, convert in converters.items()}
-        return zip(*(column.to_pylist() for column in columns.values()))
+        return zip(*map(_values, columns.values()))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for results in _in_batches(function(chain.from_iterable(map(rows_of, batches)))):
