@@ -13,8 +13,8 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
-from tests.support import assert_count_near, assert_matches_sql, rows
-from tillwise.llm import definitions, queries
+from tests.support import assert_count_near, assert_matches_sql, rows, settings_changed
+from tillwise.llm import definitions, queries, verification
 from tillwise.llm.links import spanning_links
 from tillwise.llm.minhash import Banding, keep_representatives, near_duplicates
 from tillwise.sources.tables import small_table
@@ -67,6 +67,22 @@ def test_crowded_buckets_chains_and_shared_passages_lose_no_link(scattered):
     assert rows(near_duplicates(documents(scattered, texts), 2, block_size=8)) == expected
 
 
+def test_sets_are_dealt_to_tiles_without_building_structs(spark, monkeypatch, capsys):
+    """Compiling code that builds many structs per row takes an executor hundreds of MB."""
+    map_groups, structs, join_keys = verification.map_groups, [], 2
+
+    def counting(tiles, *args, **kwargs):
+        with settings_changed(spark, {"spark.sql.adaptive.enabled": "false"}):
+            tiles.select("*").explain("codegen")
+        structs.append(capsys.readouterr().out.count("GenericInternalRow("))
+        return map_groups(tiles, *args, **kwargs)
+
+    monkeypatch.setattr(verification, "map_groups", counting)
+    texts = [prose(1), f"{prose(1)} more", prose(2)]
+    assert rows(near_duplicates(documents(spark, texts))) == compared_in_full(texts, 5)
+    assert set(structs) == {join_keys}
+
+
 def test_null_keys_stay_and_repeated_rows_become_one(spark):
     a, b, c = prose(1), prose(2), prose(3)
     records = [(1, a), (1, a), (2, a), (2, a), (3, b), (4, f"{b} x"), (None, c), (None, a)]

@@ -13,7 +13,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.links import central_mates, spanning_links
@@ -50,21 +50,32 @@ def _compare(threshold: Fraction, tile: tuple, rows: list) -> Rows:
     return ((nodes[member], nodes[first]) for member, first in spanning_links(linked, len(nodes)))
 
 
-def _tile_columns() -> list[Column]:
-    """A seat's tile and side. Two parties' tiles are numbered in a row, so they spread evenly."""
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    kind = "struct<party long, other long, number long, blocks long>"
-    block = F.struct("party", "other", own, "blocks").cast(kind)
-    opposite = F.struct("other", "party", "facing", "its_blocks").cast(kind)
-    first, second = F.least(block, opposite), F.greatest(block, opposite)
-    row, is_triangle = second["number"], F.col("party") == F.col("other")
-    before = F.when(is_triangle, row * (row + 1) / 2).otherwise(row * first["blocks"]).cast("long")
-    return [
-        (F.hash(first["party"], first["other"]) + before + first["number"]).alias("turn"),
-        F.xxhash64(first).alias("first"),
-        F.xxhash64(second).alias("second"),
-        (block > opposite).alias("side"),
-    ]
+def _in_tiles(seats: DataFrame) -> DataFrame:
+    """Each seat's tile and side. Two parties' tiles are numbered in a row, so they spread evenly.
+
+    Blocks are ordered as plain numbers. As structs they would be built, cast and compared for each
+    seat, and compiling that code takes an executor some 500 MB outside its heap.
+    """
+    party, other, own, facing = map(F.col, ("party", "other", "own", "facing"))
+    side, row, column = map(F.col, ("side", "row", "column"))
+    is_triangle = party == other
+    placed = (
+        seats.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        .withColumn("side", F.when(is_triangle, own > facing).otherwise(party > other))
+        .withColumn("row", F.when(side, own).otherwise(facing))
+        .withColumn("column", F.when(side, facing).otherwise(own))
+    )
+    low, high = F.least(party, other), F.greatest(party, other)
+    width = F.when(side, F.col("its_blocks")).otherwise(F.col("blocks"))
+    before = F.when(is_triangle, F.shiftright(row * (row + 1), 1)).otherwise(row * width)
+    return placed.select(
+        (F.hash(low, high) + before + column).alias("turn"),
+        F.xxhash64(low, high, column).alias("first"),
+        F.xxhash64(high, low, row).alias("second"),
+        "side",
+        "node",
+        "elements",
+    )
 
 
 def _links(invited: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
@@ -79,7 +90,7 @@ def _links(invited: DataFrame, sets: DataFrame, threshold: Fraction, block_size:
         .transform(splittable_join, sets, ["node"])
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("its_blocks") - 1)))
     )
-    tiles = seats.select(*_tile_columns(), "node", "elements")
+    tiles = _in_tiles(seats)
     compare, outputs = partial(_compare, threshold), "node long, partner long"
     return materialize(map_groups(tiles, tiles.columns[:3], compare, outputs, in_turn=True))
 
