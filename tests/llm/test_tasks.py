@@ -1,9 +1,14 @@
+import mmap
 from datetime import date
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import in_order, rows
-from tillwise.llm.tasks import map_rows
+from tests.support import in_order, rows, settings_changed
+from tillwise.llm.tasks import map_batches, map_rows, with_computed
 from tillwise.sources.tables import small_table
 
 COLUMNS = "n long, flag boolean, data binary, text string, day date"
@@ -17,3 +22,35 @@ FILLED = [
 def test_values_pass_through_a_task_unchanged(spark, records):
     one_batch = small_table(spark, records, COLUMNS).coalesce(1)
     assert rows(map_rows(one_batch, iter, COLUMNS)) == in_order(records)
+
+
+def test_a_task_gets_all_its_texts_in_small_batches(spark):
+    texts = spark.range(4000, numPartitions=1).select(F.lpad(F.col("id").cast("string"), 5000, "x"))
+    batches = map_batches(texts, lambda part: [([len(part)], [part.nbytes])], "n long, size long")
+    counts, sizes = zip(*rows(batches))
+    assert sum(counts) == 4000
+    assert max(sizes) < 3 << 20
+
+
+@pytest.mark.parametrize("helper", ["with_computed", "map_batches", "map_rows"])
+def test_a_worker_gives_back_the_memory_of_earlier_batches(spark, helper):
+    kept, outputs = [], "id long, before long, during long"
+
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    def work(number):
+        before = resident()
+        scraps = [(np.ones(4096), pa.repeat(1, 4096)) for _ in range(2048)]
+        kept.append(scraps[::64])
+        return number, before, resident()
+
+    ids = spark.range(2, numPartitions=1)
+    measured = {
+        "with_computed": with_computed(ids, work, ["id"], outputs),
+        "map_batches": map_batches(ids, lambda batch: [zip(work(batch[0].as_py()))], outputs),
+        "map_rows": map_rows(ids, lambda records: (work(*row) for row in records), outputs),
+    }
+    with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        (_, _, during_first), (_, before_second, _) = rows(measured[helper])
+    assert during_first - before_second > 100 << 20
