@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import few_examples, in_order, rows
+from tests.support import counting_reads, few_examples, in_order, rows, settings_changed
 from tillwise.operators import cleaning, joins, medians, ordering, quantiles, reshape, timelines
 from tillwise.operators.components import connected_components
 from tillwise.operators.sampling import stratified_sample
@@ -195,3 +195,35 @@ def test_imputing_from_one_count_equals_imputing_step_by_step(any_session):
     filled = rows(cleaning.impute_in_two_steps(df, "price", by="item", others=["units"]))
     assert filled == rows(cleaning.impute_median(by_item, ["price", "units"]))
     assert {("a", 1.5, 4.0), ("c", 1.75, 5.5), (None, 1.75, 7.0)} <= set(filled)
+
+
+@pytest.mark.parametrize(
+    "prices",
+    [
+        [],
+        [None, None],
+        [-7.0, -0.0, 0.0, 500.0, 500.5, 1e300],
+        [100.01, 100.02, 100.02, 100.03, 100.04, 1.0, None, 9e9],
+        [-math.inf, 3.0, 4.0, 5.0, 6.0, math.inf, math.nan],
+    ],
+)
+def test_the_overall_median_of_odd_values_is_that_of_single_steps(spark, prices):
+    records = [(("a", None)[n % 2], price, price) for n, price in enumerate(prices)]
+    records += [("unpriced", None, None)] * bool(prices)
+    df = small_table(spark, records, "item string, price double, units double")
+    by_item = cleaning.impute_group_median(df, "price", by="item")
+    expected = cleaning.impute_median(by_item, ["price", "units"]).collect()
+    filled = cleaning.impute_in_two_steps(df, "price", by="item", others=["units"]).collect()
+    assert sorted(map(repr, filled)) == sorted(map(repr, expected))
+
+
+def test_the_overall_median_of_many_values_does_not_sort_them_all(spark, tmp_path):
+    size, reads = 40_000, []
+    price = F.when(F.col("id") < size, 1000 + F.col("id") / 128)
+    item = F.when(price.isNotNull(), F.col("id") % 20)
+    df = spark.range(size + 1).select(item.alias("item"), price.alias("price"))
+    few_per_task = settings_changed(spark, {"spark.tillwise.rowsPerGroup": "5000"})
+    with few_per_task, counting_reads(spark, tmp_path, reads):
+        filled = cleaning.impute_in_two_steps(df, "price", by="item", others=[])
+    assert rows(filled.where("item IS NULL")) == [(None, 1000 + (size - 1) / 256)]
+    assert reads[0] < 5 * size

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import ISO_FORMAT, parse_date
 from tillwise.functions.numbers import parse_number
 from tillwise.functions.text import MISSING_MARKERS, null_if_missing, strip, title_case
-from tillwise.operators.medians import column_medians, group_medians, medians_of_counts
+from tillwise.operators.medians import (
+    band_counts,
+    column_medians,
+    group_medians,
+    medians_of_counts,
+    medians_of_few_groups,
+    most_values,
+)
 from tillwise.sources.workspace import materialize
 
 
@@ -94,8 +101,9 @@ def impute_in_two_steps(df: DataFrame, column: str, by: str, others: Sequence[st
     cells = F.array(cell(column, F.col(by)), *(cell(name, F.lit(None)) for name in others))
     counts = materialize(count_copies(df.select(F.inline(cells))))
     counts = counts.withColumnRenamed("copies", "rows")
-    by_group = materialize(medians_of_counts(counts, "group"))
-    regrouped = _fill_by_group(counts, "value", "group", by_group).groupBy("column", "value")
-    overall = medians_of_counts(materialize(regrouped.agg(F.sum("rows").alias("rows"))), "column")
+    bands = materialize(band_counts(counts, "column", "group"))
+    by_group = materialize(medians_of_counts(counts, "group", at_most=most_values(bands, "group")))
+    counts, bands = (_fill_by_group(table, "value", "group", by_group) for table in (counts, bands))
+    overall = medians_of_few_groups(counts, bands, "column")
     filled = _fill_by_group(df, column, by, by_group)
     return _fill_constants(filled, [column, *others], dict(overall.collect()))

@@ -5,12 +5,14 @@ group's distinct values in one task's memory, so it is used only if they are few
 they are cut into slices, whose totals tell which one holds the middle.
 """
 
+import math
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.bands import band_totals
+from tillwise.operators.bands import band_of, band_totals
 from tillwise.operators.ordering import SLICE, in_slices
 from tillwise.session import rows_per_group
 from tillwise.sources.workspace import materialize
@@ -22,9 +24,38 @@ def value_counts(df: DataFrame, column: str, by: str) -> DataFrame:
     return materialize(df.groupBy(by, value).agg(F.count("*").alias("rows")))
 
 
+def _usable(counts: DataFrame, by: str) -> DataFrame:
+    return counts.dropna(subset=[by, "value"]).where(F.col("rows") > 0)
+
+
+def _holds_middle(before: Column, total: Column) -> Column:
+    return (before * 2 <= total) & ((before + F.col("rows")) * 2 >= total)
+
+
+def _band() -> Column:
+    """The band of the ``value``. Infinities join the outermost bands, and NaN joins the nulls."""
+    value, largest = F.col("value"), F.lit(sys.float_info.max)
+    finite = F.greatest(-largest, F.least(value, largest))
+    return band_of(F.when(value.isNotNull() & ~F.isnan(value), finite))
+
+
+def band_counts(counts: DataFrame, *by: str) -> DataFrame:
+    """Shorten ``value_counts`` to a row per band, with its least value and number of ``values``."""
+    figures = F.min("value").alias("value"), F.sum("rows").alias("rows")
+    bands = counts.groupBy(*by, _band().alias("band")).agg(*figures, F.count("*").alias("values"))
+    return bands.drop("band")
+
+
+def most_values(bands: DataFrame, by: str) -> int:
+    """The largest number of values that a group has in ``band_counts``."""
+    sizes = _usable(bands, by).groupBy(by).agg(F.sum("values").alias("values"))
+    largest = sizes.orderBy(F.desc("values")).first()
+    return largest["values"] if largest else 0
+
+
 def _medians_by_slices(counts: DataFrame, by: str) -> DataFrame:
-    before, rows, total = F.col("before"), F.col("rows"), F.col("total")
-    holds_middle = (before * 2 <= total) & ((before + rows) * 2 >= total)
+    before, rows = F.col("before"), F.col("rows")
+    holds_middle = _holds_middle(before, F.col("total"))
     banded = in_slices(counts, [by, "value"]).withColumnRenamed(SLICE, "band")
     middle_bands = band_totals(banded, by, weight="rows").where(holds_middle).drop("rows")
     in_order = Window.partitionBy(by, "band").orderBy("value")
@@ -38,18 +69,50 @@ def _medians_by_slices(counts: DataFrame, by: str) -> DataFrame:
     )
 
 
-def medians_of_counts(counts: DataFrame, by: str) -> DataFrame:
+def medians_of_counts(counts: DataFrame, by: str, at_most: int | None = None) -> DataFrame:
     """The ``median`` per non-null ``by``, from a table shaped like ``value_counts``.
 
-    An even count gives the mean of the middle two. A group without values has no row.
+    An even count gives the mean of the middle two. A group without values has no row. Knowing that
+    a group has ``at_most`` so many values saves the scan that would count them.
     """
-    usable = counts.dropna(subset=[by, "value"]).where(F.col("rows") > 0)
-    too_large = F.col("count") > rows_per_group(counts.sparkSession)
-    if usable.groupBy(by).count().where(too_large).isEmpty():
+    usable, limit = _usable(counts, by), rows_per_group(counts.sparkSession)
+    if at_most is None:
+        fits = usable.groupBy(by).count().where(F.col("count") > limit).isEmpty()
+    else:
+        fits = at_most <= limit
+    if fits:
         return usable.groupBy(by).agg(F.percentile("value", 0.5, F.col("rows")).alias("median"))
     return _medians_by_slices(usable, by)
 
 
+def medians_of_few_groups(counts: DataFrame, bands: DataFrame, by: str) -> DataFrame:
+    """``medians_of_counts`` for a handful of large groups, such as whole columns.
+
+    Their ``band_counts`` tell which band holds the middle. All values are clamped to that band,
+    which moves no median and leaves few different ones to shuffle.
+    """
+    group, rows = Window.partitionBy(by), F.col("rows")
+    before = F.sum(rows).over(group.orderBy("band")) - rows
+    middles = (
+        _usable(bands, by)
+        .groupBy(by, _band().alias("band"))
+        .agg(F.min("value").alias("low"), *(F.sum(name).alias(name) for name in ("rows", "values")))
+        .withColumn("high", F.lead("low").over(group.orderBy("band")))
+        .withColumn("is_middle", _holds_middle(before, F.sum(rows).over(group)))
+        .where("is_middle")
+        .groupBy(by)
+        .agg(F.min("low"), F.min("high"), F.sum("values"))
+        .collect()
+    )
+    value = F.col("value")
+    for name, low, high, _ in middles:
+        clamped = F.least(F.greatest("value", F.lit(low)), F.lit(high))
+        value = F.when(F.col(by) == name, clamped).otherwise(value)
+    narrowed = _usable(counts, by).groupBy(by, value.alias("value")).agg(F.sum(rows).alias("rows"))
+    inside = max((values for *_, values in middles), default=0)
+    return medians_of_counts(narrowed, by, at_most=inside + 1)
+
+
 def group_medians(df: DataFrame, column: str, by: str) -> DataFrame:
     """The ``median`` of a column's finite values per non-null ``by``."""
     return medians_of_counts(value_counts(df, column, by), by)
