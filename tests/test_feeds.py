@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import support
-from tests.support import assert_matches_sql, at, change, event, rows, stopping_at
+from tests.support import assert_matches_sql, at, change, counting_reads, event, rows, stopping_at
 from tillwise.definitions import definition
 from tillwise.feeds import history, monthly, queries
 from tillwise.feeds.activity import ActivitySummary
 from tillwise.feeds.changes import ChangeLog
 from tillwise.feeds.merge import MergedCustomers, MergedOrders
 from tillwise.feeds.monthly import MonthlyOrders
-from tillwise.sources import files
+from tillwise.sources import batches, files
 from tillwise.sources.tables import read_orders, read_table
 
 pytestmark = pytest.mark.usefixtures("short_generations")
@@ -177,3 +177,82 @@ def test_the_summary_takes_deliveries_of_equal_size_and_outlives_a_reload(spark,
     assert refresh(10, event(1, "new", at(days=1), revenue=5)) == [(2, 15)]
     assert refresh(10, event(2, "newer", at(days=2), revenue=7)) == [(3, 22)]
     assert refresh(110, event(3, "stored", at(days=3), status="Returned")) == [(2, 12)]
+
+
+@pytest.mark.parametrize("generation", [2, 32])
+def test_months_that_are_due_together_each_leave_their_own_summary(
+    spark, tmp_path, monkeypatch, generation
+):
+    monkeypatch.setattr(batches, "BATCHES_PER_GENERATION", generation)
+    days = [date(2024, 1, day) for day in range(1, 8)]
+    stored = support.orders(
+        spark,
+        *({"order_id": f"C{n}", "order_date": day} for n, day in enumerate(days)),
+        {"order_id": "C6", "order_date": days[6]},
+        {"order_id": None, "order_date": None},
+        *({"order_id": f"D{n}", "customer_id": "D", "order_date": days[n]} for n in range(4)),
+        {"order_id": "undated", "customer_id": "E", "order_date": None},
+        *({"customer_id": "F", "order_date": day, "revenue": None} for day in days[:3]),
+        {"order_id": "ownerless", "customer_id": None},
+    )
+    changes = [
+        (0, "D3", {"customer_id": "D", "status": "Returned"}),
+        (0, "new", {"customer_id": "G", "order_date": MARCH}),
+        (0, "kept", {"customer_id": "G"}),
+        (1, "C6", {"status": "Returned"}),
+        (1, "brief", {"customer_id": "F", "order_date": days[1]}),
+        (1, "again", {"customer_id": "D", "order_date": days[1]}),
+        (2, "C5", {"customer_id": "H"}),
+        (2, "new", {"customer_id": "H", "order_date": APRIL}),
+        (2, "brief", {"status": None}),
+        (2, "undated", {"status": "Returned"}),
+        (2, "C4", {"status": "Returned", "revenue": None}),
+    ]
+    events = [event(n, i, at(days=31 * m), **values) for n, (m, i, values) in enumerate(changes)]
+    feed = support.order_feed(spark, *events, *events)
+    summary = ActivitySummary(str(tmp_path), stored)
+    summary.apply_by_month(feed.where(F.col("event_id") < 3))
+    with stopping_at(files, "write_text"):
+        summary.apply_by_month(feed)
+
+    record, summaries = ActivitySummary._record, []
+
+    def record_and_read(self, batch, label):
+        record(self, batch, label)
+        summaries.append(rows(self.read()))
+
+    monkeypatch.setattr(ActivitySummary, "_record", record_and_read)
+    for _ in range(2):
+        ActivitySummary(str(tmp_path), stored).apply_by_month(feed)
+    ownerless, of_d = (None, 1, 10, JANUARY, JANUARY), ("D", 4, 40, days[0], days[2])
+    november, december = summaries
+    assert november == [
+        ownerless,
+        ("C", 7, 70, days[0], days[5]),
+        of_d,
+        ("E", 1, 10, None, None),
+        ("F", 4, 10, days[0], days[2]),
+        ("G", 2, 20, JANUARY, MARCH),
+    ]
+    assert december == [
+        ownerless,
+        ("C", 6, 60, days[0], days[4]),
+        of_d,
+        ("F", 3, 0, days[0], days[2]),
+        ("G", 1, 10, JANUARY, JANUARY),
+        ("H", 2, 20, JANUARY, APRIL),
+    ]
+
+
+def test_months_that_are_due_together_read_the_history_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_GENERATION", 32)
+    size, reads = 5000, []
+    copies = support.orders(spark, {}).crossJoin(spark.range(size))
+    stored = copies.withColumn("order_date", F.date_sub("order_date", F.col("id").cast("int")))
+    summary = ActivitySummary(f"{tmp_path}/job", stored)
+    summary.open()
+    feed = support.order_feed(spark, *(event(n, f"O{n}", at(days=31 * n)) for n in range(3)))
+    with counting_reads(spark, tmp_path, reads):
+        summary.apply_by_month(feed)
+    assert rows(summary.read(), "total_orders", "last_order_date") == [(size + 3, JANUARY)]
+    assert reads[0] < 2 * size

Read the purchase history once for all months that are due

Symptom: refresh_customer_activity scanned the whole tally of customer days, and searched the opening orders, again for every monthly batch.
Evidence: With 3.0 million orders and four batches, each batch read over 2 million tally rows, and three of them shuffled all of those.
Fix: Months that are due together now share one extract with the orders that they can replace and a shortened tally of their customers. Each batch is still stored, summarized and recorded in turn, and a single batch runs as before.
Effect: at 1 GB of input CPU 1038 -> 1153 s, shuffle 2.54 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 4.24 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5262 -> 4221 s, shuffle 39.06 -> 22.95 GB, spill 0.00 -> 0.00 GB, read 34.96 -> 25.52 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 1200 -> 679 MB; with hot keys, at 1 GB of input CPU 993 -> 1085 s, shuffle 2.31 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 4.08 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,18 +2,24 @@
 
 import logging
 from datetime import UTC, date, datetime, time
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.customers.activity import purchase_totals
 from tillwise.feeds.changes import ORDER_CHANGES, ChangeLog, signed, usable_orders
 from tillwise.feeds.tally import SalesTally
 from tillwise.functions.dates import add_months, utc_day
+from tillwise.operators.joins import near_keys_of, with_keys
+from tillwise.orders import completed
 from tillwise.schemas import ORDERS
 from tillwise.sources import files
-from tillwise.sources.batches import RestatedTable
+from tillwise.sources.batches import RestatedTable, left_in_generation
 from tillwise.sources.tables import store_once
+from tillwise.sources.workspace import job_scope, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +33,14 @@ def _midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+class _Extract(NamedTuple):
+    """What several batches, from ``first_batch`` on, need of the opening orders and the tally."""
+
+    first_batch: int
+    orders: DataFrame
+    days: DataFrame
+
+
 class ActivitySummary:
     """Orders, spend and first and last order date per buyer, over stored orders plus a feed.
 
@@ -59,7 +73,7 @@ class ActivitySummary:
             self._summary.restate(0, summary, touched=summary)
             self._record(0, _OPENING)
 
-    def apply(self, label: str, events: DataFrame) -> None:
+    def apply(self, label: str, events: DataFrame, extract: _Extract | None = None) -> None:
         """Apply a batch of the feed, unless one with this label has been."""
         if "/" in label:
             raise ValueError(f"a label becomes a file name, so it cannot be {label!r}")
@@ -68,32 +82,84 @@ class ActivitySummary:
         if label not in done:
             batch = len(done)
             self._changes.apply(batch, usable_orders(events))
-            self._tally.add(batch, self._changes.signed_rows(batch, self._orders))
-            self._restate(batch)
+            if extract:
+                moves = self._changes.signed_rows(batch, extract.orders, is_narrowed=True)
+                since = self._tally.through(batch - 1).where(F.col("batch") >= extract.first_batch)
+                earlier = extract.days.unionByName(since)
+            else:
+                moves, earlier = self._changes.signed_rows(batch, self._orders), None
+            self._tally.add(batch, moves)
+            self._restate(batch, earlier)
             self._record(batch, label)
 
     def apply_by_month(self, feed: DataFrame) -> None:
         """Apply a feed in one batch per UTC month of receipt.
 
         A label holds a digest of the month's event ids, so a different delivery is applied too.
+        If several months are due, the history is read once for all of them.
         """
         self.open()
         received = F.col("received_at")
         events = feed.select(F.trunc(utc_day(received), "month").alias("month"), "event_id")
         digest = F.hex(F.bit_xor(F.xxhash64("event_id")))
+        months = {}
         for month, ids in sorted(events.distinct().groupBy("month").agg(digest).collect()):
             start, end = _midnight(month), _midnight(add_months(month, 1))
-            self.apply(f"{month:%Y-%m}_{ids}", feed.where((received >= start) & (received < end)))
+            months[f"{month:%Y-%m}_{ids}"] = (received >= start) & (received < end)
+        done = self.applied()
+        while due := [label for label in months if label not in done]:
+            labels = due[: left_in_generation(len(done))]
+            ahead = feed.where(reduce(or_, map(months.get, labels)))
+            with job_scope(self._spark):
+                extract = self._extract(len(done), usable_orders(ahead)) if labels[1:] else None
+                for label in labels:
+                    self.apply(label, feed.where(months[label]), extract)
+            done += labels
 
     def read(self) -> DataFrame:
         """The summary after the last finished batch."""
         return self._summary.after(len(self.applied()) - 1)
 
-    def _restate(self, batch: int) -> None:
+    def _extract(self, batch: int, events: DataFrame) -> _Extract:
+        """Store the part of the history before a batch that these events can touch."""
+        day = ["customer_id", "order_date"]
+        sales = completed(self._orders).select("order_id", *day, "status", "revenue")
+        orders = materialize(with_keys(near_keys_of(sales, events, "order_id"), events, "order_id"))
+        versions = self._changes.earlier_versions(batch, events)
+        replaceable = orders.select(day).union(versions.select(day))
+        touched = replaceable.unionByName(events.select("customer_id"), allowMissingColumns=True)
+        days = materialize(self._short_tally(batch, touched))
+        return _Extract(batch, orders, days.withColumn("batch", F.lit(batch - 1)))
+
+    def _short_tally(self, batch: int, touched: DataFrame) -> DataFrame:
+        """Few rows that stand in for the tally of the ``touched`` customers before a batch.
+
+        ``touched`` also names the days that may lose an order. A customer's days are settled up to
+        the first that may, or that already has. Only the earliest and the latest settled day can
+        become a first or last order date, so those between them are added to the latest.
+        """
+        tally, day = self._tally.through(batch - 1), F.col("order_date")
+        losses = tally.where(F.col("total_orders") < 0).select(touched.columns)
+        customers = materialize(
+            touched.withColumn("is_touched", F.lit(True))
+            .unionByName(losses, allowMissingColumns=True)
+            .groupBy("customer_id")
+            .agg(F.min(day).alias("unsettled_from"), F.bool_or("is_touched").alias("is_touched"))
+            .where("is_touched")
+        )
+        is_early = F.coalesce(day < F.col("unsettled_from"), F.lit(True))
+        # An unknown revenue stays on its day, so that it adds up with that day's later changes.
+        settled_day = F.when(is_early & F.col("total_revenue").isNotNull(), day)
+        own = Window.partitionBy("customer_id")
+        moved = F.when(settled_day > F.min(settled_day).over(own), F.max(settled_day).over(own))
+        days = near_keys_of(tally, customers, "customer_id").join(customers, "customer_id")
+        return self._tally.net(days.withColumn("order_date", moved.otherwise(day)))
+
+    def _restate(self, batch: int, earlier: DataFrame | None) -> None:
+        touched = self._tally.touched_by(batch, "customer_id", earlier=earlier)
         # The tally has few rows per customer and day, so one shuffle can serve both aggregates.
-        touched = self._tally.touched_by(batch, "customer_id").repartition("customer_id")
         summary = (
-            self._tally.net(touched)
+            self._tally.net(touched.repartition("customer_id"))
             .groupBy("customer_id")
             .agg(
                 F.sum("total_orders").alias("total_orders"),

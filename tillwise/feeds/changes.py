@@ -108,14 +108,23 @@ class ChangeLog:
         untouched = without_keys(opening, changes, self._key)
         return untouched.unionByName(versions, allowMissingColumns=True)
 
-    def signed_rows(self, batch: int, opening: DataFrame | None = None) -> DataFrame:
-        """What a batch did to the merged table, as ``signed`` rows."""
+    def earlier_versions(self, batch: int, events: DataFrame) -> DataFrame:
+        """The versions that were applied before a batch for the keys of these events."""
+        return self._log.earlier_matches(batch, events, self._key).select(self._key, "current.*")
+
+    def signed_rows(
+        self, batch: int, opening: DataFrame | None = None, is_narrowed: bool = False
+    ) -> DataFrame:
+        """What a batch did to the merged table, as ``signed`` rows.
+
+        ``opening`` is first cut down to the rows near the batch's keys, unless it ``is_narrowed``.
+        """
         key, changes = self._key, self._log.at(batch)
         is_first = F.col("replaced").isNull()
         removed = changes.where(~is_first).select(key, "replaced.*")
         if opening is not None:
             new_keys = changes.where(is_first).select(key)
-            nearby = near_keys_of(opening, new_keys, key)
+            nearby = opening if is_narrowed else near_keys_of(opening, new_keys, key)
             superseded = splittable_join(nearby, new_keys, [key], "semi")
             removed = removed.unionByName(superseded, allowMissingColumns=True)
         return signed(changes.select(key, "current.*"), 1).unionByName(signed(removed, -1))

@@ -83,6 +83,11 @@ class BatchLog:
         return reader.parquet(*(f"{home}/batch={batch}" for batch in batches))
 
 
+def left_in_generation(batch: int) -> int:
+    """How many batches, from this one on, a ``CondensedLog`` keeps apart before condensing them."""
+    return BATCHES_PER_GENERATION - batch % BATCHES_PER_GENERATION
+
+
 def _without_repeats(rows: DataFrame) -> DataFrame:
     return rows.drop("batch").distinct()
 
@@ -124,9 +129,11 @@ class CondensedLog(BatchLog):
             earlier = near_keys_of(earlier, rows, self._ordered_by)
         return with_keys(earlier, rows, *keys)
 
-    def touched_by(self, batch: int, *keys: str) -> DataFrame:
-        """A batch's rows and their ``earlier_matches``."""
+    def touched_by(self, batch: int, *keys: str, earlier: DataFrame | None = None) -> DataFrame:
+        """A batch's rows and their ``earlier_matches``, or else their matches in ``earlier``."""
         rows = self.at(batch)
+        if earlier is not None:
+            return rows.unionByName(with_keys(earlier, rows, *keys))
         return rows.unionByName(self.earlier_matches(batch, rows, *keys))
 
     def last_batch(self) -> int:
