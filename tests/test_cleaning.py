@@ -3,10 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
-from tests.support import customers, export, rows
+from tests.support import counting_reads, customers, export, rows
 from tillwise.cleaning import audit, exports, integrity, quarantine
 from tillwise.schemas import CUSTOMER_COLUMNS
-from tillwise.sources.tables import read_table, small_table
+from tillwise.sources.tables import read_table, replace_table, small_table
 
 USABLE = {"customer_id": "C", "product_id": "P", "quantity": "1", "unit_price": "10"}
 
@@ -116,3 +116,19 @@ def test_splitting_by_key_loses_no_row(scattered):
     unique, others = integrity.split_by_unique_key(both, "customer_id")
     assert rows(unique, "customer_id", "tier") == [("A", "Gold"), ("B", "Gold")]
     assert rows(others, "customer_id", "tier") == [(None, "Gold"), ("A", "Gold"), ("A", "Silver")]
+
+
+def test_splitting_by_key_takes_nulls_copies_and_no_rows_at_all(spark):
+    surplus = [(None, None), (None, None), (None, "x"), ("A", None), ("A", "x")]
+    both = small_table(spark, [("", ""), ("A", None), *surplus], "id string, name string")
+    unique, others = integrity.split_by_unique_key(both, "id")
+    assert (rows(unique), rows(others)) == ([("", ""), ("A", None)], surplus)
+    assert [rows(part) for part in integrity.split_by_unique_key(both.limit(0), "id")] == [[], []]
+
+
+def test_splitting_by_key_makes_four_passes(spark, tmp_path):
+    size, reads = 1000, []
+    table = replace_table(spark.range(size).selectExpr("id % 990 AS key", "id"), str(tmp_path), "t")
+    with counting_reads(spark, tmp_path, reads):
+        sizes = [len(rows(part)) for part in integrity.split_by_unique_key(table, "key")]
+    assert sizes == [990, 10] and reads[0] <= 4 * size

@@ -83,13 +83,8 @@ def split_by_unique_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
     A key keeps its smallest row, so the choice is the same in every run.
     """
-    rows = materialize(count_copies(df))
-    whole_row = F.struct(*df.columns)
-    kept = materialize(
-        rows.dropna(subset=[key]).groupBy(key).agg(F.min(whole_row).alias("kept")).select("kept")
-    )
-    # Matching on whole rows spreads a key that repeats a great deal over many tasks.
-    surplus = rows.join(kept, whole_row == F.col("kept"), "left").select(
-        *df.columns, (F.col("copies") - F.col("kept").isNotNull().cast("int")).alias("surplus")
-    )
-    return kept.select("kept.*"), repeat_rows(surplus, "surplus")
+    smallest = F.min(F.struct(*df.columns)).alias("kept")
+    kept = materialize(df.dropna(subset=[key]).groupBy(key).agg(smallest).select("kept.*"))
+    # Subtracting whole rows spreads a key that repeats a great deal over many tasks.
+    both = df.withColumn("surplus", F.lit(1)).union(kept.withColumn("surplus", F.lit(-1)))
+    return kept, repeat_rows(both.groupBy(df.columns).agg(*summed("surplus")), "surplus")
