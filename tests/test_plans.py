@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests import support
-from tests.support import assert_count_near, rows, stopping_at
+from tests.support import assert_count_near, counting_reads, rows, stopping_at
+from tillwise.operators.reshape import decimals_as_doubles
 from tillwise.plans import analysis, charts, generate, load, progress, queries
 from tillwise.plans.dashboard import Dashboard
 from tillwise.plans.end_to_end import raw_to_reports
@@ -131,6 +132,21 @@ def test_the_report_lists_every_category(spark, tmp_path):
     assert listed >= set(categories.values())
 
 
+@pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
+def test_the_closing_figures_read_the_buyers_once(spark, request, shop, tmp_path, monkeypatch):
+    folder, closing, reads = request.getfixturevalue(shop), [], []
+
+    def note_closing_figures(spark, path, title, sections):
+        with counting_reads(spark, tmp_path, reads):
+            closing.extend(rows(decimals_as_doubles(sections["Overall"])))
+
+    monkeypatch.setattr(analysis, "write_report", note_closing_figures)
+    analysis.analyze_and_export(spark, folder, f"{tmp_path}/out", REPORT_DATE)
+    expected = queries.overall_summary(spark, folder).first()
+    assert closing == [tuple(expected)]
+    assert reads[0] <= 1.5 * expected.active_customers
+
+
 def test_a_resumed_chain_counts_each_order_once(chain):
     assert chain[1] == [("Needs Attention", 2, 4, 14000.0, 1, 1)]
 

@@ -53,11 +53,19 @@ class CustomerResults(NamedTuple):
     scores: DataFrame
     risk: DataFrame
 
-    def overall_summary(self) -> DataFrame:
-        """The headline figures with the number of segments and of silent customers."""
-        segments = self.scores.agg(F.count_distinct("rfm_segment")).scalar()
-        silent = self.risk.agg(F.count("*")).scalar()
-        return self.kpis.withColumns({"rfm_segments": segments, "silent_customers": silent})
+    def overall_summary(self, exported: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """The headline figures with the number of segments and of silent customers.
+
+        Once the results are ``exported``, both numbers come from the few rows of their summaries.
+        """
+        if exported:
+            segments = exported["rfm_summary"].agg(F.count("rfm_segment"))
+            silent = exported["churn_summary"].agg(F.coalesce(F.sum("customer_count"), F.lit(0)))
+        else:
+            segments = self.scores.agg(F.count_distinct("rfm_segment"))
+            silent = self.risk.agg(F.count("*"))
+        counts = {"rfm_segments": segments.scalar(), "silent_customers": silent.scalar()}
+        return self.kpis.withColumns(counts)
 
 
 def analyze_customers(activity: DataFrame, customers: DataFrame) -> CustomerResults:
@@ -140,7 +148,7 @@ def export_analyses(shop: Shop, output: str, as_of: date) -> dict[str, DataFrame
             "Revenue by category": analyses.categories,
             "Retention of the first cohorts, in percent": cohort_checkpoints(analyses.retention),
             "Silent customers": exported["churn_summary"].orderBy(F.desc("total_spent")),
-            "Overall": analyses.customers.overall_summary(),
+            "Overall": analyses.customers.overall_summary(exported),
         }
         write_report(spark, f"{output}/{REPORT_NAME}", f"Analysis report as of {as_of}", sections)
     log.info("exported the results as of %s to %s", as_of, output)
